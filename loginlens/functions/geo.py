@@ -15,12 +15,12 @@ def known(coordinate: Column) -> Column:
 
 def great_circle_km(from_lat: Column, from_lon: Column, to_lat: Column, to_lon: Column) -> Column:
     """The haversine distance between two positions in degrees; null if either is unknown."""
-    chord = known(
-        _haversine(to_lat - from_lat)
-        + F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat)) * _haversine(to_lon - from_lon)
+    chord = _haversine(to_lat - from_lat) + (
+        F.cos(F.radians(from_lat)) * F.cos(F.radians(to_lat)) * _haversine(to_lon - from_lon)
     )
     # Rounding can push opposite points of the globe just past 1.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return F.when(known(from_lat + from_lon + to_lat + to_lon).isNotNull(), distance)
 
 
 def _haversine(degrees: Column) -> Column:

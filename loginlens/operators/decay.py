@@ -27,20 +27,34 @@ def faded(steps: Column) -> Column:
     return F.pow(F.lit(KEEP), steps)
 
 
-def with_blocks(rows: DataFrame, *steps: str) -> DataFrame:
-    """Prepare step counters for :func:`faded_sum`. Sums on one counter then share one sort."""
-    return rows.withColumns({f"{step}_block": F.floor(F.col(step) / _BLOCK) for step in steps})
-
-
-def faded_sum(value: Column, step: str, partition: Sequence[str], order: Sequence[str]) -> Column:
-    """The sum of ``value`` over earlier rows, each faded by how far ``step`` has advanced since."""
-    block, offset = f"{step}_block", F.col(step) % _BLOCK
-    rebased = value * faded(-offset)
-    this_block = F.sum(rebased).over(before(Window.partitionBy(*partition, block).orderBy(*order)))
-    last_block = F.sum(rebased).over(
-        Window.partitionBy(*partition).orderBy(block).rangeBetween(-1, -1)
+def with_faded_sum(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    step: str,
+    partition: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """Add the sum of ``value`` over earlier rows, each faded by how far ``step`` has risen since.
+
+    The block number stays among the columns, so that further sums on ``step`` share one sort.
+    """
+    block, offset, zero = f"{step}_block", F.col(step) % _BLOCK, F.lit(0.0)
+    if block not in rows.columns:
+        rows = rows.withColumn(block, F.col(step) - offset)
+    in_block = Window.partitionBy(*partition, block).orderBy(*order)
+    earlier = before(Window.partitionBy(*partition).orderBy(block, *order))
+    summed = rows.withColumn("rebased", F.coalesce(value * faded(-offset), zero)).withColumns(
+        {
+            name: F.coalesce(F.sum("rebased").over(before(in_block)), zero),
+            "ends_block": F.lead(block).over(in_block).isNull(),
+        }
     )
-    zero = F.lit(0.0)
-    return faded(offset) * (
-        F.coalesce(this_block, zero) + KEEP**_BLOCK * F.coalesce(last_block, zero)
+    last_total, last_block = (
+        F.last(F.when(F.col("ends_block"), fact), ignorenulls=True).over(earlier)
+        for fact in (F.col(name) + F.col("rebased"), F.col(block))
+    )
+    carried = F.coalesce(last_total * faded(F.col(step) - last_block), zero)
+    return summed.withColumn(name, F.col(name) * faded(offset) + carried).drop(
+        "rebased", "ends_block"
     )

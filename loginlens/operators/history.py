@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.operators.decay import KEEP, LEARN, faded, faded_sum, with_blocks
+from loginlens.operators.decay import KEEP, LEARN, faded, with_faded_sum
 from loginlens.operators.population import measures
 from loginlens.operators.sequences import SLICE, Running, Sequences, before, throughout, up_to
 from loginlens.runtime import broadcast_if_small, checkpointed
@@ -41,6 +41,9 @@ HISTORY_COLUMNS = ("session_id", "entity_id", "entity_type", "session_duration",
 _SLICE_KEY = ("entity_id", SLICE)
 _PATH = ("previous_resource", "resource_accessed")
 
+# What a summary takes from just its first or just its last session.
+_ENDPOINTS = ("entity_type", "last_session")
+
 
 @dataclass(frozen=True)
 class EntityState:
@@ -149,10 +152,9 @@ class History:
             seed = F.when(F.col("session_id").isNull(), opening[name]).otherwise(_cold_start(name))
             columns[f"{name}_seed"] = F.first(seed, ignorenulls=True).over(up_to(in_order))
             columns[f"{name}_step"] = F.count(f"{name}_value").over(earlier)
-        counted = ledger.withColumns(columns).withColumn(
+        return ledger.withColumns(columns).withColumn(
             "n_obs", F.col("step") + F.coalesce("opening_obs", F.lit(0))
         )
-        return with_blocks(counted, "step", *(f"{name}_step" for name in self._measures))
 
     def _openings(self) -> list[DataFrame]:
         """The opening rows of all slices. They have no time, so they sort ahead of sessions."""
@@ -191,7 +193,9 @@ class History:
         saved = saved or _no_state(entries)
         cells = checkpointed(_slice_cells(entries, self._measures))
         slices = cells.groupBy(*_SLICE_KEY).agg(
-            F.sum("steps").alias("n_obs"), *_summary_columns(self._measures)
+            F.sum("steps").alias("n_obs"),
+            *(F.max(name).alias(name) for name in _ENDPOINTS),
+            *_measure_summaries(self._measures),
         )
         slices = _union([slices, saved.entities.withColumn(SLICE, F.lit(-1))])
         stretches = checkpointed(_chain(self._with_baselines(slices), self._measures))
@@ -237,29 +241,27 @@ def _cold_start(name: str) -> Column:
 def _with_moving_moments(ledger: DataFrame, name: str) -> DataFrame:
     """Solve ``mean += LEARN * d`` and ``var = KEEP * (var + LEARN * d * d)`` for every row."""
     step, seed, value = f"{name}_step", F.col(f"{name}_seed"), F.col(f"{name}_value")
-
-    def moving(start: Column, update: Column) -> Column:
-        updates = faded_sum(update, step, _SLICE_KEY, SESSION_ORDER)
-        return start * faded(F.col(step)) + LEARN * updates
-
     surprise = value - F.col(f"{name}_mean")
-    return ledger.withColumn(f"{name}_mean", moving(seed["mean"], value / KEEP)).withColumn(
-        f"{name}_var", moving(seed["var"], surprise * surprise)
-    )
+    for moment, update in (("mean", value / KEEP), ("var", surprise * surprise)):
+        ledger = with_faded_sum(
+            ledger, "updates", update, step, _SLICE_KEY, SESSION_ORDER
+        ).withColumn(f"{name}_{moment}", seed[moment] * faded(F.col(step)) + LEARN * F.col("updates"))
+    return ledger
 
 
 def _with_path_totals(ledger: DataFrame) -> DataFrame:
     """Add the weight of each session's resource, and the earlier steps like its own."""
     gain = F.when(F.col("learns"), LEARN / KEEP).otherwise(F.col("opening_weight"))
-    ledger = ledger.withColumns(
-        {
-            "resource_weight": faded_sum(
-                gain, "step", (*_SLICE_KEY, "resource_accessed"), SESSION_ORDER
-            ),
-            "previous_resource": F.when(
-                F.col("session_id").isNull(), F.col("previous_resource")
-            ).otherwise(F.col("previous.resource_accessed")),
-        }
+    stepped_from = F.when(F.col("session_id").isNull(), F.col("previous_resource")).otherwise(
+        F.col("previous.resource_accessed")
+    )
+    ledger = with_faded_sum(
+        ledger.withColumn("previous_resource", stepped_from),
+        "resource_weight",
+        gain,
+        "step",
+        (*_SLICE_KEY, "resource_accessed"),
+        SESSION_ORDER,
     )
 
     def earlier_steps(opening: str, *path: str) -> Column:
@@ -276,9 +278,9 @@ def _with_path_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _summary_columns(names: Iterable[str]) -> list[Column]:
+def _measure_summaries(names: Iterable[str]) -> list[Column]:
     """Aggregates that reduce sessions to cells, and cells to slices, in the same way."""
-    columns = [F.max(name).alias(name) for name in ("entity_type", "last_session")]
+    columns = []
     for name in names:
         columns.append(F.max(f"{name}_pivot").alias(f"{name}_pivot"))
         sums = (f"{name}_count", f"{name}_shift", f"{name}_square")
@@ -318,11 +320,11 @@ def _slice_cells(entries: DataFrame, names: Iterable[str]) -> DataFrame:
         }
     return (
         entries.withColumns(columns)
-        .groupBy(*_SLICE_KEY, *_PATH)
+        .groupBy(*_SLICE_KEY, *_PATH, *_ENDPOINTS)
         .agg(
             F.count_if(learns).alias("steps"),
             F.sum("weight").alias("weight"),
-            *_summary_columns(names),
+            *_measure_summaries(names),
         )
     )
 
@@ -343,7 +345,7 @@ def _chain(slices: DataFrame, names: Iterable[str]) -> DataFrame:
         seed = F.coalesce(name, F.when(F.col("n_obs") > 0, _cold_start(name)))
         columns[f"{name}_seed"] = F.first(seed, ignorenulls=True).over(so_far)
         columns[f"{name}_step"] = F.sum(F.coalesce(f"{name}_count", zero)).over(so_far)
-    slices = with_blocks(slices.withColumns(columns), *(f"{name}_step" for name in names))
+    slices = slices.withColumns(columns)
     for name in names:
         slices = _with_closing_moments(slices, name)
     closing = F.struct(F.col("end").alias("n_obs"), "last_session", *names)
@@ -362,19 +364,22 @@ def _with_closing_moments(slices: DataFrame, name: str) -> DataFrame:
     shift, square = F.col(f"{name}_shift"), F.col(f"{name}_square")
     past_share = faded(F.col(f"{name}_count"))
 
-    def closing(start: Column, added: Column) -> Column:
-        earlier = faded_sum(added, step, ["entity_id"], [SLICE])
-        return start * faded(F.col(step)) + earlier + F.coalesce(added, F.lit(0.0))
+    def with_closing(rows: DataFrame, moment: str, added: Column) -> DataFrame:
+        value = seed[moment] * faded(F.col(step)) + F.col("earlier") + F.coalesce(added, F.lit(0.0))
+        return with_faded_sum(rows, "earlier", added, step, ["entity_id"], [SLICE]).withColumn(
+            f"closing_{moment}", value
+        )
 
-    mean = F.col("closing_mean")
+    mean, moved = F.col("closing_mean"), F.col("moved")
     opening_mean = F.lag(mean).over(Window.partitionBy("entity_id").orderBy(SLICE))
-    slices = slices.withColumn(
-        "closing_mean", closing(seed["mean"], (1 - past_share) * pivot + shift)
-    ).withColumn("moved", mean - F.coalesce(opening_mean, seed["mean"]))
-    offset, moved = mean - pivot, F.col("moved")
+    slices = with_closing(slices, "mean", (1 - past_share) * pivot + shift).withColumn(
+        "moved", mean - F.coalesce(opening_mean, seed["mean"])
+    )
+    offset = mean - pivot
     own_spread = square - 2 * offset * shift + (1 - past_share) * offset * offset
-    variance = closing(seed["var"], past_share * moved * moved + own_spread)
-    return slices.withColumn(name, _moments(mean, variance))
+    return with_closing(slices, "var", past_share * moved * moved + own_spread).withColumn(
+        name, _moments(mean, F.col("closing_var"))
+    )
 
 
 def _path_openings(paths: DataFrame) -> list[DataFrame]:
@@ -391,11 +396,9 @@ def _path_openings(paths: DataFrame) -> list[DataFrame]:
     resource = ("entity_id", "resource_accessed")
     in_order = Window.partitionBy(*resource).orderBy(SLICE)
     gains = paths.groupBy(*resource, SLICE, "start", "end").agg(F.sum("weight").alias("gain"))
-    closing = with_blocks(gains, "end").withColumn(
-        "weight", F.col("gain") + faded_sum(F.col("gain"), "end", resource, [SLICE])
-    )
+    closing = with_faded_sum(gains, "earlier", F.col("gain"), "end", resource, [SLICE])
     idle_steps = F.col("start") - F.lag("end").over(in_order)
-    opening_weight = F.lag("weight").over(in_order) * faded(idle_steps)
+    opening_weight = F.lag(F.col("earlier") + F.col("gain")).over(in_order) * faded(idle_steps)
     return [
         closing.select(*resource, SLICE, opening_weight.alias("opening_weight")),
         earlier_steps("opening_steps_from", "previous_resource"),

@@ -106,24 +106,22 @@ class Sequences:
         return F.col(self.keys[0]).isin(sorted({cut[self.keys[0]] for cut in self._cuts}))
 
     def sliced(self, rows: DataFrame | None = None) -> DataFrame:
-        """Add :data:`SLICE`, which never falls along a sequence and is 0 for uncut keys."""
-        rows = self.rows if rows is None else rows
+        """Add :data:`SLICE`, which never falls along a sequence and is 0 for uncut keys.
+
+        It counts the cuts below the row, by a binary search with one projection per bit.
+        """
+        rows = (self.rows if rows is None else rows).withColumn(SLICE, F.lit(0))
         if not self.has_cuts:
-            return rows.withColumn(SLICE, F.lit(0))
+            return rows
         columns = [*self.keys, *self.order]
-        cuts = F.from_json(
-            F.lit("[" + ",".join(cut.json for cut in self._cuts) + "]"),
-            ArrayType(self.rows.select(*columns).schema),
-            _JSON_OPTIONS,
-        )
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            is_passed = F.try_element_at(cuts, passed + stride) < F.struct(*columns)
-            return F.when(is_passed, passed + stride).otherwise(passed)
-
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-        number = F.aggregate(F.lit(strides), F.lit(0), bisect)
-        return rows.withColumn(SLICE, F.when(self.is_cut, number).otherwise(0))
+        cuts_type = ArrayType(self.rows.select(*columns).schema)
+        rows = rows.withColumn("sought", F.when(self.is_cut, F.struct(*columns)))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = ",".join(cut.json for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, _JSON_OPTIONS), SLICE)
+            is_above = F.when(F.col("sought") > cut, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_above)
+        return rows.drop("sought")
 
     def with_running(self, **aggregates: Running) -> DataFrame:
         """The rows with one more column for each named aggregate."""

@@ -5,7 +5,9 @@ All take distinct sessions, and every threshold is a parameter.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +26,7 @@ from loginlens.operators.features import failed_logins, travel_columns
 from loginlens.operators.history import with_previous
 from loginlens.operators.profiles import SESSIONS_TO_FULL_CONFIDENCE
 from loginlens.operators.sequences import first_per_group, up_to, with_trailing_count
-from loginlens.runtime import checkpointed
+from loginlens.runtime import checkpointed, staged
 from loginlens.sources.schemas import LONG, SESSION_ORDER, TEXT, TIME, record
 
 BURST_GAP_MINUTES = 5
@@ -32,6 +34,8 @@ BURST_MIN_FAILURES = 15
 BURSTS = record(source_ip=TEXT, entity_id=TEXT, burst_start=TIME, burst_end=TIME, failures=LONG)
 
 _TARGET = ("source_ip", "entity_id")
+_SPRAY = ["source_ip", "window_start"]
+_ATTEMPT = ("session_id", "entity_id", "auth_success")
 
 
 def failure_runs(sessions: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
@@ -80,42 +84,59 @@ def password_bursts(
     return bursts.where(F.col("failures") >= min_failures)
 
 
-def _attempts_per_window(sessions: DataFrame, window_minutes: int, step_minutes: int) -> DataFrame:
-    window = F.window("ts", f"{window_minutes} minutes", f"{step_minutes} minutes")
-    return (
-        sessions.where(F.col("source_ip").isNotNull())
-        .groupBy("source_ip", window["start"].alias("window_start"), "entity_id")
-        .agg(F.count("*").alias("attempts"), F.count_if("auth_success").alias("successes"))
-    )
+@dataclass(frozen=True)
+class SprayRule:
+    """Credential stuffing: within a window, one address tries many accounts and mostly fails."""
 
+    min_entities: int = 20
+    max_success_share: float = 0.25
+    window_minutes: int = 10
+    step_minutes: int = 5
 
-def account_sprays(
-    sessions: DataFrame,
-    min_entities: int = 20,
-    max_success_share: float = 0.25,
-    window_minutes: int = 10,
-    step_minutes: int = 5,
-) -> DataFrame:
-    """Credential stuffing: windows in which one address tries many accounts and mostly fails."""
-    return (
-        _attempts_per_window(sessions, window_minutes, step_minutes)
-        .groupBy("source_ip", "window_start")
-        .agg(
-            F.sum("attempts").alias("attempts"),
-            F.count("*").alias("entities"),
-            F.sum("successes").alias("successes"),
+    def suspect_attempts(self, log: DataFrame) -> DataFrame:
+        """Per address, window and account: the attempts in windows that could hold a spray.
+
+        A spray needs a certain number of failures, and those are a small part of any log. They
+        pick the windows first, so the bulk of the log is never deduplicated or aggregated.
+        """
+        window = F.window("ts", f"{self.window_minutes} minutes", f"{self.step_minutes} minutes")
+        attempts = log.where(F.col("source_ip").isNotNull()).select(
+            "source_ip", window["start"].alias("window_start"), *_ATTEMPT
+        )
+        min_failures = math.floor(self.min_entities * (1 - self.max_success_share))
+        if min_failures > 0:
+            failing = attempts.where(~F.col("auth_success")).groupBy(*_SPRAY).count()
+            suspect = staged(failing.where(F.col("count") >= min_failures))
+            attempts = attempts.join(suspect, _SPRAY, "left_semi")
+        return (
+            attempts.distinct()
+            .groupBy(*_SPRAY, "entity_id")
+            .agg(F.count("*").alias("attempts"), F.count_if("auth_success").alias("successes"))
         )
-        .where(F.col("entities") >= min_entities)
-        .where(F.col("successes") <= max_success_share * F.col("attempts"))
-    )
 
+    def sprays(self, attempts: DataFrame) -> DataFrame:
+        """The windows among :meth:`suspect_attempts` that do hold a spray."""
+        return (
+            attempts.groupBy(*_SPRAY)
+            .agg(
+                F.sum("attempts").alias("attempts"),
+                F.count("*").alias("entities"),
+                F.sum("successes").alias("successes"),
+            )
+            .where(F.col("entities") >= self.min_entities)
+            .where(F.col("successes") <= self.max_success_share * F.col("attempts"))
+        )
 
-def sprayed_entities(
-    sessions: DataFrame, sprays: DataFrame, window_minutes: int = 10, step_minutes: int = 5
-) -> DataFrame:
-    """The accounts that each of the ``sprays`` tried, with its attempts and successes on them."""
-    attempts = _attempts_per_window(sessions, window_minutes, step_minutes)
-    return attempts.join(sprays, ["source_ip", "window_start"], "left_semi")
+
+def account_sprays(log: DataFrame, rule: SprayRule = SprayRule()) -> DataFrame:
+    """Credential stuffing: one row per address and window that meets the rule."""
+    return rule.sprays(rule.suspect_attempts(log))
+
+
+def sprayed_entities(log: DataFrame, rule: SprayRule = SprayRule()) -> DataFrame:
+    """The accounts that each spray tried, with its attempts and successes on them."""
+    attempts = staged(rule.suspect_attempts(log))
+    return attempts.join(rule.sprays(attempts), _SPRAY, "left_semi")
 
 
 def impossible_journeys(
@@ -257,7 +278,7 @@ def all_findings(sessions: DataFrame, catalog: DataFrame) -> dict[str, DataFrame
     """The rows of every signature at its default thresholds, by attack type."""
     return {
         "brute_force": password_bursts(sessions),
-        "credential_stuffing": sprayed_entities(sessions, account_sprays(sessions)),
+        "credential_stuffing": sprayed_entities(sessions),
         "device_spoofing": spoofed_devices(sessions),
         "exfiltration": odd_hour_harvests(sessions, catalog),
         "impossible_travel": impossible_journeys(sessions),

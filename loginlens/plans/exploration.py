@@ -104,7 +104,7 @@ def unseen_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_techniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map attack types to MITRE ATT&CK techniques, and count the sessions and entities under each."""
-    return technique_summary(Tables(spark, data_dir).labelled("entity_id"))
+    return technique_summary(Tables(spark, data_dir).attacks("entity_id"))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

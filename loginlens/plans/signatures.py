@@ -22,7 +22,7 @@ def brute_force_bursts(
 
 def credential_stuffing_sprays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect one address trying many accounts within minutes, with little success."""
-    return signatures.account_sprays(Tables(spark, data_dir).sessions(*_LOGIN))
+    return signatures.account_sprays(Tables(spark, data_dir).read("access_logs"))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,8 +81,7 @@ def smote_oversample(
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the attack types and weight their sessions so that rare types count like common ones."""
-    attacks = Tables(spark, data_dir).labelled().where(is_anomalous())
-    return inputs.with_class_weights(staged(attacks))
+    return inputs.with_class_weights(staged(Tables(spark, data_dir).attacks()))
 
 
 def _standardized_points(tables: Tables) -> DataFrame:

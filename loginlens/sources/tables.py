@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loginlens.functions.csv_text import CSV_DIALECT, header_name, typed_value
 from loginlens.functions.geo import known
+from loginlens.functions.labels import is_anomalous
+from loginlens.runtime import staged
 from loginlens.sources.documents import exists
 from loginlens.sources.schemas import (
     ARRIVAL_ORDER,
@@ -55,6 +57,12 @@ class Tables:
         wanted = dict.fromkeys(("session_id", *columns))
         return with_labels(self.read("access_logs").select(*wanted), self.read("session_labels"))
 
+    def attacks(self, *columns: str) -> DataFrame:
+        """The anomalous part of :meth:`labelled`. It is small, so it is picked out first."""
+        labels = staged(self.read("session_labels").where(is_anomalous()).distinct())
+        wanted = dict.fromkeys(("session_id", *columns, "label"))
+        return self.read("access_logs").join(labels, "session_id").select(*wanted).distinct()
+
     def _is_parquet(self, name: str) -> bool:
         base = f"{self.folder}/{name}"
         return exists(self.spark, f"{base}.parquet") or not exists(self.spark, f"{base}.csv")
