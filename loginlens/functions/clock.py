@@ -14,7 +14,7 @@ DAY_ENDS_AT = 22
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def moment(value: datetime | str | None) -> Column:
+def time_literal(value: datetime | str | None) -> Column:
     """A zone-less timestamp literal."""
     return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
 
@@ -57,12 +57,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def as_instant(ts: Column) -> Column:
     """Read a zone-less time as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(_exact_seconds(moment(_EPOCH), ts))
+    return F.timestamp_seconds(_exact_seconds(time_literal(_EPOCH), ts))
 
 
 def as_wall_clock(instant: Column) -> Column:
     """The inverse of :func:`as_instant`."""
-    return moment(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return time_literal(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
 def _exact_seconds(start: Column, end: Column) -> Column:

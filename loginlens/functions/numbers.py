@@ -16,16 +16,16 @@ def at_least(value: Column, floor: float) -> Column:
     return F.when(value < floor, floor).otherwise(value)
 
 
-def precision_recall_f1(hits: Column, flagged: Column, actual: Column) -> dict[str, Column]:
-    """The three quality measures by name; each is 0 where it is undefined."""
+def precision_recall_f1(hits: str, flagged: str, actual: str) -> dict[str, Column]:
+    """The three quality measures from three columns of counts; each is 0 where it is undefined."""
     return {
-        "precision": ratio(hits, flagged),
-        "recall": ratio(hits, actual),
-        "f1": ratio(2 * hits, flagged + actual),
+        "precision": ratio(F.col(hits), F.col(flagged)),
+        "recall": ratio(F.col(hits), F.col(actual)),
+        "f1": ratio(2 * F.col(hits), F.col(flagged) + F.col(actual)),
     }
 
 
-def lottery(purpose: str, seed: int, *identity: Column | str) -> Column:
+def seeded_hash(purpose: str, seed: int, *identity: Column | str) -> Column:
     """A repeatable random 64-bit number for each ``identity``.
 
     Unlike ``rand``, it does not depend on row order, partitioning or task retries. Draws for
@@ -34,6 +34,6 @@ def lottery(purpose: str, seed: int, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *identity)
 
 
-def uniform(purpose: str, seed: int, *identity: Column | str) -> Column:
-    """:func:`lottery` scaled to a double from 0 up to, but not including, 1."""
-    return F.shiftrightunsigned(lottery(purpose, seed, *identity), 11) / float(2**53)
+def seeded_uniform(purpose: str, seed: int, *identity: Column | str) -> Column:
+    """:func:`seeded_hash` scaled to a double from 0 up to, but not including, 1."""
+    return F.shiftrightunsigned(seeded_hash(purpose, seed, *identity), 11) / float(2**53)

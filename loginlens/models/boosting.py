@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from operator import add
 
 import numpy as np
@@ -21,29 +22,24 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loginlens.functions.numbers import uniform
+from loginlens.functions.numbers import seeded_uniform
 from loginlens.models.arrays import to_matrix
-from loginlens.models.trees import NO_SPLIT, Trees
+from loginlens.models.histograms import Block, best_splits, gradient_histograms, with_trees_added
+from loginlens.models.trees import NO_SPLIT, Trees, nodes_at
 from loginlens.runtime import ship_with_tasks, staged
 
 ship_with_tasks(__name__)
 
-# Rows as the trainer holds them: bins (feature by row), targets, weights, margins (output by row).
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-
-_PROBES_FOR_BIN_EDGES = 50_000
+_ROWS_FOR_BIN_EDGES = 50_000
 _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 4_000_000
+_BATCHES_PER_BLOCK = 6
 _MAX_DIRECT_REDUCE_TASKS = 64
-_MIN_GAIN = 1e-6
 
 # Cached margins catch up with the finished trees, and lineage is cut, every so many iterations.
 _REFRESH_INTERVAL = 10
 _CHECKPOINT_INTERVAL = 100
 
-# Gradients are rounded to this grid. Their sums are then exact, whatever order tasks finish in.
-_GRID = 2.0**-28
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -57,12 +53,6 @@ class Boosting:
     max_bins: int = 64
 
 
-def softmax(margins: np.ndarray) -> np.ndarray:
-    """Margins (class by row) as probabilities."""
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
 def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) -> Trees:
     """Fit ``outputs`` trees per iteration to rows of ``point``, ``target`` and ``weight``.
 
@@ -83,18 +73,18 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
         for newest in range(settings.iterations + settings.depth - 1):
             finished = max(0, newest - settings.depth + 1)
             if finished - absorbed == _REFRESH_INTERVAL:
-                blocks = blocks.map(partial(_advance, trees=iterations(absorbed, finished)))
+                blocks = blocks.map(partial(with_trees_added, trees=iterations(absorbed, finished)))
                 cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
                 absorbed = finished
                 if absorbed % _CHECKPOINT_INTERVAL == 0:
                     blocks.checkpoint()
-            growing = [
-                (iterations(number, number + 1), newest - number)
+            growing = {
+                newest - number: iterations(number, number + 1)
                 for number in range(finished, min(newest + 1, settings.iterations))
-            ]
-            sums = _gather(blocks, iterations(absorbed, finished), growing, widths)
-            for saplings, level in growing:
-                _split_level(saplings, level, sums[:, :, _nodes_at(level)], widths, settings)
+            }
+            histograms = _summed_histograms(blocks, iterations(absorbed, finished), growing, widths)
+            for level, unfinished in growing.items():
+                _grow_level(unfinished, level, histograms[:, nodes_at(level)], widths, settings)
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -104,10 +94,10 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
 
 
 def _bin_edges(examples: DataFrame, size: int, max_bins: int) -> list[np.ndarray]:
-    """Candidate thresholds per feature: halfway between evenly spaced distinct values."""
-    probes = examples.where(uniform("bins", 0, "point") < _PROBES_FOR_BIN_EDGES / max(size, 1))
+    """Candidate thresholds per feature: halfway between evenly spaced values of a sample."""
+    sample = examples.where(seeded_uniform("bins", 0, "point") < _ROWS_FOR_BIN_EDGES / size)
     distinct_values = (
-        probes.union(examples.limit(1))
+        sample.union(examples.agg(F.min("point"), F.lit(0), F.lit(0.0)))
         .select(F.posexplode("point").alias("feature", "value"))
         .groupBy("feature")
         .agg(F.sort_array(F.collect_set(F.col("value").cast("float"))).alias("values"))
@@ -115,26 +105,26 @@ def _bin_edges(examples: DataFrame, size: int, max_bins: int) -> list[np.ndarray
     )
     edges = []
     for _, values in sorted(distinct_values):
-        gaps = (np.array(values[:-1]) + np.array(values[1:])) / 2
-        if len(gaps) >= max_bins:
-            gaps = gaps[np.arange(1, max_bins) * len(gaps) // max_bins]
-        edges.append(gaps)
+        midpoints = (np.array(values[:-1]) + np.array(values[1:])) / 2
+        if len(midpoints) >= max_bins:
+            midpoints = midpoints[np.arange(1, max_bins) * len(midpoints) // max_bins]
+        edges.append(midpoints)
     return edges
 
 
 def _binned_blocks(examples: DataFrame, size: int, edges: list[np.ndarray], outputs: int) -> RDD:
-    """The examples as compact blocks. An RDD keeps them as NumPy arrays from pass to pass."""
+    """The examples as compact blocks, in an RDD so that a pass costs no query planning."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size / _MAX_TASK_ROWS))
     bin_type = np.min_scalar_type(max(map(len, edges)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = to_matrix(batch["point"]).T
+        for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+            columns = to_matrix(rows["point"]).T
             arrays = {
                 "bins": np.array([*map(np.searchsorted, edges, columns)], bin_type),
-                "targets": batch["target"].to_numpy().astype(np.int16),
-                "weights": batch["weight"].to_numpy(),
+                "targets": rows["target"].to_numpy().astype(np.int16),
+                "weights": rows["weight"].to_numpy(),
             }
             yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
@@ -149,22 +139,14 @@ def _binned_blocks(examples: DataFrame, size: int, edges: list[np.ndarray], outp
     return packed.rdd.map(unpack)
 
 
-def _advance(block: Block, trees: Trees) -> Block:
-    bins, targets, weights, margins = block
-    return bins, targets, weights, margins + trees.totals(bins, len(margins))
-
-
-def _nodes_at(level: int) -> slice:
-    return slice(2**level - 1, 2 ** (level + 1) - 1)
-
-
-def _gather(
-    blocks: RDD, recent: Trees, growing: list[tuple[Trees, int]], widths: list[int]
+def _summed_histograms(
+    blocks: RDD, recent: Trees, growing: dict[int, Trees], widths: list[int]
 ) -> np.ndarray:
-    """One pass: sums of gradients and of curvatures, by output, node and feature bin."""
+    """One pass over the blocks, whose margins still lack the ``recent`` finished trees."""
 
     def of_partition(partition: Iterator[Block]) -> list[np.ndarray]:
-        return [sum(_histograms(_advance(block, recent), growing, widths) for block in partition)]
+        current = (with_trees_added(block, recent) for block in partition)
+        return [sum(gradient_histograms(block, growing, widths) for block in current)]
 
     partial_sums = blocks.mapPartitions(of_partition)
     if blocks.getNumPartitions() > _MAX_DIRECT_REDUCE_TASKS:
@@ -172,64 +154,18 @@ def _gather(
     return partial_sums.reduce(add)
 
 
-def _slopes(targets: np.ndarray, weights: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The weighted gradient and curvature of the log loss, by output and row."""
-    if len(margins) == 1:
-        chance = 1 / (1 + np.exp(-margins))
-        slopes = [chance - targets, chance * (1 - chance)]
-    else:
-        # All classes step at once; doubling the curvature keeps the joint step from overshooting.
-        chance, classes = softmax(margins), np.arange(len(margins))[:, None]
-        slopes = [chance - (targets == classes), 2 * chance * (1 - chance)]
-    return np.rint(np.stack(slopes) * (weights / _GRID)) * _GRID
-
-
-def _histograms(block: Block, growing: list[tuple[Trees, int]], widths: list[int]) -> np.ndarray:
-    """The growing trees are all at different levels, so they share one tree's worth of nodes."""
-    bins, targets, weights, margins = block
-    outputs, slopes = len(margins), _slopes(targets, weights, margins)
-    ends = np.cumsum(widths)
-    sums = np.zeros((2, outputs, growing[0][0].feature.shape[1], ends[-1]))
-    for saplings, level in growing:
-        for output in range(outputs):
-            node = saplings.descend(output, bins, level)
-            for feature_bins, width, end in zip(bins, widths, ends):
-                cell = node * width + feature_bins
-                for order in range(2):
-                    counted = np.bincount(cell, slopes[order, output], width << level)
-                    sums[order, output, _nodes_at(level), end - width : end] = counted.reshape(
-                        -1, width
-                    )
-    return sums
-
-
-def _split_level(
-    saplings: Trees, level: int, sums: np.ndarray, widths: list[int], settings: Boosting
+def _grow_level(
+    trees: Trees, level: int, histograms: np.ndarray, widths: list[int], settings: Boosting
 ) -> None:
     """Give each node of a level its best split, in place; at the last level, fill the leaves."""
-    per_feature = np.split(sums, np.cumsum(widths)[:-1], axis=-1)
-    left = np.concatenate([part.cumsum(axis=-1) for part in per_feature], axis=-1)
-    whole = left[..., -1:]
-    right = whole - left
-
-    def merit(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + settings.l2_penalty)
-
-    is_allowed = np.minimum(left[1], right[1]) >= max(settings.min_leaf_weight, _GRID)
-    gain = np.where(is_allowed, merit(left) + merit(right) - merit(whole), 0)
-    best, splits = gain.argmax(axis=-1), gain.max(axis=-1) > _MIN_GAIN
-    feature_of = np.repeat(np.arange(len(widths)), widths)
-    bin_of = np.concatenate([np.arange(width) for width in widths])
-    saplings.feature[:, _nodes_at(level)] = np.where(splits, feature_of[best], 0)
-    saplings.threshold[:, _nodes_at(level)] = np.where(splits, bin_of[best], NO_SPLIT)
-
+    feature, last_left_bin, children = best_splits(
+        histograms, widths, settings.l2_penalty, settings.min_leaf_weight
+    )
+    trees.feature[:, nodes_at(level)] = feature
+    trees.threshold[:, nodes_at(level)] = last_left_bin
     if level == settings.depth - 1:
-        chosen = np.take_along_axis(left, best[None, ..., None], axis=-1)
-        goes_left = np.where(splits[..., None], chosen, whole)
-        leaves = np.concatenate([goes_left, whole - goes_left], axis=-1)
-        gradient, curvature = leaves.reshape(2, len(saplings), -1)
-        saplings.value[:] = -settings.rate * gradient / (curvature + settings.l2_penalty)
-        saplings.weight[:] = curvature
+        trees.value[:] = -settings.rate * children.real / (children.imag + settings.l2_penalty)
+        trees.weight[:] = children.imag
 
 
 def _with_real_thresholds(trees: Trees, edges: list[np.ndarray]) -> Trees:
@@ -237,5 +173,5 @@ def _with_real_thresholds(trees: Trees, edges: list[np.ndarray]) -> Trees:
     thresholds = trees.threshold.copy()
     for feature, feature_edges in enumerate(edges):
         nodes = (trees.feature == feature) & (trees.threshold != NO_SPLIT)
-        thresholds[nodes] = np.append(feature_edges, NO_SPLIT)[trees.threshold[nodes].astype(int)]
+        thresholds[nodes] = feature_edges[trees.threshold[nodes].astype(int)]
     return replace(trees, threshold=thresholds)

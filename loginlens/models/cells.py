@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,6 +12,8 @@ from loginlens.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _LEAF = -1
+_SITES_PER_COMPARISON = 256
+_QUERIES_PER_STEP = 4_096
 
 
 @dataclass(frozen=True)
@@ -68,15 +71,58 @@ class Cells:
 
     def others_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's index and a cell, not its own, that comes closer than its radius."""
-        who, node = np.arange(len(points)), np.zeros(len(points), np.int64)
+        rows, node = np.arange(len(points)), np.zeros(len(points), np.int64)
         found = []
-        while len(who):
-            outside = np.maximum(self.low[node] - points[who], points[who] - self.high[node])
-            is_near = np.linalg.norm(outside.clip(min=0), axis=1) < radii[who]
+        while len(rows):
+            outside = np.maximum(self.low[node] - points[rows], points[rows] - self.high[node])
+            is_near = np.linalg.norm(outside.clip(min=0), axis=1) < radii[rows]
             is_cell = self.axis[node] == _LEAF
-            found.append((who[is_near & is_cell], node[is_near & is_cell]))
-            who, first_child = who[is_near & ~is_cell], self.child[node[is_near & ~is_cell]]
-            who, node = np.tile(who, 2), np.concatenate([first_child, first_child + 1])
-        who, cells = map(np.concatenate, zip(*found))
-        is_other = cells != self.home(points)[who]
-        return who[is_other], cells[is_other]
+            found.append((rows[is_near & is_cell], node[is_near & is_cell]))
+            rows, first_child = rows[is_near & ~is_cell], self.child[node[is_near & ~is_cell]]
+            rows, node = np.tile(rows, 2), np.concatenate([first_child, first_child + 1])
+        rows, cells = map(np.concatenate, zip(*found))
+        is_other = cells != self.home(points)[rows]
+        return rows[is_other], cells[is_other]
+
+
+def nearest_sites(
+    queries: np.ndarray, radii: np.ndarray, sites: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distances to, and the indices of, each query's ``count`` nearest sites.
+
+    Sites beyond a query's radius may be left out. Only small cells are compared in full.
+    """
+    cells = Cells.over(sites, _SITES_PER_COMPARISON)
+    homes = cells.home(sites)
+    cells = cells.boxed(homes, sites, sites)
+    members = dict(_grouped(np.arange(len(sites)), homes))
+    distances = np.full((len(queries), count), np.inf)
+    indices = np.zeros(distances.shape, np.int64)
+
+    def compare(askers: np.ndarray, hosts: np.ndarray) -> None:
+        for cell, rows in _grouped(askers, hosts):
+            inside = members[cell]
+            squares = np.zeros((len(rows), len(inside)))
+            for query_axis, site_axis in zip(queries[rows].T, sites[inside].T):
+                squares += (query_axis[:, None] - site_axis) ** 2
+            pooled = np.hstack([distances[rows], np.sqrt(squares)])
+            pooled_indices = np.hstack([indices[rows], np.broadcast_to(inside, squares.shape)])
+            best = pooled.argsort(axis=1, kind="stable")[:, :count]
+            distances[rows] = np.take_along_axis(pooled, best, axis=1)
+            indices[rows] = np.take_along_axis(pooled_indices, best, axis=1)
+
+    own_cells = cells.home(queries)
+    by_cell = own_cells.argsort(kind="stable")
+    for start in range(0, len(queries), _QUERIES_PER_STEP):
+        step = by_cell[start : start + _QUERIES_PER_STEP]
+        compare(step, own_cells[step])
+        bounds = np.minimum(radii[step], distances[step, -1])
+        rows, near_cells = cells.others_within(queries[step], bounds)
+        compare(step[rows], near_cells)
+    return distances, indices
+
+
+def _grouped(items: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = keys.argsort(kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct, np.split(items[order], starts[1:]))

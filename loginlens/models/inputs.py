@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginlens.functions.labels import is_anomalous
-from loginlens.functions.numbers import lottery
+from loginlens.functions.numbers import seeded_hash
 from loginlens.functions.phrases import TYPE_FLAG_PREFIX
 from loginlens.operators.sequences import with_position
 from loginlens.runtime import broadcast_if_small
@@ -44,7 +44,7 @@ def with_split(rows: DataFrame, stratum: str, one_in: int, seed: int = SEED) ->
     Each stratum is shuffled by a hash of the session id and dealt out in turn, so the split
     depends only on the seed and on which sessions there are.
     """
-    shuffled = rows.withColumn("draw", lottery(f"split by {stratum}", seed, "session_id"))
+    shuffled = rows.withColumn("draw", seeded_hash(f"split by {stratum}", seed, "session_id"))
     dealt = with_position(shuffled, stratum, ("draw", "session_id"), "turn")
     split = F.when(F.col("turn") % one_in == 0, TEST).otherwise(TRAIN)
     return dealt.select(*rows.columns, split.alias("split"))
@@ -62,7 +62,10 @@ def with_classifier_split(labelled: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
-    """Number the labels alphabetically, and weight the rows so that all labels count the same."""
+    """Number the labels alphabetically, and weight the rows so that all labels count the same.
+
+    The windows run over one row per label.
+    """
     size, all_classes = F.col("class_rows"), Window.partitionBy()
     classes = (
         rows.groupBy("label")
@@ -102,7 +105,7 @@ class Scaler:
         """``raw_values``, standardized."""
         raw = F.col("raw_values")
         statistics = enumerate(zip(self.means, self.deviations))
-        return F.array(*((raw[index] - mean) / deviation for index, (mean, deviation) in statistics))
+        return F.array(*((raw[i] - mean) / deviation for i, (mean, deviation) in statistics))
 
     def to_document(self) -> dict[str, Any]:
         """The scaler as plain data."""

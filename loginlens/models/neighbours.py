@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.functions.numbers import uniform
+from loginlens.functions.numbers import seeded_uniform
 from loginlens.models.arrays import per_batch, to_matrix
-from loginlens.models.cells import Cells
+from loginlens.models.cells import Cells, nearest_sites
 from loginlens.operators.sequences import first_per_group
 from loginlens.runtime import checkpointed, ship_with_tasks
 
@@ -25,14 +25,12 @@ ship_with_tasks(__name__)
 
 NEIGHBOURS = 5
 
-# Cells that are not well inside a point's bound rarely improve on it; skipping them saves most visits.
+# Cells that are not well inside a point's bound rarely improve on it, yet take most of the visits.
 APPROXIMATE_REACH = 0.5
 
 _MIN_CELL_POINTS = 2_000
 _MAX_CELLS = 2**15
-_PROBES_PER_CELL = 32
-_BLOCK_POINTS = 256
-_QUERIES_PER_STEP = 4_096
+_SAMPLE_PER_CELL = 32
 _FOUND_SCHEMA = "point array<double>, found array<struct<distance: double, neighbour_id: string>>"
 
 
@@ -51,18 +49,11 @@ def nearest_neighbours(
     points = checkpointed(points.select("session_id", "point"))
     candidates = checkpointed(first_per_group(points, ["point"], ["session_id"], wanted))
     cells = _cut_space(candidates, cell_points)
-    residents = checkpointed(candidates.withColumn("cell", per_batch(cells.home, F.col("point"), "long")))
-
-    def search(queries: DataFrame) -> DataFrame:
-        hosts = residents.select(F.col("cell").alias("host"), "session_id", F.col("point").alias("site"))
-        return (
-            queries.groupBy("cell")
-            .cogroup(hosts.groupBy("host"))
-            .applyInArrow(lambda asked, sites: _search_cell(asked, sites, wanted), _FOUND_SCHEMA)
-        )
+    home = per_batch(cells.home, F.col("point"), "long")
+    residents = checkpointed(candidates.withColumn("cell", home))
 
-    distinct_points = residents.where(F.col("position") == 1)
-    results = search(distinct_points.select("cell", "point", F.lit(np.inf).alias("radius")))
+    distinct_points = residents.where(F.col("position") == 1).select("cell", "point")
+    results = _search(distinct_points.withColumn("radius", F.lit(np.inf)), residents, wanted)
     if cells.is_split:
         results = checkpointed(results)
         bound = F.coalesce(F.get("found", wanted - 1)["distance"], F.lit(np.inf))
@@ -71,7 +62,8 @@ def nearest_neighbours(
             "point array<double>, radius double, cell long",
         )
         best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
-        results = results.union(search(visits)).groupBy("point").agg(best.alias("found"))
+        results = results.union(_search(visits, residents, wanted))
+        results = results.groupBy("point").agg(best.alias("found"))
 
     others = F.filter("found", lambda other: other["neighbour_id"] != F.col("session_id"))
     return (
@@ -80,7 +72,8 @@ def nearest_neighbours(
         .select(
             "session_id",
             (F.col("index") + 1).alias("position"),
-            *("other.neighbour_id", "other.distance"),
+            "other.neighbour_id",
+            "other.distance",
         )
     )
 
@@ -91,9 +84,9 @@ def _cut_space(candidates: DataFrame, cell_points: int) -> Cells:
     if size <= cell_points:
         return Cells.over(np.empty((0, 0)), 0)
     cell_points = max(cell_points, size // _MAX_CELLS)
-    rate = min(1.0, _PROBES_PER_CELL / cell_points)
-    probes = candidates.where(uniform("cells", 0, "session_id") < rate).toArrow()
-    return Cells.over(to_matrix(probes.sort_by("session_id")["point"]), round(rate * cell_points))
+    rate = min(1.0, _SAMPLE_PER_CELL / cell_points)
+    sample = candidates.where(seeded_uniform("cells", 0, "session_id") < rate).toArrow()
+    return Cells.over(to_matrix(sample.sort_by("session_id")["point"]), round(rate * cell_points))
 
 
 def _with_extents(cells: Cells, residents: DataFrame) -> Cells:
@@ -112,63 +105,33 @@ def _plan_visits(
     batches: Iterator[pa.RecordBatch], cells: Cells, reach: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        who, hosts = cells.others_within(to_matrix(batch["point"]), reach * batch["radius"].to_numpy())
-        yield batch.take(who).append_column("cell", pa.array(hosts))
+        radii = reach * batch["radius"].to_numpy()
+        rows, near_cells = cells.others_within(to_matrix(batch["point"]), radii)
+        yield batch.take(rows).append_column("cell", pa.array(near_cells))
+
 
+def _search(queries: DataFrame, residents: DataFrame, count: int) -> DataFrame:
+    """For each query point, up to ``count`` residents of its ``cell`` within its ``radius``."""
+    sites = residents.select("cell", "session_id", "point").toDF("host", "session_id", "site")
+    return (
+        queries.groupBy("cell")
+        .cogroup(sites.groupBy("host"))
+        .applyInArrow(lambda asking, hosted: _search_cell(asking, hosted, count), _FOUND_SCHEMA)
+    )
 
-def _search_cell(asked: pa.Table, residents: pa.Table, count: int) -> pa.Table:
-    """For each asking point, up to ``count`` residents that are nearer than its radius."""
-    if asked.num_rows == 0:
+
+def _search_cell(queries: pa.Table, sites: pa.Table, count: int) -> pa.Table:
+    if queries.num_rows == 0:
         return pa.table({})
-    residents = residents.sort_by("session_id")
-    radii = asked["radius"].to_numpy()
-    distances, indices = _nearest(
-        to_matrix(asked["point"]), radii, to_matrix(residents["site"]), count
+    sites, radii = sites.sort_by("session_id"), queries["radius"].to_numpy()
+    distances, indices = nearest_sites(
+        to_matrix(queries["point"]), radii, to_matrix(sites["site"]), count
     )
     is_found = distances < radii[:, None]
     found = pa.StructArray.from_arrays(
-        [distances[is_found], residents["session_id"].combine_chunks().take(indices[is_found])],
+        [distances[is_found], sites["session_id"].combine_chunks().take(indices[is_found])],
         ["distance", "neighbour_id"],
     )
     offsets = np.append(0, is_found.sum(axis=1).cumsum()).astype(np.int32)
-    table = pa.table({"point": asked["point"], "found": pa.ListArray.from_arrays(offsets, found)})
+    table = pa.table({"point": queries["point"], "found": pa.ListArray.from_arrays(offsets, found)})
     return table.filter(is_found.any(axis=1))
-
-
-def _nearest(
-    queries: np.ndarray, radii: np.ndarray, sites: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The same two steps as across tasks, on blocks small enough for a distance matrix."""
-    blocks = Cells.over(sites, _BLOCK_POINTS)
-    homes = blocks.home(sites)
-    blocks = blocks.boxed(homes, sites, sites)
-    members = dict(_grouped(np.arange(len(sites)), homes))
-    distances = np.full((len(queries), count), np.inf)
-    indices = np.zeros(distances.shape, np.int64)
-
-    def compare(askers: np.ndarray, hosts: np.ndarray) -> None:
-        for block, who in _grouped(askers, hosts):
-            inside = members[block]
-            squares = np.zeros((len(who), len(inside)))
-            for asking, resident in zip(queries[who].T, sites[inside].T):
-                squares += (asking[:, None] - resident) ** 2
-            pooled = np.hstack([distances[who], np.sqrt(squares)])
-            known = np.hstack([indices[who], np.broadcast_to(inside, squares.shape)])
-            best = pooled.argsort(axis=1)[:, :count]
-            distances[who] = np.take_along_axis(pooled, best, axis=1)
-            indices[who] = np.take_along_axis(known, best, axis=1)
-
-    own_blocks = blocks.home(queries)
-    by_block = own_blocks.argsort(kind="stable")
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        step = by_block[start : start + _QUERIES_PER_STEP]
-        compare(step, own_blocks[step])
-        who, hosts = blocks.others_within(queries[step], np.minimum(radii[step], distances[step, -1]))
-        compare(step[who], hosts)
-    return distances, indices
-
-
-def _grouped(items: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = keys.argsort(kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct, np.split(items[order], starts[1:]))

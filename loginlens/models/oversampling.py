@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.functions.numbers import lottery, uniform
+from loginlens.functions.numbers import seeded_hash, seeded_uniform
 from loginlens.models.inputs import SEED
 from loginlens.models.neighbours import NEIGHBOURS, nearest_neighbours
 from loginlens.operators.sequences import with_position
-from loginlens.runtime import checkpointed
+from loginlens.runtime import checkpointed, staged
 
 
 def synthetic_anomalies(points: DataFrame, seed: int = SEED) -> DataFrame:
@@ -24,22 +24,23 @@ def synthetic_anomalies(points: DataFrame, seed: int = SEED) -> DataFrame:
     shortfall = max(0, normals - anomalies) if anomalies > 1 else 0
 
     minority = checkpointed(points.where(is_anomaly).select("session_id", "point"))
-    shuffled = minority.withColumn("draw", lottery("source", seed, "session_id"))
-    sources = with_position(shuffled, None, ("draw", "session_id"), "turn")
-    lines = (
+    shuffled = minority.withColumn("draw", seeded_hash("source", seed, "session_id"))
+    segments = staged(
         nearest_neighbours(minority)
         .join(minority.toDF("neighbour_id", "neighbour"), "neighbour_id")
-        .join(sources, "session_id")
+        .join(with_position(shuffled, None, ("draw", "session_id"), "turn"), "session_id")
     )
-    choices = max(1, min(NEIGHBOURS, anomalies - 1))
+    choices = F.lit(max(1, min(NEIGHBOURS, anomalies - 1)))
     draws = points.sparkSession.range(shortfall).select(
         (F.col("id") % max(1, anomalies)).alias("turn"),
-        (F.pmod(lottery("neighbour", seed, "id"), F.lit(choices)) + 1).cast("int").alias("position"),
-        uniform("mix", seed, "id").alias("mix"),
+        (F.pmod(seeded_hash("neighbour", seed, "id"), choices) + 1).cast("int").alias("position"),
+        seeded_uniform("mix", seed, "id").alias("mix"),
     )
-    between = F.zip_with("point", "neighbour", lambda start, end: start + F.col("mix") * (end - start))
-    return draws.join(lines, ["turn", "position"]).select(
-        F.col("session_id").alias("source_id"), "neighbour_id", "mix", between.alias("feature_values")
+    return draws.join(segments, ["turn", "position"]).select(
+        F.col("session_id").alias("source_id"),
+        "neighbour_id",
+        "mix",
+        F.zip_with("point", "neighbour", _interpolated).alias("feature_values"),
     )
 
 
@@ -48,3 +49,7 @@ def balanced(points: DataFrame, synthetic: DataFrame) -> DataFrame:
     made = synthetic.select(F.lit(1).alias("is_anomaly"), F.col("feature_values").alias("point"))
     real = points.select("session_id", "is_anomaly", "point")
     return real.unionByName(made, allowMissingColumns=True)
+
+
+def _interpolated(start: Column, end: Column) -> Column:
+    return start + F.col("mix") * (end - start)

@@ -14,6 +14,11 @@ ship_with_tasks(__name__)
 NO_SPLIT = float(np.finfo(np.float64).max)
 
 
+def nodes_at(level: int) -> slice:
+    """The nodes of one level; the root is level 0."""
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
 @dataclass(frozen=True)
 class Trees:
     """Complete binary trees of equal depth, one per row of each array.
@@ -58,7 +63,7 @@ class Trees:
         for _ in range(levels):
             goes_right = cells.take(starts.take(node) + points) > thresholds.take(node)
             node = 2 * node + 1 + goes_right
-        return node - (2**levels - 1)
+        return node - nodes_at(levels).start
 
     def totals(self, columns: np.ndarray, outputs: int = 1) -> np.ndarray:
         """The sum of leaf values per output and point; the trees serve the outputs in turn."""

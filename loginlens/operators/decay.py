@@ -1,13 +1,19 @@
-"""Exponentially weighted sums as plain window aggregates.
+"""Exponentially weighted sums, means and variances as plain window aggregates.
 
-A moving average is a recurrence, which SQL windows cannot state. Written out, though, it is
-``sum(x[j] * KEEP ** (i - j))``: a running sum of ``x[j] / KEEP ** j``, scaled by ``KEEP ** i``.
-Those powers would overflow on long histories, so they restart in every block of steps.
+Each new value ``x`` updates a moving mean and variance by::
+
+    d = x - mean
+    mean = mean + LEARN * d
+    var = KEEP * (var + LEARN * d * d)
+
+SQL windows cannot state a recurrence. Written out, though, each of the two is a sum of terms
+``t[j] * KEEP ** (i - j)``: a running sum of ``t[j] / KEEP ** j``, scaled by ``KEEP ** i``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +24,11 @@ from loginlens.operators.sequences import before
 LEARN = 0.15
 KEEP = 0.85
 
-# KEEP ** _BLOCK is below 1e-72, so what lies beyond the previous block is lost in rounding.
-_BLOCK = 1024
+# The powers of KEEP would overflow on a long history, so they restart in every block of steps.
+# Each block begins with a copy of the end of the previous one. Whatever is older than that
+# overlap weighs less than 1e-36, and would be lost in rounding anyway.
+_BLOCK_STEPS = 2048
+_OVERLAP_STEPS = 512
 
 
 def faded(steps: Column) -> Column:
@@ -27,34 +36,62 @@ def faded(steps: Column) -> Column:
     return F.pow(F.lit(KEEP), steps)
 
 
-def with_faded_sum(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    step: str,
-    partition: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    """Add the sum of ``value`` over earlier rows, each faded by how far ``step`` has risen since.
+def moments(mean: Column, variance: Column) -> Column:
+    """A moving mean and variance as one struct."""
+    return F.struct(mean.alias("mean"), variance.alias("var"))
+
+
+def moments_after(start: Column, values: Column) -> Column:
+    """The moments that ``start`` becomes after a run of values, from a summary of that run.
 
-    The block number stays among the columns, so that further sums on ``step`` share one sort.
+    ``values`` has their ``count``, the ``last`` one, and the faded sums of their differences
+    from it (``shift``) and of the squared differences (``square``). Measuring from the last
+    value keeps the subtraction below from cancelling.
     """
-    block, offset, zero = f"{step}_block", F.col(step) % _BLOCK, F.lit(0.0)
-    if block not in rows.columns:
-        rows = rows.withColumn(block, F.col(step) - offset)
-    in_block = Window.partitionBy(*partition, block).orderBy(*order)
-    earlier = before(Window.partitionBy(*partition).orderBy(block, *order))
-    summed = rows.withColumn("rebased", F.coalesce(value * faded(-offset), zero)).withColumns(
-        {
-            name: F.coalesce(F.sum("rebased").over(before(in_block)), zero),
-            "ends_block": F.lead(block).over(in_block).isNull(),
-        }
-    )
-    last_total, last_block = (
-        F.last(F.when(F.col("ends_block"), fact), ignorenulls=True).over(earlier)
-        for fact in (F.col(name) + F.col("rebased"), F.col(block))
-    )
-    carried = F.coalesce(last_total * faded(F.col(step) - last_block), zero)
-    return summed.withColumn(name, F.col(name) * faded(offset) + carried).drop(
-        "rebased", "ends_block"
-    )
+    kept, start_shift = faded(values["count"]), start["mean"] - values["last"]
+    shift = kept * start_shift + values["shift"]
+    square = kept * (start["var"] + start_shift * start_shift) + values["square"]
+    updated = moments(values["last"] + shift, square - shift * shift)
+    return F.when(values["count"] > 0, updated).otherwise(start)
+
+
+@dataclass(frozen=True)
+class Decay:
+    """Fading along each ``partition`` in ``order``. The column ``step`` counts the updates."""
+
+    step: str
+    partition: Sequence[str]
+    order: Sequence[str]
+
+    def with_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the sum of ``value`` over earlier rows, each faded by the steps taken since."""
+        return _without_overlaps(self._in_blocks(rows).withColumn(name, self._faded_sum(value)))
+
+    def with_moments(self, rows: DataFrame, name: str, value: Column, start: Column) -> DataFrame:
+        """Add ``<name>_mean`` and ``<name>_var`` as they stand before each row's own ``value``."""
+        rows = self._in_blocks(rows)
+        start_weight = faded(F.col(self.step))
+        difference = value - F.col(f"{name}_mean")
+        for moment, term in (("mean", value / KEEP), ("var", difference * difference)):
+            rows = rows.withColumn(
+                f"{name}_{moment}", start_weight * start[moment] + LEARN * self._faded_sum(term)
+            )
+        return _without_overlaps(rows)
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        step = F.col(self.step)
+        blocks = F.sequence(
+            F.floor(step / _BLOCK_STEPS), F.floor((step + _OVERLAP_STEPS) / _BLOCK_STEPS)
+        )
+        return rows.withColumn("block", F.explode(blocks)).withColumn(
+            "step_in_block", step - F.col("block") * _BLOCK_STEPS
+        )
+
+    def _faded_sum(self, value: Column) -> Column:
+        scale = faded(F.col("step_in_block"))
+        earlier = before(Window.partitionBy(*self.partition, "block").orderBy(*self.order))
+        return F.coalesce(F.sum(value / scale).over(earlier), F.lit(0.0)) * scale
+
+
+def _without_overlaps(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("step_in_block") >= 0).drop("block", "step_in_block")

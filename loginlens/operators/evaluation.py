@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loginlens.functions.labels import is_anomalous
 from loginlens.functions.numbers import precision_recall_f1, ratio
 from loginlens.operators.queue import COMPARED_BUDGETS, DEFAULT_BUDGET, AlertQueue
-from loginlens.operators.sequences import Running, Sequences
+from loginlens.operators.sequences import Running, Sequences, stacked
 from loginlens.runtime import checkpointed, concurrently
 
 QUALITY_MEASURES = ("precision", "recall", "f1")
@@ -37,8 +37,14 @@ def compare_detectors(
         F.struct("f1", -F.array_position(F.lit(list(scores)), F.col("model"))),
     )
     primary = F.max_by("model", merit).over(Window.partitionBy())
-    return reduce(DataFrame.unionByName, reports).select(
-        *("model", "budget", "evaluated", "anomalies", "n_alerts", "caught", *QUALITY_MEASURES),
+    return stacked(reports).select(
+        "model",
+        "budget",
+        "evaluated",
+        "anomalies",
+        "n_alerts",
+        "caught",
+        *QUALITY_MEASURES,
         (F.col("model") == primary).alias("is_primary"),
     )
 
@@ -75,7 +81,8 @@ def label_distribution(scored: DataFrame, alerts: DataFrame) -> DataFrame:
         .select(
             "label",
             F.row_number().over(Window.orderBy("sessions", "label")).alias("position"),
-            *("sessions", "alerts"),
+            "sessions",
+            "alerts",
             (F.col("alerts") / F.col("sessions")).alias("alert_share"),
         )
     )
@@ -91,9 +98,9 @@ def _score_levels(scored: DataFrame, key: str | None) -> DataFrame:
     levels = checkpointed(
         scored.groupBy(*filter(None, [key]), "score")
         .agg(F.count_if(is_attack).alias("anomalies"), F.count_if(~is_attack).alias("normals"))
-        .withColumn("calm", -F.col("score"))
+        .withColumn("negated_score", -F.col("score"))
     )
-    ranked = Sequences(levels, key, ["calm"]).with_running(
+    ranked = Sequences(levels, key, ["negated_score"]).with_running(
         levels_above=Running("sum", F.lit(1)),
         anomalies_above=Running("sum", F.col("anomalies")),
         normals_above=Running("sum", F.col("normals")),
@@ -132,20 +139,20 @@ def roc_points(scored: DataFrame) -> DataFrame:
     )
 
 
+def areas_under_roc(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact area under the ROC curve with each column, as ``feature``, for the score."""
+    scored = rows.unpivot("true_label", list(columns), "feature", "score")
+    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("feature"))
+    return _areas(stacked([_score_levels(scored, "feature"), names]), "feature")
+
+
 def single_feature_areas(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The exact area under the ROC curve with each feature alone as the score.
+    """:func:`areas_under_roc` for labelled feature rows, with nulls as 0.
 
     Values are rounded to nine decimals, so that rounding noise does not break ties.
     """
     values = [F.round(F.coalesce(name, F.lit(0)).cast("double"), 9).alias(name) for name in names]
-    scored = features.select(F.col("label").alias("true_label"), *values).unpivot(
-        "true_label", list(names), "feature", "score"
-    )
-    every_feature = features.sparkSession.range(1).select(F.explode(F.lit(list(names))))
-    levels = _score_levels(scored, "feature").unionByName(
-        every_feature.toDF("feature"), allowMissingColumns=True
-    )
-    return _areas(levels, "feature")
+    return areas_under_roc(features.select(F.col("label").alias("true_label"), *values), names)
 
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
@@ -165,14 +172,15 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
         matrix.withColumn("true_label", F.explode("classes"))
         .withColumn("predicted_type", F.explode("classes"))
         .select(
-            *("true_label", "predicted_type"),
+            "true_label",
+            "predicted_type",
             F.coalesce(F.try_element_at("counts", pair), F.lit(0)).alias("sessions"),
         )
     )
 
 
 def class_quality(predictions: DataFrame) -> DataFrame:
-    """Per class: its ``support``, how often it was ``predicted`` and ``correct``, and its quality."""
+    """Per class: its ``support``, how often it was ``predicted`` and ``correct``, and how well."""
     name = F.col("class_name")
     is_true, is_predicted = F.col("true_label") == name, F.col("predicted_type") == name
     tallies = {"support": is_true, "predicted": is_predicted, "correct": is_true & is_predicted}
@@ -183,7 +191,7 @@ def class_quality(predictions: DataFrame) -> DataFrame:
         .withColumn("class_name", F.explode(involved))
         .groupBy("class_name")
         .agg(*(F.sum(F.when(t, F.col("count")).otherwise(0)).alias(n) for n, t in tallies.items()))
-        .withColumns(precision_recall_f1(*map(F.col, ("correct", "predicted", "support"))))
+        .withColumns(precision_recall_f1("correct", "predicted", "support"))
     )
 
 

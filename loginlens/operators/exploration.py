@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loginlens.functions.clock import is_off_hours, login_hour, minute_of_day
 from loginlens.functions.labels import is_anomalous
-from loginlens.functions.numbers import lottery
+from loginlens.functions.numbers import seeded_hash
 from loginlens.operators.quantiles import exact_quantiles
-from loginlens.operators.sequences import first_per_group
+from loginlens.operators.sequences import first_per_group, with_position
 from loginlens.runtime import checkpointed
 from loginlens.sources.schemas import NORMAL
 
@@ -44,7 +44,8 @@ def class_summary(labelled: DataFrame) -> DataFrame:
     total = F.sum(n).over(all_labels)
     anomalies = F.sum(F.when(is_anomalous(), n).otherwise(0)).over(all_labels)
     return classes.join(medians, "label", "left").select(
-        *("label", "n"),
+        "label",
+        "n",
         F.bround(100 * n / total, 3).alias("pct"),
         F.bround(F.col("successes") / n, 3).alias("auth_success_rate"),
         F.bround("median", 3).alias("median_duration_min"),
@@ -90,6 +91,7 @@ def duration_histograms(labelled: DataFrame) -> DataFrame:
         .count()
     )
     low, high = _padded_range(F.min("x"), F.max("x"), 0.5)
+    # At most one row for each of the four labels above, so it is safe to broadcast.
     range_per_label = counts.groupBy("label").agg(low.alias("low"), high.alias("high"))
     bins = _histogram(
         counts.join(F.broadcast(range_per_label), "label"), "label", F.col("x"), DURATION_BINS
@@ -113,12 +115,18 @@ def busiest_entities(sessions: DataFrame, count: int = 10) -> DataFrame:
     return _leaders(volume, [F.desc("sessions"), "entity_id"], count, "position")
 
 
+def numbered_entities(log: DataFrame) -> DataFrame:
+    """Each entity once, with its ``position`` from 1 in the order of the ids."""
+    return with_position(log.select("entity_id").distinct(), None, ["entity_id"], "position", 1)
+
+
 def spot_check(sessions: DataFrame, count: int = 3, seed: int = 1) -> DataFrame:
     """A repeatable draw of entities, each equally likely, with their volume and variety."""
     entities = sessions.groupBy("entity_id").agg(
         F.count("*").alias("sessions"), F.count_distinct("resource_accessed").alias("resources")
     )
-    return _leaders(entities, [lottery("spot check", seed, "entity_id"), "entity_id"], count, "pick")
+    draw = seeded_hash("spot check", seed, "entity_id")
+    return _leaders(entities, [draw, "entity_id"], count, "pick")
 
 
 def sessions_per_address(labelled: DataFrame) -> DataFrame:
@@ -134,7 +142,9 @@ def sessions_per_address(labelled: DataFrame) -> DataFrame:
         "label",
         F.col("n").alias("addresses"),
         F.col("least").cast("long").alias("min_sessions"),
-        *("q1", "median", "q3"),
+        "q1",
+        "median",
+        "q3",
         F.col("most").cast("long").alias("max_sessions"),
     )
 

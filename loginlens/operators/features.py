@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.functions.clock import minutes, moment, seconds_between
+from loginlens.functions.clock import minutes, seconds_between, time_literal
 from loginlens.functions.geo import great_circle_km
 from loginlens.functions.numbers import at_least, ratio
-from loginlens.operators.history import HISTORY_COLUMNS, EntityState, History
+from loginlens.operators.history import HISTORY_COLUMNS, History
 from loginlens.operators.profiles import KNOWN_RESOURCE_WEIGHT, confidence, hour_zscore
-from loginlens.operators.sequences import with_trailing_count
+from loginlens.operators.sequences import stacked, with_trailing_count
 from loginlens.runtime import staged
 from loginlens.sources.schemas import FEATURE_TABLE
 
@@ -59,15 +61,20 @@ def novelty_columns() -> dict[str, Column]:
     }
 
 
-def entity_feature_columns() -> dict[str, Column]:
-    """Every feature that depends on the entity's history, from :meth:`History.before_each`."""
-    return {
-        **travel_columns(),
-        **device_columns(),
-        **novelty_columns(),
-        "hour_zscore": hour_zscore(),
-        "profile_confidence": confidence(),
-    }
+def with_entity_features(history: History, sessions: DataFrame | None = None) -> DataFrame:
+    """Add every feature but the failure count; ``auth_success`` becomes 1 or 0.
+
+    ``sessions`` may give the history's sessions with further columns.
+    """
+    described = history.before_each(["hour"], sessions, travel_columns() | device_columns())
+    return described.withColumns(
+        {
+            **novelty_columns(),
+            "hour_zscore": hour_zscore(),
+            "profile_confidence": confidence(),
+            "auth_success": F.col("auth_success").cast("int"),
+        }
+    )
 
 
 def failed_logins(sessions: DataFrame) -> DataFrame:
@@ -80,38 +87,27 @@ def with_trailing_failures(sessions: DataFrame, earlier: DataFrame | None = None
 
     ``earlier`` lists failed logins (:data:`FAILURE_COLUMNS`) from before ``sessions`` begin.
     """
-    rows = sessions.withColumn("is_wanted", F.lit(True))
+    rows = [sessions.withColumn("is_wanted", F.lit(True))]
     if earlier is not None:
-        context = earlier.select(*FAILURE_COLUMNS, F.lit(False).alias("auth_success"))
-        rows = rows.unionByName(context, allowMissingColumns=True)
+        rows.append(earlier.select(*FAILURE_COLUMNS, F.lit(False).alias("auth_success")))
     counted = with_trailing_count(
-        rows, "source_ip", ~F.col("auth_success"), minutes(FAILURE_WINDOW_MINUTES)
+        stacked(rows), "source_ip", ~F.col("auth_success"), minutes(FAILURE_WINDOW_MINUTES)
     )
     return counted.where("is_wanted").select(
         *sessions.columns, F.col("trailing_count").alias("trailing_auth_failures")
     )
 
 
-def feature_rows(described: DataFrame, *keep: str) -> DataFrame:
-    """The feature table's columns, from sessions with their history and failure count."""
-    columns = {**entity_feature_columns(), "auth_success": F.col("auth_success").cast("int")}
-    return described.withColumns(columns).select(*FEATURE_TABLE.names, *keep)
-
-
 def build_features(
-    sessions: DataFrame,
-    population: DataFrame,
-    saved: EntityState | None = None,
-    earlier_failures: DataFrame | None = None,
+    history: History, earlier_failures: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One feature row for each of the distinct ``sessions``; a ``label`` is passed through.
+    """One row of the feature table for each session of a history, plus the columns to ``keep``.
 
-    Apart from ``population``, a row depends on no later session. ``sessions`` is read several
-    times, so it should be a stored table.
+    Apart from the population baselines, a row depends on no later session. The sessions are read
+    several times, so they should be a stored table.
     """
-    history = History(sessions, population, saved)
-    described = history.before_each(with_trailing_failures(sessions, earlier_failures))
-    return feature_rows(described, *(["label"] if "label" in sessions.columns else []))
+    counted = with_trailing_failures(history.sessions, earlier_failures)
+    return with_entity_features(history, counted).select(*FEATURE_TABLE.names, *keep)
 
 
 def repaired_features(
@@ -123,29 +119,21 @@ def repaired_features(
     version that entered or left it. Only the changed entities' histories are replayed; other
     entities' rows can differ only in their failure count, and only after the earliest change.
     """
-    earliest = moment(changes.agg(F.min("ts").cast("string")).first()[0])
+    earliest = time_literal(changes.agg(F.min("ts").cast("string")).first()[0])
     changed_since = changes.groupBy("entity_id").agg(F.min("ts").alias("changed_since"))
+    stored = stored.where(F.col("ts") >= earliest).select(*FEATURE_TABLE.names)
     columns = [name for name in FEATURE_TABLE.names if name != "trailing_auth_failures"]
 
     affected = staged(sessions.select(*FEATURE_INPUTS).join(changed_since, "entity_id"))
-    replayed = (
-        History(affected, population)
-        .before_each()
-        .where(F.col("ts") >= F.col("changed_since"))
-        .withColumn("trailing_auth_failures", F.lit(None))
-    )
-    untouched = (
-        stored.where(F.col("ts") >= earliest)
-        .join(changed_since, "entity_id", "left")
-        .where(F.col("changed_since").isNull() | (F.col("ts") < F.col("changed_since")))
-    )
+    is_outdated = F.col("ts") >= F.col("changed_since")
+    replayed = with_entity_features(History(affected, population)).where(is_outdated)
+    untouched = stored.join(changed_since, "entity_id", "left").where(~is_outdated.eqNullSafe(True))
     recent = sessions.where(F.col("ts") >= earliest - minutes(FAILURE_WINDOW_MINUTES))
     failures = with_trailing_failures(recent.select(*FAILURE_COLUMNS, "auth_success"))
     return (
-        feature_rows(replayed)
-        .select(*columns)
+        replayed.select(*columns)
         .unionByName(untouched.select(*columns))
         .join(failures.select("session_id", "trailing_auth_failures"), "session_id")
         .select(*FEATURE_TABLE.names)
-        .subtract(stored.where(F.col("ts") >= earliest).select(*FEATURE_TABLE.names))
+        .subtract(stored)
     )

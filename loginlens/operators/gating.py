@@ -20,13 +20,14 @@ from pyspark.sql.types import ArrayType
 
 from loginlens.functions.clock import floor_to_minutes, login_hour
 from loginlens.operators.decay import KEEP, faded
+from loginlens.operators.population import baseline_lookup
 from loginlens.operators.profiles import (
     MIN_EFFECTIVE_STD,
     SESSIONS_TO_FULL_CONFIDENCE,
     hour_zscore,
 )
 from loginlens.operators.sequences import SLICE, Sequences, before
-from loginlens.runtime import broadcast_if_small, ship_with_tasks
+from loginlens.runtime import ship_with_tasks
 from loginlens.sources.schemas import INT, LONG, REAL, SESSION_ORDER, TEXT, TIME, record
 
 ship_with_tasks(__name__)
@@ -47,15 +48,13 @@ def gated_baselines(
     Returns ``n_obs`` and ``hour_zscore`` as of just before the session, and whether it was
     ``applied``: a successful login at most ``max_zscore`` deviations from the baseline.
     """
-    baseline = F.struct(F.col("hour_mean").alias("mean"), F.col("hour_std").alias("std"))
-    baselines = broadcast_if_small(population.select("entity_type", baseline.alias("hour_baseline")))
     in_minute = Window.partitionBy(*_MINUTE_KEY.names).orderBy(*SESSION_ORDER)
     rows = (
         Sequences(sessions, "entity_id", SESSION_ORDER)
         .sliced()
         .withColumn("minute", floor_to_minutes(1))
         .withColumn("login_no", F.count_if("auth_success").over(before(in_minute)))
-        .join(baselines, "entity_type")
+        .join(baseline_lookup(population), "entity_type")
     )
     verdicts = (
         _minutes(rows)
@@ -81,7 +80,9 @@ def gated_baselines(
             }
         )
         .select(
-            *("session_id", "entity_id", "n_obs"),
+            "session_id",
+            "entity_id",
+            "n_obs",
             hour_zscore().alias("hour_zscore"),
             (F.col("auth_success") & is_taken).alias("applied"),
         )
@@ -94,7 +95,9 @@ def _minutes(rows: DataFrame) -> DataFrame:
     starts_run = ~F.col("entity_type").eqNullSafe(F.lag("entity_type").over(in_minute))
     run = F.struct(
         F.row_number().over(in_minute).alias("place"),
-        *("login_no", "hour_baseline.mean", "hour_baseline.std"),
+        "login_no",
+        "hour_baseline.mean",
+        "hour_baseline.std",
     )
     return (
         rows.withColumn("run", F.when(starts_run, run))

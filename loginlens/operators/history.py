@@ -2,64 +2,37 @@
 
 A history is kept like a ledger. Each slice of it starts with opening rows that state everything
 that came earlier, whether in other slices or in a saved state, and running windows do the rest.
-The same code therefore serves the full log, an incremental load and a micro-batch, and it needs
-one shuffle of the sessions.
+The same code therefore serves the full log, an incremental load and a micro-batch, and all its
+windows share one shuffle of the sessions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.operators.decay import KEEP, LEARN, faded, with_faded_sum
-from loginlens.operators.population import measures
-from loginlens.operators.sequences import SLICE, Running, Sequences, before, throughout, up_to
-from loginlens.runtime import broadcast_if_small, checkpointed
-from loginlens.sources.schemas import LONG, REAL, SESSION_ORDER, TEXT, TIME, record
-from loginlens.sources.sinks import empty_table
-
-LAST_SESSION = record(ts=TIME, lat=REAL, lon=REAL, resource_accessed=TEXT, device_fingerprint=TEXT)
-ENTITIES = record(
-    entity_id=TEXT,
-    entity_type=TEXT,
-    n_obs=LONG,
-    last_session=LAST_SESSION,
-    hour=record(mean=REAL, var=REAL),
-    duration=record(mean=REAL, var=REAL),
-)
-PATHS = record(
-    entity_id=TEXT, previous_resource=TEXT, resource_accessed=TEXT, steps=LONG, weight=REAL
+from loginlens.operators.decay import KEEP, LEARN, Decay
+from loginlens.operators.entity_state import (
+    LAST_SESSION,
+    SLICE_KEY,
+    TRANSITION,
+    EntityState,
+    SliceSummaries,
 )
+from loginlens.operators.population import MEASURES, baseline_lookup, cold_start, measure
+from loginlens.operators.sequences import Running, Sequences, before, stacked
+from loginlens.sources.schemas import SESSION_ORDER, TEXT, record
 
 # The session columns that a history reads.
-HISTORY_COLUMNS = ("session_id", "entity_id", "entity_type", "session_duration", *LAST_SESSION.names)
-
-_SLICE_KEY = ("entity_id", SLICE)
-_PATH = ("previous_resource", "resource_accessed")
-
-# What a summary takes from just its first or just its last session.
-_ENDPOINTS = ("entity_type", "last_session")
-
-
-@dataclass(frozen=True)
-class EntityState:
-    """Everything needed to continue the entities' histories, unrounded.
-
-    ``entities`` has one row per entity (:data:`ENTITIES`). ``paths`` has one per entity and step
-    from one resource to the next (:data:`PATHS`): how often it was taken, and what those sessions
-    add to the resource's recency weight. An entity's first session steps from a null resource.
-    """
-
-    entities: DataFrame
-    paths: DataFrame
-
-    def where(self, condition: Column) -> EntityState:
-        """The state of the entities that meet a condition on ``entity_id``."""
-        return EntityState(self.entities.where(condition), self.paths.where(condition))
+HISTORY_COLUMNS = (
+    "session_id",
+    "entity_id",
+    "entity_type",
+    "session_duration",
+    *LAST_SESSION.names,
+)
 
 
 def with_previous(sessions: DataFrame, *columns: str) -> DataFrame:
@@ -71,9 +44,9 @@ def with_previous(sessions: DataFrame, *columns: str) -> DataFrame:
 class History:
     """The distinct ``sessions`` of each entity in time order, following a ``saved`` state.
 
-    Moving averages start from the ``population`` baseline of the entity's first type; without a
-    population they are left out. Sessions for which ``learns`` is false are described like any
-    other but leave no trace.
+    Moving averages start from the ``population`` baseline of the entity's first type. Sessions
+    for which ``learns`` is false are described like any other but leave no trace. Type, position,
+    resource and device columns may be left out where they are of no interest.
     """
 
     def __init__(
@@ -83,324 +56,122 @@ class History:
         saved: EntityState | None = None,
         learns: Column | None = None,
     ):
+        self.sessions = sessions
         self._sequences = Sequences(sessions, "entity_id", SESSION_ORDER)
+        self._baselines = None if population is None else baseline_lookup(population)
         self._saved = saved
         self._learns = F.lit(True) if learns is None else learns
-        self._measures = {} if population is None else measures()
-        self._baselines = None if population is None else _baseline_lookup(population)
 
-    def before_each(self, rows: DataFrame | None = None) -> DataFrame:
+    def before_each(
+        self,
+        measures: Sequence[str] = (),
+        sessions: DataFrame | None = None,
+        from_previous: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
         """Each session with its entity's state just before it.
 
-        ``rows`` may be the same sessions with further columns. Added are ``n_obs``, the
-        ``previous`` session, ``resource_weight``, ``previous_resource``, ``steps_from``,
-        ``same_steps`` and, for each measure, ``<name>_mean``, ``<name>_var`` and the
+        Adds ``n_obs``, ``resource_weight``, ``previous_resource``, ``steps_from``, ``same_steps``
+        and, for each of the ``measures``, ``<name>_mean``, ``<name>_var`` and the
         ``<name>_baseline`` of the session's own type. Spark skips those that are never read.
+
+        ``sessions`` may give the same sessions with further columns. ``from_previous`` names
+        columns to derive from the ``previous`` session, which then need not pass through the sorts.
         """
-        sessions = self._with_baselines(self._entries(rows))
-        ledger = self._with_counters(_union([sessions, *self._openings()]))
-        for name in self._measures:
-            ledger = _with_moving_moments(ledger, name)
+        sessions = self.sessions if sessions is None else sessions
+        from_previous = dict(from_previous or {})
+        entries = self._entries(sessions)
+        if measures:
+            entries = entries.join(self._baselines, "entity_type", "left")
+        ledger = _with_counters(stacked([entries, *self._opening_rows(measures)]), measures)
+        ledger = ledger.withColumns(from_previous)
+        for name in measures:
+            ledger = Decay(f"{name}_step", SLICE_KEY, SESSION_ORDER).with_moments(
+                ledger, name, F.col(f"{name}_value"), F.col(f"{name}_start")
+            )
         return (
-            _with_path_totals(ledger)
+            _with_resource_totals(ledger)
             .where(F.col("session_id").isNotNull())
             .select(
-                *sessions.drop(SLICE, "learns", *(f"{m}_value" for m in self._measures)).columns,
-                *("n_obs", "previous", "resource_weight"),
-                *("previous_resource", "steps_from", "same_steps"),
-                *(f"{name}_{moment}" for name in self._measures for moment in ("mean", "var")),
+                *sessions.columns,
+                *from_previous,
+                "n_obs",
+                "resource_weight",
+                "previous_resource",
+                "steps_from",
+                "same_steps",
+                *(f"{name}_{part}" for name in measures for part in ("mean", "var", "baseline")),
             )
         )
 
     def final_state(self) -> EntityState:
         """The state of every entity, saved or new, after its last session."""
-        stretches, paths = self._summarise(self._entries(), self._saved)
-        return EntityState(
-            stretches.where("is_latest").select("entity_id", "entity_type", "closing.*"),
-            paths.groupBy("entity_id", *_PATH)
-            .agg(
-                F.sum("steps").alias("steps"),
-                F.sum(F.col("weight") * faded(F.col("total") - F.col("end"))).alias("weight"),
-            )
-            .where(F.col("steps") > 0),
-        )
-
-    def _entries(self, rows: DataFrame | None = None) -> DataFrame:
-        """The sessions with their slice and with the values that the entity learns from them."""
-        taught = {f"{name}_value": F.when(self._learns, x) for name, x in self._measures.items()}
-        return self._sequences.sliced(rows).withColumns({"learns": self._learns, **taught})
-
-    def _with_baselines(self, rows: DataFrame) -> DataFrame:
-        if self._baselines is None:
-            return rows
-        return rows.join(self._baselines, "entity_type", "left")
-
-    def _with_counters(self, ledger: DataFrame) -> DataFrame:
-        """The first pass over a slice: count its updates and spread its opening state."""
-        in_order = Window.partitionBy(*_SLICE_KEY).orderBy(*SESSION_ORDER)
-        earlier = before(in_order)
-        opening = F.col("opening")
-        latest = F.when(F.col("learns"), F.struct(*LAST_SESSION.names)).otherwise(
-            opening["last_session"]
-        )
-        columns = {
-            "step": F.count_if("learns").over(earlier),
-            "opening_obs": F.max(opening["n_obs"]).over(earlier),
-            "previous": F.last(latest, ignorenulls=True).over(earlier),
+        entries = self._entries(self.sessions)
+        return SliceSummaries(entries, MEASURES, self._baselines, self._saved).final_state()
+
+    def _entries(self, sessions: DataFrame) -> DataFrame:
+        absent = {
+            field.name: F.lit(None).cast(field.dataType)
+            for field in record(LAST_SESSION, entity_type=TEXT)
+            if field.name not in sessions.columns
         }
-        for name in self._measures:
-            seed = F.when(F.col("session_id").isNull(), opening[name]).otherwise(_cold_start(name))
-            columns[f"{name}_seed"] = F.first(seed, ignorenulls=True).over(up_to(in_order))
-            columns[f"{name}_step"] = F.count(f"{name}_value").over(earlier)
-        return ledger.withColumns(columns).withColumn(
-            "n_obs", F.col("step") + F.coalesce("opening_obs", F.lit(0))
-        )
+        return self._sequences.sliced(sessions).withColumns({"learns": self._learns, **absent})
 
-    def _openings(self) -> list[DataFrame]:
+    def _opening_rows(self, measures: Sequence[str]) -> list[DataFrame]:
         """The opening rows of all slices. They have no time, so they sort ahead of sessions."""
-        sequences = self._sequences
-        saved = self._saved or _no_state(sequences.rows)
-        whole = saved.where(~sequences.is_cut)
-        only_slice = F.lit(0).alias(SLICE)
-        state = F.struct("n_obs", "last_session", *self._measures)
-        openings = [
-            whole.entities.select("entity_id", only_slice, state.alias("opening")),
-            whole.paths.select(
-                *("entity_id", only_slice, *_PATH),
-                F.col("weight").alias("opening_weight"),
-                F.col("steps").alias("opening_steps_from"),
-                F.col("steps").alias("opening_same_steps"),
-            ),
-        ]
-        if sequences.has_cuts:
-            stretches, paths = self._summarise(
-                self._entries(sequences.rows.where(sequences.is_cut)),
-                saved.where(sequences.is_cut),
-            )
-            is_new = F.col(SLICE) >= 0
-            openings.append(stretches.select(*_SLICE_KEY, "opening").where(is_new))
-            openings += [rows.where(is_new) for rows in _path_openings(paths)]
-        return openings
-
-    def _summarise(
-        self, entries: DataFrame, saved: EntityState | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """Reduce each slice to one stretch and its paths; a saved state is the slice numbered -1.
-
-        Stretches hold the ``opening`` and ``closing`` state. Both tables hold the entity's
-        session count at the slice's ``start`` and ``end``, and its ``total``.
-        """
-        saved = saved or _no_state(entries)
-        cells = checkpointed(_slice_cells(entries, self._measures))
-        slices = cells.groupBy(*_SLICE_KEY).agg(
-            F.sum("steps").alias("n_obs"),
-            *(F.max(name).alias(name) for name in _ENDPOINTS),
-            *_measure_summaries(self._measures),
-        )
-        slices = _union([slices, saved.entities.withColumn(SLICE, F.lit(-1))])
-        stretches = checkpointed(_chain(self._with_baselines(slices), self._measures))
-        places = stretches.select(
-            *(*_SLICE_KEY, "start", "end", "total"),
-            F.col("opening.last_session.resource_accessed").alias("entered_from"),
-        )
-        paths = _union([cells.select(*PATHS.names, SLICE), saved.paths.withColumn(SLICE, F.lit(-1))])
-        return stretches, paths.join(places, list(_SLICE_KEY)).withColumn(
-            "previous_resource", F.coalesce("previous_resource", "entered_from")
-        )
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _no_state(like: DataFrame) -> EntityState:
-    spark = like.sparkSession
-    return EntityState(empty_table(spark, ENTITIES), empty_table(spark, PATHS))
-
-
-def _baseline_lookup(population: DataFrame) -> DataFrame:
-    baselines = [
-        F.struct(F.col(f"{name}_mean").alias("mean"), F.col(f"{name}_std").alias("std")).alias(
-            f"{name}_baseline"
-        )
-        for name in measures()
-    ]
-    return broadcast_if_small(population.select("entity_type", *baselines))
-
-
-def _moments(mean: Column, variance: Column) -> Column:
-    return F.struct(mean.alias("mean"), variance.alias("var"))
-
-
-def _cold_start(name: str) -> Column:
-    """The moments of an entity without history. Both are null if its type has no mean."""
-    mean, deviation = F.col(f"{name}_baseline.mean"), F.col(f"{name}_baseline.std")
-    return _moments(mean, F.when(mean.isNotNull(), deviation * deviation))
-
-
-def _with_moving_moments(ledger: DataFrame, name: str) -> DataFrame:
-    """Solve ``mean += LEARN * d`` and ``var = KEEP * (var + LEARN * d * d)`` for every row."""
-    step, seed, value = f"{name}_step", F.col(f"{name}_seed"), F.col(f"{name}_value")
-    surprise = value - F.col(f"{name}_mean")
-    for moment, update in (("mean", value / KEEP), ("var", surprise * surprise)):
-        ledger = with_faded_sum(
-            ledger, "updates", update, step, _SLICE_KEY, SESSION_ORDER
-        ).withColumn(f"{name}_{moment}", seed[moment] * faded(F.col(step)) + LEARN * F.col("updates"))
-    return ledger
-
-
-def _with_path_totals(ledger: DataFrame) -> DataFrame:
-    """Add the weight of each session's resource, and the earlier steps like its own."""
-    gain = F.when(F.col("learns"), LEARN / KEEP).otherwise(F.col("opening_weight"))
-    stepped_from = F.when(F.col("session_id").isNull(), F.col("previous_resource")).otherwise(
-        F.col("previous.resource_accessed")
-    )
-    ledger = with_faded_sum(
-        ledger.withColumn("previous_resource", stepped_from),
-        "resource_weight",
-        gain,
-        "step",
-        (*_SLICE_KEY, "resource_accessed"),
-        SESSION_ORDER,
-    )
-
-    def earlier_steps(opening: str, *path: str) -> Column:
-        steps = F.when(F.col("learns"), 1).otherwise(F.col(opening))
-        alike = Window.partitionBy(*_SLICE_KEY, *path).orderBy(*SESSION_ORDER)
-        total = F.sum(F.when(F.col("previous_resource").isNotNull(), steps)).over(before(alike))
-        return F.coalesce(total, F.lit(0))
-
-    return ledger.withColumns(
-        {
-            "steps_from": earlier_steps("opening_steps_from", "previous_resource"),
-            "same_steps": earlier_steps("opening_same_steps", *_PATH),
-        }
-    )
-
-
-def _measure_summaries(names: Iterable[str]) -> list[Column]:
-    """Aggregates that reduce sessions to cells, and cells to slices, in the same way."""
-    columns = []
-    for name in names:
-        columns.append(F.max(f"{name}_pivot").alias(f"{name}_pivot"))
-        sums = (f"{name}_count", f"{name}_shift", f"{name}_square")
-        columns += [F.sum(column).alias(column) for column in sums]
-    return columns
-
-
-def _slice_cells(entries: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Per slice and path: what its sessions have added to the state by the end of the slice.
-
-    Values are measured from a pivot, the slice's last value, so that squares cannot cancel.
-    """
-    in_order = Window.partitionBy(*_SLICE_KEY).orderBy(*SESSION_ORDER)
-
-    def updates_after(value: Column) -> Column:
-        return F.count(value).over(throughout(in_order)) - F.count(value).over(up_to(in_order))
-
-    learns = F.col("learns")
-    resource = F.when(learns, F.col("resource_accessed"))
-    is_first = learns & (F.count(resource).over(up_to(in_order)) == 1)
-    is_last = learns & (updates_after(resource) == 0)
+        saved, is_cut = self._saved, self._sequences.is_cut
+        rows = saved.where(~is_cut).opening_rows(measures) if saved else []
+        if self._sequences.has_cuts:
+            entries = self._entries(self.sessions.where(is_cut))
+            earlier = saved.where(is_cut) if saved else None
+            rows += SliceSummaries(entries, measures, self._baselines, earlier).opening_rows()
+        return rows
+
+
+def _amount(ledger: DataFrame, of_session: Column | float, opening: str) -> Column:
+    """What a ledger row brings in: ``of_session`` if it is learned from, or an opening balance."""
+    amount = F.when(F.col("learns"), of_session)
+    has_opening_rows = opening.partition(".")[0] in ledger.columns
+    return amount.otherwise(F.col(opening)) if has_opening_rows else amount
+
+
+def _with_counters(ledger: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The first pass over a slice: count its updates and spread its opening state."""
+    earlier = before(Window.partitionBy(*SLICE_KEY).orderBy(*SESSION_ORDER))
+    last_session = _amount(ledger, F.struct(*LAST_SESSION.names), "opening.last_session")
     columns = {
-        "previous_resource": F.last(resource, ignorenulls=True).over(before(in_order)),
-        "weight": F.when(learns, LEARN * faded(updates_after(resource))).otherwise(0.0),
-        "entity_type": F.when(is_first, F.col("entity_type")),
-        "last_session": F.when(is_last, F.struct(*LAST_SESSION.names)),
+        "step": F.count_if("learns").over(earlier),
+        "n_obs": F.coalesce(F.sum(_amount(ledger, 1, "opening.n_obs")).over(earlier), F.lit(0)),
+        "previous": F.last(last_session, ignorenulls=True).over(earlier),
     }
-    for name in names:
-        value = F.col(f"{name}_value")
-        pivot = F.last(value, ignorenulls=True).over(throughout(in_order))
-        shift = LEARN * faded(updates_after(value)) * (value - pivot)
-        columns |= {
-            f"{name}_pivot": pivot,
-            f"{name}_count": value.isNotNull().cast("long"),
-            f"{name}_shift": shift,
-            f"{name}_square": shift * (value - pivot),
-        }
-    return (
-        entries.withColumns(columns)
-        .groupBy(*_SLICE_KEY, *_PATH, *_ENDPOINTS)
-        .agg(
-            F.count_if(learns).alias("steps"),
-            F.sum("weight").alias("weight"),
-            *_measure_summaries(names),
-        )
-    )
-
-
-def _chain(slices: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Run through each entity's slice summaries and find the state between them."""
-    in_order = Window.partitionBy("entity_id").orderBy(SLICE)
-    so_far = up_to(in_order)
-    zero = F.lit(0)
-    columns = {
-        "end": F.sum("n_obs").over(so_far),
-        "total": F.sum("n_obs").over(throughout(in_order)),
-        "is_latest": F.lead(SLICE).over(in_order).isNull(),
-        "entity_type": F.first("entity_type", ignorenulls=True).over(so_far),
-        "last_session": F.last("last_session", ignorenulls=True).over(so_far),
-    }
-    for name in names:
-        seed = F.coalesce(name, F.when(F.col("n_obs") > 0, _cold_start(name)))
-        columns[f"{name}_seed"] = F.first(seed, ignorenulls=True).over(so_far)
-        columns[f"{name}_step"] = F.sum(F.coalesce(f"{name}_count", zero)).over(so_far)
-    slices = slices.withColumns(columns)
-    for name in names:
-        slices = _with_closing_moments(slices, name)
-    closing = F.struct(F.col("end").alias("n_obs"), "last_session", *names)
-    return slices.select(
-        *(*_SLICE_KEY, "entity_type", "end", "total"),
-        (F.col("end") - F.col("n_obs")).alias("start"),
-        (F.col("is_latest") & (F.col("total") > 0)).alias("is_latest"),
-        closing.alias("closing"),
-        F.lag(F.when(F.col("end") > 0, closing)).over(in_order).alias("opening"),
-    )
-
+    for name in measures:
+        value, cold = F.when(F.col("learns"), measure(name)), cold_start(name)
+        start = F.first(_amount(ledger, cold, f"opening.{name}"), ignorenulls=True).over(earlier)
+        columns[f"{name}_value"] = value
+        columns[f"{name}_step"] = F.count(value).over(earlier)
+        columns[f"{name}_start"] = F.coalesce(start, cold)
+    came_from = F.when(F.col("session_id").isNotNull(), F.col("previous.resource_accessed"))
+    if "previous_resource" in ledger.columns:
+        came_from = came_from.otherwise(F.col("previous_resource"))
+    return ledger.withColumns(columns).withColumn("previous_resource", came_from)
+
+
+def _with_resource_totals(ledger: DataFrame) -> DataFrame:
+    """Add the weight of each session's resource, and the earlier steps like its own."""
 
-def _with_closing_moments(slices: DataFrame, name: str) -> DataFrame:
-    """The moments after each slice, which mixes its own weighted values into the faded past."""
-    step, seed, pivot = f"{name}_step", F.col(f"{name}_seed"), F.col(f"{name}_pivot")
-    shift, square = F.col(f"{name}_shift"), F.col(f"{name}_square")
-    past_share = faded(F.col(f"{name}_count"))
+    def earlier_steps(opening: str, *alike: str) -> Column:
+        steps = F.when(F.col("previous_resource").isNotNull(), _amount(ledger, 1, opening))
+        earlier = before(Window.partitionBy(*SLICE_KEY, *alike).orderBy(*SESSION_ORDER))
+        return F.coalesce(F.sum(steps).over(earlier), F.lit(0))
 
-    def with_closing(rows: DataFrame, moment: str, added: Column) -> DataFrame:
-        value = seed[moment] * faded(F.col(step)) + F.col("earlier") + F.coalesce(added, F.lit(0.0))
-        return with_faded_sum(rows, "earlier", added, step, ["entity_id"], [SLICE]).withColumn(
-            f"closing_{moment}", value
+    # A session's own step already fades its gain once, so the gain is entered one step early.
+    gain = _amount(ledger, LEARN / KEEP, "opening_weight")
+    return (
+        Decay("step", [*SLICE_KEY, "resource_accessed"], SESSION_ORDER)
+        .with_sum(ledger, "resource_weight", gain)
+        .withColumns(
+            {
+                "same_steps": earlier_steps("opening_same_steps", *TRANSITION),
+                "steps_from": earlier_steps("opening_steps_from", "previous_resource"),
+            }
         )
-
-    mean, moved = F.col("closing_mean"), F.col("moved")
-    opening_mean = F.lag(mean).over(Window.partitionBy("entity_id").orderBy(SLICE))
-    slices = with_closing(slices, "mean", (1 - past_share) * pivot + shift).withColumn(
-        "moved", mean - F.coalesce(opening_mean, seed["mean"])
-    )
-    offset = mean - pivot
-    own_spread = square - 2 * offset * shift + (1 - past_share) * offset * offset
-    return with_closing(slices, "var", past_share * moved * moved + own_spread).withColumn(
-        name, _moments(mean, F.col("closing_var"))
     )
-
-
-def _path_openings(paths: DataFrame) -> list[DataFrame]:
-    """Opening weights and step counts, for just the resources and paths that each slice meets."""
-
-    def earlier_steps(name: str, *path: str) -> DataFrame:
-        earlier = before(Window.partitionBy("entity_id", *path).orderBy(SLICE))
-        return (
-            paths.groupBy(*_SLICE_KEY, *path)
-            .agg(F.sum("steps").alias("steps"))
-            .select(*_SLICE_KEY, *path, F.sum("steps").over(earlier).alias(name))
-        )
-
-    resource = ("entity_id", "resource_accessed")
-    in_order = Window.partitionBy(*resource).orderBy(SLICE)
-    gains = paths.groupBy(*resource, SLICE, "start", "end").agg(F.sum("weight").alias("gain"))
-    closing = with_faded_sum(gains, "earlier", F.col("gain"), "end", resource, [SLICE])
-    idle_steps = F.col("start") - F.lag("end").over(in_order)
-    opening_weight = F.lag(F.col("earlier") + F.col("gain")).over(in_order) * faded(idle_steps)
-    return [
-        closing.select(*resource, SLICE, opening_weight.alias("opening_weight")),
-        earlier_steps("opening_steps_from", "previous_resource"),
-        earlier_steps("opening_same_steps", *_PATH),
-    ]

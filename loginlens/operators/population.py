@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginlens.functions.clock import day_of, login_hour
+from loginlens.operators.decay import moments
 from loginlens.operators.sequences import before, up_to
 from loginlens.runtime import broadcast_if_small, checkpointed
 from loginlens.sources.schemas import LONG, REAL, TEXT, record
 
+# The numbers that profiles track about a session.
+MEASURES = ("hour", "duration")
+
 # The least deviation that a type's login hour and session length are taken to have.
 MIN_POPULATION_STD = {"hour": 0.5, "duration": 0.1}
 
@@ -25,29 +29,49 @@ POPULATION = record(
 )
 
 
-def measures() -> dict[str, Column]:
-    """The numbers that profiles track about a session, by name."""
-    return {"hour": login_hour(), "duration": F.col("session_duration")}
+def measure(name: str) -> Column:
+    """A session's value of one of the :data:`MEASURES`."""
+    return login_hour() if name == "hour" else F.col("session_duration")
 
 
 def type_baselines(sessions: DataFrame) -> DataFrame:
     """Per entity type: its sessions, and the mean and sample deviation of each measure."""
     statistics = []
-    for name, value in measures().items():
+    for name in MEASURES:
+        value = measure(name)
         statistics += [F.avg(value).alias(f"{name}_mean"), _floored(name, F.stddev_samp(value))]
     return sessions.groupBy("entity_type").agg(F.count("*").alias("sessions"), *statistics)
 
 
+def baseline_lookup(population: DataFrame) -> DataFrame:
+    """The population as a table to join by type, with a ``<name>_baseline`` for each measure."""
+    baselines = {
+        f"{name}_baseline": F.struct(
+            F.col(f"{name}_mean").alias("mean"), F.col(f"{name}_std").alias("std")
+        )
+        for name in MEASURES
+    }
+    return broadcast_if_small(population.withColumns(baselines).select("entity_type", *baselines))
+
+
+def cold_start(name: str) -> Column:
+    """The moments of an entity without history. Both are null if its type has no mean."""
+    mean, deviation = F.col(f"{name}_baseline.mean"), F.col(f"{name}_baseline.std")
+    return moments(mean, F.when(mean.isNotNull(), deviation * deviation))
+
+
 def daily_type_baselines(sessions: DataFrame) -> DataFrame:
     """:func:`type_baselines` for every active day, from the sessions of earlier days alone.
 
-    Days are summarised first, so the window holds one row per day.
+    Days are summarized first, so the window holds one row per day.
     """
     summaries = [
         F.struct(
-            F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("var")
+            F.count(measure(name)).alias("n"),
+            F.avg(measure(name)).alias("mean"),
+            F.var_pop(measure(name)).alias("var"),
         ).alias(name)
-        for name, value in measures().items()
+        for name in MEASURES
     ]
     days = sessions.groupBy("entity_type", day_of().alias("day")).agg(
         F.count("*").alias("sessions"), *summaries
@@ -58,11 +82,11 @@ def daily_type_baselines(sessions: DataFrame) -> DataFrame:
     days = days.withColumns(
         {
             f"{name}_pivot": F.first(f"{name}.mean", ignorenulls=True).over(up_to(calendar))
-            for name in measures()
+            for name in MEASURES
         }
     )
     statistics = [F.coalesce(F.sum("sessions").over(earlier), F.lit(0)).alias("sessions")]
-    for name in measures():
+    for name in MEASURES:
         day, pivot = F.col(name), F.col(f"{name}_pivot")
         shift = day["mean"] - pivot
         n = F.sum(day["n"]).over(earlier)

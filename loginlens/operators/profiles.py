@@ -9,8 +9,9 @@ from loginlens.functions.clock import login_hour
 from loginlens.functions.display import fixed_point
 from loginlens.functions.numbers import at_least
 from loginlens.operators.decay import LEARN, faded
-from loginlens.operators.history import EntityState, History
-from loginlens.operators.population import HABIT_COLUMNS, type_frequencies
+from loginlens.operators.entity_state import EntityState
+from loginlens.operators.history import History
+from loginlens.operators.population import HABIT_COLUMNS, MEASURES, type_frequencies
 from loginlens.operators.sequences import Running, Sequences, first_per_group
 from loginlens.runtime import broadcast_if_small
 from loginlens.sources.schemas import LONG, REAL, SESSION_ORDER, TEXT, TIME, record
@@ -70,7 +71,7 @@ def hour_zscore() -> Column:
 
 def profile_table(state: EntityState) -> DataFrame:
     """The readable, rounded form of a state: one row per entity (:data:`PROFILE_TABLE`)."""
-    weights = state.paths.groupBy("entity_id", "resource_accessed").agg(
+    weights = state.transitions.groupBy("entity_id", "resource_accessed").agg(
         F.sum("weight").alias("weight")
     )
     heaviest = first_per_group(
@@ -86,10 +87,11 @@ def profile_table(state: EntityState) -> DataFrame:
         "current_device_fingerprint": F.col("last_session.device_fingerprint"),
         "last_updated": F.col("last_session.ts"),
     }
-    for measure in MIN_EFFECTIVE_STD:
+    for measure in MEASURES:
         columns[f"{measure}_mean"] = F.bround(f"{measure}.mean", 2)
         columns[f"{measure}_std"] = F.bround(F.sqrt(f"{measure}.var"), 2)
-    return state.entities.join(listed, "entity_id").withColumns(columns).select(*PROFILE_TABLE.names)
+    profiles = state.entities.join(listed, "entity_id").withColumns(columns)
+    return profiles.select(*PROFILE_TABLE.names)
 
 
 def recency_weights(sessions: DataFrame, columns: tuple[str, ...] = HABIT_COLUMNS) -> DataFrame:
@@ -157,7 +159,7 @@ def baseline_drift(sessions: DataFrame, population: DataFrame) -> DataFrame:
     )
     return (
         History(sessions, population)
-        .before_each(with_totals)
+        .before_each(["hour"], with_totals)
         .select(
             "session_id",
             "entity_id",

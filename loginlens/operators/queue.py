@@ -74,13 +74,13 @@ class AlertQueue:
         ).first()
         candidates = scored.where(F.col("score") >= F.lit(totals.floor))
         ranked = with_position(
-            candidates.withColumn("calm", -F.col("score")),
+            candidates.withColumn("negated_score", -F.col("score")),
             key=None,
-            order=("calm", "session_id"),
+            order=("negated_score", "session_id"),
             name="alert_rank",
             first=1,
         )
-        alerts = ranked.drop("calm").where(
+        alerts = ranked.drop("negated_score").where(
             F.col("alert_rank") <= alert_count(totals.evaluated, budget)
         )
         return cls(alerts, budget, totals.evaluated, totals.anomalies)
@@ -124,7 +124,7 @@ class AlertQueue:
                 F.lit(self.anomalies).cast("long").alias("anomalies"),
                 *(F.sum(name).alias(name) for name in tallies),
             )
-            .withColumns(precision_recall_f1(*map(F.col, ("caught", "n_alerts", "anomalies"))))
+            .withColumns(precision_recall_f1("caught", "n_alerts", "anomalies"))
             .withColumn("fp_rate", 1 - F.col("precision"))
         )
 
@@ -161,14 +161,19 @@ def kpis_by_budget(scored: DataFrame, log: DataFrame) -> DataFrame:
             F.lit(log.count()).cast("long").alias("raw_rows"),
             "evaluated",
             F.col("anomalies").alias("known_threats"),
-            *("n_alerts", "precision", "recall", "fp_rate"),
+            "n_alerts",
+            "precision",
+            "recall",
+            "fp_rate",
             *(f"n_{name.lower()}" for name in SEVERITY_FLOORS),
             "n_review",
         )
     )
 
 
-def estimated_thresholds(scored: DataFrame, budgets: Sequence[float] = COMPARED_BUDGETS) -> DataFrame:
+def estimated_thresholds(
+    scored: DataFrame, budgets: Sequence[float] = COMPARED_BUDGETS
+) -> DataFrame:
     """Per budget: about the ``score`` of its last alert, and exactly how many sessions reach it.
 
     This takes two scans and no sort, for freezing a threshold for live alerting.

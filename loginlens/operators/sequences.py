@@ -8,15 +8,16 @@ The cuts only balance the work: results are the same wherever they fall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loginlens.functions.numbers import uniform
+from loginlens.functions.numbers import seeded_uniform
 
 SLICE = "slice_no"
 
@@ -28,7 +29,7 @@ DEFAULT_MIN_SLICE_ROWS = 30_000
 MAX_CUTS = 50_000
 
 _SLICES_PER_PARTITION = 4
-_PROBES_PER_SLICE = 64
+_SAMPLE_PER_SLICE = 64
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -47,6 +48,11 @@ def throughout(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, matched by column name; columns that one lacks are null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of ``value`` over the earlier (or ``later``) rows of a sequence.
@@ -85,6 +91,7 @@ class Sequences:
     """The ``rows`` of each ``key`` (or all rows, without one) in ascending ``order``.
 
     Key and order columns must not be null, and the order must be total within a key.
+    Creating an instance scans those columns to find the long sequences.
     """
 
     def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]):
@@ -101,9 +108,10 @@ class Sequences:
     @property
     def is_cut(self) -> Column:
         """Whether a row's key is one of those that were cut."""
-        if not self.keys:
+        if not (self.keys and self.has_cuts):
             return F.lit(self.has_cuts)
-        return F.col(self.keys[0]).isin(sorted({cut[self.keys[0]] for cut in self._cuts}))
+        (key,) = self.keys
+        return F.col(key).isin(sorted({cut[key] for cut in self._cuts}))
 
     def sliced(self, rows: DataFrame | None = None) -> DataFrame:
         """Add :data:`SLICE`, which never falls along a sequence and is 0 for uncut keys.
@@ -115,13 +123,13 @@ class Sequences:
             return rows
         columns = [*self.keys, *self.order]
         cuts_type = ArrayType(self.rows.select(*columns).schema)
-        rows = rows.withColumn("sought", F.when(self.is_cut, F.struct(*columns)))
+        rows = rows.withColumn("sort_key", F.when(self.is_cut, F.struct(*columns)))
         for bit in reversed(range(len(self._cuts).bit_length())):
             midpoints = ",".join(cut.json for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
             cut = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, _JSON_OPTIONS), SLICE)
-            is_above = F.when(F.col("sought") > cut, 1).otherwise(0)
+            is_above = F.when(F.col("sort_key") > cut, 1).otherwise(0)
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_above)
-        return rows.drop("sought")
+        return rows.drop("sort_key")
 
     def with_running(self, **aggregates: Running) -> DataFrame:
         """The rows with one more column for each named aggregate."""
@@ -133,13 +141,11 @@ class Sequences:
         if self.has_cuts:
             result = result.join(F.broadcast(self._carried(aggregates)), partition, "left")
             carried = {name: F.col("carried")[name] for name in aggregates}
-        return result.select(
-            *self.rows.columns,
-            *(how.merge(F.col(name), carried[name]).alias(name) for name, how in aggregates.items()),
-        )
+        merged = {name: how.merge(F.col(name), carried[name]) for name, how in aggregates.items()}
+        return result.withColumns(merged).select(*self.rows.columns, *merged)
 
     def _carried(self, aggregates: dict[str, Running]) -> DataFrame:
-        """One row per slice of a cut key: the aggregates over that key's other slices."""
+        """Per slice of a cut key, the aggregates over its other slices: under two rows per cut."""
         summaries = (
             self.sliced(self.rows.where(self.is_cut))
             .groupBy(*self.keys, SLICE)
@@ -154,26 +160,28 @@ class Sequences:
     def _choose_cuts(self) -> list[Row]:
         """Cut each sequence into slices well below the size of an average shuffle partition.
 
-        Probes are drawn by a hash of the last order column, usually an id. Spark pushes that
-        test below deduplication and joins on the id, so probing shuffles almost nothing.
+        The sample is drawn by a hash of the last order column, usually an id. Spark pushes that
+        test below deduplication and joins on the id, so sampling shuffles almost nothing.
         """
         settings = self.rows.sparkSession.conf
         min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        columns = [*self.keys, *self.order]
-        draw = uniform("cuts", 0, self.order[-1])
+        draw = seeded_uniform("cuts", 0, self.order[-1])
 
-        rate = min(1.0, _PROBES_PER_SLICE / min_rows)
-        size = self.rows.where(draw < rate).count() / rate
-        if size <= min_rows:
+        rate = min(1.0, _SAMPLE_PER_SLICE / min_rows)
+        lengths = self.rows.where(draw < rate).groupBy(*self.keys).count()
+        total, longest = lengths.agg(F.sum("count") / rate, F.max("count") / rate).first()
+        slice_rows = max(min_rows, (total or 0) / min(partitions * _SLICES_PER_PARTITION, MAX_CUTS))
+        if (longest or 0) <= slice_rows:
             return []
-        slice_rows = max(min_rows, size / min(partitions * _SLICES_PER_PARTITION, MAX_CUTS))
-        rate = min(1.0, _PROBES_PER_SLICE / slice_rows)
-        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+
+        rate = min(1.0, _SAMPLE_PER_SLICE / slice_rows)
+        columns = [*self.keys, *self.order]
+        sample_no = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         return (
             self.rows.where(draw < rate)
-            .select(*columns, place.alias("probe_no"))
-            .where(F.col("probe_no") % round(rate * slice_rows) == 0)
+            .select(*columns, sample_no.alias("sample_no"))
+            .where(F.col("sample_no") % round(rate * slice_rows) == 0)
             .orderBy(*columns)
             .limit(MAX_CUTS)
             .select(*self.keys, F.to_json(F.struct(*columns), _JSON_OPTIONS).alias("json"))
@@ -196,25 +204,27 @@ def with_trailing_count(rows: DataFrame, key: str, counts: Column, span: Column)
     old included), and ``trailing_since``, the time of the oldest. Rows with a null key see none
     and count for none.
 
-    Every counted session enters a running sum at its own time and leaves it ``span`` later, so
+    Every counted session enters a running sum at its own time and expires ``span`` later, so
     the cost per row stays the same however many sessions a flood packs into one span.
     """
     counts = counts & F.col(key).isNotNull()
-    leaves = F.col("leaves")
-    events = rows.select(
-        "*",
-        F.coalesce(key, F.lit("")).alias("event_key"),
-        F.explode(F.when(counts, F.lit([False, True])).otherwise(F.lit([False]))).alias("leaves"),
-    ).withColumn("event_time", F.when(leaves, F.col("ts") + span).otherwise(F.col("ts")))
-    swept = Sequences(events, "event_key", ("event_time", "leaves", "session_id")).with_running(
-        inside=Running("sum", F.when(leaves, -1).when(counts, 1)),
-        next_to_leave=Running("nearest", F.when(leaves, F.col("ts")), later=True),
+    is_expiry = F.col("is_expiry")
+    entry_and_expiry = F.when(counts, F.lit([False, True])).otherwise(F.lit([False]))
+    events = rows.withColumn("is_expiry", F.explode(entry_and_expiry)).withColumns(
+        {
+            "event_key": F.coalesce(key, F.lit("")),
+            "event_time": F.when(is_expiry, F.col("ts") + span).otherwise(F.col("ts")),
+        }
+    )
+    swept = Sequences(events, "event_key", ("event_time", "is_expiry", "session_id")).with_running(
+        in_span=Running("sum", F.when(is_expiry, -1).when(counts, 1)),
+        next_to_expire=Running("nearest", F.when(is_expiry, F.col("ts")), later=True),
     )
-    count = F.when(F.col(key).isNull(), 0).otherwise(F.col("inside"))
-    return swept.where(~leaves).select(
+    count = F.when(F.col(key).isNull(), 0).otherwise(F.col("in_span"))
+    return swept.where(~is_expiry).select(
         *rows.columns,
         count.alias("trailing_count"),
-        F.when(count > 0, F.col("next_to_leave")).alias("trailing_since"),
+        F.when(count > 0, F.col("next_to_expire")).alias("trailing_since"),
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from loginlens.functions.numbers import ratio
 from loginlens.operators.features import failed_logins, travel_columns
 from loginlens.operators.history import with_previous
 from loginlens.operators.profiles import SESSIONS_TO_FULL_CONFIDENCE
-from loginlens.operators.sequences import first_per_group, up_to, with_trailing_count
+from loginlens.operators.sequences import first_per_group, stacked, up_to, with_trailing_count
 from loginlens.runtime import checkpointed, staged
 from loginlens.sources.schemas import LONG, SESSION_ORDER, TEXT, TIME, record
 
@@ -146,7 +145,8 @@ def impossible_journeys(
     return (
         with_previous(sessions, "session_id", "ts", "lat", "lon")
         .select(
-            *("session_id", "entity_id"),
+            "session_id",
+            "entity_id",
             F.col("previous.session_id").alias("previous_session_id"),
             "ts",
             (seconds_between(F.col("previous.ts"), F.col("ts")) / 60).alias("gap_minutes"),
@@ -164,7 +164,10 @@ def spoofed_devices(sessions: DataFrame) -> DataFrame:
         .where(F.col("auth_success") & (F.col("device_fingerprint") != previous_fingerprint))
         .where(known(F.col("lat")).isNull() | known(F.col("lon")).isNull())
         .select(
-            *("session_id", "entity_id", "ts", "device_fingerprint"),
+            "session_id",
+            "entity_id",
+            "ts",
+            "device_fingerprint",
             previous_fingerprint.alias("previous_fingerprint"),
         )
     )
@@ -187,7 +190,10 @@ def resource_sweeps(
     return (
         with_trailing_count(touches, "entity_id", F.lit(True), minutes(window_minutes))
         .select(
-            *("session_id", "entity_id", "ts", "resource_accessed"),
+            "session_id",
+            "entity_id",
+            "ts",
+            "resource_accessed",
             (F.col("trailing_count") + 1).alias("new_resources"),
             F.coalesce("trailing_since", "ts").alias("first_ts"),
         )
@@ -227,7 +233,9 @@ def odd_hour_harvests(
         .groupBy("entity_id", "day", "usual_hour")
         .agg(F.sum("count").alias("suspect"))
         .select(
-            *("entity_id", "day", "usual_hour"),
+            "entity_id",
+            "day",
+            "usual_hour",
             F.count("*").over(recent_days).cast("int").alias("active_days"),
             F.sum("suspect").over(recent_days).alias("sessions"),
         )
@@ -241,7 +249,7 @@ def quiet_expansions(
     min_days_apart: int = 3,
     max_days_apart: int = 5,
 ) -> DataFrame:
-    """Insider drift: three first touches days apart, in ordinary hours, by an established entity."""
+    """Insider drift: an established entity's three first touches, days apart, in usual hours."""
     place = F.struct(*SESSION_ORDER)
     established = (
         first_per_group(sessions, ["entity_id"], SESSION_ORDER, min_history + 1)
@@ -266,7 +274,10 @@ def quiet_expansions(
         with_previous(checkpointed(pairs), "before")
         .where(is_paced(first["ts"], second["ts"]) & is_paced(second["ts"], F.col("ts")))
         .select(
-            *("session_id", "entity_id", first["ts"].alias("first_ts"), "ts"),
+            "session_id",
+            "entity_id",
+            first["ts"].alias("first_ts"),
+            "ts",
             F.array(
                 first["resource_accessed"], second["resource_accessed"], "resource_accessed"
             ).alias("resources"),
@@ -301,7 +312,7 @@ def scorecard(findings: Mapping[str, DataFrame], labelled: DataFrame) -> DataFra
         ),
     ]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), evidence)
+        stacked(evidence)
         .groupBy("attack_type", "entity_id")
         .agg(F.bool_or("flagged").alias("flagged"), F.bool_or("attacked").alias("attacked"))
         .groupBy("attack_type")

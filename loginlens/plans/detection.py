@@ -29,7 +29,17 @@ _HELD_OUT_SCORES = record(session_id=TEXT, true_label=TEXT, score=REAL, anomaly_
 
 def held_out_scores(project: Project) -> DataFrame:
     """Both detectors' stored scores for the sessions that they were not trained on."""
-    return project.spark.read.schema(_HELD_OUT_SCORES).parquet(project.path("held_out_scores"))
+    return project.read("held_out_scores", _HELD_OUT_SCORES)
+
+
+def saved_boosted_detector(project: Project) -> BoostedDetector:
+    """The supervised detector as it was last trained."""
+    return BoostedDetector.load(project.spark, project.path(BOOSTED_MODEL))
+
+
+def saved_forest(project: Project) -> ForestDetector:
+    """The unsupervised detector as it was last trained."""
+    return ForestDetector.load(project.spark, project.path(FOREST_MODEL))
 
 
 def detector_choices(project: Project) -> dict[str, Any]:

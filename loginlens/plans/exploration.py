@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +11,31 @@ from loginlens.operators.investigation import technique_summary
 from loginlens.operators.quantiles import sketched_quantiles
 from loginlens.operators.transitions import untouched_resources
 from loginlens.plans.project import Project, Stage
-from loginlens.runtime import concurrently
 from loginlens.sources.tables import Tables
 
 
 def _explore(project: Project) -> DataFrame:
     labelled = project.labelled(
-        *("entity_id", "ts", "source_ip", "resource_accessed"),
-        *("auth_success", "session_duration", "device_fingerprint"),
+        "entity_id",
+        "ts",
+        "source_ip",
+        "resource_accessed",
+        "auth_success",
+        "session_duration",
+        "device_fingerprint",
     )
     normal, log = labelled.where(~is_anomalous()), project.tables.as_stored("access_logs")
     reports = {
-        "summary": (exploration.class_summary, labelled),
-        "columns": (partial(quality.table_column_statuses, name="access_logs"), log),
-        "null_rates": (quality.missing_values, log),
-        "entity_behaviour": (exploration.entity_behaviour, normal),
-        "entity_hours": (exploration.hour_histograms, normal),
-        "entity_resources": (exploration.favourite_resources, normal),
-        "durations": (exploration.duration_histograms, labelled),
-        "addresses": (exploration.sessions_per_address, labelled),
+        "summary": lambda: exploration.class_summary(labelled),
+        "columns": lambda: quality.table_column_statuses(log, "access_logs"),
+        "null_rates": lambda: quality.missing_values(log),
+        "entity_behaviour": lambda: exploration.entity_behaviour(normal),
+        "entity_hours": lambda: exploration.hour_histograms(normal),
+        "entity_resources": lambda: exploration.favourite_resources(normal),
+        "durations": lambda: exploration.duration_histograms(labelled),
+        "addresses": lambda: exploration.sessions_per_address(labelled),
     }
-
-    def write(name: str, report: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-        return project.write(f"eda/{name}", report(rows))
-
-    writes = [partial(write, name, *recipe) for name, recipe in reports.items()]
-    return concurrently(project.spark, *writes)[0]
+    return project.write_all("eda", reports)["summary"]
 
 
 EXPLORATION = Stage("eda_report", _explore)
@@ -54,7 +50,7 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def entity_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each entity's normal behaviour: volume, hours, and variety of resources and devices."""
+    """Summarize each entity's normal behaviour: volume, hours, resources and devices."""
     columns = ("ts", "resource_accessed", "device_fingerprint")
     return exploration.entity_behaviour(_normal_sessions(spark, data_dir, *columns))
 
@@ -96,6 +92,11 @@ def top_entities(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
     return exploration.busiest_entities(Tables(spark, data_dir).sessions("entity_id"), count)
 
 
+def entity_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all entities in the order of their ids, for paging through an entity picker."""
+    return exploration.numbered_entities(Tables(spark, data_dir).read("access_logs"))
+
+
 def unseen_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the catalogued resources that each entity has never touched."""
     tables = Tables(spark, data_dir)
@@ -103,7 +104,7 @@ def unseen_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attack_techniques(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map attack types to MITRE ATT&CK techniques, and count the sessions and entities under each."""
+    """Map attack types to MITRE ATT&CK techniques, with the sessions and entities under each."""
     return technique_summary(Tables(spark, data_dir).attacks("entity_id"))
 
 
@@ -122,7 +123,7 @@ def approx_entity_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_ip_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen for credential stuffing: estimate the accounts that each failing address tries per hour."""
+    """Screen for credential stuffing: estimate the accounts a failing address tries per hour."""
     return sketches.address_fanout(Tables(spark, data_dir).read("access_logs"))
 
 

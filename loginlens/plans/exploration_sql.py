@@ -63,6 +63,10 @@ SELECT (row_number() OVER (ORDER BY count(*) DESC, entity_id))::INT AS position,
     count(*) AS sessions
 FROM s GROUP BY entity_id QUALIFY position <= 10"""
 
+ENTITY_LIST_SQL = """
+SELECT entity_id, row_number() OVER (ORDER BY entity_id) AS position
+FROM access_logs GROUP BY entity_id"""
+
 UNSEEN_RESOURCES_SQL = """SELECT entity_id,
     coalesce(list(resource_name ORDER BY resource_name) FILTER (resource_name IS NOT NULL), [])
         AS unseen,

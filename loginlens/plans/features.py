@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginlens.functions.clock import time_literal
 from loginlens.operators import features
 from loginlens.operators.evaluation import single_feature_areas
 from loginlens.operators.exploration import feature_means
-from loginlens.operators.history import HISTORY_COLUMNS, History, with_previous
+from loginlens.operators.history import History, with_previous
 from loginlens.operators.population import POPULATION, type_baselines
 from loginlens.operators.transitions import transition_table
 from loginlens.plans.project import Project, Stage
@@ -25,19 +29,22 @@ def feature_table(project: Project) -> DatedTable:
 
 def feature_population(project: Project) -> DataFrame:
     """The population baselines that :func:`feature_table` was built with."""
-    return project.spark.read.schema(POPULATION).parquet(project.path("feature_population"))
+    return project.read("feature_population", POPULATION)
 
 
 def labelled_features(tables: Tables) -> DataFrame:
     """The rows of :func:`deviation_features`, for a report that does not need them stored."""
     sessions = staged(tables.labelled(*features.FEATURE_INPUTS))
-    return features.build_features(sessions, type_baselines(sessions))
+    return features.build_features(History(sessions, type_baselines(sessions)), keep=["label"])
 
 
-def _build(project: Project) -> DataFrame:
-    sessions = project.labelled(*features.FEATURE_INPUTS)
-    population = project.write("feature_population", type_baselines(sessions))
-    stored = feature_table(project).replace(features.build_features(sessions, population))
+def _build(project: Project, population_until: str | None = None) -> DataFrame:
+    sessions = typical = project.labelled(*features.FEATURE_INPUTS)
+    if population_until is not None:
+        typical = sessions.where(F.col("ts") < time_literal(population_until))
+    population = project.write("feature_population", type_baselines(typical))
+    rows = features.build_features(History(sessions, population), keep=["label"])
+    stored = feature_table(project).replace(rows)
     project.write("feature_means", feature_means(stored))
     return stored
 
@@ -46,13 +53,19 @@ FEATURE_BUILDING = Stage("deviation_features", _build)
 
 
 def deviation_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    population_until: str | None = None,
 ) -> DataFrame:
     """Build the ten point-in-time features of every labelled session, as the models read them.
 
-    Replaces ``deviation_features`` (by date), ``feature_population`` and ``feature_means``.
+    Replaces ``deviation_features`` (by date), ``feature_population`` and ``feature_means``. The
+    type baselines come from the whole log, or from the sessions before ``population_until``, in
+    which case rows from that time on owe nothing to the future.
     """
-    return Project.open(spark, data_dir, output_dir).run(FEATURE_BUILDING)
+    stage = replace(FEATURE_BUILDING, job=partial(_build, population_until=population_until))
+    return Project.open(spark, data_dir, output_dir).run(stage)
 
 
 def travel_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +99,18 @@ def resource_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
 def transition_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unexpected each step from one resource to the next is for the entity."""
     return _with_novelty(spark, data_dir).select(
-        *("session_id", "entity_id", "previous_resource"),
-        *("steps_from", "same_steps", "transition_novelty"),
+        "session_id",
+        "entity_id",
+        "previous_resource",
+        "steps_from",
+        "same_steps",
+        "transition_novelty",
     )
 
 
 def transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each entity's learned table of which resource follows which."""
-    return transition_table(Tables(spark, data_dir).sessions("entity_id", "ts", "resource_accessed"))
+    return transition_table(_accesses(spark, data_dir))
 
 
 def trailing_auth_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +129,9 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_feature_areas(labelled_features(Tables(spark, data_dir)), FEATURES.names)
 
 
+def _accesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).sessions("entity_id", "ts", "resource_accessed")
+
+
 def _with_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = History(Tables(spark, data_dir).sessions(*HISTORY_COLUMNS))
-    return history.before_each().withColumns(features.novelty_columns())
+    return History(_accesses(spark, data_dir)).before_each().withColumns(features.novelty_columns())

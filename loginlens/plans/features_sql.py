@@ -10,6 +10,7 @@ from loginlens.plans.common_sql import (
     TRANSITIONS,
     TRAVEL,
 )
+from loginlens.sources.schemas import FEATURES
 
 DEVIATION_FEATURES_SQL = f"WITH RECURSIVE {LABELLED_FEATURES} FROM labelled_features"
 
@@ -46,7 +47,8 @@ ranked AS (
     SELECT *, rank() OVER (PARTITION BY feature ORDER BY value)
         + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS midrank
     FROM long)
-SELECT feature, count(*) FILTER (is_attack) AS anomalies, count(*) - anomalies AS normals,
+SELECT feature, count(*) FILTER (is_attack) AS anomalies, count(is_attack) - anomalies AS normals,
     (sum(midrank) FILTER (is_attack) - anomalies * (anomalies + 1) / 2)
         / nullif(anomalies * normals, 0) AS auc
-FROM ranked GROUP BY feature"""
+FROM unnest({FEATURES.names}) AS names(feature) LEFT JOIN ranked USING (feature)
+GROUP BY feature"""

@@ -1,4 +1,4 @@
-"""What the jobs in :mod:`loginlens.plans.incremental` return, computed from scratch in DuckDB SQL."""
+"""What the jobs in :mod:`loginlens.plans.incremental` return, computed afresh in DuckDB SQL."""
 
 from loginlens.plans.common_sql import FEATURES, LAST_DELIVERIES, POPULATION_OF_STORED_LOG, PROFILES
 

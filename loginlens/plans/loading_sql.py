@@ -49,7 +49,8 @@ tested AS (
     FROM named),
 checked AS (
     SELECT *, coalesce(fault, if(row_number() OVER (
-        PARTITION BY session_id, fault ORDER BY file_name, line_no) > 1, 'duplicate', NULL)) AS reason
+        PARTITION BY session_id, fault ORDER BY file_name, line_no) > 1,
+        'duplicate', NULL)) AS reason
     FROM tested)"""
 )
 

@@ -11,19 +11,19 @@ from loginlens.operators.history import HISTORY_COLUMNS, History
 from loginlens.plans.project import Project, Stage
 from loginlens.runtime import staged
 from loginlens.sources.tables import Tables
-from loginlens.state import StateStore
+from loginlens.state import SavedState
 
 _MEASURED = ("entity_type", "ts", "session_duration")
 
 
 def _profile(project: Project) -> DataFrame:
     sessions = project.labelled(*HISTORY_COLUMNS)
-    store = StateStore(project.spark, project.path("entity_state"))
-    store.progress.restart()
-    baselines = store.freeze_population(population.type_baselines(sessions))
-    state = store.save_entities(0, History(sessions, baselines).final_state())
-    store.progress.commit(0)
-    return project.write("entity_profiles", profiles.profile_table(state))
+    state = SavedState(project.spark, project.path("entity_state"))
+    state.progress.restart()
+    state.freeze_population(population.type_baselines(sessions))
+    entities = state.save_entities(0, state.history(0, sessions))
+    state.progress.commit(0)
+    return project.write("entity_profiles", profiles.profile_table(entities))
 
 
 PROFILING = Stage("entity_profiles", _profile)
@@ -84,14 +84,14 @@ def ema_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blended_resource_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the resources that each entity is expected to use, from its own and its type's habits."""
+    """List the resources each entity is expected to use, from its own and its type's habits."""
     columns = ("entity_id", "entity_type", "ts", "resource_accessed")
     return profiles.expected_resources(staged(Tables(spark, data_dir).sessions(*columns)))
 
 
 def drift_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the adaptive login-hour baseline follows new habits while the plain mean lags."""
-    sessions = staged(Tables(spark, data_dir).sessions(*HISTORY_COLUMNS))
+    sessions = staged(Tables(spark, data_dir).sessions("entity_id", *_MEASURED))
     return profiles.baseline_drift(sessions, population.type_baselines(sessions))
 
 
@@ -105,5 +105,5 @@ def gated_profile_update(
 
 
 def _described_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = staged(Tables(spark, data_dir).sessions(*HISTORY_COLUMNS))
-    return History(sessions, population.type_baselines(sessions)).before_each()
+    sessions = staged(Tables(spark, data_dir).sessions("entity_id", *_MEASURED))
+    return History(sessions, population.type_baselines(sessions)).before_each(population.MEASURES)

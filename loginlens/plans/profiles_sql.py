@@ -55,7 +55,8 @@ shares AS (
     SELECT entity_type, resource_accessed,
         count(*) / sum(count(*)) OVER (PARTITION BY entity_type) AS share
     FROM s GROUP BY entity_type, resource_accessed),
-typical AS (SELECT entity_id, resource_accessed, share FROM entities JOIN shares USING (entity_type))
+typical AS (
+    SELECT entity_id, resource_accessed, share FROM entities JOIN shares USING (entity_type))
 SELECT entity_id, resource_accessed, coalesce(own, 0) AS personal_weight,
     coalesce(share, 0) AS population_share,
     c * personal_weight + (1 - c) * population_share AS weight

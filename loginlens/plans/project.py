@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loginlens.models.boosting import Boosting
-from loginlens.runtime import concurrently, scratch_folder, staged
+from loginlens.runtime import concurrently, scratch_folder, staged, temporary_staging
 from loginlens.sources.documents import read_document, write_document
 from loginlens.sources.schemas import SESSIONS
 from loginlens.sources.sinks import DatedTable, write_table
@@ -23,7 +23,8 @@ from loginlens.sources.tables import Tables, with_labels
 class Stage:
     """A job whose stored outputs other jobs read, and the stages whose outputs it ``needs``.
 
-    ``main_table`` gives the table that its record counts, where that is not its result.
+    The job returns one of those outputs. ``main_table`` gives the table whose rows the stage's
+    record counts, where that is another one.
     """
 
     name: str
@@ -64,10 +65,25 @@ class Project:
         """An output table that is partitioned by date."""
         return DatedTable(self.spark, self.path(name), schema)
 
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """An output table that an earlier job wrote."""
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an output table, and return it as stored."""
         return write_table(rows, self.path(name))
 
+    def write_all(
+        self, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """Build and write independent tables side by side, and return them as stored."""
+
+        def write(name: str) -> DataFrame:
+            return self.write(f"{folder}/{name}", reports[name]())
+
+        stored = concurrently(self.spark, *(partial(write, name) for name in reports))
+        return dict(zip(reports, stored))
+
     def labelled(self, *columns: str) -> DataFrame:
         """The distinct labelled sessions, stored for a job that reads them more than once."""
         if not self.from_stored_sessions:
@@ -83,7 +99,8 @@ class Project:
         """
         self.ensure(*stage.needs)
         write_document(self.spark, self._record_path(stage), {})
-        result = stage.job(self)
+        with temporary_staging(self.spark):
+            result = stage.job(self)
         main_table = stage.main_table(self) if stage.main_table else result
         record = {
             "run_id": uuid.uuid4().hex,
@@ -99,8 +116,7 @@ class Project:
         unfinished = [stage for stage in stages if self.record(stage) is None]
         for stage in unfinished:
             self.ensure(*stage.needs)
-        if unfinished:
-            concurrently(self.spark, *(partial(self.run, stage) for stage in unfinished))
+        concurrently(self.spark, *(partial(self.run, stage) for stage in unfinished))
 
     def record(self, stage: Stage) -> dict[str, Any] | None:
         """A finished stage's record; ``None`` if it is unfinished or its inputs were rebuilt."""

@@ -26,7 +26,7 @@ def credential_stuffing_sprays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect consecutive sessions of one entity that lie too far apart for the time between them."""
+    """Detect an entity's consecutive sessions that lie too far apart for the time between them."""
     return signatures.impossible_journeys(Tables(spark, data_dir).sessions(*_POSITION))
 
 
@@ -53,7 +53,7 @@ def insider_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signature_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all seven signatures and measure, entity by entity, how well each agrees with the labels."""
+    """Run all seven signatures and measure, by entity, how well each agrees with the labels."""
     tables = Tables(spark, data_dir)
     sessions = staged(tables.sessions(*_LOGIN, *_POSITION, *_ACCESS, "device_fingerprint"))
     findings = signatures.all_findings(sessions, tables.read("resource_catalog"))

@@ -54,7 +54,8 @@ GROUP BY ALL HAVING active_days >= 3"""
 
 INSIDER_DRIFT_SQL = f"""WITH {ALL_SESSIONS}, {ORDERED}, {_FIRST_TOUCHES}
 SELECT session_id, entity_id, lag(ts, 2) OVER e AS first_ts, ts,
-    [lag(resource_accessed, 2) OVER e, lag(resource_accessed) OVER e, resource_accessed] AS resources
+    [lag(resource_accessed, 2) OVER e, lag(resource_accessed) OVER e, resource_accessed]
+        AS resources
 FROM touches WHERE auth_success AND hour(ts) BETWEEN 6 AND 21 AND n_obs >= 15
 WINDOW e AS (PARTITION BY entity_id ORDER BY n_obs)
 QUALIFY ts::DATE - (lag(ts) OVER e)::DATE BETWEEN 3 AND 5

@@ -43,7 +43,8 @@ def standardized_features(
     """
     project = Project.open(spark, data_dir, output_dir)
     encoded = inputs.with_raw_values(labelled_features(project.tables))
-    rows = staged(inputs.with_detector_split(staged(encoded.select("session_id", "label", "raw_values"))))
+    encoded = staged(encoded.select("session_id", "label", "raw_values"))
+    rows = staged(inputs.with_detector_split(encoded))
     scaler = inputs.Scaler.fit(rows.where(F.col("split") == inputs.TRAIN))
     write_document(spark, project.path("models/scaler.json"), scaler.to_document())
     return rows.select(
@@ -80,7 +81,7 @@ def smote_oversample(
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the attack types and weight their sessions so that rare types count like common ones."""
+    """Number the attack types, and weight their sessions so that all types count the same."""
     return inputs.with_class_weights(staged(Tables(spark, data_dir).attacks()))
 
 

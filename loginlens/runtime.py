@@ -5,31 +5,41 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginlens.sources.documents import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 10_000
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The feature plan alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Whatever is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("loginlens").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("loginlens")
+    builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -61,11 +71,28 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def staged(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet, so that each reader scans only what it needs."""
     spark = frame.sparkSession
-    path = scratch_folder(spark, "staged")
+    path = f"{_staging_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Put what is :func:`staged` within the block into a new folder, and remove it afterwards.
+
+    Without this, a stream would leave a copy of every micro-batch in the shared folder.
+    """
+    folder = scratch_folder(spark, "staging")
+    file_system, own_folder = hadoop_path(spark, folder)
+    file_system.mkdirs(own_folder)
+    token = _staging_folder.set(folder)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(token)
+        file_system.delete(own_folder, True)
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a lookup table once and mark it for broadcast, if it has at most ``max_rows``.
 
@@ -79,8 +106,11 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 

@@ -8,16 +8,22 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and the path as a Hadoop ``Path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write or replace a document."""
     content = json.dumps(document, allow_nan=False).encode()
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -27,7 +33,7 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any]) ->
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a document; ``None`` if it is absent or its writer stopped halfway."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -37,8 +43,3 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

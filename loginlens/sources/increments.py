@@ -37,13 +37,18 @@ class Progress:
         committed = [{"step": NOT_STARTED}, *filter(None, documents)]
         return max(committed, key=lambda document: document["step"])
 
+    @property
+    def step(self) -> int:
+        """The number of the last committed step."""
+        return self.latest()["step"]
+
     def commit(self, step: int, **notes: Any) -> None:
         """Declare that everything ``step`` wrote is complete."""
         write_document(self.spark, f"{self.path}/{step % 2}.json", {"step": step, **notes})
 
     def restart(self) -> None:
         """Forget all commits, so that the job begins again from step 0."""
-        newest = self.latest()["step"]
+        newest = self.step
         for step in (newest - 1, newest):
             write_document(self.spark, f"{self.path}/{step % 2}.json", {"step": NOT_STARTED})
 

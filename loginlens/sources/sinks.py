@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructType
 
 from loginlens.functions.clock import day_of
 from loginlens.functions.csv_text import CSV_DIALECT
-from loginlens.runtime import checkpointed
+from loginlens.runtime import staged, temporary_staging
 from loginlens.sources.documents import exists, read_document, write_document
 from loginlens.sources.schemas import record
 
@@ -37,10 +37,12 @@ def write_csv(
 ) -> DataFrame:
     """Replace a CSV export, and return it as read back.
 
-    Every file has a header, and the files, taken by name, hold the rows in ``order``.
+    Every file has a header, and the files, taken by name, hold the rows in ``order``. The rows are
+    staged first, because a distributed sort reads its input twice.
     """
-    export = rows.orderBy(*order).select(*columns)
-    export.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    with temporary_staging(rows.sparkSession):
+        export = staged(rows).orderBy(*order).select(*columns)
+        export.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, export.schema)
 
 
@@ -63,21 +65,31 @@ class DatedTable:
         """Whether the table was ever written in full."""
         return exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The rows; with ``since``, earlier dates are not scanned."""
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The rows; with ``dates``, no other partitions are scanned."""
         if not exists(self.spark, self.path):
             return empty_table(self.spark, self.schema)
         rows = self._read_dated(self.path)
-        if since is not None:
-            rows = rows.where(F.col(DATE_COLUMN) >= since)
+        if dates is not None:
+            rows = rows.where(F.col(DATE_COLUMN).isin(list(dates)))
         return rows.drop(DATE_COLUMN)
 
+    def look_up(self, sessions: DataFrame) -> DataFrame:
+        """The stored rows with the ids of ``sessions``.
+
+        A correction may move a session to another date, so all dates are searched, but on the id
+        column alone. Whole rows are then read from just the dates that have a match.
+        """
+        matches = self._read_dated(self.path).join(sessions, "session_id", "left_semi")
+        found = self.read(_distinct_dates(matches, F.col(DATE_COLUMN)))
+        return found.join(sessions, "session_id", "left_semi").select(*self.schema.names)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         self._write_dated(rows, self.path, "static")
         return self.read()
 
-    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> list[str]:
+    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> list[date]:
         """Insert new sessions and replace stored ones; return the dates that were rewritten.
 
         ``merge(stored, incoming)`` decides the new rows from the stored versions of the incoming
@@ -86,39 +98,37 @@ class DatedTable:
         Swapping partitions is not atomic. The new contents of the changed dates are therefore
         written beside the table first, and a run that stopped halfway is finished by the next.
         """
+        rows = rows.select(*self.schema.names)
         if not self.exists():
-            nothing = empty_table(self.spark, self.schema)
-            return _dates_of(self.replace(merge(nothing, rows.to(self.schema)) if merge else rows))
+            first_rows = merge(empty_table(self.spark, self.schema), rows) if merge else rows
+            return _distinct_dates(self.replace(first_rows), day_of())
         self.recover()
-        incoming = checkpointed(rows.select(*self.schema.names))
-        stored = checkpointed(self.read().join(incoming, "session_id", "left_semi").to(self.schema))
-        merged = merge(stored, incoming).to(self.schema) if merge else incoming
-        changed = checkpointed(merged.subtract(stored))
-        outdated = stored.join(changed, "session_id", "left_semi")
-        dates = _dates_of(changed.unionByName(outdated))
-        if not dates:
-            return []
-        kept = (
-            self._read_dated(self.path)
-            .where(F.col(DATE_COLUMN).isin([date.fromisoformat(day) for day in dates]))
-            .drop(DATE_COLUMN)
-            .join(changed, "session_id", "left_anti")
-        )
-        self._write_dated(kept.unionByName(changed), self._pending, "static")
-        emptied = [d for d in dates if not exists(self.spark, f"{self._pending}/{DATE_COLUMN}={d}")]
-        write_document(self.spark, self._journal, {"dates": dates, "emptied": emptied})
+        with temporary_staging(self.spark):
+            incoming = staged(rows)
+            stored = staged(self.look_up(incoming))
+            merged = merge(stored, incoming).select(*self.schema.names) if merge else incoming
+            changed = staged(merged.subtract(stored))
+            outdated = stored.join(changed, "session_id", "left_semi")
+            dates = _distinct_dates(changed.unionByName(outdated), day_of())
+            if not dates:
+                return []
+            kept = self.read(dates).join(changed, "session_id", "left_anti")
+            self._write_dated(kept.unionByName(changed), self._pending, "static")
+        folders = [f"{DATE_COLUMN}={day}" for day in dates]
+        emptied = [name for name in folders if not exists(self.spark, f"{self._pending}/{name}")]
+        write_document(self.spark, self._journal, {"emptied": emptied})
         self.recover()
         return dates
 
     def recover(self) -> None:
         """Copy any pending dates into the table. Doing so twice does no harm."""
         journal = read_document(self.spark, self._journal)
-        if not journal or not journal["dates"]:
+        if not journal:
             return
         self._write_dated(self._read_dated(self._pending), self.path, "dynamic")
-        for day in journal["emptied"]:
-            write_table(empty_table(self.spark, self.schema), f"{self.path}/{DATE_COLUMN}={day}")
-        write_document(self.spark, self._journal, {"dates": [], "emptied": []})
+        for folder in journal["emptied"]:
+            write_table(empty_table(self.spark, self.schema), f"{self.path}/{folder}")
+        write_document(self.spark, self._journal, {})
 
     @property
     def _pending(self) -> str:
@@ -144,6 +154,5 @@ class DatedTable:
         )
 
 
-def _dates_of(rows: DataFrame) -> list[str]:
-    days = rows.select(day_of().cast("string").alias("day")).distinct()
-    return sorted(row.day for row in days.collect())
+def _distinct_dates(rows: DataFrame, day: Column) -> list[date]:
+    return sorted(row.day for row in rows.select(day.alias("day")).distinct().collect())

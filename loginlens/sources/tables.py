@@ -12,12 +12,7 @@ from loginlens.functions.geo import known
 from loginlens.functions.labels import is_anomalous
 from loginlens.runtime import staged
 from loginlens.sources.documents import exists
-from loginlens.sources.schemas import (
-    ARRIVAL_ORDER,
-    INPUT_TABLES,
-    SESSIONS,
-    require_columns,
-)
+from loginlens.sources.schemas import ARRIVAL_ORDER, INPUT_TABLES, SESSIONS, require_columns
 
 
 @dataclass(frozen=True)
@@ -54,8 +49,9 @@ class Tables:
 
     def labelled(self, *columns: str) -> DataFrame:
         """Each session that has a label once, with its id, ``columns`` and ``label``."""
-        wanted = dict.fromkeys(("session_id", *columns))
-        return with_labels(self.read("access_logs").select(*wanted), self.read("session_labels"))
+        wanted = self.read("access_logs").select(*dict.fromkeys(("session_id", *columns)))
+        # Dropping copies by id, not by whole rows, leaves the sessions partitioned for the join.
+        return with_labels(wanted.dropDuplicates(["session_id"]), self.read("session_labels"))
 
     def attacks(self, *columns: str) -> DataFrame:
         """The anomalous part of :meth:`labelled`. It is small, so it is picked out first."""
@@ -68,11 +64,9 @@ class Tables:
         return exists(self.spark, f"{base}.parquet") or not exists(self.spark, f"{base}.csv")
 
 
-def with_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join sessions to their labels. Copies collapse before the one shuffle that each side needs."""
-    return log.dropDuplicates(["session_id"]).join(
-        labels.dropDuplicates(["session_id"]), "session_id"
-    )
+def with_labels(sessions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Those of some distinct sessions that have a label, with it."""
+    return sessions.join(labels.dropDuplicates(["session_id"]), "session_id")
 
 
 def with_known_positions(sessions: DataFrame) -> DataFrame:

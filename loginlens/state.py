@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginlens.functions.clock import minutes, moment
+from loginlens.functions.clock import minutes, time_literal
+from loginlens.operators.entity_state import ENTITIES, TRANSITION, TRANSITIONS, EntityState
 from loginlens.operators.features import FAILURE_COLUMNS, FAILURE_WINDOW_MINUTES, failed_logins
-from loginlens.operators.history import ENTITIES, PATHS, EntityState
+from loginlens.operators.history import History
 from loginlens.operators.population import POPULATION
 from loginlens.operators.profiles import PROFILE_TABLE, profile_table
 from loginlens.runtime import concurrently
-from loginlens.sources.increments import AppendedTable, Progress, ReplacedTable, UpsertedTable
+from loginlens.sources.increments import (
+    NOT_STARTED,
+    AppendedTable,
+    Progress,
+    ReplacedTable,
+    UpsertedTable,
+)
 from loginlens.sources.schemas import TEXT, TIME, record
 from loginlens.sources.sinks import write_table
 
 
-class StateStore:
-    """Entity and address state in one folder, advanced in steps and committed via ``progress``."""
+class SavedState:
+    """Entity and address tables in one folder, advanced in steps and committed via ``progress``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -29,36 +36,42 @@ class StateStore:
         )
         self._population_path = f"{path}/population"
         self._entities = UpsertedTable(spark, f"{path}/entities", ENTITIES, ["entity_id"])
-        self._paths = UpsertedTable(
-            spark, f"{path}/paths", PATHS, ["entity_id", "previous_resource", "resource_accessed"]
+        self._transitions = UpsertedTable(
+            spark, f"{path}/transitions", TRANSITIONS, ["entity_id", *TRANSITION]
         )
 
     def population(self) -> DataFrame:
         """The frozen baselines of the entity types."""
         return self.spark.read.schema(POPULATION).parquet(self._population_path)
 
-    def freeze_population(self, population: DataFrame) -> DataFrame:
-        """Store the baselines that every step will use, and return them as stored."""
-        return write_table(population, self._population_path)
+    def freeze_population(self, population: DataFrame) -> None:
+        """Store the baselines that every step will use."""
+        write_table(population, self._population_path)
 
     def entities(self, step: int, acting_in: DataFrame | None = None) -> EntityState:
         """The state after ``step``, of all entities or of those ``acting_in`` some sessions."""
         only = None if acting_in is None else acting_in.select("entity_id").distinct()
-        return EntityState(self._entities.read(step, only), self._paths.read(step, only))
-
-    def save_entities(self, step: int, changed: EntityState) -> EntityState:
-        """Store the new state of the entities that ``step`` touched."""
-        return EntityState(
-            *concurrently(
-                self.spark,
-                lambda: self._entities.write(step, changed.entities),
-                lambda: self._paths.write(step, changed.paths),
-            )
+        return EntityState(self._entities.read(step, only), self._transitions.read(step, only))
+
+    def history(self, step: int, sessions: DataFrame) -> History:
+        """The ``sessions`` of ``step``, following the state that the step before left."""
+        is_first_step = step - 1 == NOT_STARTED
+        saved = None if is_first_step else self.entities(step - 1, sessions)
+        return History(sessions, self.population(), saved)
+
+    def save_entities(self, step: int, history: History) -> EntityState:
+        """Store the new state of the entities that ``step`` touched, and return it as stored."""
+        changed = history.final_state()
+        entities, transitions = concurrently(
+            self.spark,
+            lambda: self._entities.write(step, changed.entities),
+            lambda: self._transitions.write(step, changed.transitions),
         )
+        return EntityState(entities, transitions)
 
-    def save_profiles(self, step: int, changed: EntityState) -> None:
-        """Store the new state of some entities, and upsert their rows in the profile table."""
-        self.profiles.write(step, profile_table(self.save_entities(step, changed)))
+    def save_profiles(self, step: int, history: History) -> None:
+        """Like :meth:`save_entities`, but also upsert their rows of the profile table."""
+        self.profiles.write(step, profile_table(self.save_entities(step, history)))
 
     def save_recent_failures(self, step: int, sessions: DataFrame, until: str | None) -> None:
         """Keep the failed logins that a session from ``until`` on could still count."""
@@ -66,7 +79,8 @@ class StateStore:
             failed_logins(sessions).select(*FAILURE_COLUMNS)
         )
         if until is not None:
-            failures = failures.where(F.col("ts") >= moment(until) - minutes(FAILURE_WINDOW_MINUTES))
+            oldest = time_literal(until) - minutes(FAILURE_WINDOW_MINUTES)
+            failures = failures.where(F.col("ts") >= oldest)
         self.recent_failures.write(step, failures)
 
     def with_is_known(self, step: int, sessions: DataFrame) -> DataFrame:

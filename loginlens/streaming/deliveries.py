@@ -89,12 +89,13 @@ class ReorderStream(StreamingJob):
     def process(self, batch: DataFrame, step: int, notes: Notes) -> Notes:
         judged = self._with_status(staged(batch), step)
         accepted = judged.where(F.col("status") == "accepted").select(*DELIVERIES.names)
+        waiting = self._held.read(step - 1).unionByName(accepted)
         is_certain = F.col("ts") < F.col("latest_ts") - minutes(REORDER_PATIENCE_MINUTES)
         late, *_ = concurrently(
             self.spark,
             lambda: self._late.write(step, judged.where(F.col("status") == "late")).count(),
             lambda: self._statuses.write(step, judged),
-            lambda: self._release(self._held.read(step - 1).unionByName(accepted), step, is_certain),
+            lambda: self._release(waiting, step, is_certain),
         )
         return {"late_deliveries": notes.get("late_deliveries", 0) + late}
 

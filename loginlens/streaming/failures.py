@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginlens.functions.clock import as_instant, as_wall_clock, minutes, moment
+from loginlens.functions.clock import as_instant, as_wall_clock, minutes, time_literal
 from loginlens.operators import signatures
 from loginlens.operators.features import (
     FAILURE_COLUMNS,
@@ -13,7 +13,7 @@ from loginlens.operators.features import (
     failed_logins,
     with_trailing_failures,
 )
-from loginlens.runtime import checkpointed
+from loginlens.runtime import staged
 from loginlens.sources.increments import ReplacedTable
 from loginlens.sources.schemas import LONG, TEXT, TIME, record
 from loginlens.streaming.jobs import Notes, StreamingJob, TimeOrderedJob
@@ -103,13 +103,13 @@ class BruteForceStream(TimeOrderedJob):
 
     def advance(self, sessions: DataFrame, step: int, until: str | None) -> None:
         carried = self._open.read(step - 1)
-        bursts = checkpointed(
+        bursts = staged(
             signatures.join_runs(carried.unionByName(signatures.failure_runs(sessions)))
         )
         incidents = bursts.where(F.col("failures") >= signatures.BURST_MIN_FAILURES)
         self._reports.write(step, incidents.subtract(carried))
-        can_continue = F.col("burst_end") >= moment(until) - minutes(signatures.BURST_GAP_MINUTES)
-        self._open.write(step, bursts.where(can_continue))
+        still_open_from = time_literal(until) - minutes(signatures.BURST_GAP_MINUTES)
+        self._open.write(step, bursts.where(F.col("burst_end") >= still_open_from))
 
     def open_bursts(self) -> DataFrame:
         """The runs of failures, of any length, that the next micro-batch could extend."""
