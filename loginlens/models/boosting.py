@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from loginlens.functions.numbers import seeded_uniform
 from loginlens.models.arrays import to_matrix
 from loginlens.models.histograms import Block, best_splits, gradient_histograms, with_trees_added
+from loginlens.models.inputs import training_size
 from loginlens.models.trees import NO_SPLIT, Trees, nodes_at
 from loginlens.runtime import ship_with_tasks, staged
 
@@ -59,7 +60,7 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
     With one output the target is 0 or 1. With more, it is the number of the class.
     """
     examples = staged(examples.select("point", "target", F.col("weight").cast("double")))
-    size = examples.count()
+    size = training_size(examples)
     edges = _bin_edges(examples, size, settings.max_bins)
     widths = [len(feature_edges) + 1 for feature_edges in edges]
     trees = Trees.unsplit(settings.iterations * outputs, settings.depth)

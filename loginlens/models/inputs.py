@@ -12,7 +12,7 @@ from loginlens.functions.labels import is_anomalous
 from loginlens.functions.numbers import seeded_hash
 from loginlens.functions.phrases import TYPE_FLAG_PREFIX
 from loginlens.operators.sequences import with_position
-from loginlens.runtime import broadcast_if_small
+from loginlens.runtime import lookup_table
 from loginlens.sources.schemas import ENTITY_TYPES, FEATURES, SchemaError
 
 SEED = 42
@@ -77,11 +77,19 @@ def with_class_weights(rows: DataFrame) -> DataFrame:
             (F.avg(size).over(all_classes) / size).alias("weight"),
         )
     )
-    return rows.join(broadcast_if_small(classes), "label").select(
+    return rows.join(lookup_table(classes), "label").select(
         *rows.columns, "class_index", "class_rows", "weight"
     )
 
 
+def training_size(training: DataFrame) -> int:
+    """The number of rows that a model is about to be fitted to, which must not be 0."""
+    size = training.count()
+    if size == 0:
+        raise ValueError("There are no sessions to train on.")
+    return size
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The order of a model's inputs, with their means and deviations among its training rows."""
@@ -94,12 +102,14 @@ class Scaler:
     def fit(cls, training: DataFrame) -> Scaler:
         """Measure ``raw_values`` in one pass. A constant input gets a deviation of 1."""
         inputs = [F.col("raw_values")[index] for index in range(len(MODEL_FEATURES))]
-        rows, means, deviations = training.agg(
-            F.count("*"), F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))
+        means, deviations = training.agg(
+            F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))
         ).first()
-        if rows == 0:
-            raise ValueError("There are no sessions to train on.")
-        return cls(MODEL_FEATURES, tuple(means), tuple(value or 1.0 for value in deviations))
+        return cls(
+            MODEL_FEATURES,
+            tuple(mean or 0.0 for mean in means),
+            tuple(deviation or 1.0 for deviation in deviations),
+        )
 
     def scaled(self) -> Column:
         """``raw_values``, standardized."""

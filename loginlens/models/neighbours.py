@@ -19,7 +19,7 @@ from loginlens.functions.numbers import seeded_uniform
 from loginlens.models.arrays import per_batch, to_matrix
 from loginlens.models.cells import Cells, nearest_sites
 from loginlens.operators.sequences import first_per_group
-from loginlens.runtime import checkpointed, ship_with_tasks
+from loginlens.runtime import checkpointed, lookup_table, ship_with_tasks, staged
 
 ship_with_tasks(__name__)
 
@@ -31,6 +31,7 @@ APPROXIMATE_REACH = 0.5
 _MIN_CELL_POINTS = 2_000
 _MAX_CELLS = 2**15
 _SAMPLE_PER_CELL = 32
+_VISITS_PER_SHARD = 100_000
 _FOUND_SCHEMA = "point array<double>, found array<struct<distance: double, neighbour_id: string>>"
 
 
@@ -53,7 +54,10 @@ def nearest_neighbours(
     residents = checkpointed(candidates.withColumn("cell", home))
 
     distinct_points = residents.where(F.col("position") == 1).select("cell", "point")
-    results = _search(distinct_points.withColumn("radius", F.lit(np.inf)), residents, wanted)
+    whole_cell = {"shard": F.lit(0), "radius": F.lit(np.inf)}
+    results = _search(
+        distinct_points.withColumns(whole_cell), residents.withColumns(whole_cell), wanted
+    )
     if cells.is_split:
         results = checkpointed(results)
         bound = F.coalesce(F.get("found", wanted - 1)["distance"], F.lit(np.inf))
@@ -62,8 +66,8 @@ def nearest_neighbours(
             "point array<double>, radius double, cell long",
         )
         best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
-        results = results.union(_search(visits, residents, wanted))
-        results = results.groupBy("point").agg(best.alias("found"))
+        results = results.union(_search(*_in_shards(staged(visits), residents), wanted))
+        results = staged(results.groupBy("point").agg(best.alias("found")))
 
     others = F.filter("found", lambda other: other["neighbour_id"] != F.col("session_id"))
     return (
@@ -110,12 +114,24 @@ def _plan_visits(
         yield batch.take(rows).append_column("cell", pa.array(near_cells))
 
 
+def _in_shards(visits: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the visitors of a much-visited cell into shards, each with a copy of its residents."""
+    needed = F.ceil(F.count("*") / _VISITS_PER_SHARD).alias("shards")
+    shards = lookup_table(visits.groupBy("cell").agg(needed))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    return (
+        visits.join(shards, "cell").withColumn("shard", F.pmod(F.xxhash64("point"), "shards")),
+        residents.join(shards, "cell").withColumn("shard", every_shard),
+    )
+
+
 def _search(queries: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     """For each query point, up to ``count`` residents of its ``cell`` within its ``radius``."""
-    sites = residents.select("cell", "session_id", "point").toDF("host", "session_id", "site")
+    sites = residents.select("cell", "shard", "session_id", "point")
+    sites = sites.toDF("site_cell", "site_shard", "session_id", "site")
     return (
-        queries.groupBy("cell")
-        .cogroup(sites.groupBy("host"))
+        queries.groupBy("cell", "shard")
+        .cogroup(sites.groupBy("site_cell", "site_shard"))
         .applyInArrow(lambda asking, hosted: _search_cell(asking, hosted, count), _FOUND_SCHEMA)
     )
 

@@ -23,6 +23,7 @@ def compare_detectors(
     """The queue quality of each model at each budget; ``scores`` names each model's column.
 
     ``is_primary`` marks the model with the best F1 at the default budget, the first on a tie.
+    The window that picks it runs over one row per model and budget.
     """
     budgets = sorted({*budgets, DEFAULT_BUDGET})
 
@@ -71,7 +72,10 @@ def queue_confusion(queue: AlertQueue) -> DataFrame:
 
 
 def label_distribution(scored: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per label, rarest first: its scored sessions and how many of them became alerts."""
+    """Per label, rarest first: its scored sessions and how many of them became alerts.
+
+    The window runs over one row per label.
+    """
     label = F.col("true_label").alias("label")
     sessions = scored.groupBy(label).agg(F.count("*").alias("sessions"))
     alerted = alerts.groupBy(label).agg(F.count("*").alias("alerts"))

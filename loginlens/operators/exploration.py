@@ -33,7 +33,10 @@ TELLING_FEATURES = (
 
 
 def class_summary(labelled: DataFrame) -> DataFrame:
-    """Per label: its share of the sessions, and three measures that set attacks apart."""
+    """Per label: its share of the sessions, and three measures that set attacks apart.
+
+    The window runs over one row per label.
+    """
     medians = exact_quantiles(labelled, "label", "session_duration", median=0.5).drop("n")
     classes = labelled.groupBy("label").agg(
         F.count("*").alias("n"),

@@ -13,7 +13,7 @@ from loginlens.functions.numbers import at_least, ratio
 from loginlens.operators.history import HISTORY_COLUMNS, History
 from loginlens.operators.profiles import KNOWN_RESOURCE_WEIGHT, confidence, hour_zscore
 from loginlens.operators.sequences import stacked, with_trailing_count
-from loginlens.runtime import staged
+from loginlens.runtime import lookup_table, staged
 from loginlens.sources.schemas import FEATURE_TABLE
 
 FAILURE_WINDOW_MINUTES = 5
@@ -120,7 +120,9 @@ def repaired_features(
     entities' rows can differ only in their failure count, and only after the earliest change.
     """
     earliest = time_literal(changes.agg(F.min("ts").cast("string")).first()[0])
-    changed_since = changes.groupBy("entity_id").agg(F.min("ts").alias("changed_since"))
+    changed_since = lookup_table(
+        changes.groupBy("entity_id").agg(F.min("ts").alias("changed_since"))
+    )
     stored = stored.where(F.col("ts") >= earliest).select(*FEATURE_TABLE.names)
     columns = [name for name in FEATURE_TABLE.names if name != "trailing_auth_failures"]
 

@@ -1,9 +1,9 @@
 """A login-hour baseline that learns only from sessions which look safe.
 
-Each decision depends on all earlier ones, so some part of this must run in sequence. That part
-is kept small. Login hours have whole minutes, so an entity's sessions within one minute all
-teach the same value; the walk takes one step per minute of the calendar, however many sessions
-the minute holds. The rows themselves are then filled in, in parallel, by a closed form.
+Each decision depends on all earlier ones, so no window can state it, and an entity's sessions must
+be walked in order. A busy entity would make that walk long. Login hours have whole minutes, though,
+so its sessions within one minute all teach the same value. Its walk therefore takes one step per
+run of such sessions, and the rows themselves are filled in afterwards, in parallel.
 """
 
 from __future__ import annotations
@@ -15,29 +15,24 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
-from loginlens.functions.clock import floor_to_minutes, login_hour
+from loginlens.functions.clock import login_hour
 from loginlens.operators.decay import KEEP, faded
+from loginlens.operators.entity_state import SLICE_KEY
 from loginlens.operators.population import baseline_lookup
-from loginlens.operators.profiles import (
-    MIN_EFFECTIVE_STD,
-    SESSIONS_TO_FULL_CONFIDENCE,
-    hour_zscore,
-)
-from loginlens.operators.sequences import SLICE, Sequences, before
+from loginlens.operators.profiles import MIN_EFFECTIVE_STD, SESSIONS_TO_FULL_CONFIDENCE, hour_zscore
+from loginlens.operators.sequences import SLICE, Sequences, before, stacked, up_to
 from loginlens.runtime import ship_with_tasks
-from loginlens.sources.schemas import INT, LONG, REAL, SESSION_ORDER, TEXT, TIME, record
+from loginlens.sources.schemas import LONG, REAL, SESSION_ORDER, record
 
 ship_with_tasks(__name__)
 
 MAX_SAFE_ZSCORE = 3.0
 
-_MINUTE_KEY = record(entity_id=TEXT, **{SLICE: INT}, minute=TIME)
-_VERDICT = record(
-    opening_obs=LONG, opening_mean=REAL, opening_var=REAL, picked=ArrayType(LONG), open_from=LONG
-)
+_RUN_KEY = [*SLICE_KEY, "run_no"]
+
+# The state before a run, and how many of its successful logins, from the first on, are learned.
+_VERDICT = record(opening_obs=LONG, opening_mean=REAL, opening_var=REAL, accepted=LONG)
 
 
 def gated_baselines(
@@ -48,121 +43,100 @@ def gated_baselines(
     Returns ``n_obs`` and ``hour_zscore`` as of just before the session, and whether it was
     ``applied``: a successful login at most ``max_zscore`` deviations from the baseline.
     """
-    in_minute = Window.partitionBy(*_MINUTE_KEY.names).orderBy(*SESSION_ORDER)
-    rows = (
-        Sequences(sessions, "entity_id", SESSION_ORDER)
-        .sliced()
-        .withColumn("minute", floor_to_minutes(1))
-        .withColumn("login_no", F.count_if("auth_success").over(before(in_minute)))
-        .join(baseline_lookup(population), "entity_type")
-    )
-    verdicts = (
-        _minutes(rows)
-        .repartition("entity_id")
-        .sortWithinPartitions(*_MINUTE_KEY.names)
-        .mapInArrow(lambda batches: _walk(batches, max_zscore), record(_MINUTE_KEY, _VERDICT))
+    sequences = Sequences(sessions, "entity_id", SESSION_ORDER)
+    rows = sequences.sliced().join(baseline_lookup(population), "entity_type")
+    rows = rows.withColumn("hour", login_hour()).select(
+        *SLICE_KEY, *SESSION_ORDER, "auth_success", "hour", "hour_baseline"
     )
-
-    login_no, open_from = F.col("login_no"), F.col("open_from")
-    learned = F.size(F.filter("picked", lambda picked: picked < login_no)) + F.greatest(
-        login_no - open_from, F.lit(0)
+    single_sessions = rows.where(~sequences.is_cut).withColumns(
+        {"logins": F.col("auth_success").cast("long"), "login_no": F.lit(0)}
     )
-    kept, gap = faded(F.col("learned")), login_hour() - F.col("opening_mean")
-    is_taken = F.array_contains("picked", login_no) | (login_no >= open_from)
+    judged = [_with_verdicts(single_sessions, SESSION_ORDER, max_zscore)]
+    if sequences.has_cuts:
+        judged.append(_judged_in_runs(rows.where(sequences.is_cut), max_zscore))
+
+    learned = F.least("login_no", "accepted")
+    kept, gap = faded(learned), F.col("hour") - F.col("opening_mean")
+    state = {
+        "n_obs": F.col("opening_obs") + learned,
+        "hour_mean": F.col("opening_mean") + (1 - kept) * gap,
+        "hour_var": kept * (F.col("opening_var") + (1 - kept) * gap * gap),
+    }
+    is_applied = F.col("auth_success") & (F.col("login_no") < F.col("accepted"))
     return (
-        rows.join(verdicts, _MINUTE_KEY.names)
-        .withColumn("learned", learned)
-        .withColumns(
-            {
-                "n_obs": F.col("opening_obs") + F.col("learned"),
-                "hour_mean": F.col("opening_mean") + (1 - kept) * gap,
-                "hour_var": kept * (F.col("opening_var") + (1 - kept) * gap * gap),
-            }
-        )
-        .select(
-            "session_id",
-            "entity_id",
-            "n_obs",
-            hour_zscore().alias("hour_zscore"),
-            (F.col("auth_success") & is_taken).alias("applied"),
-        )
+        stacked(judged)
+        .withColumns(state)
+        .withColumns({"hour_zscore": hour_zscore(), "applied": is_applied})
+        .select("session_id", "entity_id", "n_obs", "hour_zscore", "applied")
     )
 
 
-def _minutes(rows: DataFrame) -> DataFrame:
-    """One row per entity and minute: its successful ``logins``, in ``runs`` of one entity type."""
-    in_minute = Window.partitionBy(*_MINUTE_KEY.names).orderBy(*SESSION_ORDER)
-    starts_run = ~F.col("entity_type").eqNullSafe(F.lag("entity_type").over(in_minute))
-    run = F.struct(
-        F.row_number().over(in_minute).alias("place"),
-        "login_no",
-        "hour_baseline.mean",
-        "hour_baseline.std",
+def _judged_in_runs(rows: DataFrame, max_zscore: float) -> DataFrame:
+    """Give each row its run's verdict, and its ``login_no`` among the run's successful logins."""
+    in_order = Window.partitionBy(*SLICE_KEY).orderBy(*SESSION_ORDER)
+    lesson = F.struct("hour", "hour_baseline")
+    rows = rows.withColumn("starts_run", lesson != F.lag(lesson).over(in_order)).withColumns(
+        {
+            "run_no": F.count_if("starts_run").over(up_to(in_order)),
+            "earlier_logins": F.count_if("auth_success").over(before(in_order)),
+        }
     )
-    return (
-        rows.withColumn("run", F.when(starts_run, run))
-        .groupBy(*_MINUTE_KEY.names)
-        .agg(
-            F.count_if("auth_success").alias("logins"),
-            F.sort_array(F.collect_list("run")).alias("runs"),
-        )
-        .withColumn("hour", login_hour("minute"))
+    runs = rows.groupBy(*_RUN_KEY, "hour", "hour_baseline").agg(
+        F.count_if("auth_success").alias("logins"), F.min("earlier_logins").alias("first_login")
     )
+    verdicts = _with_verdicts(runs, (SLICE, "run_no"), max_zscore).drop("hour", "hour_baseline")
+    login_no = F.col("earlier_logins") - F.col("first_login")
+    return rows.join(verdicts, _RUN_KEY).withColumn("login_no", login_no)
+
+
+def _with_verdicts(runs: DataFrame, order: tuple[str, ...], max_zscore: float) -> DataFrame:
+    """Stream through the sorted runs, holding only the current entity's three numbers."""
 
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = gate = None
+        for batch in batches:
+            columns = batch.select(["entity_id", "hour", "logins"]).columns
+            columns += batch["hour_baseline"].flatten()
+            verdicts = []
+            for entity_id, hour, logins, mean, std in zip(*(c.to_pylist() for c in columns)):
+                if entity_id != current:
+                    current, gate = entity_id, _Gate(max_zscore, mean, std**2)
+                opening = gate.n_obs, gate.mean, gate.var
+                verdicts.append((*opening, gate.accept(hour, logins, mean, std)))
+            added = [pa.array(column) for column in zip(*verdicts)]
+            yield pa.record_batch(batch.columns + added, batch.schema.names + _VERDICT.names)
 
-def _walk(batches: Iterator[pa.RecordBatch], max_zscore: float) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted minutes, holding only the current entity's three numbers."""
-    entity_id = gate = None
-    for batch in batches:
-        verdicts = []
-        minutes = batch.select(["entity_id", "hour", "logins", "runs"]).to_pandas()
-        for minute in minutes.itertuples(index=False):
-            if minute.entity_id != entity_id:
-                entity_id, first = minute.entity_id, minute.runs[0]
-                gate = _Gate(max_zscore, first["mean"], first["std"] ** 2)
-            opening = (gate.n_obs, gate.mean, gate.var)
-            verdicts.append(opening + gate.judge(minute.hour, minute.logins, minute.runs))
-        columns = pa.array(verdicts, pa.struct(to_arrow_schema(_VERDICT))).flatten()
-        keys = batch.select(_MINUTE_KEY.names)
-        yield pa.record_batch(keys.columns + columns, _MINUTE_KEY.names + _VERDICT.names)
+    in_order = runs.repartition("entity_id").sortWithinPartitions("entity_id", *order)
+    return in_order.mapInArrow(walk, record(runs.schema, _VERDICT).toNullable())
 
 
 @dataclass
 class _Gate:
-    """One entity's baseline while its minutes are walked."""
+    """One entity's baseline while its sessions are walked."""
 
     max_zscore: float
     mean: float
     var: float
     n_obs: int = 0
 
-    def judge(self, hour: float, logins: int, runs: list[dict]) -> tuple[list[int], int]:
-        """Learn from a minute's logins; return those picked singly and the first of the rest.
+    def accept(self, hour: float, logins: int, type_mean: float, type_std: float) -> int:
+        """Learn from logins at one ``hour`` for as long as they look safe; return how many did.
 
-        Types matter only until the entity is trusted. From then on, learning from a login makes
-        the same hour look safer still, so one test settles all the logins that remain.
+        Once the entity is trusted, learning an hour makes it look safer still, so one test
+        settles all the logins that remain.
         """
-        picked, login_no = [], 0
-        ends = [run["login_no"] for run in runs[1:]] + [logins]
-        for run, end in zip(runs, ends):
-            while login_no < end and self._is_safe(hour, run):
-                if self.n_obs >= SESSIONS_TO_FULL_CONFIDENCE:
-                    self._learn(hour, logins - login_no)
-                    return picked, login_no
-                self._learn(hour, 1)
-                picked.append(login_no)
-                login_no += 1
-            login_no = end
-        return picked, logins
-
-    def _is_safe(self, hour: float, typical: dict) -> bool:
+        accepted = 0
+        while accepted < logins and self._zscore(hour, type_mean, type_std) <= self.max_zscore:
+            times = logins - accepted if self.n_obs >= SESSIONS_TO_FULL_CONFIDENCE else 1
+            kept, gap = KEEP**times, hour - self.mean
+            self.mean += (1 - kept) * gap
+            self.var = kept * (self.var + (1 - kept) * gap * gap)
+            self.n_obs += times
+            accepted += times
+        return accepted
+
+    def _zscore(self, hour: float, type_mean: float, type_std: float) -> float:
         trust = min(self.n_obs / SESSIONS_TO_FULL_CONFIDENCE, 1.0)
-        mean = trust * self.mean + (1 - trust) * typical["mean"]
-        deviation = trust * math.sqrt(self.var) + (1 - trust) * typical["std"]
-        return abs(hour - mean) / max(deviation, MIN_EFFECTIVE_STD["hour"]) <= self.max_zscore
-
-    def _learn(self, hour: float, times: int) -> None:
-        kept, gap = KEEP**times, hour - self.mean
-        self.n_obs += times
-        self.mean += (1 - kept) * gap
-        self.var = kept * (self.var + (1 - kept) * gap * gap)
+        mean = trust * self.mean + (1 - trust) * type_mean
+        deviation = trust * math.sqrt(self.var) + (1 - trust) * type_std
+        return abs(hour - mean) / max(deviation, MIN_EFFECTIVE_STD["hour"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loginlens.functions.clock import day_of, login_hour
 from loginlens.operators.decay import moments
 from loginlens.operators.sequences import before, up_to
-from loginlens.runtime import broadcast_if_small, checkpointed
+from loginlens.runtime import checkpointed, lookup_table
 from loginlens.sources.schemas import LONG, REAL, TEXT, record
 
 # The numbers that profiles track about a session.
@@ -51,7 +51,7 @@ def baseline_lookup(population: DataFrame) -> DataFrame:
         )
         for name in MEASURES
     }
-    return broadcast_if_small(population.withColumns(baselines).select("entity_type", *baselines))
+    return lookup_table(population.withColumns(baselines).select("entity_type", *baselines))
 
 
 def cold_start(name: str) -> Column:
@@ -109,7 +109,7 @@ def type_frequencies(sessions: DataFrame, columns: tuple[str, ...] = HABIT_COLUM
         .agg(F.count("*").alias("sessions"))
     )
     totals = counts.groupBy("entity_type", "attribute").agg(F.sum("sessions").alias("total"))
-    return counts.join(broadcast_if_small(totals), ["entity_type", "attribute"]).select(
+    return counts.join(lookup_table(totals), ["entity_type", "attribute"]).select(
         *counts.columns, (F.col("sessions") / F.col("total")).alias("frequency")
     )
 

@@ -13,7 +13,7 @@ from loginlens.operators.entity_state import EntityState
 from loginlens.operators.history import History
 from loginlens.operators.population import HABIT_COLUMNS, MEASURES, type_frequencies
 from loginlens.operators.sequences import Running, Sequences, first_per_group
-from loginlens.runtime import broadcast_if_small
+from loginlens.runtime import lookup_table, staged
 from loginlens.sources.schemas import LONG, REAL, SESSION_ORDER, TEXT, TIME, record
 
 # After this many sessions an entity is judged by its own baseline alone.
@@ -130,12 +130,10 @@ def expected_resources(sessions: DataFrame) -> DataFrame:
     shares = type_frequencies(sessions, ("resource_accessed",)).select(
         "entity_type", resource, F.col("frequency").alias("population_share")
     )
-    entities = sessions.groupBy("entity_id").agg(
-        F.count("*").alias("n_obs"),
-        F.max_by("entity_type", F.struct(*SESSION_ORDER)).alias("entity_type"),
-    )
+    last_type = F.max_by("entity_type", F.struct(*SESSION_ORDER)).alias("entity_type")
+    entities = staged(sessions.groupBy("entity_id").agg(F.count("*").alias("n_obs"), last_type))
     # An unused resource can qualify only on its share, and fewer than 100 per type are that common.
-    common = broadcast_if_small(shares.where(F.col("population_share") > KNOWN_RESOURCE_WEIGHT))
+    common = lookup_table(shares.where(F.col("population_share") > KNOWN_RESOURCE_WEIGHT))
     borrowed = (
         entities.where(confidence() < 1)
         .join(common, "entity_type")
@@ -144,7 +142,7 @@ def expected_resources(sessions: DataFrame) -> DataFrame:
     return (
         personal.join(borrowed, ["entity_id", "resource_accessed"], "full")
         .join(entities, "entity_id")
-        .join(broadcast_if_small(shares), ["entity_type", "resource_accessed"], "left")
+        .join(lookup_table(shares), ["entity_type", "resource_accessed"], "left")
         .fillna(0.0, ["personal_weight", "population_share"])
         .withColumn("weight", blended(F.col("personal_weight"), F.col("population_share")))
         .where(F.col("weight") > KNOWN_RESOURCE_WEIGHT)

@@ -104,7 +104,7 @@ class AlertQueue:
         ``fp_rate`` is the share of the queue that is false, not the share of normal sessions.
         """
         budgets = sorted(budgets)
-        sizes = F.lit([self.size(budget) for budget in budgets])
+        sizes = [self.size(budget) for budget in budgets]
         risk = displayed_risk(F.col("score"))
         tallies = {
             "n_alerts": F.lit(True),
@@ -112,7 +112,8 @@ class AlertQueue:
             **{f"n_{name.lower()}": severity(risk) == name for name in SEVERITY_FLOORS},
             "n_review": risk >= review_threshold,
         }
-        band = F.size(F.filter(sizes, lambda size: size < F.col("alert_rank")))
+        rank = F.col("alert_rank")
+        band = F.coalesce(*(F.when(rank <= size, number) for number, size in enumerate(sizes)))
         including = F.slice(F.lit(list(map(float, budgets))), F.col("band") + 1, len(budgets))
         return (
             self.alerts.groupBy(band.alias("band"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from loginlens.operators.features import failed_logins, travel_columns
 from loginlens.operators.history import with_previous
 from loginlens.operators.profiles import SESSIONS_TO_FULL_CONFIDENCE
 from loginlens.operators.sequences import first_per_group, stacked, up_to, with_trailing_count
-from loginlens.runtime import checkpointed, staged
+from loginlens.runtime import checkpointed, concurrently, lookup_table, staged
 from loginlens.sources.schemas import LONG, SESSION_ORDER, TEXT, TIME, record
 
 BURST_GAP_MINUTES = 5
@@ -96,22 +97,24 @@ class SprayRule:
         """Per address, window and account: the attempts in windows that could hold a spray.
 
         A spray needs a certain number of failures, and those are a small part of any log. They
-        pick the windows first, so the bulk of the log is never deduplicated or aggregated.
+        pick the windows. If these fit into a broadcast, Spark applies the semi-join at the scan,
+        and the bulk of the log is never deduplicated or aggregated.
         """
         window = F.window("ts", f"{self.window_minutes} minutes", f"{self.step_minutes} minutes")
         attempts = log.where(F.col("source_ip").isNotNull()).select(
             "source_ip", window["start"].alias("window_start"), *_ATTEMPT
         )
-        min_failures = math.floor(self.min_entities * (1 - self.max_success_share))
-        if min_failures > 0:
-            failing = attempts.where(~F.col("auth_success")).groupBy(*_SPRAY).count()
-            suspect = staged(failing.where(F.col("count") >= min_failures))
-            attempts = attempts.join(suspect, _SPRAY, "left_semi")
-        return (
+        per_account = (
             attempts.distinct()
             .groupBy(*_SPRAY, "entity_id")
             .agg(F.count("*").alias("attempts"), F.count_if("auth_success").alias("successes"))
         )
+        min_failures = math.floor(self.min_entities * (1 - self.max_success_share))
+        if min_failures == 0:
+            return per_account
+        failing = attempts.where(~F.col("auth_success")).groupBy(*_SPRAY).count()
+        suspect = staged(failing.where(F.col("count") >= min_failures))
+        return per_account.join(suspect, _SPRAY, "left_semi")
 
     def sprays(self, attempts: DataFrame) -> DataFrame:
         """The windows among :meth:`suspect_attempts` that do hold a spray."""
@@ -135,7 +138,7 @@ def account_sprays(log: DataFrame, rule: SprayRule = SprayRule()) -> DataFrame:
 def sprayed_entities(log: DataFrame, rule: SprayRule = SprayRule()) -> DataFrame:
     """The accounts that each spray tried, with its attempts and successes on them."""
     attempts = staged(rule.suspect_attempts(log))
-    return attempts.join(rule.sprays(attempts), _SPRAY, "left_semi")
+    return attempts.join(lookup_table(rule.sprays(attempts)), _SPRAY, "left_semi")
 
 
 def impossible_journeys(
@@ -259,7 +262,7 @@ def quiet_expansions(
     quiet = checkpointed(
         first_touches(sessions, "auth_success")
         .where(F.col("auth_success") & ~is_off_hours())
-        .join(established, "entity_id")
+        .join(staged(established), "entity_id")
         .where(place >= F.col("established_from"))
         .select("session_id", "entity_id", "ts", "resource_accessed")
     )
@@ -287,15 +290,17 @@ def quiet_expansions(
 
 def all_findings(sessions: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     """The rows of every signature at its default thresholds, by attack type."""
-    return {
-        "brute_force": password_bursts(sessions),
-        "credential_stuffing": sprayed_entities(sessions),
-        "device_spoofing": spoofed_devices(sessions),
-        "exfiltration": odd_hour_harvests(sessions, catalog),
-        "impossible_travel": impossible_journeys(sessions),
-        "insider_drift": quiet_expansions(sessions),
-        "lateral_movement": resource_sweeps(sessions),
+    rules = {
+        "brute_force": password_bursts,
+        "credential_stuffing": sprayed_entities,
+        "device_spoofing": spoofed_devices,
+        "exfiltration": partial(odd_hour_harvests, catalog=catalog),
+        "impossible_travel": impossible_journeys,
+        "insider_drift": quiet_expansions,
+        "lateral_movement": resource_sweeps,
     }
+    found = concurrently(sessions.sparkSession, *(partial(r, sessions) for r in rules.values()))
+    return dict(zip(rules, found))
 
 
 def scorecard(findings: Mapping[str, DataFrame], labelled: DataFrame) -> DataFrame:

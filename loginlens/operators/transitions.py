@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.operators.history import with_previous
-from loginlens.runtime import checkpointed
+from loginlens.runtime import staged
 
 
 def transition_table(sessions: DataFrame) -> DataFrame:
     """Each entity's steps from one resource to the next, with their count and probability."""
     origin = ["entity_id", "from_resource"]
-    steps = checkpointed(
+    steps = staged(
         with_previous(sessions, "resource_accessed")
         .where(F.col("previous").isNotNull())
         .groupBy(
@@ -23,7 +23,7 @@ def transition_table(sessions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("steps"))
     )
     leaving = steps.groupBy(*origin).agg(F.sum("steps").alias("leaving"))
-    return steps.join(leaving, origin).select(
+    return steps.join(staged(leaving), origin).select(
         *steps.columns, (F.col("steps") / F.col("leaving")).alias("probability")
     )
 

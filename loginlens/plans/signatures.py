@@ -57,4 +57,4 @@ def signature_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sessions = staged(tables.sessions(*_LOGIN, *_POSITION, *_ACCESS, "device_fingerprint"))
     findings = signatures.all_findings(sessions, tables.read("resource_catalog"))
-    return signatures.scorecard(findings, tables.labelled("entity_id"))
+    return signatures.scorecard(findings, tables.attacks("entity_id"))

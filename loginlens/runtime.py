@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The feature plan alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -93,14 +94,15 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_folder, True)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a lookup table once and mark it for broadcast, if it has at most ``max_rows``.
+def lookup_table(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare a table for joining to rows among which one key may be hot.
 
-    A larger table comes back unchanged and is joined by shuffle.
+    Up to ``max_rows``, it is broadcast. A larger table is staged, because adaptive execution
+    splits a skewed join only between two plain shuffles, and not if one side is an aggregate.
     """
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return frame
+        return staged(frame)
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 

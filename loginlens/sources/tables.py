@@ -49,15 +49,19 @@ class Tables:
 
     def labelled(self, *columns: str) -> DataFrame:
         """Each session that has a label once, with its id, ``columns`` and ``label``."""
-        wanted = self.read("access_logs").select(*dict.fromkeys(("session_id", *columns)))
-        # Dropping copies by id, not by whole rows, leaves the sessions partitioned for the join.
-        return with_labels(wanted.dropDuplicates(["session_id"]), self.read("session_labels"))
+        return with_labels(self._by_id(columns), self.read("session_labels"))
 
     def attacks(self, *columns: str) -> DataFrame:
-        """The anomalous part of :meth:`labelled`. It is small, so it is picked out first."""
+        """The anomalous part of :meth:`labelled`."""
         labels = staged(self.read("session_labels").where(is_anomalous()).distinct())
-        wanted = dict.fromkeys(("session_id", *columns, "label"))
-        return self.read("access_logs").join(labels, "session_id").select(*wanted).distinct()
+        # If these labels fit into a broadcast, Spark runs the semi-join before deduplicating.
+        sessions = self._by_id(columns).join(labels, "session_id", "left_semi")
+        return sessions.join(labels, "session_id")
+
+    def _by_id(self, columns: tuple[str, ...]) -> DataFrame:
+        """Dropping copies by id, not by whole rows, leaves the sessions partitioned for a join."""
+        wanted = dict.fromkeys(("session_id", *columns))
+        return self.read("access_logs").select(*wanted).dropDuplicates(["session_id"])
 
     def _is_parquet(self, name: str) -> bool:
         base = f"{self.folder}/{name}"

@@ -11,7 +11,7 @@ from loginlens.operators.features import FAILURE_COLUMNS, FAILURE_WINDOW_MINUTES
 from loginlens.operators.history import History
 from loginlens.operators.population import POPULATION
 from loginlens.operators.profiles import PROFILE_TABLE, profile_table
-from loginlens.runtime import concurrently
+from loginlens.runtime import concurrently, lookup_table
 from loginlens.sources.increments import (
     NOT_STARTED,
     AppendedTable,
@@ -53,6 +53,12 @@ class SavedState:
         only = None if acting_in is None else acting_in.select("entity_id").distinct()
         return EntityState(self._entities.read(step, only), self._transitions.read(step, only))
 
+    def with_last_updated(self, step: int, sessions: DataFrame) -> DataFrame:
+        """Add ``last_updated``: the time of the entity's last session up to ``step``, if any."""
+        entities = self.entities(step, sessions).entities
+        times = entities.select("entity_id", F.col("last_session.ts").alias("last_updated"))
+        return sessions.join(lookup_table(times), "entity_id", "left")
+
     def history(self, step: int, sessions: DataFrame) -> History:
         """The ``sessions`` of ``step``, following the state that the step before left."""
         is_first_step = step - 1 == NOT_STARTED

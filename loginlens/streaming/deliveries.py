@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loginlens.functions.clock import minutes, seconds_between
 from loginlens.operators.features import FIRST_SESSION_GAP
 from loginlens.operators.sequences import Running, Sequences
-from loginlens.runtime import concurrently, staged
+from loginlens.runtime import concurrently, lookup_table, staged
 from loginlens.sources.increments import ReplacedTable, UpsertedTable
 from loginlens.sources.schemas import (
     ARRIVAL_ORDER,
@@ -175,4 +175,4 @@ class ReorderStream(StreamingJob):
         )
 
     def _cursors_of(self, rows: DataFrame, step: int) -> DataFrame:
-        return self._cursors.read(step - 1, rows.select("entity_id").distinct())
+        return lookup_table(self._cursors.read(step - 1, rows.select("entity_id").distinct()))

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from loginlens import runtime
 
@@ -42,12 +43,18 @@ def test_temporary_staging_removes_only_what_was_staged_within_it(spark):
     assert all(path.exists() for path in before)
 
 
-def test_only_a_table_within_the_limit_is_marked_for_broadcast(spark):
-    rows = spark.range(10)
-    assert runtime.broadcast_if_small(rows, max_rows=9) is rows
-    small = runtime.broadcast_if_small(rows, max_rows=10)
-    assert small is not rows
-    assert small.count() == 10
+@pytest.mark.parametrize(("max_rows", "join"), [(1000, "BroadcastHashJoin"), (999, "skew=true")])
+def test_a_lookup_is_broadcast_or_else_split_at_its_hot_key(spark, capsys, max_rows, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 1000)
+    rows = session.range(100_000, numPartitions=8).withColumn("key", key)
+    joined = rows.join(runtime.lookup_table(rows.groupBy("key").count(), max_rows), "key", "left")
+    assert len(joined.collect()) == 100_000
+    joined.explain()
+    assert join in capsys.readouterr().out
 
 
 def test_a_failure_among_concurrent_actions_is_raised(spark):

@@ -26,7 +26,7 @@ def named(points):
 
 
 def share_among_the_nearest(found, points, count=5):
-    """Check that every listed distance is true, and return the share at their exact position."""
+    """Check that all distances are true; return the shares that are exact and that are near."""
     found, matrix = rows_of(found), np.array(list(points.values()))
     pairs = {(row["session_id"], row["neighbour_id"]) for row in found}
     assert len(found) == len(pairs) == len(points) * min(count, len(points) - 1)
@@ -78,6 +78,12 @@ def test_neighbours_are_exact_however_space_is_cut(spark, lumpy_points, cell_poi
     assert share_among_the_nearest(found, named(lumpy_points)) == (1, 1)
 
 
+def test_neighbours_are_exact_when_cells_have_too_many_visitors(spark, lumpy_points, monkeypatch):
+    monkeypatch.setattr("loginlens.models.neighbours._VISITS_PER_SHARD", 20)
+    found = nearest_neighbours(as_frame(spark, lumpy_points), cell_points=100)
+    assert share_among_the_nearest(found, named(lumpy_points)) == (1, 1)
+
+
 def test_approximate_neighbours_miss_few(spark):
     points = np.random.default_rng(5).normal(size=(1500, 8))
     found = nearest_neighbours(as_frame(spark, points), reach=APPROXIMATE_REACH, cell_points=100)
