@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -42,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("loginlens").setLevel(logging.INFO)
     name, rows_shown = options.pop("job"), options.pop("show")
     job = JOBS[name]
     result_dir = None if "output_dir" in _parameters(job) else options.pop("output_dir")

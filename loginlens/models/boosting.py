@@ -9,6 +9,7 @@ steps. Training takes one pass per iteration, and only fixed-size histograms lea
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -30,6 +31,7 @@ from loginlens.models.trees import NO_SPLIT, Trees, nodes_at
 from loginlens.runtime import ship_with_tasks, staged
 
 ship_with_tasks(__name__)
+_log = logging.getLogger(__name__)
 
 _ROWS_FOR_BIN_EDGES = 50_000
 _MIN_TASK_ROWS = 16_000
@@ -78,6 +80,7 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
                 cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
                 absorbed = finished
                 if absorbed % _CHECKPOINT_INTERVAL == 0:
+                    _log.info("Boosted %d of %d iterations", absorbed, settings.iterations)
                     blocks.checkpoint()
             growing = {
                 newest - number: iterations(number, number + 1)

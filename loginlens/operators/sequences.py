@@ -8,6 +8,7 @@ The cuts only balance the work: results are the same wherever they fall.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,8 @@ from pyspark.sql.types import ArrayType
 
 from loginlens.functions.numbers import seeded_uniform
 
+_log = logging.getLogger(__name__)
+
 SLICE = "slice_no"
 
 # A sequence shorter than this is cheaper to sort in one task than to cut.
@@ -99,6 +102,7 @@ class Sequences:
         self.keys = [key] if key else []
         self.order = list(order)
         self._cuts = self._choose_cuts()
+        _log.debug("%d cuts in the sequences by %s", len(self._cuts), [*self.keys, *self.order])
 
     @property
     def has_cuts(self) -> bool:
@@ -165,7 +169,10 @@ class Sequences:
         """
         settings = self.rows.sparkSession.conf
         min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = int(
+            settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+            or settings.get("spark.sql.shuffle.partitions")
+        )
         draw = seeded_uniform("cuts", 0, self.order[-1])
 
         rate = min(1.0, _SAMPLE_PER_SLICE / min_rows)

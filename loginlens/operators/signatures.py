@@ -29,8 +29,19 @@ from loginlens.operators.sequences import first_per_group, stacked, up_to, with_
 from loginlens.runtime import checkpointed, concurrently, lookup_table, staged
 from loginlens.sources.schemas import LONG, SESSION_ORDER, TEXT, TIME, record
 
+# The default thresholds of the rules.
 BURST_GAP_MINUTES = 5
 BURST_MIN_FAILURES = 15
+JOURNEY_MIN_KM = 1000.0
+JOURNEY_MAX_MINUTES = 90.0
+SWEEP_MIN_RESOURCES = 6
+SWEEP_WINDOW_MINUTES = 60
+HARVEST_MIN_HOURS_OFF = 6
+HARVEST_MIN_DAYS = 3
+HARVEST_WINDOW_DAYS = 10
+DRIFT_MIN_DAYS_APART = 3
+DRIFT_MAX_DAYS_APART = 5
+
 BURSTS = record(source_ip=TEXT, entity_id=TEXT, burst_start=TIME, burst_end=TIME, failures=LONG)
 
 _TARGET = ("source_ip", "entity_id")
@@ -142,7 +153,7 @@ def sprayed_entities(log: DataFrame, rule: SprayRule = SprayRule()) -> DataFrame
 
 
 def impossible_journeys(
-    sessions: DataFrame, min_km: float = 1000.0, max_minutes: float = 90.0
+    sessions: DataFrame, min_km: float = JOURNEY_MIN_KM, max_minutes: float = JOURNEY_MAX_MINUTES
 ) -> DataFrame:
     """Impossible travel: sessions too far from the entity's previous one for the time between."""
     return (
@@ -186,7 +197,9 @@ def first_touches(sessions: DataFrame, *columns: str) -> DataFrame:
 
 
 def resource_sweeps(
-    sessions: DataFrame, min_resources: int = 6, window_minutes: int = 60
+    sessions: DataFrame,
+    min_resources: int = SWEEP_MIN_RESOURCES,
+    window_minutes: int = SWEEP_WINDOW_MINUTES,
 ) -> DataFrame:
     """Lateral movement: first touches that complete a rush of them within the window."""
     touches = checkpointed(first_touches(sessions))
@@ -207,9 +220,9 @@ def resource_sweeps(
 def odd_hour_harvests(
     sessions: DataFrame,
     catalog: DataFrame,
-    min_hours_off: int = 6,
-    min_days: int = 3,
-    window_days: int = 10,
+    min_hours_off: int = HARVEST_MIN_HOURS_OFF,
+    min_days: int = HARVEST_MIN_DAYS,
+    window_days: int = HARVEST_WINDOW_DAYS,
 ) -> DataFrame:
     """Slow exfiltration: repeated days with sensitive access far from the entity's usual hour."""
     hour = F.hour("ts")
@@ -248,9 +261,9 @@ def odd_hour_harvests(
 
 def quiet_expansions(
     sessions: DataFrame,
+    min_days_apart: int = DRIFT_MIN_DAYS_APART,
+    max_days_apart: int = DRIFT_MAX_DAYS_APART,
     min_history: int = SESSIONS_TO_FULL_CONFIDENCE,
-    min_days_apart: int = 3,
-    max_days_apart: int = 5,
 ) -> DataFrame:
     """Insider drift: an established entity's three first touches, days apart, in usual hours."""
     place = F.struct(*SESSION_ORDER)
@@ -299,7 +312,11 @@ def all_findings(sessions: DataFrame, catalog: DataFrame) -> dict[str, DataFrame
         "insider_drift": quiet_expansions,
         "lateral_movement": resource_sweeps,
     }
-    found = concurrently(sessions.sparkSession, *(partial(r, sessions) for r in rules.values()))
+
+    def findings_of(name: str) -> DataFrame:
+        return staged(rules[name](sessions))
+
+    found = concurrently(sessions.sparkSession, *(partial(findings_of, name) for name in rules))
     return dict(zip(rules, found))
 
 

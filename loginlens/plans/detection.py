@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginlens.models.boosting import Boosting
 from loginlens.models.detectors import BoostedDetector, ForestDetector
 from loginlens.models.inputs import TEST, TRAIN, with_detector_split, with_raw_values
 from loginlens.operators.evaluation import compare_detectors
@@ -51,8 +52,8 @@ def _train(project: Project) -> DataFrame:
     rows = _split_inputs(project)
     boosted, forest, _ = concurrently(
         project.spark,
-        lambda: _fit_boosted(project, rows),
-        lambda: _fit_forest(project, rows),
+        lambda: _fit_boosted(project, rows, BOOSTED_MODEL),
+        lambda: _fit_forest(project, rows, FOREST_MODEL),
         lambda: project.write("detector_split", rows.select("session_id", "split")),
     )
     scores = project.write(
@@ -76,23 +77,34 @@ def _train(project: Project) -> DataFrame:
 DETECTOR_TRAINING = Stage("train_detectors", _train, (FEATURE_BUILDING,), held_out_scores)
 
 
-def train_detectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_detectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    iterations: int = Boosting.iterations,
+    depth: int = Boosting.depth,
+    rate: float = Boosting.rate,
+) -> DataFrame:
     """Train both detectors, compare them at four alert budgets, and pick the primary one.
 
     Reads the stored feature table, building it first if need be. Saves the models under
     ``models``, and writes ``detector_split``, ``held_out_scores`` and ``detector_report``.
     """
-    return Project.open(spark, data_dir, output_dir).run(DETECTOR_TRAINING)
+    project = Project.open(spark, data_dir, output_dir, Boosting(iterations, depth, rate))
+    return project.run(DETECTOR_TRAINING)
 
 
 def isolation_forest_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every session for strangeness with an isolation forest that never sees a label."""
+    """Score every session for strangeness with an isolation forest that never sees a label.
+
+    Writes ``forest_scores`` and a model of its own, leaving those of :func:`train_detectors` alone.
+    """
     project = Project.open(spark, data_dir, output_dir)
     project.ensure(FEATURE_BUILDING)
     rows = _split_inputs(project)
-    forest = _fit_forest(project, rows)
+    forest = _fit_forest(project, rows, "models/forest_scores.json")
     scores = rows.select("session_id", "is_anomaly", "split", forest.isolation().alias("isolation"))
     return project.write(
         "forest_scores", scores.withColumn("anomaly_score", F.col("isolation") - forest.offset)
@@ -102,11 +114,14 @@ def isolation_forest_scores(
 def boosted_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give every session its probability of being an attack, from boosted trees."""
+    """Give every session its probability of being an attack, from boosted trees.
+
+    Writes ``risk_scores`` and a model of its own, leaving those of :func:`train_detectors` alone.
+    """
     project = Project.open(spark, data_dir, output_dir)
     project.ensure(FEATURE_BUILDING)
     rows = _split_inputs(project)
-    risk = _fit_boosted(project, rows).risk().alias("risk_score")
+    risk = _fit_boosted(project, rows, "models/risk_scores.json").risk().alias("risk_score")
     return project.write("risk_scores", rows.select("session_id", "is_anomaly", "split", risk))
 
 
@@ -115,13 +130,13 @@ def _split_inputs(project: Project) -> DataFrame:
     return staged(with_detector_split(encoded.select("session_id", "label", "raw_values")))
 
 
-def _fit_boosted(project: Project, rows: DataFrame) -> BoostedDetector:
+def _fit_boosted(project: Project, rows: DataFrame, save_as: str) -> BoostedDetector:
     detector = BoostedDetector.fit(rows.where(F.col("split") == TRAIN), project.boosting)
-    detector.save(project.spark, project.path(BOOSTED_MODEL))
+    detector.save(project.spark, project.path(save_as))
     return detector
 
 
-def _fit_forest(project: Project, rows: DataFrame) -> ForestDetector:
+def _fit_forest(project: Project, rows: DataFrame, save_as: str) -> ForestDetector:
     detector = ForestDetector.fit(rows.where(F.col("split") == TRAIN))
-    detector.save(project.spark, project.path(FOREST_MODEL))
+    detector.save(project.spark, project.path(save_as))
     return detector

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from loginlens.sources.schemas import SESSIONS
 from loginlens.sources.sinks import DatedTable, write_table
 from loginlens.sources.tables import Tables, with_labels
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -48,9 +51,16 @@ class Project:
     attempt: int = 1
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Project:
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        boosting: Boosting = Boosting(),
+    ) -> Project:
         """Without ``output_dir``, outputs go to a new folder under ``spark.checkpoint.dir``."""
-        return cls(Tables(spark, data_dir), output_dir or scratch_folder(spark, "project"))
+        output_dir = output_dir or scratch_folder(spark, "project")
+        return cls(Tables(spark, data_dir), output_dir, boosting)
 
     @property
     def spark(self) -> SparkSession:
@@ -98,6 +108,7 @@ class Project:
         Its record is withdrawn first and written last, so half an output never counts as done.
         """
         self.ensure(*stage.needs)
+        _log.info("Starting %s in %s", stage.name, self.output_dir)
         write_document(self.spark, self._record_path(stage), {})
         with temporary_staging(self.spark):
             result = stage.job(self)
@@ -109,6 +120,7 @@ class Project:
             "attempt": self.attempt,
         }
         write_document(self.spark, self._record_path(stage), record)
+        _log.info("Finished %s with %d rows", stage.name, record["rows_written"])
         return result
 
     def ensure(self, *stages: Stage) -> None:

@@ -14,20 +14,36 @@ _ACCESS = ("entity_id", "ts", "resource_accessed")
 
 
 def brute_force_bursts(
-    spark: SparkSession, data_dir: str, min_failures: int = signatures.BURST_MIN_FAILURES
+    spark: SparkSession,
+    data_dir: str,
+    min_failures: int = signatures.BURST_MIN_FAILURES,
+    gap_minutes: int = signatures.BURST_GAP_MINUTES,
 ) -> DataFrame:
     """Detect bursts of failed password logins from one address against one entity."""
-    return signatures.password_bursts(Tables(spark, data_dir).sessions(*_LOGIN), min_failures)
+    sessions = Tables(spark, data_dir).sessions(*_LOGIN)
+    return signatures.password_bursts(sessions, min_failures, gap_minutes)
 
 
-def credential_stuffing_sprays(spark: SparkSession, data_dir: str) -> DataFrame:
+def credential_stuffing_sprays(
+    spark: SparkSession,
+    data_dir: str,
+    min_entities: int = signatures.SprayRule.min_entities,
+    max_success_share: float = signatures.SprayRule.max_success_share,
+) -> DataFrame:
     """Detect one address trying many accounts within minutes, with little success."""
-    return signatures.account_sprays(Tables(spark, data_dir).read("access_logs"))
+    rule = signatures.SprayRule(min_entities, max_success_share)
+    return signatures.account_sprays(Tables(spark, data_dir).read("access_logs"), rule)
 
 
-def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_travel(
+    spark: SparkSession,
+    data_dir: str,
+    min_km: float = signatures.JOURNEY_MIN_KM,
+    max_minutes: float = signatures.JOURNEY_MAX_MINUTES,
+) -> DataFrame:
     """Detect an entity's consecutive sessions that lie too far apart for the time between them."""
-    return signatures.impossible_journeys(Tables(spark, data_dir).sessions(*_POSITION))
+    sessions = Tables(spark, data_dir).sessions(*_POSITION)
+    return signatures.impossible_journeys(sessions, min_km, max_minutes)
 
 
 def device_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,20 +52,39 @@ def device_spoofing(spark: SparkSession, data_dir: str) -> DataFrame:
     return signatures.spoofed_devices(sessions)
 
 
-def lateral_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateral_movement(
+    spark: SparkSession,
+    data_dir: str,
+    min_resources: int = signatures.SWEEP_MIN_RESOURCES,
+    window_minutes: int = signatures.SWEEP_WINDOW_MINUTES,
+) -> DataFrame:
     """Detect an entity reaching many resources for the first time within an hour."""
-    return signatures.resource_sweeps(Tables(spark, data_dir).read("access_logs"))
+    log = Tables(spark, data_dir).read("access_logs")
+    return signatures.resource_sweeps(log, min_resources, window_minutes)
 
 
-def slow_exfiltration(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_exfiltration(
+    spark: SparkSession,
+    data_dir: str,
+    min_hours_off: int = signatures.HARVEST_MIN_HOURS_OFF,
+    min_days: int = signatures.HARVEST_MIN_DAYS,
+    window_days: int = signatures.HARVEST_WINDOW_DAYS,
+) -> DataFrame:
     """Detect an entity returning to sensitive resources far from its usual hours, day after day."""
     tables = Tables(spark, data_dir)
-    return signatures.odd_hour_harvests(tables.sessions(*_ACCESS), tables.read("resource_catalog"))
+    sessions, catalog = tables.sessions(*_ACCESS), tables.read("resource_catalog")
+    return signatures.odd_hour_harvests(sessions, catalog, min_hours_off, min_days, window_days)
 
 
-def insider_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def insider_drift(
+    spark: SparkSession,
+    data_dir: str,
+    min_days_apart: int = signatures.DRIFT_MIN_DAYS_APART,
+    max_days_apart: int = signatures.DRIFT_MAX_DAYS_APART,
+) -> DataFrame:
     """Detect an established entity quietly widening its set of resources, a few days apart."""
-    return signatures.quiet_expansions(Tables(spark, data_dir).sessions(*_ACCESS, "auth_success"))
+    sessions = Tables(spark, data_dir).sessions(*_ACCESS, "auth_success")
+    return signatures.quiet_expansions(sessions, min_days_apart, max_days_apart)
 
 
 def signature_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ class DatedTable:
 
     def exists(self) -> bool:
         """Whether the table was ever written in full."""
-        return exists(self.spark, f"{self.path}/_SUCCESS")
+        return exists(self.spark, self._journal)
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The rows; with ``dates``, no other partitions are scanned."""
@@ -86,11 +86,11 @@ class DatedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        self._write_dated(rows, self.path, "static")
+        self._create(rows)
         return self.read()
 
-    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> list[date]:
-        """Insert new sessions and replace stored ones; return the dates that were rewritten.
+    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> None:
+        """Insert new sessions and replace stored ones.
 
         ``merge(stored, incoming)`` decides the new rows from the stored versions of the incoming
         sessions; by default the incoming ones win. Dates on which nothing changes are left alone.
@@ -101,7 +101,8 @@ class DatedTable:
         rows = rows.select(*self.schema.names)
         if not self.exists():
             first_rows = merge(empty_table(self.spark, self.schema), rows) if merge else rows
-            return _distinct_dates(self.replace(first_rows), day_of())
+            self._create(first_rows)
+            return
         self.recover()
         with temporary_staging(self.spark):
             incoming = staged(rows)
@@ -111,14 +112,13 @@ class DatedTable:
             outdated = stored.join(changed, "session_id", "left_semi")
             dates = _distinct_dates(changed.unionByName(outdated), day_of())
             if not dates:
-                return []
+                return
             kept = self.read(dates).join(changed, "session_id", "left_anti")
             self._write_dated(kept.unionByName(changed), self._pending, "static")
         folders = [f"{DATE_COLUMN}={day}" for day in dates]
         emptied = [name for name in folders if not exists(self.spark, f"{self._pending}/{name}")]
         write_document(self.spark, self._journal, {"emptied": emptied})
         self.recover()
-        return dates
 
     def recover(self) -> None:
         """Copy any pending dates into the table. Doing so twice does no harm."""
@@ -138,6 +138,11 @@ class DatedTable:
     def _journal(self) -> str:
         return f"{self.path}/_pending.json"
 
+    def _create(self, rows: DataFrame) -> None:
+        """The journal marks a complete table; Spark's own marker can be switched off."""
+        self._write_dated(rows, self.path, "static")
+        write_document(self.spark, self._journal, {})
+
     def _read_dated(self, path: str) -> DataFrame:
         schema = record(self.schema, **{DATE_COLUMN: DateType()})
         return self.spark.read.schema(schema).parquet(path)

@@ -26,21 +26,26 @@ class Tables:
         """A table with the columns that it really has, for checking them."""
         if self._is_parquet(name):
             return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        text = self.spark.read.options(**CSV_DIALECT).csv(f"{self.folder}/{name}.csv")
+        # Without enforcement, a file whose header differs from the others stops the read.
+        reader = self.spark.read.options(**CSV_DIALECT, enforceSchema=False)
+        text = reader.csv(f"{self.folder}/{name}.csv")
         return text.withColumnRenamed(header_name("ts"), "ts")
 
+    def check(self, *names: str) -> None:
+        """Stop if one of the tables lacks a declared column."""
+        for name in names:
+            require_columns(self.as_stored(name).schema, INPUT_TABLES[name], name)
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared columns and types; unreadable CSV values become null."""
-        declared, stored = INPUT_TABLES[name], self.as_stored(name)
-        require_columns(stored.schema, declared, name)
+        self.check(name)
+        declared = INPUT_TABLES[name]
         if self._is_parquet(name):
-            return self.spark.read.schema(declared).parquet(f"{self.folder}/{name}.parquet")
-        return stored.select(
-            *(
-                typed_value(F.col(field.name), field.dataType).alias(field.name)
-                for field in declared
-            )
-        )
+            table = self.spark.read.schema(declared).parquet(f"{self.folder}/{name}.parquet")
+        else:
+            typed = {f.name: typed_value(F.col(f.name), f.dataType) for f in declared}
+            table = self.as_stored(name).withColumns(typed)
+        return table.select(*declared.names)
 
     def sessions(self, *columns: str) -> DataFrame:
         """Each session once, with its id and ``columns`` (all, if none are named)."""

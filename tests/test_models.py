@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loginlens.models import boosting
 from loginlens.models.attribution import base_value, shapley_values
 from loginlens.models.boosting import Boosting, fit_boosted_trees
 from loginlens.models.classifier import AttackClassifier
@@ -102,6 +103,25 @@ def test_boosting_takes_newton_steps_and_generalizes_whatever_the_layout(spark):
     assert again.to_document() == trees.to_document()
 
 
+def test_boosting_gives_the_same_trees_after_losing_its_cache(spark, monkeypatch):
+    points = np.random.default_rng(8).normal(size=(500, 2))
+    training = examples(spark, points, points[:, 0] > points[:, 1])
+    undisturbed = fit_boosted_trees(training, 1, BRIEF)
+    one_pass = boosting._summed_histograms
+
+    def pass_without_a_cache(blocks, *arguments):
+        return one_pass(blocks.unpersist(blocking=True), *arguments)
+
+    monkeypatch.setattr(boosting, "_summed_histograms", pass_without_a_cache)
+    monkeypatch.setattr(boosting, "_CHECKPOINT_INTERVAL", 20)
+    assert fit_boosted_trees(training, 1, BRIEF).to_document() == undisturbed.to_document()
+
+
+def test_training_on_nothing_is_refused(spark):
+    with pytest.raises(ValueError, match="no sessions"):
+        ForestDetector.fit(sessions(spark, 0, seed=0))
+
+
 def test_the_boosted_detector_finds_unseen_attacks_and_survives_saving(spark, tmp_path):
     path = tmp_path / "model.json"
     fitted = BoostedDetector.fit(sessions(spark, 2000, seed=1), BRIEF)

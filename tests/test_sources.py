@@ -1,7 +1,6 @@
 """Reading inputs, and output tables that survive reruns and stops."""
 
 import csv
-from datetime import date
 
 import pytest
 from pyspark.sql.types import StructType
@@ -52,6 +51,15 @@ def test_sessions_survive_a_round_trip_through_collector_files(spark, tmp_path):
         assert_same_rows(loaded, rows)
 
 
+def test_a_later_load_adds_to_the_earlier_ones(spark, tmp_path):
+    loads = [[session("a")], [session("a", 1), session("b", DAY)]]
+    for rows in loads:
+        write_collector_file(tmp_path / "today.csv", rows)
+        ingest_access_logs(spark, str(tmp_path), str(tmp_path / "out"), files="today.csv")
+    loaded = Tables(spark, str(tmp_path / "out/ingested")).read("access_logs")
+    assert_same_rows(loaded, [session("a"), session("b", DAY)])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -78,11 +86,11 @@ def test_an_upsert_rewrites_only_the_dates_that_change(spark, three_days):
     untouched = data_files(f"{three_days.path}/session_date=2025-03-03")
     incoming = [session("s0"), session("s1", 2 * DAY + 1), session("new", 3 * DAY)]
 
-    assert three_days.upsert(frame(spark, incoming)) == [date(2025, 3, day) for day in (4, 5, 6)]
+    three_days.upsert(frame(spark, incoming))
     assert_same_rows(three_days.read(), [*incoming, session("s2", 2 * DAY)])
     files = data_files(three_days.path)
     assert untouched < files
-    assert three_days.upsert(frame(spark, incoming)) == []
+    three_days.upsert(frame(spark, incoming))
     assert data_files(three_days.path) == files
 
 
