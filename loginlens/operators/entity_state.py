@@ -96,12 +96,14 @@ class SliceSummaries:
             slices = slices.join(baselines, "entity_type", "left")
 
         self._entities = checkpointed(_fold_slices(slices, measures))
-        self._slices = self._entities.select("entity_id", "final.n_obs", F.inline("slices"))
+        total = F.col("final.n_obs").alias("total")
+        self._slices = self._entities.select("entity_id", total, F.inline("slices"))
+        # A slice's place in its history: the entity's session count at its start and its end.
         places = self._slices.select(
             *SLICE_KEY,
             F.col("opening.n_obs").alias("start"),
-            F.col("end"),
-            F.col("n_obs").alias("total"),
+            "end",
+            "total",
             F.col("opening.last_session.resource_accessed").alias("entered_from"),
         )
         self._transitions = transitions.join(places, SLICE_KEY).withColumn(
@@ -119,7 +121,11 @@ class SliceSummaries:
         )
 
     def opening_rows(self) -> list[DataFrame]:
-        """The opening rows of every slice, for just the resources and moves that it meets."""
+        """The opening rows of every slice, for just the resources and moves that it meets.
+
+        A slice needs three kinds of subtotal from the earlier ones: the steps away from a
+        resource, the weight of a resource, and the steps from one resource to another.
+        """
         in_slice = [*SLICE_KEY, "start", "end"]
         subtotals = (["previous_resource"], ["resource_accessed"], TRANSITION)
         totals = self._transitions.groupingSets(
@@ -220,16 +226,16 @@ def _fold_slices(slices: DataFrame, measures: Sequence[str]) -> DataFrame:
         end = opening["n_obs"] + summary["n_obs"]
         return F.struct(summary[SLICE].alias(SLICE), opening.alias("opening"), end.alias("end"))
 
+    def starting_moments(name: str) -> Column:
+        has_saved_state = name in slices.columns
+        return F.coalesce(name, cold_start(name)) if has_saved_state else cold_start(name)
+
     initial = F.struct(
         F.lit(0).cast("long").alias("n_obs"),
         F.lit(None).cast(LAST_SESSION).alias("last_session"),
-        *(
-            (F.coalesce(name, cold_start(name)) if name in slices.columns else cold_start(name))
-            .alias(name)
-            for name in measures
-        ),
+        *(starting_moments(name).alias(name) for name in measures),
     )
-    first_with_sessions = F.when(F.col("n_obs") > 0, F.col(SLICE)).otherwise(float("inf"))
+    first_with_sessions = F.struct(F.col("n_obs") == 0, SLICE)
     summary = F.struct(SLICE, "n_obs", "last_session", *(f"{name}_values" for name in measures))
     return (
         slices.groupBy("entity_id")

@@ -4,6 +4,9 @@ A history is kept like a ledger. Each slice of it starts with opening rows that
 that came earlier, whether in other slices or in a saved state, and running windows do the rest.
 The same code therefore serves the full log, an incremental load and a micro-batch, and all its
 windows share one shuffle of the sessions.
+
+An opening row has no ``session_id``. It holds either the entity's ``opening`` state, or balances
+for its resources: ``opening_weight``, ``opening_steps_from`` and ``opening_same_steps``.
 """
 
 from __future__ import annotations

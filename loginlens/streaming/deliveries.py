@@ -125,11 +125,11 @@ class ReorderStream(StreamingJob):
 
     def _with_status(self, deliveries: DataFrame, step: int) -> DataFrame:
         """A late delivery never raises the newest time, so a running maximum decides lateness."""
-        seen = self._statuses.read(step - 1).join(deliveries, _SESSION_OF_ENTITY, "left_semi")
+        first_in_batch = F.min_by("delivery_id", F.struct(*ARRIVAL_ORDER)).alias("delivery_id")
+        sessions = staged(deliveries.groupBy(*_SESSION_OF_ENTITY).agg(first_in_batch))
+        seen = self._statuses.read(step - 1).join(sessions, _SESSION_OF_ENTITY, "left_semi")
         firsts = (
-            deliveries.groupBy(*_SESSION_OF_ENTITY)
-            .agg(F.min_by("delivery_id", F.struct(*ARRIVAL_ORDER)).alias("delivery_id"))
-            .join(seen, _SESSION_OF_ENTITY, "left_anti")
+            sessions.join(seen, _SESSION_OF_ENTITY, "left_anti")
             .join(self._cursors_of(deliveries, step), "entity_id", "left")
             .select("delivery_id", "newest_ts", F.lit(True).alias("is_first"))
         )
