@@ -31,7 +31,7 @@ DEFAULT_MIN_SLICE_ROWS = 30_000
 # Bounds the cuts, and with them every collected or broadcast table in this module.
 MAX_CUTS = 50_000
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _SAMPLE_PER_SLICE = 64
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

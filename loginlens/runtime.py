@@ -99,6 +99,7 @@ def lookup_table(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
     Up to ``max_rows``, it is broadcast. A larger table is staged, because adaptive execution
     splits a skewed join only between two plain shuffles, and not if one side is an aggregate.
+    It is then computed twice, so a costly one should be staged beforehand.
     """
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
