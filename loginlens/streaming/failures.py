@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +65,7 @@ class FailureWindowStream(StreamingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         window = F.window("event_time", f"{FAILURE_WINDOW_MINUTES} minutes", WINDOW_SLIDE)
         return (
-            failed_logins(stream)
+            _with_fewer_copies(failed_logins(stream).select(*FAILURE_COLUMNS))
             .select("session_id", "source_ip", as_instant(F.col("ts")).alias("event_time"))
             .withWatermark("event_time", WINDOW_PATIENCE)
             .dropDuplicates(["session_id", "event_time"])
@@ -87,6 +90,16 @@ class FailureWindowStream(StreamingJob):
         )
 
 
+def _with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies within each task. A stream's deduplication would shuffle them all to one."""
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_copies, stream.schema)
+
+
 class BruteForceStream(TimeOrderedJob):
     """Report brute-force incidents, one row per burst however many micro-batches it spans.
 

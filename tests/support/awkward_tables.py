@@ -26,9 +26,9 @@ _HEADER = (
 _LINE = "{},ada,user,2025-04-24 08:30:05,192.0.2.1,Testville,1.5,2,/home,token,True,3.5,[],os"
 
 
-def build():
+def build(seed=7):
     """All input tables by name, as lists of dictionaries."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     labelled = [(row, "normal") for row in _everyday_sessions(draw, "s", 360, range(12))]
     labelled += _attacks()
     sessions = [row for row, _ in labelled]
