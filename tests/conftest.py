@@ -1,22 +1,26 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from loginlens.operators.sequences import MIN_SLICE_ROWS_SETTING
 from loginlens.runtime import build_session
 from tests.support import awkward_tables
+from tests.support.compare import rows_of
 from tests.support.rows import write_tables
 
+SHORT_SLICE_ROWS = "5"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Hundreds of tiny jobs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         # Its clocks jump within the test data, so any use of the session's zone would show.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -48,7 +52,7 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def short_slices(spark):
     """Cut even short sequences, so that small inputs take the path that hot keys take."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, SHORT_SLICE_ROWS)
     yield
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
@@ -60,9 +64,27 @@ def either_way(request):
         request.getfixturevalue("short_slices")
 
 
-@pytest.fixture(params=["small_sample", "awkward", "empty"])
-def data_dir(request):
-    """Each kind of input in turn; the awkward tables are also cut into slices."""
-    if request.param == "awkward":
-        request.getfixturevalue("short_slices")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    """Futures of the rows that each test's ``job`` returns on its ``tables``.
+
+    Small jobs spend their time planning, on a single core, so they all run side by side. The
+    awkward tables are cut into slices.
+    """
+    sliced = spark.newSession()
+    sliced.conf.set(MIN_SLICE_ROWS_SETTING, SHORT_SLICE_ROWS)
+
+    def run(job, tables, data_dir):
+        return rows_of(job(sliced if tables == "awkward" else spark, data_dir))
+
+    cases = [
+        (test.callspec.params["job"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "job_results" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (job, tables): pool.submit(run, job, tables, request.getfixturevalue(tables))
+        for job, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)

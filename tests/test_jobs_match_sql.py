@@ -17,7 +17,8 @@ def sql_of(job):
     return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = JOBS[name]
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql_of(job)))
+@pytest.mark.parametrize("tables", ["small_sample", "awkward", "empty"])
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if sql_of(job)])
+def test_job_matches_its_sql(request, job_results, job, tables):
+    expected = run_sql(request.getfixturevalue(tables), sql_of(job))
+    assert_same_rows(job_results[job, tables].result(), expected)
