@@ -28,7 +28,8 @@ SLICE = "slice_no"
 MIN_SLICE_ROWS_SETTING = "spark.loginlens.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 30_000
 
-# Bounds the cuts, and with them every collected or broadcast table in this module.
+# Slices grow so that there are about this many at most, which bounds every collected or
+# broadcast table in this module.
 MAX_CUTS = 50_000
 
 _SLICES_PER_PARTITION = 16
@@ -94,14 +95,21 @@ class Sequences:
     """The ``rows`` of each ``key`` (or all rows, without one) in ascending ``order``.
 
     Key and order columns must not be null, and the order must be total within a key.
-    Creating an instance scans those columns to find the long sequences.
+    Creating an instance scans those columns to find the long sequences. Slices hold at least
+    about ``min_slice_rows`` rows, unless the session's setting says otherwise.
     """
 
-    def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str | None,
+        order: Sequence[str],
+        min_slice_rows: int = DEFAULT_MIN_SLICE_ROWS,
+    ):
         self.rows = rows
         self.keys = [key] if key else []
         self.order = list(order)
-        self._cuts = self._choose_cuts()
+        self._cuts = self._choose_cuts(min_slice_rows)
         _log.debug("%d cuts in the sequences by %s", len(self._cuts), [*self.keys, *self.order])
 
     @property
@@ -161,14 +169,14 @@ class Sequences:
         ]
         return summaries.select(*self.keys, SLICE, F.struct(*carried).alias("carried"))
 
-    def _choose_cuts(self) -> list[Row]:
+    def _choose_cuts(self, min_slice_rows: int) -> list[Row]:
         """Cut each sequence into slices well below the size of an average shuffle partition.
 
         The sample is drawn by a hash of the last order column, usually an id. Spark pushes that
         test below deduplication and joins on the id, so sampling shuffles almost nothing.
         """
         settings = self.rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(min_slice_rows)))
         partitions = int(
             settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
             or settings.get("spark.sql.shuffle.partitions")
@@ -190,7 +198,6 @@ class Sequences:
             .select(*columns, sample_no.alias("sample_no"))
             .where(F.col("sample_no") % round(rate * slice_rows) == 0)
             .orderBy(*columns)
-            .limit(MAX_CUTS)
             .select(*self.keys, F.to_json(F.struct(*columns), _JSON_OPTIONS).alias("json"))
             .collect()
         )
