@@ -46,6 +46,7 @@ _FURNITURE_NAMES = set(
 _ARTICLE_NAMES = set("article articlebody entry post story".split())
 _MAIN_NAMES = set("content main".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_TELLING_ATTRIBUTES = {*_NAMING_ATTRIBUTES, "hidden", "style"}
 # Names such as "has-sidebar" or "tag-ads" say something about an element, but not what it is.
 _QUALIFIERS = re.compile(r"(?:\b(?:has|with|no|tag|category)[-_])\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -112,6 +113,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._stack = [("", Place())]
         self._open = Counter()
+        self._places: dict[tuple, Place] = {}
         self._parts: list[str] = []
         self._link_words = 0
         self._block_place: Place | None = None
@@ -125,7 +127,12 @@ class _BlockParser(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
         if tag not in _VOID:
-            self._stack.append((tag, _entered(self._stack[-1][1], tag, dict(attrs))))
+            telling = tuple(pair for pair in attrs if pair[0] in _TELLING_ATTRIBUTES)
+            is_link = tag == "a" and any(name == "href" for name, _ in attrs)
+            entry = self._stack[-1][1], tag, is_link, telling
+            if entry not in self._places:
+                self._places[entry] = _entered(*entry)
+            self._stack.append((tag, self._places[entry]))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -153,9 +160,10 @@ class _BlockParser(HTMLParser):
         self._end_block()
 
     def _close(self, tag: str) -> None:
-        still_open = self._open[tag] - 1
-        while self._open[tag] > max(still_open, 0):
-            self._open[self._stack.pop()[0]] -= 1
+        """Close the innermost open ``tag``, if there is one, and all that is open inside it."""
+        if n_open := self._open.get(tag):
+            while self._open[tag] == n_open:
+                self._open[self._stack.pop()[0]] -= 1
 
     def _end_block(self) -> None:
         if self._block_place:
@@ -165,8 +173,9 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_words, self._block_place = [], 0, None
 
 
-def _entered(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
-    """The place inside an element."""
+def _entered(outer: Place, tag: str, is_link: bool, telling: tuple) -> Place:
+    """The place inside an element, given its ``telling`` attributes."""
+    attributes = dict(telling)
     names = {tag} & (_FURNITURE_TAGS | _ARTICLE_NAMES | _MAIN_NAMES)
     if attributes and tag not in ("html", "body") and outer.block_tag != "pre":
         naming = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES).lower()
@@ -187,7 +196,7 @@ def _entered(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place
     return Place(
         tag if tag in _BLOCKS else outer.block_tag,
         outer.is_hidden or tag in _NO_PROSE or bool(is_invisible),
-        outer.is_link or tag == "a" and "href" in attributes,
+        outer.is_link or is_link,
         furniture,
         max(outer.content_level, level),
     )

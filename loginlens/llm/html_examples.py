@@ -5,6 +5,8 @@ Each is one of some articles set into one of some common layouts. All wording is
 
 from __future__ import annotations
 
+import random
+import re
 from itertools import cycle, islice, product
 
 _PROSE = (
@@ -21,7 +23,7 @@ _ARTICLES = (
     "h1:10 p:22 li:3 li:7 li:1 p+:45 blockquote:17 p:4",
     "h1:1 p:5 p:3 p:12 p:1 p:400 p:6",
     "h2:7 div:48 div+:75 pre:14 div:31",
-    "p:57 p+:3 p:26 p:140",
+    "h2:4 p:57 p+:3 p:26 p:140",
 )
 
 
@@ -34,47 +36,53 @@ _FURNITURE = {
     "bar": f"<div>{_links('span', 'Share', 'Print', 'Send by mail')}</div>",
     "more": f"<ul>{_links('li', 'Ten walks for a rainy day', 'Why the ferry is late again')}</ul>",
     "teaser": '<div>Read next: <a href="/next">The library reopens after its long repair</a></div>',
-    "notice": "<p>We use cookies to improve this site. By going on you agree to their use.</p>",
-    "offer": "Half price on all garden chairs, this week only",
-    "replies": (
-        "<h3>2 replies</h3><p>Thanks!</p><p>I have lived here for thirty years and have heard this "
-        "promise at least four times, so I will believe it when I can walk across the river.</p>"
-    ),
     "legal": 'Copyright Town Herald. All rights reserved. <a href="/terms">Terms of use</a>',
 }
 
+# Adverts, notices and comments come in all lengths. In a layout, "~" stands for such a text
+# and "^" for a heading.
+_CHATTER = "I have heard this promise four times, so I will believe it when I see it.".split()
+_CHATTER_WORDS = {"~": (1, 2, 4, 7, 12, 20, 35, 70, 160, 450), "^": range(1, 13)}
+
 _LAYOUTS = (
-    """<header><h1>Town Herald</h1><p>News from the valley</p></header><nav>{menu}</nav>
-    <main><article>{article}{bar}</article><section id="comments">{replies}</section></main>
-    <aside><h2>About us</h2>{notice}{more}</aside><footer>{legal}</footer>""",
-    """<nav>{menu}</nav><div class="ad">{offer}</div><article>{article}</article>
-    <footer>{offer}</footer>""",
-    """<div class="cookie-notice">{notice}</div><div id="menu">{menu}</div>
-    <div class="post">{article}<div class="advert">{offer}</div>{more}</div>
-    <div class="comments">{replies}</div><form><p>Your name</p></form><div>{legal}</div>""",
-    """<div>{menu}</div><div>{notice}</div><article>{bar}{article}{teaser}</article>
-    <div>{replies}</div><div>{offer}</div><div>{legal}</div>""",
-    """<div>{offer}</div><div id="content">{menu}{article}<aside>{notice}</aside></div>
-    <div class="sidebar">{replies}</div><div>{notice}</div>""",
-    """<div>{notice}</div><main>{headline}<div class="entry">{body}</div>{more}
-    <div>{offer}</div></main><div>{replies}</div>""",
-    """<header>{menu}</header><div>{article}</div><aside>{offer}{more}</aside>
-    <footer>{notice}</footer>""",
+    """<header><h1>^</h1><p>~</p></header><nav>{menu}</nav><main><article>{article}{bar}
+    </article><section id="comments"><h3>^</h3><p>~</p><p>~</p></section></main>
+    <aside><h2>^</h2><p>~</p>{more}</aside><footer>{legal}</footer>""",
+    """<nav>{menu}</nav><div class="ad">~</div><article>{article}</article><footer>~</footer>""",
+    """<header><h1>^</h1></header><article>{headline}<aside>~</aside>{body}</article>""",
+    """<div class="cookie-notice"><p>~</p></div><div id="menu">{menu}</div>
+    <div class="post">{article}<div class="advert">~</div>{more}</div>
+    <div class="comments"><p>~</p><p>~</p></div><form><p>~</p></form><div>{legal}</div>""",
+    """<div>{menu}</div><div><p>~</p></div><article>{bar}{article}{teaser}</article>
+    <div><h3>^</h3><p>~</p><p>~</p></div><div>~</div><div>{legal}</div>""",
+    """<div><h1>^</h1><p>~</p></div><article>{article}</article>
+    <div><h2>^</h2><div><h4>^</h4><p>~</p></div></div>""",
+    """<div>~</div><div id="content">{menu}{article}<aside><p>~</p></aside></div>
+    <div class="sidebar"><h3>^</h3><p>~</p></div><div><p>~</p></div>""",
+    """<div><p>~</p></div><main>{headline}<div class="entry">{body}</div>{more}<div>~</div></main>
+    <div><p>~</p></div>""",
+    """<header>{menu}<p>~</p></header><div>{article}</div><aside><h2>^</h2><p>~</p>{more}</aside>
+    <footer><p>~</p></footer>""",
+    """<div id="banner">~</div>{menu}<div>{article}</div><div class="footer">~</div>""",
     """<div>Town Herald</div><div>{menu}</div><div>{article}</div>{bar}<h3>See also</h3>{more}
     <div>{legal}</div>""",
-    """<table><tr><td>{offer}{menu}</td><td>{article}{teaser}</td></tr>
-    <tr><td>{bar}{legal}</td></tr></table>""",
+    """<table><tr><td>Welcome{menu}</td><td>{article}{teaser}</td></tr>
+    <tr><td>{bar}Last changed in May</td></tr></table>""",
 )
 
 
 def labelled_pages() -> list[tuple[str, list[str]]]:
     """Each page's HTML, and the texts of the blocks that make up its article."""
-    pages = []
+    pages, draw = [], random.Random(0)
+
+    def chatter(mark: re.Match) -> str:
+        return " ".join(islice(cycle(_CHATTER), draw.choice(_CHATTER_WORDS[mark[0]])))
+
     for layout, outline in product(_LAYOUTS, _ARTICLES):
         elements, texts = zip(*(_element(*block.split(":")) for block in outline.split()))
         parts = {"article": elements, "headline": elements[:1], "body": elements[1:]}
         html = layout.format(**_FURNITURE, **{name: "".join(part) for name, part in parts.items()})
-        pages.append((html, list(texts)))
+        pages.append((re.sub("[~^]", chatter, html), list(texts)))
     return pages
 
 
