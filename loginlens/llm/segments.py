@@ -1,14 +1,13 @@
 """Tokenising each distinct word once.
 
-Tokenizers of the usual kinds never join the end of a word to the white space after it. Texts can
-be cut there into segments, and a segment has the same tokens wherever it stands.
+Tokenizers of the usual kinds never join the end of a word to the white space, comma or full stop
+after it. Texts can be cut there into segments, and a segment has the same tokens wherever it stands.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from loginlens.llm.batches import TextFunction, chunks_of, cut_bytes, utf8_bytes
 
@@ -17,22 +16,25 @@ SEGMENT_CHUNK_BYTES = 4 << 20
 
 _MAX_CACHE_BYTES = 32 << 20
 _BYTES_PER_CALL = 128 << 10
-_SPACE, _LINE_FEED = 0x20, 0x0A
+_SPACE, _LINE_FEED, _COMMA, _FULL_STOP, _SMALL_A, _SMALL_Z = b" \n,.az"
 
 
 def cut_segments(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The segments of all texts, and the offsets at which each text's segments start.
 
     A cut falls before a space or line feed unless the character ahead of it might be white space
-    too. Outside ASCII, those are found among the characters with lead bytes C2 and E1 to E3.
+    too. Outside ASCII, those are found among the characters with lead bytes C2 and E1 to E3. A cut
+    also falls between a small ASCII letter and a comma or full stop.
     """
     data, offsets = utf8_bytes(texts)
     blanks = np.flatnonzero((data == _SPACE) | (data == _LINE_FEED))
     last, second_last, third_last = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
     follows_word = (last > _SPACE) & (second_last != 0xC2)
     follows_word &= (third_last < 0xE1) | (third_last > 0xE3)
+    stops = np.flatnonzero((data == _COMMA) | (data == _FULL_STOP))
+    follows_letter = (data[stops - 1] >= _SMALL_A) & (data[stops - 1] <= _SMALL_Z)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[follows_word]] = is_cut[offsets] = True
+    is_cut[blanks[follows_word]] = is_cut[stops[follows_letter]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
@@ -48,14 +50,13 @@ class SegmentCache:
         """The value of each segment."""
         if self._known.nbytes + self._values.nbytes > _MAX_CACHE_BYTES:
             self._forget()
-        encoded = segments.dictionary_encode()
-        places = np.array(pc.index_in(encoded.dictionary, self._known).fill_null(-1))
-        new = encoded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        computed = map(self._compute, chunks_of(new, _BYTES_PER_CALL))
-        self._known = pa.concat_arrays([self._known, new])
+        # Codes are given in order of appearance, so the known segments keep theirs.
+        n_known = len(self._known)
+        encoded = pa.concat_arrays([self._known, segments]).dictionary_encode()
+        self._known = encoded.dictionary
+        computed = map(self._compute, chunks_of(self._known[n_known:], _BYTES_PER_CALL))
         self._values = pa.concat_arrays([self._values, *computed])
-        return self._values.take(places[encoded.indices.to_numpy()])
+        return self._values.take(encoded.indices[n_known:])
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())

@@ -39,7 +39,7 @@ class PieceCodec:
 
     def __init__(self, spark: SparkSession, model: PieceModel):
         surfaces = model.surfaces.take(model.node_pieces[model.node_pieces >= 0]).to_pylist()
-        if any(map(re.compile(rb"[^\x00- ][ \n]").search, surfaces)):
+        if any(map(re.compile(rb"[^\x00- ][ \n]|[a-z][,.]").search, surfaces)):
             raise ValueError("The model has pieces that reach across the ends of words.")
         self._arrays = spark.sparkContext.broadcast(vars(model))
 

@@ -12,8 +12,8 @@ from loginlens.llm.segments import cut_segments
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Holds the places where a tokenizer might join a word to the white space after it.
-_PROBE = "It's one of the  12 ends.\nNew\n\n line;\r\n\tx = (y) \n"
+# Holds the places where a tokenizer might join a word to what follows it.
+_PROBE = "It's one of the  12 ends.\nNew\n\n line;\r\n\tx = (y), e.g., www.a.org \n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -29,7 +29,9 @@ def tokenizer_definition(path: str) -> str:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    texts = [_PROBE, *cut_segments(pa.array([_PROBE]))[0].to_pylist()]
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = " ".join([*added, _PROBE])
+    texts = [probe, *cut_segments(pa.array([probe]))[0].to_pylist()]
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     if whole != [token for part in parts for token in part]:
         raise ValueError(f"The tokens of {path} reach across the ends of words.")
