@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     ``links_per_task`` to a task, and each task replaces its part of the graph by stars. Then every
     link skips ahead to its root's root. That is repeated until the stars no longer touch.
     """
-    links = staged(links.distinct())
+    links = staged(links)
     while (n_tasks := -(-links.count() // links_per_task)) > 1:
         stars = staged(links.repartition(n_tasks, "id").mapInArrow(_stars, LINK_SCHEMA))
         onward = staged(stars.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("next")))

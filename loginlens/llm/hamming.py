@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginlens.llm.batches import matrix_of
-from loginlens.llm.linking import linked_components
-from loginlens.operators.sequences import SLICE, Sequences
+from loginlens.llm.linking import AreLinked, block_counts, connect_the_rest, connect_within_blocks
+from loginlens.operators.sequences import SLICE, Sequences, first_per_group
 from loginlens.runtime import staged
 
+_KEYS_TRIED_FIRST = 4
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -52,7 +52,7 @@ class MultiIndex:
         chunks = signatures.select("id", "signature", F.explode(starts).alias("start"))
         return chunks.select(F.explode(F.array(*variants)).alias("group"), "id")
 
-    def within_radius(self, rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def within_radius(self, rows: pa.RecordBatch) -> AreLinked:
         """Tests pairs of ``rows`` for the distance between their whole signatures."""
         signatures, radius = matrix_of(rows["signature"]), self.radius
         return lambda left, right: (signatures[left] != signatures[right]).sum(axis=1) <= radius
@@ -70,22 +70,16 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, block_rows: int
         keys.sliced()
         .withColumn("size", F.count("*").over(Window.partitionBy("group", SLICE)))
         .where((F.col("size") > 1) | keys.is_cut)
-        .select("group", "id")
-    )
-    # Close signatures meet under many keys. One key for each set of members is enough.
-    distinct_groups = staged(
-        shared.groupBy("group")
-        .agg(F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("digest"))
-        .groupBy("first", "digest")
-        .agg(F.min("group").alias("group"))
-        .select("group")
-    )
-    members = staged(
-        shared.join(distinct_groups, "group", "left_semi")
-        .join(signatures.select("id", "signature"), "id")
-        .withColumn("load", F.lit(1 / block_rows))
-    )
-    return linked_components(members, index.within_radius)
+        .select("group", "id", "size")
+    ).withColumn("load", F.lit(1 / block_rows))
+
+    # Close signatures meet under many keys. Trying a few of each one's keys first leaves most of
+    # the others with members that are all connected already.
+    signatures = signatures.select("id", "signature")
+    fullest = first_per_group(shared, ["id"], [F.desc("size"), "group"], _KEYS_TRIED_FIRST)
+    first = staged(fullest.select("group", "id", "load").join(signatures, "id"))
+    components = connect_within_blocks(first, block_counts(first), index.within_radius)
+    return connect_the_rest(shared, signatures, components, index.within_radius)
 
 
 def _blanked(chunk: Column, places: tuple[int, ...]) -> Column:

@@ -1,7 +1,11 @@
 """Finding what a pairwise test connects within groups, without listing the pairs.
 
-Only links that join two parts not yet connected are kept, so a group of n members yields about n
-rows. No task holds more than two blocks of a group, however large the group is.
+A first pass at linear cost connects the bulk of the members that are alike. A second then tests
+every pair that could still add something. Only links that join two parts are kept, and no task
+holds more than two blocks of a group, however large the group is.
+
+Members have a long ``group`` and ``id`` and a ``load``: the share of a block that they take up.
+Components are given as by :func:`~loginlens.llm.components.connected_components`.
 """
 
 from __future__ import annotations
@@ -10,58 +14,56 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.llm.batches import run_starts, whole_groups
 from loginlens.llm.components import LINK_SCHEMA, connected_components
 from loginlens.runtime import staged
 
-# Given a batch of members, returns a function that tests pairs of its rows by their numbers.
-PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Tests pairs of rows by their numbers. A PairTest makes such a function for a batch of members.
+AreLinked = Callable[[np.ndarray, np.ndarray], np.ndarray]
+PairTest = Callable[[pa.RecordBatch], AreLinked]
 
 _TILE = ("group", "tile_row", "tile_column")
 
 
-def linked_components(members: DataFrame, test: PairTest) -> DataFrame:
-    """The components of the graph of all pairs that share a group and pass ``test``.
+def block_counts(members: DataFrame) -> DataFrame:
+    """The ``n_blocks`` that each ``group`` fills."""
+    return staged(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks")))
+
 
-    ``members`` has a long ``group`` and ``id``, whatever ``test`` reads, and the ``load`` of each
-    row: the share of a block that it takes up. It is read several times. The result is that of
-    :func:`connected_components`.
+def connect_within_blocks(members: DataFrame, counts: DataFrame, test: PairTest) -> DataFrame:
+    """The first pass. It settles every group that fits into one block.
 
-    A group that fits one block is settled at once. A larger one is dealt into blocks in two
-    different ways, which at linear cost connects the bulk of its members if they are alike. Only
-    those outside its largest component are then compared with all others, block by block.
+    A larger group is dealt into its blocks in two different ways, so that they tie each other
+    together. ``members`` also has the columns that ``test`` reads.
     """
-    sizes = staged(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks")))
     dealings = F.when(F.col("n_blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
     blocks = (
-        members.join(sizes, "group")
+        members.join(counts, "group")
         .withColumn("tile_row", F.explode(dealings))
         .withColumn("tile_column", F.pmod(F.xxhash64("id", "tile_row"), "n_blocks"))
+        .withColumns({"root": F.col("id"), "is_passive": F.lit(False)})
     )
-    components = connected_components(_spanning_links(blocks, test))
+    return connected_components(_new_links(blocks, test))
 
-    large_groups = sizes.where(F.col("n_blocks") > 1)
-    if large_groups.isEmpty():
-        return components
-    tiles = _open_tiles(members.join(large_groups, "group", "left_semi"), components)
-    return connected_components(components.union(_spanning_links(tiles, test)))
 
+def connect_the_rest(
+    members: DataFrame, contents: DataFrame, components: DataFrame, test: PairTest
+) -> DataFrame:
+    """The second pass: extend ``components`` by all pairs that share a group and pass ``test``.
 
-def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Copy members into tiles, so that two of a group meet unless both are in its core.
-
-    The core is the group's largest component. Blocks are numbered with those of the other members
-    first, and a tile holds the blocks that its row and its column name.
+    A group's largest component is its core, and only the outer members are compared with others.
+    Blocks are numbered with the outer ones first, and a tile holds the two blocks that its row and
+    its column name. ``contents`` has what ``test`` reads, once for each ``id``.
     """
-    members = staged(
-        members.join(components, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    )
-    parts = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
+    placed = members.select("group", "id", "load").join(components, "id", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "id"))
     layout = staged(
-        parts.groupBy("group")
+        placed.groupBy("group", "root")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
         .agg(
             F.max_by("root", "load").alias("core"),
             F.ceil(F.max("load")).alias("n_core"),
@@ -69,49 +71,61 @@ def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
         )
         .where(F.col("n_outer") > 0)
     )
+    if layout.isEmpty():
+        return components
+
     in_core, block, partner = F.col("root") == F.col("core"), F.col("block"), F.col("partner")
     n_outer, n_core, draw = F.col("n_outer"), F.col("n_core"), F.xxhash64("id")
     own_block = F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
     n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
-    return (
-        members.join(layout, "group")
+    tiles = (
+        placed.join(layout, "group")
+        .join(contents, "id")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumn("tile_row", F.least(block, partner))
-        .withColumn("tile_column", F.greatest(block, partner))
-        # Pairs within the column's block are settled, or meet in a tile of their own.
-        .withColumn("is_passive", block > partner)
+        .where(partner != block)
+        .select(
+            "group",
+            F.least(block, partner).alias("tile_row"),
+            F.greatest(block, partner).alias("tile_column"),
+            # Pairs within the column's block are in the core, or meet where that block is the row.
+            (block > partner).alias("is_passive"),
+            "root",
+            *contents.columns,
+        )
     )
+    return connected_components(components.union(_new_links(tiles, test)))
+
 
+def _new_links(tiles: DataFrame, test: PairTest) -> DataFrame:
+    """Links between the roots of the components that each tile joins."""
 
-def _spanning_links(tiles: DataFrame, test: PairTest) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in whole_groups(batches, _TILE):
-            ids = rows["id"].to_numpy()
+        for rows, tile_starts in whole_groups(batches, _TILE):
+            roots = rows["root"].to_numpy()
             is_passive = rows["is_passive"].to_numpy(zero_copy_only=False)
-            leaders = ids[connect(starts, is_passive, test(rows))]
-            ends = np.stack([ids, leaders])[:, ids != leaders]
-            yield pa.record_batch({"id": ends.max(axis=0), "root": ends.min(axis=0)})
+            part_starts = np.union1d(tile_starts, run_starts(roots))
+            leaders = connect(tile_starts, part_starts, is_passive, test(rows))
+            ends = np.sort(roots[np.stack([part_starts, part_starts[leaders]])], axis=0)
+            smaller, larger = np.unique(ends[:, ends[0] != ends[1]], axis=1)
+            yield pa.record_batch({"id": larger, "root": smaller})
 
-    if "is_passive" not in tiles.columns:
-        tiles = tiles.withColumn("is_passive", F.lit(False))
-    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_passive", "id")
+    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_passive", "root", "id")
     return in_order.mapInArrow(link, LINK_SCHEMA)
 
 
 def connect(
-    starts: np.ndarray,
-    is_passive: np.ndarray,
-    are_linked: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    tile_starts: np.ndarray, part_starts: np.ndarray, is_passive: np.ndarray, are_linked: AreLinked
 ) -> np.ndarray:
-    """For each row, one row that stands for all those connected to it within its tile.
+    """For each part (a run of rows known to be connected), the part that leads its component.
 
     All tiles advance together. In each step a tile's next row is tested against the later rows
     that it is not yet connected with. A tile is done when those are all connected or all passive.
     """
     waiting = np.arange(len(is_passive))
-    tiles = np.searchsorted(starts, waiting, "right")
-    labels, merged_into = waiting.copy(), waiting.copy()
+    tiles = np.searchsorted(tile_starts, waiting, "right")
+    labels = np.searchsorted(part_starts, waiting, "right") - 1
+    merged_into = np.arange(len(part_starts))
     while len(waiting):
         firsts = run_starts(tiles[waiting])
         sizes = np.diff(firsts, append=len(waiting))

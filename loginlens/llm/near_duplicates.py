@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.batches import binary_rows, chunks_of, struct_of, text_udf
 from loginlens.llm.hamming import MultiIndex, hamming_components
-from loginlens.llm.linking import linked_components
+from loginlens.llm.linking import AreLinked, block_counts, connect_the_rest, connect_within_blocks
 from loginlens.llm.minhash import overlaps, shingle_sets, signatures
 from loginlens.runtime import staged
 
@@ -64,7 +63,7 @@ class Similarity:
             signature=binary_rows(signatures(sets, self.index.length)),
         )
 
-    def confirms(self, rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def confirms(self, rows: pa.RecordBatch) -> AreLinked:
         """Tests pairs of ``rows``: first by their signatures, then on their full sets."""
         are_close = self.index.within_radius(rows)
         chunks = chunks_of(rows["text"])
@@ -151,10 +150,14 @@ def _confirmed_components(
     neighbourhoods = close.union(close.select("root", "root").distinct()).toDF("id", "group")
     candidates = staged(neighbourhoods.join(distinct_sets.drop("digest"), "id"))
     load = F.greatest(F.lit(1 / similarity.block_rows), F.octet_length("row.text") / _BLOCK_BYTES)
-    members = _chosen_rows(documents.select("doc_id", "text"), candidates).select(
-        "group", "id", "signature", "row.text", load.alias("load")
-    )
-    return linked_components(staged(members), similarity.confirms)
+    texts = _chosen_rows(documents.select("doc_id", "text"), candidates)
+    members = staged(texts.select("group", "id", "signature", "row.text", load.alias("load")))
+
+    counts = block_counts(members)
+    components = connect_within_blocks(members, counts, similarity.confirms)
+    unsettled = members.join(counts.where(F.col("n_blocks") > 1), "group", "left_semi")
+    contents = members.select("id", "signature", "text")
+    return connect_the_rest(unsettled, contents, components, similarity.confirms)
 
 
 def _chosen_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def test_tiles_are_connected_as_by_all_their_pairs(seed, density):
         if linked[a, b] and tiles[a] == tiles[b] and not is_passive[a]
     ]
     starts = np.unique(tiles, return_index=True)[1]
-    leaders = connect(starts, is_passive, lambda left, right: linked[left, right])
+    leaders = connect(starts, np.arange(40), is_passive, lambda left, right: linked[left, right])
     assert smallest_reachable(range(40), enumerate(leaders)) == smallest_reachable(range(40), links)
 
 
@@ -107,8 +107,8 @@ def test_the_hamming_join_finds_pairs_up_to_the_radius_and_no_further(spark, ind
 
 def test_signature_positions_differ_as_often_and_as_independently_as_assumed():
     draw = random.Random(13)
-    originals = [[f"w{draw.random()}" for _ in range(189)] for _ in range(400)]
-    texts = [" ".join(text) for w in originals for text in (w, [*w[:174], *map(str, range(15))])]
+    originals = [[f"w{draw.random()}" for _ in range(204)] for _ in range(400)]
+    texts = [" ".join(text) for both in originals for text in (both[:-15], both[15:])]
     rows = signatures(shingle_sets(pa.array(texts), 5), 120)
     distances = (rows[::2] != rows[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(120 * 0.15, rel=0.04)
