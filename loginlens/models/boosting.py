@@ -5,6 +5,7 @@ this size. Here a pass over the data serves several trees at once, each at a dif
 starts one tree, deepens the previous ones and finishes the oldest. Upper splits are thus chosen
 from gradients a few iterations old, while the last split and the leaf values are exact Newton
 steps. Training takes one pass per iteration, and only fixed-size histograms leave the executors.
+With ``exact_splits``, trees are grown one after the other instead, at one pass per level.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, product
 from operator import add
 
 import numpy as np
@@ -23,8 +24,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loginlens.functions.numbers import seeded_uniform
 from loginlens.models.arrays import to_matrix
+from loginlens.models.binning import bin_edges
 from loginlens.models.histograms import Block, best_splits, gradient_histograms, with_trees_added
 from loginlens.models.inputs import training_size
 from loginlens.models.trees import NO_SPLIT, Trees, nodes_at
@@ -33,7 +34,6 @@ from loginlens.runtime import ship_with_tasks, staged
 ship_with_tasks(__name__)
 _log = logging.getLogger(__name__)
 
-_ROWS_FOR_BIN_EDGES = 50_000
 _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 4_000_000
 _BATCHES_PER_BLOCK = 6
@@ -46,7 +46,10 @@ _CHECKPOINT_INTERVAL = 100
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted model."""
+    """The settings of a boosted model.
+
+    ``exact_splits`` picks every split from current gradients, for ``depth`` times the passes.
+    """
 
     iterations: int = 300
     depth: int = 5
@@ -54,6 +57,7 @@ class Boosting:
     l2_penalty: float = 1.0
     min_leaf_weight: float = 1.0
     max_bins: int = 64
+    exact_splits: bool = False
 
 
 def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) -> Trees:
@@ -63,7 +67,7 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
     """
     examples = staged(examples.select("point", "target", F.col("weight").cast("double")))
     size = training_size(examples)
-    edges = _bin_edges(examples, size, settings.max_bins)
+    edges = bin_edges(examples, settings.max_bins)
     widths = [len(feature_edges) + 1 for feature_edges in edges]
     trees = Trees.unsplit(settings.iterations * outputs, settings.depth)
 
@@ -73,8 +77,8 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
     blocks = _binned_blocks(examples, size, edges, outputs).persist(StorageLevel.MEMORY_AND_DISK)
     cached, absorbed = [blocks], 0
     try:
-        for newest in range(settings.iterations + settings.depth - 1):
-            finished = max(0, newest - settings.depth + 1)
+        for levels in _schedule(settings):
+            finished = min(levels)
             if finished - absorbed == _REFRESH_INTERVAL:
                 blocks = blocks.map(partial(with_trees_added, trees=iterations(absorbed, finished)))
                 cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
@@ -82,10 +86,7 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
                 if absorbed % _CHECKPOINT_INTERVAL == 0:
                     _log.info("Boosted %d of %d iterations", absorbed, settings.iterations)
                     blocks.checkpoint()
-            growing = {
-                newest - number: iterations(number, number + 1)
-                for number in range(finished, min(newest + 1, settings.iterations))
-            }
+            growing = {level: iterations(number, number + 1) for number, level in levels.items()}
             histograms = _summed_histograms(blocks, iterations(absorbed, finished), growing, widths)
             for level, unfinished in growing.items():
                 _grow_level(unfinished, level, histograms[:, nodes_at(level)], widths, settings)
@@ -97,23 +98,13 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
     return _with_real_thresholds(trees, edges)
 
 
-def _bin_edges(examples: DataFrame, size: int, max_bins: int) -> list[np.ndarray]:
-    """Candidate thresholds per feature: halfway between evenly spaced values of a sample."""
-    sample = examples.where(seeded_uniform("bins", 0, "point") < _ROWS_FOR_BIN_EDGES / size)
-    distinct_values = (
-        sample.union(examples.agg(F.min("point"), F.lit(0), F.lit(0.0)))
-        .select(F.posexplode("point").alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_set(F.col("value").cast("float"))).alias("values"))
-        .collect()
-    )
-    edges = []
-    for _, values in sorted(distinct_values):
-        midpoints = (np.array(values[:-1]) + np.array(values[1:])) / 2
-        if len(midpoints) >= max_bins:
-            midpoints = midpoints[np.arange(1, max_bins) * len(midpoints) // max_bins]
-        edges.append(midpoints)
-    return edges
+def _schedule(settings: Boosting) -> list[dict[int, int]]:
+    """For each pass, the iterations that it works on, each with the level that it splits."""
+    stride = settings.depth if settings.exact_splits else 1
+    passes = [{} for _ in range((settings.iterations - 1) * stride + settings.depth)]
+    for number, level in product(range(settings.iterations), range(settings.depth)):
+        passes[number * stride + level][number] = level
+    return passes
 
 
 def _binned_blocks(examples: DataFrame, size: int, edges: list[np.ndarray], outputs: int) -> RDD:

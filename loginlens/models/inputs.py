@@ -100,10 +100,17 @@ class Scaler:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Scaler:
-        """Measure ``raw_values`` in one pass. A constant input gets a deviation of 1."""
+        """Measure ``raw_values`` in one pass. A constant input is scaled to exactly 0."""
         inputs = [F.col("raw_values")[index] for index in range(len(MODEL_FEATURES))]
+
+        def mean(value: Column) -> Column:
+            return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+        def deviation(value: Column) -> Column:
+            return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
         means, deviations = training.agg(
-            F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))
+            F.array(*map(mean, inputs)), F.array(*map(deviation, inputs))
         ).first()
         return cls(
             MODEL_FEATURES,

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 
 from loginlens.models import boosting
 from loginlens.models.attribution import base_value, shapley_values
+from loginlens.models.binning import bin_edges
 from loginlens.models.boosting import Boosting, fit_boosted_trees
 from loginlens.models.classifier import AttackClassifier
 from loginlens.models.detectors import BoostedDetector, ForestDetector
-from loginlens.models.inputs import MODEL_FEATURES, with_raw_values
+from loginlens.models.inputs import MODEL_FEATURES, Scaler, with_raw_values
 from loginlens.models.trees import Trees
 from loginlens.sources.schemas import SchemaError
 
@@ -117,6 +118,57 @@ def test_boosting_gives_the_same_trees_after_losing_its_cache(spark, monkeypatch
     assert fit_boosted_trees(training, 1, BRIEF).to_document() == undisturbed.to_document()
 
 
+def plain_boosting(points, targets, settings):
+    """The margins after boosting that tries every threshold at every node."""
+
+    def leaf_values(rows, depth):
+        def merit(side):
+            return gradient[side].sum() ** 2 / (curvature[side].sum() + settings.l2_penalty)
+
+        sides = [(rows & (c <= v), rows & (c > v)) for c in points.T for v in np.unique(c)]
+        allowed = [s for s in sides if min(curvature[half].sum() for half in s) >= 1 and depth]
+        best = max(allowed, key=lambda split: sum(map(merit, split)), default=None)
+        if best is None or sum(map(merit, best)) - merit(rows) <= 1e-6:
+            return rows * -gradient[rows].sum() / (curvature[rows].sum() + settings.l2_penalty)
+        return sum(leaf_values(half, depth - 1) for half in best)
+
+    margins = np.zeros(len(points))
+    for _ in range(settings.iterations):
+        probability = 1 / (1 + np.exp(-margins))
+        gradient, curvature = probability - targets, probability * (1 - probability)
+        margins += settings.rate * leaf_values(np.ones(len(points), bool), settings.depth)
+    return margins
+
+
+def test_exact_splits_give_the_trees_of_plain_boosting(spark):
+    draw = np.random.default_rng(9)
+    points = draw.integers(12, size=(600, 3)).astype(float)
+    targets = points[:, 0] * points[:, 1] + draw.normal(0, 20, 600) > 4 * points[:, 2]
+    exact = Boosting(iterations=12, depth=3, rate=0.3, exact_splits=True)
+    trees = fit_boosted_trees(examples(spark, points, targets), 1, exact)
+    expected = plain_boosting(points, targets, exact)
+    assert trees.predict(points)[0] == pytest.approx(expected, abs=1e-6)
+
+
+def test_ten_heavy_rows_in_a_million_get_their_own_bins_and_are_learned(spark):
+    training = spark.range(1_000_000).selectExpr(
+        "array(double(id < 10), if(id < 10, 2000.5d, id % 5000)) AS point",
+        "int(id < 10) AS target",
+        "if(id < 10, 1e5, 1d) AS weight",
+    )
+    flag_edges, amount_edges = bin_edges(training, 64)
+    assert flag_edges.tolist() == [0.5]
+    assert len(amount_edges) < 64 and {2000.25, 2000.75} <= set(amount_edges)
+    trees = fit_boosted_trees(training, 1, Boosting(iterations=10, depth=1))
+    common, rare = trees.predict(np.array([[0, 7], [1, 2000.5]]))[0]
+    assert common < -1 and rare > 1
+
+
+def test_a_constant_input_is_scaled_to_exactly_zero(spark):
+    rows = spark.range(999).selectExpr(f"array_repeat(0.1d, {len(MODEL_FEATURES)}) AS raw_values")
+    assert set(rows.select(Scaler.fit(rows).scaled()).first()[0]) == {0}
+
+
 def test_training_on_nothing_is_refused(spark):
     with pytest.raises(ValueError, match="no sessions"):
         ForestDetector.fit(sessions(spark, 0, seed=0))
