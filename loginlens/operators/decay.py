@@ -1,64 +1,68 @@
 """Exponentially weighted sums, means and variances as plain window aggregates.
 
-Each new value ``x`` updates a moving mean and variance by::
+With ``keep = 1 - decay``, each new value ``x`` updates a moving mean and variance by::
 
     d = x - mean
-    mean = mean + LEARN * d
-    var = KEEP * (var + LEARN * d * d)
+    mean = mean + decay * d
+    var = keep * (var + decay * d * d)
 
 SQL windows cannot state a recurrence. Written out, though, each of the two is a sum of terms
-``t[j] * KEEP ** (i - j)``: a running sum of ``t[j] / KEEP ** j``, scaled by ``KEEP ** i``.
+``t[j] * keep ** (i - j)``: a running sum of ``t[j] / keep ** j``, scaled by ``keep ** i``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loginlens.operators.sequences import before
 
-# The weight of the newest session in every moving average, and what the older ones keep.
-LEARN = 0.15
-KEEP = 0.85
+# The powers of ``keep`` would overflow on a long history, so they restart in every block of steps.
+# Each block begins with a copy of the end of the previous one. That overlap is so long that
+# whatever is older weighs less than this, and would be lost in rounding anyway.
+_FORGOTTEN_WEIGHT = 1e-36
+_OVERLAPS_PER_BLOCK = 4
 
-# The powers of KEEP would overflow on a long history, so they restart in every block of steps.
-# Each block begins with a copy of the end of the previous one. Whatever is older than that
-# overlap weighs less than 1e-36, and would be lost in rounding anyway.
-_BLOCK_STEPS = 2048
-_OVERLAP_STEPS = 512
 
+@dataclass(frozen=True)
+class Learning:
+    """How fast profiles learn.
 
-def faded(steps: Column) -> Column:
-    """The share of its weight that a value keeps after ``steps`` updates."""
-    return F.pow(F.lit(KEEP), steps)
+    ``decay`` is the weight of the newest session in every moving average. After ``cold_start``
+    sessions, an entity is judged by its own baseline alone.
+    """
 
+    decay: float = 0.15
+    cold_start: int = 15
 
-def moments(mean: Column, variance: Column) -> Column:
-    """A moving mean and variance as one struct."""
-    return F.struct(mean.alias("mean"), variance.alias("var"))
+    def __post_init__(self):
+        if not (0 < self.decay < 1 and self.cold_start > 0):
+            raise ValueError("The decay must lie between 0 and 1, and the cold start above 0.")
 
+    @property
+    def keep(self) -> float:
+        """The share of its weight that a value keeps after one update."""
+        return 1 - self.decay
 
-def moments_after(start: Column, values: Column) -> Column:
-    """The moments that ``start`` becomes after a run of values, from a summary of that run.
+    def faded(self, steps: Column) -> Column:
+        """The share of its weight that a value keeps after ``steps`` updates."""
+        return F.pow(F.lit(self.keep), steps)
 
-    ``values`` has their ``count``, the ``last`` one, and the faded sums of their differences
-    from it (``shift``) and of the squared differences (``square``). Measuring from the last
-    value keeps the subtraction below from cancelling.
-    """
-    kept, start_shift = faded(values["count"]), start["mean"] - values["last"]
-    shift = kept * start_shift + values["shift"]
-    square = kept * (start["var"] + start_shift * start_shift) + values["square"]
-    updated = moments(values["last"] + shift, square - shift * shift)
-    return F.when(values["count"] > 0, updated).otherwise(start)
+
+def moments(mean: Column, variance: Column) -> Column:
+    """A moving mean and variance as one struct."""
+    return F.struct(mean.alias("mean"), variance.alias("var"))
 
 
 @dataclass(frozen=True)
 class Decay:
     """Fading along each ``partition`` in ``order``. The column ``step`` counts the updates."""
 
+    learning: Learning
     step: str
     partition: Sequence[str]
     order: Sequence[str]
@@ -70,27 +74,57 @@ class Decay:
     def with_moments(self, rows: DataFrame, name: str, value: Column, start: Column) -> DataFrame:
         """Add ``<name>_mean`` and ``<name>_var`` as they stand before each row's own ``value``."""
         rows = self._in_blocks(rows)
-        start_weight = faded(F.col(self.step))
+        start_weight = self.learning.faded(F.col(self.step))
         difference = value - F.col(f"{name}_mean")
-        for moment, term in (("mean", value / KEEP), ("var", difference * difference)):
-            rows = rows.withColumn(
-                f"{name}_{moment}", start_weight * start[moment] + LEARN * self._faded_sum(term)
-            )
+        terms = {"mean": value / self.learning.keep, "var": difference * difference}
+        for moment, term in terms.items():
+            learned = self.learning.decay * self._faded_sum(term)
+            rows = rows.withColumn(f"{name}_{moment}", start_weight * start[moment] + learned)
         return _without_overlaps(rows)
 
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        step = F.col(self.step)
-        blocks = F.sequence(
-            F.floor(step / _BLOCK_STEPS), F.floor((step + _OVERLAP_STEPS) / _BLOCK_STEPS)
+    def with_moments_after(
+        self, rows: DataFrame, name: str, run: Column, start: Column
+    ) -> DataFrame:
+        """Set ``name`` to the moments after each row's whole ``run`` of values.
+
+        ``step`` counts the values up to the end of the run. A run is given by the ``count`` of its
+        values, the ``last`` one, and the faded sums of their differences from it (``shift``) and
+        of the squared differences (``square``). Measuring from the last value keeps the
+        subtraction below from cancelling.
+        """
+        kept, start_weight = map(self.learning.faded, (run["count"], F.col(self.step)))
+
+        def after(moment: str, gain: Column) -> Column:
+            gain = F.when(run["count"] > 0, gain).otherwise(0.0)
+            return start_weight * start[moment] + self._faded_sum(gain) + gain
+
+        mean = after("mean", (1 - kept) * run["last"] + run["shift"])
+        mean_before = F.coalesce(F.lag("mean_after").over(self._in_order()), start["mean"])
+        gap = F.col("mean_before") - run["last"]
+        shift = kept * gap + run["shift"]
+        variance = after("var", kept * gap * gap + run["square"] - shift * shift)
+        return _without_overlaps(
+            self._in_blocks(rows)
+            .withColumn("mean_after", mean)
+            .withColumn("mean_before", mean_before)
+            .withColumn(name, moments(F.col("mean_after"), variance))
+            .drop("mean_after", "mean_before")
         )
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        overlap = math.ceil(math.log(_FORGOTTEN_WEIGHT, self.learning.keep))
+        step, length = F.col(self.step), _OVERLAPS_PER_BLOCK * overlap
+        blocks = F.sequence(F.floor(step / length), F.floor((step + overlap) / length))
         return rows.withColumn("block", F.explode(blocks)).withColumn(
-            "step_in_block", step - F.col("block") * _BLOCK_STEPS
+            "step_in_block", step - F.col("block") * length
         )
 
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition, "block").orderBy(*self.order)
+
     def _faded_sum(self, value: Column) -> Column:
-        scale = faded(F.col("step_in_block"))
-        earlier = before(Window.partitionBy(*self.partition, "block").orderBy(*self.order))
-        return F.coalesce(F.sum(value / scale).over(earlier), F.lit(0.0)) * scale
+        scale = self.learning.faded(F.col("step_in_block"))
+        return F.coalesce(F.sum(value / scale).over(before(self._in_order())), F.lit(0.0)) * scale
 
 
 def _without_overlaps(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The state of an entity between sessions, and how a run of sessions changes it.
 
-Each slice of a history is first reduced to a summary, in parallel. Folding an entity's few
-summaries then gives its state at the start of every slice and after the last.
+Each slice of a history is first reduced to a summary, in parallel. Running windows over an
+entity's few summaries then give its state at the start of every slice and after the last.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.operators.decay import LEARN, Decay, faded, moments_after
+from loginlens.operators.decay import Decay, Learning
 from loginlens.operators.population import cold_start, measure
-from loginlens.operators.sequences import SLICE, before, stacked, throughout
+from loginlens.operators.sequences import SLICE, before, stacked, throughout, up_to
 from loginlens.runtime import checkpointed
-from loginlens.sources.schemas import LONG, REAL, SESSION_ORDER, TEXT, TIME, record
+from loginlens.sources.schemas import LONG, REAL, TEXT, TIME, record
 
 LAST_SESSION = record(ts=TIME, lat=REAL, lon=REAL, resource_accessed=TEXT, device_fingerprint=TEXT)
 ENTITIES = record(
@@ -75,17 +75,20 @@ class SliceSummaries:
     """What the slices of ``sessions`` do to a ``saved`` state, or else to a cold start.
 
     ``sessions`` are the rows of :class:`~loginlens.operators.history.History`, with their slice
-    and ``learns``. ``baselines`` is needed only if ``measures`` are tracked.
+    and ``learns``, to be taken in ``order``. ``baselines`` is needed only to track ``measures``.
     """
 
     def __init__(
         self,
         sessions: DataFrame,
+        order: Sequence[str],
+        learning: Learning,
         measures: Sequence[str],
         baselines: DataFrame | None,
         saved: EntityState | None,
     ):
-        totals = checkpointed(_transition_totals(sessions, measures))
+        self._learning = learning
+        totals = checkpointed(_transition_totals(sessions, order, learning, measures))
         slices = _slice_totals(totals, measures)
         transitions = totals.select(SLICE, *TRANSITIONS.names)
         if saved is not None:
@@ -95,14 +98,12 @@ class SliceSummaries:
         if measures:
             slices = slices.join(baselines, "entity_type", "left")
 
-        self._entities = checkpointed(_fold_slices(slices, measures))
-        total = F.col("final.n_obs").alias("total")
-        self._slices = self._entities.select("entity_id", total, F.inline("slices"))
+        self._slices = checkpointed(_with_states(slices, learning, measures))
         # A slice's place in its history: the entity's session count at its start and its end.
         places = self._slices.select(
             *SLICE_KEY,
             F.col("opening.n_obs").alias("start"),
-            "end",
+            F.col("closing.n_obs").alias("end"),
             "total",
             F.col("opening.last_session.resource_accessed").alias("entered_from"),
         )
@@ -112,9 +113,10 @@ class SliceSummaries:
 
     def final_state(self) -> EntityState:
         """The state of every entity, saved or new, after its last slice."""
-        weight = F.col("weight") * faded(F.col("total") - F.col("end"))
+        weight = F.col("weight") * self._learning.faded(F.col("total") - F.col("end"))
+        last_slices = self._slices.where(F.col("is_last") & (F.col("total") > 0))
         return EntityState(
-            self._entities.select("entity_id", "entity_type", "final.*").where("n_obs > 0"),
+            last_slices.select("entity_id", "entity_type", "closing.*"),
             self._transitions.groupBy("entity_id", *TRANSITION)
             .agg(F.sum("steps").alias("steps"), F.sum(weight).alias("weight"))
             .where("steps > 0"),
@@ -137,14 +139,15 @@ class SliceSummaries:
         )
         series = ["entity_id", "from_anywhere", *TRANSITION]
         in_order = Window.partitionBy(*series).orderBy(SLICE)
-        weights = Decay("end", series, [SLICE]).with_sum(totals, "faded_gains", F.col("gain"))
+        decay = Decay(self._learning, "end", series, [SLICE])
+        weights = decay.with_sum(totals, "faded_gains", F.col("gain"))
         last_weight = F.lag(F.col("faded_gains") + F.col("gain")).over(in_order)
-        idle_steps = F.col("start") - F.lag("end").over(in_order)
+        since_then = self._learning.faded(F.col("start") - F.lag("end").over(in_order))
         steps = F.sum("steps").over(before(in_order))
         resources = weights.select(
             *SLICE_KEY,
             *TRANSITION,
-            F.when(F.col("from_anywhere"), last_weight * faded(idle_steps)).alias("opening_weight"),
+            F.when(F.col("from_anywhere"), last_weight * since_then).alias("opening_weight"),
             F.when(F.col("resource_accessed").isNull(), steps).alias("opening_steps_from"),
             steps.alias("opening_same_steps"),
         )
@@ -152,15 +155,20 @@ class SliceSummaries:
         return [entities, resources.where(F.col("opening_same_steps") > 0)]
 
 
-def _transition_totals(sessions: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _transition_totals(
+    sessions: DataFrame, order: Sequence[str], learning: Learning, measures: Sequence[str]
+) -> DataFrame:
     """Per slice and transition: what its sessions have added to the state by the slice's end."""
-    in_order = Window.partitionBy(*SLICE_KEY).orderBy(*SESSION_ORDER)
+    in_order = Window.partitionBy(*SLICE_KEY).orderBy(*order)
     earlier, whole_slice = before(in_order), throughout(in_order)
     learns = F.col("learns")
 
     def later_values(value: Column) -> Column:
         return F.count(value).over(whole_slice) - F.count(value).over(earlier) - 1
 
+    def final_weight(value: Column) -> Column:
+        return learning.decay * learning.faded(later_values(value))
+
     learned = F.when(learns, 1)
     is_first = learns & (F.count(learned).over(earlier) == 0)
     is_last = learns & (later_values(learned) == 0)
@@ -172,12 +180,12 @@ def _transition_totals(sessions: DataFrame, measures: Sequence[str]) -> DataFram
     }
     sums = {
         "steps": learns.cast("int"),
-        "weight": F.when(learns, LEARN * faded(later_values(learned))).otherwise(0.0),
+        "weight": F.when(learns, final_weight(learned)).otherwise(0.0),
     }
     for name in measures:
         value = F.when(learns, measure(name))
         last = F.last(value, ignorenulls=True).over(whole_slice)
-        shift = LEARN * faded(later_values(value)) * (value - last)
+        shift = final_weight(value) * (value - last)
         groups[f"{name}_last"] = last
         sums[f"{name}_count"] = value.isNotNull().cast("int")
         sums[f"{name}_shift"] = shift
@@ -190,7 +198,7 @@ def _transition_totals(sessions: DataFrame, measures: Sequence[str]) -> DataFram
 
 
 def _slice_totals(transition_totals: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per slice, with each measure's values summarized for :func:`moments_after`."""
+    """One row per slice, with each measure's values summarized as a run."""
     summaries = [
         F.struct(
             F.max(f"{name}_last").alias("last"),
@@ -206,49 +214,38 @@ def _slice_totals(transition_totals: DataFrame, measures: Sequence[str]) -> Data
     )
 
 
-def _fold_slices(slices: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per entity: its ``final`` state, and its ``slices`` with their ``opening`` state and ``end``.
-
-    An entity has one summary per slice, so the lists here cannot outgrow the number of cuts.
-    """
-
-    def advance(states: Column, summary: Column) -> Column:
-        state = F.element_at(states, -1)
-        following = F.struct(
-            (state["n_obs"] + summary["n_obs"]).alias("n_obs"),
-            F.coalesce(summary["last_session"], state["last_session"]).alias("last_session"),
-            *(moments_after(state[m], summary[f"{m}_values"]).alias(m) for m in measures),
-        )
-        return F.array_append(states, following)
+def _with_states(slices: DataFrame, learning: Learning, measures: Sequence[str]) -> DataFrame:
+    """Per slice: the entity's ``opening`` and ``closing`` state, first type and ``total`` count."""
+    in_order = Window.partitionBy("entity_id").orderBy(SLICE)
+    so_far, overall = up_to(in_order), throughout(in_order)
 
-    def placed(summary: Column, index: Column) -> Column:
-        opening = F.get("states", index)
-        end = opening["n_obs"] + summary["n_obs"]
-        return F.struct(summary[SLICE].alias(SLICE), opening.alias("opening"), end.alias("end"))
+    def of_first_slice(value: Column) -> Column:
+        return F.first(F.when(F.col("n_obs") > 0, value), ignorenulls=True).over(overall)
 
-    def starting_moments(name: str) -> Column:
+    running = {
+        "entity_type": of_first_slice(F.col("entity_type")),
+        "n_obs": F.sum("n_obs").over(so_far),
+        "last_session": F.last("last_session", ignorenulls=True).over(so_far),
+        "total": F.sum("n_obs").over(overall),
+        "is_last": F.lead(SLICE).over(in_order).isNull(),
+    }
+    for name in measures:
         has_saved_state = name in slices.columns
-        return F.coalesce(name, cold_start(name)) if has_saved_state else cold_start(name)
-
-    initial = F.struct(
-        F.lit(0).cast("long").alias("n_obs"),
-        F.lit(None).cast(LAST_SESSION).alias("last_session"),
-        *(starting_moments(name).alias(name) for name in measures),
-    )
-    first_with_sessions = F.struct(F.col("n_obs") == 0, SLICE)
-    summary = F.struct(SLICE, "n_obs", "last_session", *(f"{name}_values" for name in measures))
-    return (
-        slices.groupBy("entity_id")
-        .agg(
-            F.min_by("entity_type", first_with_sessions).alias("entity_type"),
-            F.min_by(initial, first_with_sessions).alias("initial"),
-            F.sort_array(F.collect_list(summary)).alias("summaries"),
-        )
-        .withColumn("states", F.aggregate("summaries", F.array("initial"), advance))
-        .select(
-            "entity_id",
-            "entity_type",
-            F.element_at("states", -1).alias("final"),
-            F.transform("summaries", placed).alias("slices"),
+        start = F.coalesce(name, cold_start(name)) if has_saved_state else cold_start(name)
+        n_values = F.coalesce(f"{name}_values.count", F.lit(0))
+        running[f"{name}_start"] = of_first_slice(start)
+        running[f"{name}_step"] = F.sum(n_values).over(so_far)
+    slices = slices.withColumns(running)
+    for name in measures:
+        slices = Decay(learning, f"{name}_step", ["entity_id"], [SLICE]).with_moments_after(
+            slices, name, F.col(f"{name}_values"), F.col(f"{name}_start")
         )
+    closing = F.struct("n_obs", "last_session", *measures)
+    return slices.select(
+        *SLICE_KEY,
+        "entity_type",
+        "total",
+        "is_last",
+        closing.alias("closing"),
+        F.lag(closing).over(in_order).alias("opening"),
     )

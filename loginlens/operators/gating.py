@@ -3,24 +3,25 @@
 Each decision depends on all earlier ones, so no window can state it, and an entity's sessions must
 be walked in order. A busy entity would make that walk long. Login hours have whole minutes, though,
 so its sessions within one minute all teach the same value. Its walk therefore takes one step per
-run of such sessions, and the rows themselves are filled in afterwards, in parallel.
+run of such sessions, and the rows themselves are filled in afterwards, in parallel. A task walks
+all the entities of a batch together, in arrays.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loginlens.functions.clock import login_hour
-from loginlens.operators.decay import KEEP, faded
+from loginlens.operators.decay import Learning
 from loginlens.operators.entity_state import SLICE_KEY
 from loginlens.operators.population import baseline_lookup
-from loginlens.operators.profiles import MIN_EFFECTIVE_STD, SESSIONS_TO_FULL_CONFIDENCE, hour_zscore
+from loginlens.operators.profiles import MIN_EFFECTIVE_STD, hour_zscore
 from loginlens.operators.sequences import SLICE, Sequences, before, stacked, up_to
 from loginlens.runtime import ship_with_tasks
 from loginlens.sources.schemas import LONG, REAL, SESSION_ORDER, record
@@ -36,7 +37,10 @@ _VERDICT = record(opening_obs=LONG, opening_mean=REAL, opening_var=REAL, accepte
 
 
 def gated_baselines(
-    sessions: DataFrame, population: DataFrame, max_zscore: float = MAX_SAFE_ZSCORE
+    sessions: DataFrame,
+    population: DataFrame,
+    max_zscore: float = MAX_SAFE_ZSCORE,
+    learning: Learning = Learning(),
 ) -> DataFrame:
     """Score each session's login hour, and learn from it only if it is safe.
 
@@ -51,12 +55,13 @@ def gated_baselines(
     single_sessions = rows.where(~sequences.is_cut).withColumns(
         {"logins": F.col("auth_success").cast("long"), "login_no": F.lit(0)}
     )
-    judged = [_with_verdicts(single_sessions, SESSION_ORDER, max_zscore)]
+    gate = _Gate(max_zscore, learning.keep, learning.cold_start)
+    judged = [_with_verdicts(single_sessions, SESSION_ORDER, gate)]
     if sequences.has_cuts:
-        judged.append(_judged_in_runs(rows.where(sequences.is_cut), max_zscore))
+        judged.append(_judged_in_runs(rows.where(sequences.is_cut), gate))
 
     learned = F.least("login_no", "accepted")
-    kept, gap = faded(learned), F.col("hour") - F.col("opening_mean")
+    kept, gap = learning.faded(learned), F.col("hour") - F.col("opening_mean")
     state = {
         "n_obs": F.col("opening_obs") + learned,
         "hour_mean": F.col("opening_mean") + (1 - kept) * gap,
@@ -66,12 +71,12 @@ def gated_baselines(
     return (
         stacked(judged)
         .withColumns(state)
-        .withColumns({"hour_zscore": hour_zscore(), "applied": is_applied})
+        .withColumns({"hour_zscore": hour_zscore(learning), "applied": is_applied})
         .select("session_id", "entity_id", "n_obs", "hour_zscore", "applied")
     )
 
 
-def _judged_in_runs(rows: DataFrame, max_zscore: float) -> DataFrame:
+def _judged_in_runs(rows: DataFrame, gate: _Gate) -> DataFrame:
     """Give each row its run's verdict, and its ``login_no`` among the run's successful logins."""
     in_order = Window.partitionBy(*SLICE_KEY).orderBy(*SESSION_ORDER)
     lesson = F.struct("hour", "hour_baseline")
@@ -84,59 +89,70 @@ def _judged_in_runs(rows: DataFrame, max_zscore: float) -> DataFrame:
     runs = rows.groupBy(*_RUN_KEY, "hour", "hour_baseline").agg(
         F.count_if("auth_success").alias("logins"), F.min("earlier_logins").alias("first_login")
     )
-    verdicts = _with_verdicts(runs, (SLICE, "run_no"), max_zscore).drop("hour", "hour_baseline")
+    verdicts = _with_verdicts(runs, (SLICE, "run_no"), gate).drop("hour", "hour_baseline")
     login_no = F.col("earlier_logins") - F.col("first_login")
     return rows.join(verdicts, _RUN_KEY).withColumn("login_no", login_no)
 
 
-def _with_verdicts(runs: DataFrame, order: tuple[str, ...], max_zscore: float) -> DataFrame:
-    """Stream through the sorted runs, holding only the current entity's three numbers."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = gate = None
-        for batch in batches:
-            columns = batch.select(["entity_id", "hour", "logins"]).columns
-            columns += batch["hour_baseline"].flatten()
-            verdicts = []
-            for entity_id, hour, logins, mean, std in zip(*(c.to_pylist() for c in columns)):
-                if entity_id != current:
-                    current, gate = entity_id, _Gate(max_zscore, mean, std**2)
-                opening = gate.n_obs, gate.mean, gate.var
-                verdicts.append((*opening, gate.accept(hour, logins, mean, std)))
-            added = [pa.array(column) for column in zip(*verdicts)]
-            yield pa.record_batch(batch.columns + added, batch.schema.names + _VERDICT.names)
-
+def _with_verdicts(runs: DataFrame, order: tuple[str, ...], gate: _Gate) -> DataFrame:
     in_order = runs.repartition("entity_id").sortWithinPartitions("entity_id", *order)
-    return in_order.mapInArrow(walk, record(runs.schema, _VERDICT).toNullable())
+    return in_order.mapInArrow(gate.walk, record(runs.schema, _VERDICT).toNullable())
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Gate:
-    """One entity's baseline while its sessions are walked."""
+    """The rule, on arrays with one column per entity.
+
+    A state has the rows ``n_obs``, mean and variance. A run has its hour, its number of successful
+    logins, and the mean and deviation of its entity's type.
+    """
 
     max_zscore: float
-    mean: float
-    var: float
-    n_obs: int = 0
+    keep: float
+    cold_start: int
+
+    def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add their verdicts to sorted runs. Each step takes the next run of every entity."""
+        last_entity = last_state = None
+        for batch in batches:
+            runs = np.array([batch["hour"], batch["logins"], *batch["hour_baseline"].flatten()])
+            lengths = np.bincount(batch["entity_id"].dictionary_encode().indices)
+            # With the longest histories first, those that go on are always a prefix.
+            order = np.argsort(-lengths)
+            firsts = (np.cumsum(lengths) - lengths)[order]
+            n_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+            states = np.array([np.zeros(len(firsts)), runs[2, firsts], runs[3, firsts] ** 2])
+            if batch["entity_id"][0].as_py() == last_entity:
+                states[:, firsts.argmin()] = last_state
+
+            verdicts = np.empty((4, len(batch)))
+            for step, count in enumerate(n_going.tolist()):
+                rows = firsts[:count] + step
+                verdicts[:3, rows] = states[:, :count]
+                verdicts[3, rows] = self._accept(states[:, :count], runs[:, rows])
+            last_entity, last_state = batch["entity_id"][-1].as_py(), states[:, firsts.argmax()]
+            n_obs, mean, var, accepted = verdicts
+            added = [n_obs.astype(np.int64), mean, var, accepted.astype(np.int64)]
+            yield pa.record_batch(batch.columns + added, batch.schema.names + _VERDICT.names)
 
-    def accept(self, hour: float, logins: int, type_mean: float, type_std: float) -> int:
-        """Learn from logins at one ``hour`` for as long as they look safe; return how many did.
+    def _accept(self, states: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Learn, in place, from each run's logins while they look safe; return how many did.
 
-        Once the entity is trusted, learning an hour makes it look safer still, so one test
+        Once an entity is trusted, learning an hour makes it look safer still, so one test
         settles all the logins that remain.
         """
-        accepted = 0
-        while accepted < logins and self._zscore(hour, type_mean, type_std) <= self.max_zscore:
-            times = logins - accepted if self.n_obs >= SESSIONS_TO_FULL_CONFIDENCE else 1
-            kept, gap = KEEP**times, hour - self.mean
-            self.mean += (1 - kept) * gap
-            self.var = kept * (self.var + (1 - kept) * gap * gap)
-            self.n_obs += times
-            accepted += times
-        return accepted
-
-    def _zscore(self, hour: float, type_mean: float, type_std: float) -> float:
-        trust = min(self.n_obs / SESSIONS_TO_FULL_CONFIDENCE, 1.0)
-        mean = trust * self.mean + (1 - trust) * type_mean
-        deviation = trust * math.sqrt(self.var) + (1 - trust) * type_std
-        return abs(hour - mean) / max(deviation, MIN_EFFECTIVE_STD["hour"])
+        (n_obs, mean, var), (hour, logins, type_mean, type_std) = states, runs
+        left = logins.copy()
+        while True:
+            trust = np.minimum(n_obs / self.cold_start, 1.0)
+            expected = trust * mean + (1 - trust) * type_mean
+            deviation = trust * np.sqrt(var) + (1 - trust) * type_std
+            zscore = np.abs(hour - expected) / np.maximum(deviation, MIN_EFFECTIVE_STD["hour"])
+            times = (zscore <= self.max_zscore) * np.where(trust == 1, left, left > 0)
+            kept, gap = self.keep**times, hour - mean
+            mean += (1 - kept) * gap
+            var[:] = kept * (var + (1 - kept) * gap * gap)
+            n_obs += times
+            left -= times
+            if not times @ left:
+                return logins - left

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.operators.decay import KEEP, LEARN, Decay
+from loginlens.operators.decay import Decay, Learning
 from loginlens.operators.entity_state import (
     LAST_SESSION,
     SLICE_KEY,
@@ -45,7 +45,7 @@ def with_previous(sessions: DataFrame, *columns: str) -> DataFrame:
 
 
 class History:
-    """The distinct ``sessions`` of each entity in time order, following a ``saved`` state.
+    """The distinct ``sessions`` of each entity in ``order``, following a ``saved`` state.
 
     Moving averages start from the ``population`` baseline of the entity's first type. Sessions
     for which ``learns`` is false are described like any other but leave no trace. Type, position,
@@ -58,9 +58,13 @@ class History:
         population: DataFrame | None = None,
         saved: EntityState | None = None,
         learns: Column | None = None,
+        learning: Learning = Learning(),
+        order: Sequence[str] = SESSION_ORDER,
     ):
         self.sessions = sessions
-        self._sequences = Sequences(sessions, "entity_id", SESSION_ORDER)
+        self.learning = learning
+        self._order = order
+        self._sequences = Sequences(sessions, "entity_id", order)
         self._baselines = None if population is None else baseline_lookup(population)
         self._saved = saved
         self._learns = F.lit(True) if learns is None else learns
@@ -85,14 +89,14 @@ class History:
         entries = self._entries(sessions)
         if measures:
             entries = entries.join(self._baselines, "entity_type", "left")
-        ledger = _with_counters(stacked([entries, *self._opening_rows(measures)]), measures)
-        ledger = ledger.withColumns(from_previous)
+        ledger = stacked([entries, *self._opening_rows(measures)])
+        ledger = _with_counters(ledger, self._order, measures).withColumns(from_previous)
         for name in measures:
-            ledger = Decay(f"{name}_step", SLICE_KEY, SESSION_ORDER).with_moments(
+            ledger = Decay(self.learning, f"{name}_step", SLICE_KEY, self._order).with_moments(
                 ledger, name, F.col(f"{name}_value"), F.col(f"{name}_start")
             )
         return (
-            _with_resource_totals(ledger)
+            _with_resource_totals(ledger, self._order, self.learning)
             .where(F.col("session_id").isNotNull())
             .select(
                 *sessions.columns,
@@ -108,8 +112,13 @@ class History:
 
     def final_state(self) -> EntityState:
         """The state of every entity, saved or new, after its last session."""
-        entries = self._entries(self.sessions)
-        return SliceSummaries(entries, MEASURES, self._baselines, self._saved).final_state()
+        return self._summaries(self.sessions, MEASURES, self._saved).final_state()
+
+    def _summaries(
+        self, sessions: DataFrame, measures: Sequence[str], saved: EntityState | None
+    ) -> SliceSummaries:
+        entries = self._entries(sessions)
+        return SliceSummaries(entries, self._order, self.learning, measures, self._baselines, saved)
 
     def _entries(self, sessions: DataFrame) -> DataFrame:
         absent = {
@@ -124,9 +133,8 @@ class History:
         saved, is_cut = self._saved, self._sequences.is_cut
         rows = saved.where(~is_cut).opening_rows(measures) if saved else []
         if self._sequences.has_cuts:
-            entries = self._entries(self.sessions.where(is_cut))
             earlier = saved.where(is_cut) if saved else None
-            rows += SliceSummaries(entries, measures, self._baselines, earlier).opening_rows()
+            rows += self._summaries(self.sessions.where(is_cut), measures, earlier).opening_rows()
         return rows
 
 
@@ -137,9 +145,9 @@ def _amount(ledger: DataFrame, of_session: Column | float, opening: str) -> Colu
     return amount.otherwise(F.col(opening)) if has_opening_rows else amount
 
 
-def _with_counters(ledger: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _with_counters(ledger: DataFrame, order: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The first pass over a slice: count its updates and spread its opening state."""
-    earlier = before(Window.partitionBy(*SLICE_KEY).orderBy(*SESSION_ORDER))
+    earlier = before(Window.partitionBy(*SLICE_KEY).orderBy(*order))
     last_session = _amount(ledger, F.struct(*LAST_SESSION.names), "opening.last_session")
     columns = {
         "step": F.count_if("learns").over(earlier),
@@ -158,18 +166,18 @@ def _with_counters(ledger: DataFrame, measures: Sequence[str]) -> DataFrame:
     return ledger.withColumns(columns).withColumn("previous_resource", came_from)
 
 
-def _with_resource_totals(ledger: DataFrame) -> DataFrame:
+def _with_resource_totals(ledger: DataFrame, order: Sequence[str], learning: Learning) -> DataFrame:
     """Add the weight of each session's resource, and the earlier steps like its own."""
 
     def earlier_steps(opening: str, *alike: str) -> Column:
         steps = F.when(F.col("previous_resource").isNotNull(), _amount(ledger, 1, opening))
-        earlier = before(Window.partitionBy(*SLICE_KEY, *alike).orderBy(*SESSION_ORDER))
+        earlier = before(Window.partitionBy(*SLICE_KEY, *alike).orderBy(*order))
         return F.coalesce(F.sum(steps).over(earlier), F.lit(0))
 
     # A session's own step already fades its gain once, so the gain is entered one step early.
-    gain = _amount(ledger, LEARN / KEEP, "opening_weight")
+    gain = _amount(ledger, learning.decay / learning.keep, "opening_weight")
     return (
-        Decay("step", [*SLICE_KEY, "resource_accessed"], SESSION_ORDER)
+        Decay(learning, "step", [*SLICE_KEY, "resource_accessed"], order)
         .with_sum(ledger, "resource_weight", gain)
         .withColumns(
             {

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from loginlens.functions.clock import login_hour
 from loginlens.functions.display import fixed_point
 from loginlens.functions.numbers import at_least
-from loginlens.operators.decay import LEARN, faded
+from loginlens.operators.decay import Learning
 from loginlens.operators.entity_state import EntityState
-from loginlens.operators.history import History
+from loginlens.operators.history import HISTORY_COLUMNS, History
 from loginlens.operators.population import HABIT_COLUMNS, MEASURES, type_frequencies
 from loginlens.operators.sequences import Running, Sequences, first_per_group
 from loginlens.runtime import lookup_table, staged
 from loginlens.sources.schemas import LONG, REAL, SESSION_ORDER, TEXT, TIME, record
 
-# After this many sessions an entity is judged by its own baseline alone.
-SESSIONS_TO_FULL_CONFIDENCE = 15
+# The session columns that a complete profile reads.
+PROFILE_INPUTS = tuple(dict.fromkeys((*HISTORY_COLUMNS, *HABIT_COLUMNS)))
 
 # The least deviation of a blended baseline; very regular entities would otherwise always alarm.
 MIN_EFFECTIVE_STD = {"hour": 0.3, "duration": 0.1}
@@ -41,35 +41,41 @@ PROFILE_TABLE = record(
     current_device_fingerprint=TEXT,
     last_updated=TIME,
 )
+HABITS = record(entity_id=TEXT, attribute=TEXT, value=TEXT, weight=REAL)
 
 
-def confidence() -> Column:
+def confidence(learning: Learning = Learning()) -> Column:
     """How far the entity's own history is trusted, from 0 to 1, given ``n_obs``."""
-    return F.least(F.col("n_obs") / SESSIONS_TO_FULL_CONFIDENCE, F.lit(1.0))
+    return F.least(F.col("n_obs") / learning.cold_start, F.lit(1.0))
 
 
-def blended(personal: Column, typical: Column) -> Column:
+def blended(personal: Column, typical: Column, learning: Learning = Learning()) -> Column:
     """Lean on the type's value as far as the entity's own is not yet trusted."""
-    return confidence() * personal + (1 - confidence()) * typical
+    return confidence(learning) * personal + (1 - confidence(learning)) * typical
 
 
-def effective_mean(measure: str) -> Column:
+def effective_mean(measure: str, learning: Learning = Learning()) -> Column:
     """The blended mean of a measure, from the columns of :meth:`History.before_each`."""
-    return blended(F.col(f"{measure}_mean"), F.col(f"{measure}_baseline.mean"))
+    return blended(F.col(f"{measure}_mean"), F.col(f"{measure}_baseline.mean"), learning)
 
 
-def effective_std(measure: str) -> Column:
+def effective_std(measure: str, learning: Learning = Learning()) -> Column:
     """The blended deviation of a measure, from the columns of :meth:`History.before_each`."""
-    deviation = blended(F.sqrt(f"{measure}_var"), F.col(f"{measure}_baseline.std"))
+    deviation = blended(F.sqrt(f"{measure}_var"), F.col(f"{measure}_baseline.std"), learning)
     return at_least(deviation, MIN_EFFECTIVE_STD[measure])
 
 
-def hour_zscore() -> Column:
+def hour_zscore(learning: Learning = Learning()) -> Column:
     """How many deviations the login hour lies from the blended mean. Hours do not wrap."""
-    return F.abs(login_hour() - effective_mean("hour")) / effective_std("hour")
+    return F.abs(login_hour() - effective_mean("hour", learning)) / effective_std("hour", learning)
 
 
-def profile_table(state: EntityState) -> DataFrame:
+def reported_weight() -> Column:
+    """A habit's ``weight``, or 0 once it is negligible."""
+    return F.when(F.col("weight") < NEGLIGIBLE_WEIGHT, 0.0).otherwise(F.col("weight"))
+
+
+def profile_table(state: EntityState, learning: Learning = Learning()) -> DataFrame:
     """The readable, rounded form of a state: one row per entity (:data:`PROFILE_TABLE`)."""
     weights = state.transitions.groupBy("entity_id", "resource_accessed").agg(
         F.sum("weight").alias("weight")
@@ -83,7 +89,7 @@ def profile_table(state: EntityState) -> DataFrame:
         F.array_join(entries["text"], ", ").alias("top_resources")
     )
     columns = {
-        "confidence": confidence(),
+        "confidence": confidence(learning),
         "current_device_fingerprint": F.col("last_session.device_fingerprint"),
         "last_updated": F.col("last_session.ts"),
     }
@@ -94,10 +100,12 @@ def profile_table(state: EntityState) -> DataFrame:
     return profiles.select(*PROFILE_TABLE.names)
 
 
-def recency_weights(sessions: DataFrame, columns: tuple[str, ...] = HABIT_COLUMNS) -> DataFrame:
+def recency_weights(
+    sessions: DataFrame, columns: tuple[str, ...] = HABIT_COLUMNS, learning: Learning = Learning()
+) -> DataFrame:
     """Each entity's final weight for every value that it ever had in ``columns``.
 
-    A session adds :data:`LEARN` to its value, and that fades with each later non-null value.
+    A session adds the decay to its value, and that fades with each later non-null value.
     """
     later_values = {
         f"{name}_age": Running("sum", F.col(name).isNotNull().cast("int"), later=True)
@@ -107,7 +115,7 @@ def recency_weights(sessions: DataFrame, columns: tuple[str, ...] = HABIT_COLUMN
         F.struct(
             F.lit(name).alias("attribute"),
             F.col(name).alias("value"),
-            (LEARN * faded(F.col(f"{name}_age"))).alias("gain"),
+            (learning.decay * learning.faded(F.col(f"{name}_age"))).alias("gain"),
         )
         for name in columns
     ]
@@ -121,6 +129,21 @@ def recency_weights(sessions: DataFrame, columns: tuple[str, ...] = HABIT_COLUMN
     )
 
 
+def continued_habits(saved: DataFrame, sessions: DataFrame, learning: Learning) -> DataFrame:
+    """The :func:`recency_weights` of the entities of ``sessions``, which follow ``saved`` ones."""
+    counts = (part for name in HABIT_COLUMNS for part in (F.lit(name), F.count(name)))
+    n_values = sessions.groupBy("entity_id").agg(F.create_map(*counts).alias("n"))
+    faded = saved.join(n_values, "entity_id").withColumn(
+        "weight", F.col("weight") * learning.faded(F.col("n")[F.col("attribute")])
+    )
+    return (
+        faded.select(*HABITS.names)
+        .unionByName(recency_weights(sessions, learning=learning))
+        .groupBy("entity_id", "attribute", "value")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def expected_resources(sessions: DataFrame) -> DataFrame:
     """The resources whose blend of personal weight and type share makes them known to an entity."""
     resource = F.col("value").alias("resource_accessed")

@@ -22,9 +22,9 @@ from loginlens.functions.clock import (
 )
 from loginlens.functions.geo import known
 from loginlens.functions.numbers import ratio
+from loginlens.operators.decay import Learning
 from loginlens.operators.features import failed_logins, travel_columns
 from loginlens.operators.history import with_previous
-from loginlens.operators.profiles import SESSIONS_TO_FULL_CONFIDENCE
 from loginlens.operators.sequences import first_per_group, stacked, up_to, with_trailing_count
 from loginlens.runtime import checkpointed, concurrently, lookup_table, staged
 from loginlens.sources.schemas import LONG, SESSION_ORDER, TEXT, TIME, record
@@ -263,7 +263,7 @@ def quiet_expansions(
     sessions: DataFrame,
     min_days_apart: int = DRIFT_MIN_DAYS_APART,
     max_days_apart: int = DRIFT_MAX_DAYS_APART,
-    min_history: int = SESSIONS_TO_FULL_CONFIDENCE,
+    min_history: int = Learning.cold_start,
 ) -> DataFrame:
     """Insider drift: an established entity's three first touches, days apart, in usual hours."""
     place = F.struct(*SESSION_ORDER)

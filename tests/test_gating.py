@@ -32,3 +32,10 @@ def test_floods_at_an_odd_hour_are_never_learned(spark, tmp_path, either_way):
     assert_same_rows(decisions, run_sql(data_dir, GATED_PROFILE_UPDATE_SQL))
     learned = {row["session_id"].split("_")[0] for row in decisions if row["applied"]}
     assert learned == {f"usual{day}" for day in range(8)}
+
+
+def test_histories_go_on_across_arrow_batches(spark, awkward):
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    expected = run_sql(awkward, GATED_PROFILE_UPDATE_SQL)
+    assert_same_rows(gated_profile_update(small_batches, awkward), expected)

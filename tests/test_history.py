@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from loginlens.operators.decay import Learning
 from loginlens.operators.history import History
 from loginlens.operators.population import POPULATION
 from tests.support.compare import assert_same_rows, rows_of
@@ -35,26 +36,26 @@ def random_history(length, duration):
     ]
 
 
-def one_at_a_time(rows, learns=lambda row: True):
+def one_at_a_time(rows, learns=lambda row: True, decay=0.15):
     """What each session of a single entity should see."""
 
     def update(moments, row):
         if row["session_duration"] is None or not learns(row):
             return moments
         gap = row["session_duration"] - moments[0]
-        return moments[0] + 0.15 * gap, 0.85 * (moments[1] + 0.15 * gap**2)
+        return moments[0] + decay * gap, (1 - decay) * (moments[1] + decay * gap**2)
 
-    visited, moves = [], Counter()
+    visited, moves, weights = [], Counter(), Counter()
     for row, moments in zip(rows, accumulate(rows, update, initial=(START_MEAN, START_STD**2))):
         here, came_from = row["resource_accessed"], visited[-1] if visited else None
-        ages = [age for age, resource in enumerate(visited[:-300:-1]) if resource == here]
-        weight = sum(0.15 * 0.85**age for age in ages)
         departures = sum(count for (origin, _), count in moves.items() if origin == came_from)
-        values = (len(visited), *moments, weight, departures, moves[came_from, here])
+        values = (len(visited), *moments, weights[here], departures, moves[came_from, here])
         yield {"session_id": row["session_id"], **dict(zip(STATE, values))}
         if learns(row):
             moves[came_from, here] += came_from is not None
             visited.append(here)
+            weights = Counter({resource: w * (1 - decay) for resource, w in weights.items()})
+            weights[here] += decay
 
 
 def described(history):
@@ -66,6 +67,13 @@ def test_a_long_history_neither_overflows_nor_forgets_across_nulls(spark, popula
     assert_same_rows(described(History(frame(spark, rows), population)), one_at_a_time(rows))
 
 
+@pytest.mark.parametrize("decay", [0.002, 0.9])
+def test_a_slow_decay_forgets_nothing_and_a_fast_one_does_not_overflow(spark, population, decay):
+    rows = random_history(3000, lambda n, draw: draw.uniform(0, 500))
+    history = History(frame(spark, rows), population, learning=Learning(decay))
+    assert_same_rows(described(history), one_at_a_time(rows, decay=decay))
+
+
 def test_a_tiny_variance_survives_a_huge_mean(spark, population, short_slices):
     rows = random_history(1200, lambda n, draw: 1e5 + draw.choice([0.0, 0.01]))
     assert_same_rows(described(History(frame(spark, rows), population)), one_at_a_time(rows))
