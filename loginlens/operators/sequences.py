@@ -33,7 +33,10 @@ DEFAULT_MIN_SLICE_ROWS = 30_000
 MAX_CUTS = 50_000
 
 _SLICES_PER_PARTITION = 16
-_SAMPLE_PER_SLICE = 64
+# Rows sampled per slice: to tell whether any sequence is long, and to place the cuts. The second
+# sample of one key is sorted in a single task, and uneven slices even out within a partition.
+_SAMPLE_FOR_LENGTHS = 64
+_SAMPLE_FOR_CUTS = 8
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -183,14 +186,14 @@ class Sequences:
         )
         draw = seeded_uniform("cuts", 0, self.order[-1])
 
-        rate = min(1.0, _SAMPLE_PER_SLICE / min_rows)
+        rate = min(1.0, _SAMPLE_FOR_LENGTHS / min_rows)
         lengths = self.rows.where(draw < rate).groupBy(*self.keys).count()
         total, longest = lengths.agg(F.sum("count") / rate, F.max("count") / rate).first()
         slice_rows = max(min_rows, (total or 0) / min(partitions * _SLICES_PER_PARTITION, MAX_CUTS))
         if (longest or 0) <= slice_rows:
             return []
 
-        rate = min(1.0, _SAMPLE_PER_SLICE / slice_rows)
+        rate = min(1.0, _SAMPLE_FOR_CUTS / slice_rows)
         columns = [*self.keys, *self.order]
         sample_no = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
         return (

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loginlens.functions.clock import floor_to_minutes
+from loginlens.operators.features import failed_logins
+from loginlens.runtime import staged
 
 # 2 ** 13 registers give a standard error near 1.2 %; small sets stay sparse and all but exact.
 _LOG2_REGISTERS = 13
@@ -28,14 +30,18 @@ def entity_variety(log: DataFrame) -> DataFrame:
 
 
 def address_fanout(log: DataFrame) -> DataFrame:
-    """About how many accounts an address tried, for each hour in which it had a failed login."""
-    entity = F.col("entity_id")
+    """About how many accounts an address tried, for each hour in which it had a failed login.
+
+    The failures pick those hours first, so the bulk of the log is never sketched.
+    """
+    entity, hour = F.col("entity_id"), ["source_ip", "hour_start"]
+    attempts = log.withColumn("hour_start", floor_to_minutes(60))
+    failing = staged(failed_logins(attempts).select(*hour).distinct())
     return (
-        log.where(F.col("source_ip").isNotNull())
-        .groupBy("source_ip", floor_to_minutes(60).alias("hour_start"))
+        attempts.join(failing, hour, "left_semi")
+        .groupBy(*hour)
         .agg(
             estimated_distinct(entity).alias("entities"),
             estimated_distinct(F.when(~F.col("auth_success"), entity)).alias("failed_entities"),
         )
-        .where(F.col("failed_entities") > 0)
     )

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from loginlens.sources.documents import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without this, Spark leaves a hot key unsplit wherever splitting it would cost another shuffle.
+SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_BROADCAST_ROWS = 10_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEW_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The feature plan alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -99,12 +101,14 @@ def lookup_table(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
     Up to ``max_rows``, it is broadcast. A larger table is staged, because adaptive execution
     splits a skewed join only between two plain shuffles, and not if one side is an aggregate.
-    It is then computed twice, so a costly one should be staged beforehand.
+    It is then computed twice, so a costly one should be staged beforehand. Splitting is switched
+    on for a session that has no setting of its own for it.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return staged(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    spark, head = frame.sparkSession, frame.limit(max_rows + 1).toArrow()
+    if head.num_rows <= max_rows:
+        return F.broadcast(spark.createDataFrame(head, frame.schema))
+    spark.conf.set(SPLIT_SKEW_SETTING, spark.conf.get(SPLIT_SKEW_SETTING, "true"))
+    return staged(frame)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

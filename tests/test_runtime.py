@@ -46,14 +46,16 @@ def test_temporary_staging_removes_only_what_was_staged_within_it(spark):
 @pytest.mark.parametrize(("max_rows", "join"), [(1000, "BroadcastHashJoin"), (999, "skew=true")])
 def test_a_lookup_is_broadcast_or_else_split_at_its_hot_key(spark, capsys, max_rows, join):
     session = spark.newSession()
+    session.conf.unset(runtime.SPLIT_SKEW_SETTING)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 1000)
     rows = session.range(100_000, numPartitions=8).withColumn("key", key)
     joined = rows.join(runtime.lookup_table(rows.groupBy("key").count(), max_rows), "key", "left")
-    assert len(joined.collect()) == 100_000
-    joined.explain()
+    by_key = joined.groupBy("key").agg(F.sum("count"))
+    assert len(by_key.collect()) == 1000
+    by_key.explain()
     assert join in capsys.readouterr().out
 
 
