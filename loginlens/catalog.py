@@ -5,6 +5,7 @@ from __future__ import annotations
 from loginlens.plans import (
     alerts,
     classification,
+    daily,
     dashboard,
     detection,
     exploration,
@@ -62,7 +63,9 @@ _JOBS = (
     features.trailing_auth_failures,
     features.feature_means_by_label,
     features.feature_auc,
+    features.profile_settings_sweep,
     incremental.resume_entity_profiles,
+    incremental.resume_profile_habits,
     incremental.append_deviation_features,
     incremental.backfill_deviation_features,
     training_sets.stratified_split,
@@ -81,7 +84,10 @@ _JOBS = (
     alerts.alert_workspace,
     alerts.export_alerts,
     alerts.score_new_sessions,
+    daily.daily_alert_run,
+    daily.daily_backtest,
     dashboard.dashboard_tables,
+    dashboard.review_workload,
     dashboard.search_alerts,
     dashboard.investigate_alert,
     dashboard.entity_history,
@@ -102,6 +108,7 @@ _JOBS = (
     live.stream_entity_features,
     live.stream_entity_profiles,
     live.stream_alerts,
+    live.stream_feed_alerts,
     live.stream_risk_gated_profiles,
 )
 

@@ -70,7 +70,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="*", default=default, help=text)
+        kind = type(default[0]) if default else str
+        command.add_argument(flag, nargs="*", type=kind, default=default, help=text)
     else:
         kind = str if default is None else type(default)
         command.add_argument(flag, type=kind, default=default, help=text)

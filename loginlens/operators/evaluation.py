@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loginlens.functions.clock import day_of
 from loginlens.functions.labels import is_anomalous
 from loginlens.functions.numbers import precision_recall_f1, ratio
-from loginlens.operators.queue import COMPARED_BUDGETS, DEFAULT_BUDGET, AlertQueue
+from loginlens.operators.queue import COMPARED_BUDGETS, DEFAULT_BUDGET, AlertQueue, daily_queues
 from loginlens.operators.sequences import Running, Sequences, stacked
 from loginlens.runtime import checkpointed, concurrently
 
@@ -50,6 +51,34 @@ def compare_detectors(
     )
 
 
+def daily_quality(scored: DataFrame, scores: Mapping[str, str], budget_pct: float) -> DataFrame:
+    """Per calendar day and model, what the day's own queue catches and how much it types right.
+
+    ``scores`` names each model's column; ``scored`` also has ``true_label`` and ``predicted_type``.
+    """
+    is_attack = is_anomalous("true_label")
+
+    def alerts_of(model: str) -> DataFrame:
+        score = F.col(scores[model]).alias("score")
+        rows = scored.select("session_id", "ts", "true_label", "predicted_type", score)
+        return daily_queues(rows, budget_pct).withColumn("model", F.lit(model))
+
+    alerts = stacked(map(alerts_of, scores))
+    days = scored.groupBy(day_of().alias("day")).agg(
+        F.count("*").alias("evaluated"), F.count_if(is_attack).alias("anomalies")
+    )
+    queues = alerts.groupBy("day", "model").agg(
+        F.count("*").alias("n_alerts"),
+        F.count_if(is_attack).alias("caught"),
+        F.count_if(F.col("predicted_type") == F.col("true_label")).alias("typed_right"),
+    )
+    return (
+        queues.join(days, "day")
+        .select("day", "model", "evaluated", "anomalies", "n_alerts", "caught", "typed_right")
+        .withColumns(precision_recall_f1("caught", "n_alerts", "anomalies"))
+    )
+
+
 def queue_confusion(queue: AlertQueue) -> DataFrame:
     """The four counts of sessions by truth and by whether they are in the queue."""
     caught = F.count_if(is_anomalous("true_label"))

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loginlens.functions.clock import minutes, seconds_between, time_literal
+from loginlens.functions.clock import floor_to_minutes, minutes, seconds_between
 from loginlens.functions.geo import great_circle_km
 from loginlens.functions.numbers import at_least, ratio
 from loginlens.operators.history import HISTORY_COLUMNS, History
 from loginlens.operators.profiles import KNOWN_RESOURCE_WEIGHT, confidence, hour_zscore
 from loginlens.operators.sequences import stacked, with_trailing_count
-from loginlens.runtime import lookup_table, staged
 from loginlens.sources.schemas import FEATURE_TABLE
 
 FAILURE_WINDOW_MINUTES = 5
@@ -70,8 +69,8 @@ def with_entity_features(history: History, sessions: DataFrame | None = None) ->
     return described.withColumns(
         {
             **novelty_columns(),
-            "hour_zscore": hour_zscore(),
-            "profile_confidence": confidence(),
+            "hour_zscore": hour_zscore(history.learning),
+            "profile_confidence": confidence(history.learning),
             "auth_success": F.col("auth_success").cast("int"),
         }
     )
@@ -110,32 +109,12 @@ def build_features(
     return with_entity_features(history, counted).select(*FEATURE_TABLE.names, *keep)
 
 
-def repaired_features(
-    stored: DataFrame, sessions: DataFrame, changes: DataFrame, population: DataFrame
-) -> DataFrame:
-    """The feature rows that are new or differ from ``stored`` now that history has changed.
+def near_in_time(sessions: DataFrame, others: DataFrame, direction: int) -> DataFrame:
+    """The sessions within a failure window after (1) or before (-1) ``others`` at their address.
 
-    ``sessions`` is the corrected log. ``changes`` has the entity and time of every session
-    version that entered or left it. Only the changed entities' histories are replayed; other
-    entities' rows can differ only in their failure count, and only after the earliest change.
+    They are matched by time slots, so some that lie up to twice as far off are included.
     """
-    earliest = time_literal(changes.agg(F.min("ts").cast("string")).first()[0])
-    changed_since = lookup_table(
-        changes.groupBy("entity_id").agg(F.min("ts").alias("changed_since"))
-    )
-    stored = stored.where(F.col("ts") >= earliest).select(*FEATURE_TABLE.names)
-    columns = [name for name in FEATURE_TABLE.names if name != "trailing_auth_failures"]
-
-    affected = staged(sessions.select(*FEATURE_INPUTS).join(changed_since, "entity_id"))
-    is_outdated = F.col("ts") >= F.col("changed_since")
-    replayed = with_entity_features(History(affected, population)).where(is_outdated)
-    untouched = stored.join(changed_since, "entity_id", "left").where(~is_outdated.eqNullSafe(True))
-    recent = sessions.where(F.col("ts") >= earliest - minutes(FAILURE_WINDOW_MINUTES))
-    failures = with_trailing_failures(recent.select(*FAILURE_COLUMNS, "auth_success"))
-    return (
-        replayed.select(*columns)
-        .unionByName(untouched.select(*columns))
-        .join(failures.select("session_id", "trailing_auth_failures"), "session_id")
-        .select(*FEATURE_TABLE.names)
-        .subtract(stored)
-    )
+    slot, window = floor_to_minutes(FAILURE_WINDOW_MINUTES), minutes(FAILURE_WINDOW_MINUTES)
+    reached = F.explode(F.array(slot, slot + window * direction)).alias("slot")
+    slots = others.select("source_ip", reached).distinct()
+    return sessions.withColumn("slot", slot).join(slots, slots.columns, "left_semi").drop("slot")

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginlens.functions.clock import day_of
 from loginlens.functions.display import (
     SEVERITY_FLOORS,
     displayed_risk,
@@ -19,6 +20,7 @@ from loginlens.functions.display import (
 from loginlens.functions.labels import is_anomalous
 from loginlens.functions.numbers import precision_recall_f1
 from loginlens.operators.sequences import with_position
+from loginlens.runtime import lookup_table
 
 # A budget is the share of all sessions that analysts have the time to look at.
 Budget = float | Fraction
@@ -40,6 +42,12 @@ def from_percent(budget_pct: float) -> Fraction:
     return Fraction(str(budget_pct)) / 100
 
 
+def check_budget(budget_pct: float) -> None:
+    """Stop at a percentage that no analyst may choose."""
+    if not MIN_BUDGET_PCT <= budget_pct <= MAX_BUDGET_PCT:
+        raise ValueError(f"The budget must be from {MIN_BUDGET_PCT} to {MAX_BUDGET_PCT} percent.")
+
+
 def alert_count(sessions: int, budget: Budget) -> int:
     """The alerts that a budget allows: at least one, and not one short through binary rounding."""
     return min(sessions, max(1, int(sessions * Fraction(str(budget)))))
@@ -103,6 +111,8 @@ class AlertQueue:
         Alerts are counted once, in bands between neighbouring budgets, and the bands are summed.
         ``fp_rate`` is the share of the queue that is false, not the share of normal sessions.
         """
+        if not 0 <= review_threshold <= 1:
+            raise ValueError("The review threshold must be from 0 to 1.")
         budgets = sorted(budgets)
         sizes = [self.size(budget) for budget in budgets]
         risk = displayed_risk(F.col("score"))
@@ -130,6 +140,58 @@ class AlertQueue:
         )
 
 
+def alerts_allowed(sessions: Column, budget_pct: Column) -> Column:
+    """:func:`alert_count` for columns, in exact decimal arithmetic."""
+    share = F.floor(sessions * budget_pct.cast("decimal(12,9)") / 100).cast("long")
+    return F.least(sessions, F.greatest(share, F.lit(1)))
+
+
+def daily_queues(scored: DataFrame, budget_pct: float) -> DataFrame:
+    """Each calendar ``day``'s own queue, with ``alert_rank`` from 1 and its ``day_sessions``.
+
+    As in :meth:`AlertQueue.cut`, a sketch per day spares ranking most of the sessions.
+    """
+    dated = scored.withColumn("day", day_of())
+    level = max(0.0, 1 - budget_pct / 100 - 2 / _SKETCH_ACCURACY)
+    days = dated.groupBy("day").agg(
+        F.count("*").alias("day_sessions"),
+        F.percentile_approx("score", level, _SKETCH_ACCURACY).alias("floor"),
+    )
+    candidates = dated.join(lookup_table(days), "day").where(F.col("score") >= F.col("floor"))
+    ranked = with_position(
+        candidates.withColumn("negated_score", -F.col("score")),
+        key="day",
+        order=("negated_score", "session_id"),
+        name="alert_rank",
+        first=1,
+    )
+    size = alerts_allowed(F.col("day_sessions"), F.lit(budget_pct))
+    return ranked.where(F.col("alert_rank") <= size).drop("negated_score", "floor")
+
+
+def review_counts(scored: DataFrame, views: DataFrame, thresholds_pct: Sequence[int]) -> DataFrame:
+    """Per analyst's view and threshold: the sessions that reach it, and those in the view's queue.
+
+    A queue is a prefix of the ranking, so one scan gives all counts and nothing is ranked.
+    """
+    risk_pct = displayed_risk(F.col("score")).cast("decimal(4,3)") * 100
+    evaluated, *meeting = scored.agg(
+        F.count("*"), *(F.count_if(risk_pct >= threshold) for threshold in thresholds_pct)
+    ).first()
+    levels = [
+        F.struct(F.lit(pct).alias("threshold_pct"), F.lit(count).cast("long").alias("n_meeting"))
+        for pct, count in zip(thresholds_pct, meeting)
+    ]
+    n_alerts = alerts_allowed(F.lit(evaluated).cast("long"), F.col("budget_pct"))
+    return views.select("view_id", n_alerts.alias("n_alerts"), F.inline(F.array(*levels))).select(
+        "view_id",
+        "threshold_pct",
+        "n_alerts",
+        F.least("n_alerts", "n_meeting").alias("n_review"),
+        "n_meeting",
+    )
+
+
 def graded(alerts: DataFrame) -> DataFrame:
     """Add what an analyst sees of each alert's score and time."""
     risk = F.col("risk_score")
@@ -150,13 +212,15 @@ def false_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def kpis_by_budget(scored: DataFrame, log: DataFrame) -> DataFrame:
+def kpis_by_budget(
+    scored: DataFrame, log: DataFrame, review_threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """The dashboard's headline figures for every budget that an analyst can choose."""
     step, widest = from_percent(MIN_BUDGET_PCT), from_percent(MAX_BUDGET_PCT)
     budgets = [step * multiple for multiple in range(1, widest // step + 1)]
     return (
         AlertQueue.cut(scored, widest)
-        .quality(budgets)
+        .quality(budgets, review_threshold)
         .select(
             F.round(F.col("budget") * 1000).cast("int").alias("budget_permille"),
             F.lit(log.count()).cast("long").alias("raw_rows"),

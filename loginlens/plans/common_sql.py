@@ -140,3 +140,18 @@ profiles AS (
     JOIN ordered oldest ON oldest.entity_id = m.entity_id AND oldest.n_obs = 0
     JOIN ordered newest ON newest.entity_id = m.entity_id AND newest.n_obs = m.n_obs - 1
     WHERE m.n_obs = newest.total)"""
+
+HABITS = """habits AS (
+    UNPIVOT (SELECT entity_id, entity_type, ts, session_id,
+                    resource_accessed, auth_method, geo_location FROM s)
+    ON resource_accessed, auth_method, geo_location INTO NAME attribute VALUE value)"""
+
+HABIT_SHARES = """SELECT entity_type, attribute, value, count(*) AS sessions,
+    count(*) / sum(count(*)) OVER (PARTITION BY entity_type, attribute) AS frequency
+FROM habits GROUP BY entity_type, attribute, value"""
+
+HABIT_WEIGHTS = """SELECT entity_id, attribute, value, if(sum(gain) < 1e-12, 0, sum(gain)) AS weight
+FROM (SELECT *, 0.15 * pow(0.85, row_number() OVER (
+          PARTITION BY entity_id, attribute ORDER BY ts DESC, session_id DESC) - 1) AS gain
+      FROM habits)
+GROUP BY ALL"""

@@ -48,11 +48,11 @@ def detector_choices(project: Project) -> dict[str, Any]:
     return read_document(project.spark, project.path(_CHOICES))
 
 
-def _train(project: Project) -> DataFrame:
+def _train(project: Project, **boosting: float) -> DataFrame:
     rows = _split_inputs(project)
     boosted, forest, _ = concurrently(
         project.spark,
-        lambda: _fit_boosted(project, rows, BOOSTED_MODEL),
+        lambda: _fit_boosted(project, rows, BOOSTED_MODEL, Boosting(**boosting)),
         lambda: _fit_forest(project, rows, FOREST_MODEL),
         lambda: project.write("detector_split", rows.select("session_id", "split")),
     )
@@ -84,14 +84,17 @@ def train_detectors(
     iterations: int = Boosting.iterations,
     depth: int = Boosting.depth,
     rate: float = Boosting.rate,
+    exact_splits: bool = Boosting.exact_splits,
 ) -> DataFrame:
     """Train both detectors, compare them at four alert budgets, and pick the primary one.
 
     Reads the stored feature table, building it first if need be. Saves the models under
     ``models``, and writes ``detector_split``, ``held_out_scores`` and ``detector_report``.
     """
-    project = Project.open(spark, data_dir, output_dir, Boosting(iterations, depth, rate))
-    return project.run(DETECTOR_TRAINING)
+    stage = DETECTOR_TRAINING.using(
+        iterations=iterations, depth=depth, rate=rate, exact_splits=exact_splits
+    )
+    return Project.open(spark, data_dir, output_dir).run(stage)
 
 
 def isolation_forest_scores(
@@ -130,8 +133,10 @@ def _split_inputs(project: Project) -> DataFrame:
     return staged(with_detector_split(encoded.select("session_id", "label", "raw_values")))
 
 
-def _fit_boosted(project: Project, rows: DataFrame, save_as: str) -> BoostedDetector:
-    detector = BoostedDetector.fit(rows.where(F.col("split") == TRAIN), project.boosting)
+def _fit_boosted(
+    project: Project, rows: DataFrame, save_as: str, boosting: Boosting = Boosting()
+) -> BoostedDetector:
+    detector = BoostedDetector.fit(rows.where(F.col("split") == TRAIN), boosting)
     detector.save(project.spark, project.path(save_as))
     return detector
 

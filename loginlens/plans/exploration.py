@@ -10,7 +10,7 @@ from loginlens.operators import exploration, quality, sketches
 from loginlens.operators.investigation import technique_summary
 from loginlens.operators.quantiles import sketched_quantiles
 from loginlens.operators.transitions import untouched_resources
-from loginlens.plans.project import Project, Stage
+from loginlens.plans.project import LABELLED_LOG, Project, Stage
 from loginlens.sources.tables import Tables
 
 
@@ -38,7 +38,7 @@ def _explore(project: Project) -> DataFrame:
     return project.write_all("eda", reports)["summary"]
 
 
-EXPLORATION = Stage("eda_report", _explore)
+EXPLORATION = Stage("eda_report", _explore, inputs=LABELLED_LOG)
 
 
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

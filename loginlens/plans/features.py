@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginlens.functions.clock import time_literal
+from loginlens.functions.labels import is_anomalous
 from loginlens.operators import features
+from loginlens.operators.decay import Learning
 from loginlens.operators.evaluation import single_feature_areas
 from loginlens.operators.exploration import feature_means
 from loginlens.operators.history import History, with_previous
 from loginlens.operators.population import POPULATION, type_baselines
+from loginlens.operators.profiles import confidence, hour_zscore
+from loginlens.operators.sequences import stacked
 from loginlens.operators.transitions import transition_table
-from loginlens.plans.project import Project, Stage
-from loginlens.runtime import staged
+from loginlens.plans.project import LABELLED_LOG, Project, Stage
+from loginlens.runtime import concurrently, staged
 from loginlens.sources.schemas import FEATURES, LABELLED_FEATURE_TABLE
 from loginlens.sources.sinks import DatedTable
 from loginlens.sources.tables import Tables
@@ -32,24 +35,31 @@ def feature_population(project: Project) -> DataFrame:
     return project.read("feature_population", POPULATION)
 
 
+def feature_learning(project: Project) -> Learning:
+    """The settings that :func:`feature_table` was built with; the usual ones if it never was."""
+    settings = project.settings(FEATURE_BUILDING)
+    settings.pop("population_until", None)
+    return Learning(**settings)
+
+
 def labelled_features(tables: Tables) -> DataFrame:
     """The rows of :func:`deviation_features`, for a report that does not need them stored."""
     sessions = staged(tables.labelled(*features.FEATURE_INPUTS))
     return features.build_features(History(sessions, type_baselines(sessions)), keep=["label"])
 
 
-def _build(project: Project, population_until: str | None = None) -> DataFrame:
+def _build(project: Project, population_until: str | None = None, **learning: float) -> DataFrame:
     sessions = typical = project.labelled(*features.FEATURE_INPUTS)
     if population_until is not None:
         typical = sessions.where(F.col("ts") < time_literal(population_until))
     population = project.write("feature_population", type_baselines(typical))
-    rows = features.build_features(History(sessions, population), keep=["label"])
-    stored = feature_table(project).replace(rows)
+    history = History(sessions, population, learning=Learning(**learning))
+    stored = feature_table(project).replace(features.build_features(history, keep=["label"]))
     project.write("feature_means", feature_means(stored))
     return stored
 
 
-FEATURE_BUILDING = Stage("deviation_features", _build)
+FEATURE_BUILDING = Stage("deviation_features", _build, inputs=LABELLED_LOG)
 
 
 def deviation_features(
@@ -57,14 +67,20 @@ def deviation_features(
     data_dir: str,
     output_dir: str | None = None,
     population_until: str | None = None,
+    decay: float = Learning.decay,
+    cold_start: int = Learning.cold_start,
 ) -> DataFrame:
     """Build the ten point-in-time features of every labelled session, as the models read them.
 
     Replaces ``deviation_features`` (by date), ``feature_population`` and ``feature_means``. The
     type baselines come from the whole log, or from the sessions before ``population_until``, in
-    which case rows from that time on owe nothing to the future.
+    which case rows from that time on owe nothing to the future. ``decay`` is the weight of the
+    newest session in a profile, which is trusted fully after ``cold_start`` sessions. Jobs that
+    later score sessions in the same output folder use the same two values.
     """
-    stage = replace(FEATURE_BUILDING, job=partial(_build, population_until=population_until))
+    stage = FEATURE_BUILDING.using(
+        population_until=population_until, decay=decay, cold_start=cold_start
+    )
     return Project.open(spark, data_dir, output_dir).run(stage)
 
 
@@ -129,6 +145,61 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_feature_areas(labelled_features(Tables(spark, data_dir)), FEATURES.names)
 
 
+def profile_settings_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    decays: tuple[float, ...] = (0.02, 0.15, 0.4),
+    cold_starts: tuple[int, ...] = (5, 15, 50),
+) -> DataFrame:
+    """Compare profile settings by how well the features that depend on them reveal attacks.
+
+    For each decay (as ``alpha``), cold-start length and feature, gives the feature's mean over
+    normal and over anomalous sessions and its area under the ROC curve. The cold start only blends
+    finished baselines, so histories are gone through once per decay.
+    """
+    columns = ("entity_id", "entity_type", "ts", "resource_accessed", "session_duration")
+    sessions = staged(Tables(spark, data_dir).labelled(*columns))
+    population = staged(type_baselines(sessions))
+    sweeps = (partial(_sweep, sessions, population, decay, cold_starts) for decay in set(decays))
+    return stacked(concurrently(spark, *sweeps))
+
+
+def _sweep(
+    sessions: DataFrame, population: DataFrame, decay: float, cold_starts: tuple[int, ...]
+) -> DataFrame:
+    """A variant of a feature is named ``<feature>:<the cold starts for which it holds>``."""
+    lengths = sorted(set(cold_starts))
+    novelty = features.novelty_columns()["resource_novelty"]
+    variants = {f"resource_novelty:{':'.join(map(str, lengths))}": novelty}
+    for length in lengths:
+        variants[f"hour_zscore:{length}"] = hour_zscore(Learning(decay, length))
+        variants[f"profile_confidence:{length}"] = confidence(Learning(decay, length))
+    described = History(sessions, population, learning=Learning(decay)).before_each(["hour"])
+    values = staged(described.withColumns(variants).select("label", *variants))
+
+    value, name = F.col("value"), F.split("feature", ":")
+    means = (
+        values.unpivot("label", list(variants), "feature", "value")
+        .groupBy("feature")
+        .agg(
+            F.avg(F.when(~is_anomalous(), value)).alias("normal_mean"),
+            F.avg(F.when(is_anomalous(), value)).alias("anomalous_mean"),
+        )
+    )
+    return (
+        single_feature_areas(values, list(variants))
+        .join(means, "feature", "left")
+        .select(
+            F.lit(decay).alias("alpha"),
+            F.explode(F.slice(name, 2, len(lengths)).cast("array<int>")).alias("cold_start"),
+            name[0].alias("feature"),
+            "normal_mean",
+            "anomalous_mean",
+            "auc",
+        )
+    )
+
+
 def _accesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).sessions("entity_id", "ts", "resource_accessed")
 

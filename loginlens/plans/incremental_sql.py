@@ -1,16 +1,31 @@
 """What the jobs in :mod:`loginlens.plans.incremental` return, computed afresh in DuckDB SQL."""
 
-from loginlens.plans.common_sql import FEATURES, LAST_DELIVERIES, POPULATION_OF_STORED_LOG, PROFILES
+from loginlens.plans.common_sql import (
+    FEATURES,
+    HABIT_WEIGHTS,
+    HABITS,
+    LAST_DELIVERIES,
+    POPULATION_OF_STORED_LOG,
+    PROFILES,
+)
+from loginlens.plans.profiles_sql import POPULATION_FREQUENCIES_SQL
 
 _START = f"""WITH RECURSIVE {LAST_DELIVERIES}, {POPULATION_OF_STORED_LOG},
 stored AS (SELECT DISTINCT * FROM access_logs)"""
 
-RESUME_ENTITY_PROFILES_SQL = f"""{_START},
+_RESUMED = f"""{_START},
 applied AS (
     FROM delivered d ANTI JOIN stored USING (session_id)
     WHERE NOT EXISTS (FROM stored o WHERE o.entity_id = d.entity_id AND o.ts >= d.ts)),
-s AS (FROM (FROM stored UNION ALL BY NAME FROM applied)), {PROFILES}
-FROM profiles"""
+s AS (FROM (FROM stored UNION ALL BY NAME FROM applied))"""
+
+RESUME_ENTITY_PROFILES_SQL = f"{_RESUMED}, {PROFILES} FROM profiles"
+
+RESUME_PROFILE_HABITS_SQL = f"""
+SELECT 'entity' AS scope, entity_id AS owner, attribute, value, weight
+FROM ({_RESUMED}, {HABITS} {HABIT_WEIGHTS})
+UNION ALL
+SELECT 'population', entity_type, attribute, value, frequency FROM ({POPULATION_FREQUENCIES_SQL})"""
 
 APPEND_DEVIATION_FEATURES_SQL = f"""{_START},
 appended AS (

@@ -3,38 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loginlens.operators import population, profiles
+from loginlens.operators.decay import Learning
 from loginlens.operators.gating import MAX_SAFE_ZSCORE, gated_baselines
-from loginlens.operators.history import HISTORY_COLUMNS, History
-from loginlens.plans.project import Project, Stage
+from loginlens.operators.history import History
+from loginlens.plans.project import LABELLED_LOG, Project, Stage
 from loginlens.runtime import staged
 from loginlens.sources.tables import Tables
 from loginlens.state import SavedState
 
+ENTITY_STATE = "entity_state"
+
 _MEASURED = ("entity_type", "ts", "session_duration")
 
 
-def _profile(project: Project) -> DataFrame:
-    sessions = project.labelled(*HISTORY_COLUMNS)
-    state = SavedState(project.spark, project.path("entity_state"))
-    state.progress.restart()
-    state.freeze_population(population.type_baselines(sessions))
-    entities = state.save_entities(0, state.history(0, sessions))
-    state.progress.commit(0)
-    return project.write("entity_profiles", profiles.profile_table(entities))
+def _profile(project: Project, **learning: float) -> DataFrame:
+    state = SavedState(project.spark, project.path(ENTITY_STATE))
+    state.start_profiles(project.labelled(*profiles.PROFILE_INPUTS), Learning(**learning))
+    return project.write("entity_profiles", state.profiles.read(0))
 
 
-PROFILING = Stage("entity_profiles", _profile)
+PROFILING = Stage("entity_profiles", _profile, inputs=LABELLED_LOG)
 
 
-def entity_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def entity_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    decay: float = Learning.decay,
+    cold_start: int = Learning.cold_start,
+) -> DataFrame:
     """Profile each entity's recency-weighted behaviour after its last labelled session.
 
-    Writes the rounded table ``entity_profiles`` and the resumable ``entity_state`` behind it.
+    Writes the rounded table ``entity_profiles`` and the ``entity_state`` behind it, with the habits
+    of entities and types, from which the resume jobs go on. ``decay`` is the weight of the newest
+    session, and a profile is trusted fully after ``cold_start`` sessions.
     """
-    return Project.open(spark, data_dir, output_dir).run(PROFILING)
+    stage = PROFILING.using(decay=decay, cold_start=cold_start)
+    return Project.open(spark, data_dir, output_dir).run(stage)
 
 
 def population_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +84,7 @@ def effective_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ema_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each entity's recency-weighted preferences for resources, login methods and places."""
     sessions = Tables(spark, data_dir).sessions("entity_id", "ts", *population.HABIT_COLUMNS)
-    weight = F.col("weight")
-    return profiles.recency_weights(sessions).withColumn(
-        "weight", F.when(weight < profiles.NEGLIGIBLE_WEIGHT, 0.0).otherwise(weight)
-    )
+    return profiles.recency_weights(sessions).withColumn("weight", profiles.reported_weight())
 
 
 def blended_resource_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from loginlens.plans.common_sql import (
     ALL_SESSIONS,
     EFFECTIVE_PROFILE,
+    HABIT_SHARES,
+    HABIT_WEIGHTS,
+    HABITS,
     LABELLED_SESSIONS,
     MOVING_MOMENTS,
     ORDERED,
@@ -13,11 +16,6 @@ from loginlens.plans.common_sql import (
 
 _HISTORIES = f"WITH RECURSIVE {ALL_SESSIONS}, {POPULATION}, {ORDERED}, {MOVING_MOMENTS}"
 
-_HABITS = """habits AS (
-    UNPIVOT (SELECT entity_id, entity_type, ts, session_id,
-                    resource_accessed, auth_method, geo_location FROM s)
-    ON resource_accessed, auth_method, geo_location INTO NAME attribute VALUE value)"""
-
 ENTITY_PROFILES_SQL = f"WITH RECURSIVE {LABELLED_SESSIONS}, {POPULATION}, {PROFILES} FROM profiles"
 
 POPULATION_PROFILE_SQL = f"WITH {ALL_SESSIONS}, {POPULATION} FROM population"
@@ -28,22 +26,14 @@ FROM (SELECT DISTINCT entity_type, ts::DATE AS day FROM s) d
 LEFT JOIN s ON s.entity_type = d.entity_type AND s.ts < d.day
 GROUP BY d.entity_type, day"""
 
-POPULATION_FREQUENCIES_SQL = f"""WITH {ALL_SESSIONS}, {_HABITS}
-SELECT entity_type, attribute, value, count(*) AS sessions,
-    count(*) / sum(count(*)) OVER (PARTITION BY entity_type, attribute) AS frequency
-FROM habits GROUP BY entity_type, attribute, value"""
+POPULATION_FREQUENCIES_SQL = f"WITH {ALL_SESSIONS}, {HABITS} {HABIT_SHARES}"
 
 EMA_BASELINES_SQL = f"""{_HISTORIES}
 SELECT session_id, moments.* FROM ordered JOIN moments USING (entity_id, n_obs)"""
 
 EFFECTIVE_PROFILE_SQL = f"{_HISTORIES}, {EFFECTIVE_PROFILE} FROM effective"
 
-EMA_FREQUENCIES_SQL = f"""WITH {ALL_SESSIONS}, {_HABITS}
-SELECT entity_id, attribute, value, if(sum(gain) < 1e-12, 0, sum(gain)) AS weight
-FROM (SELECT *, 0.15 * pow(0.85, row_number() OVER (
-          PARTITION BY entity_id, attribute ORDER BY ts DESC, session_id DESC) - 1) AS gain
-      FROM habits)
-GROUP BY ALL"""
+EMA_FREQUENCIES_SQL = f"WITH {ALL_SESSIONS}, {HABITS} {HABIT_WEIGHTS}"
 
 BLENDED_RESOURCE_FREQUENCIES_SQL = f"""WITH {ALL_SESSIONS}, {ORDERED},
 entities AS (

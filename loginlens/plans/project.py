@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loginlens.models.boosting import Boosting
 from loginlens.runtime import concurrently, scratch_folder, staged, temporary_staging
 from loginlens.sources.documents import read_document, write_document
 from loginlens.sources.schemas import SESSIONS
@@ -21,46 +20,55 @@ from loginlens.sources.tables import Tables, with_labels
 
 _log = logging.getLogger(__name__)
 
+LABELLED_LOG = ("access_logs", "session_labels")
+
 
 @dataclass(frozen=True)
 class Stage:
     """A job whose stored outputs other jobs read, and the stages whose outputs it ``needs``.
 
     The job returns one of those outputs. ``main_table`` gives the table whose rows the stage's
-    record counts, where that is another one.
+    record counts, where that is another one. ``inputs`` names the input tables that the job reads.
+    ``settings`` are its keyword arguments; without them, it keeps those of its last run.
     """
 
     name: str
-    job: Callable[[Project], DataFrame]
+    job: Callable[..., DataFrame]
     needs: tuple[Stage, ...] = ()
     main_table: Callable[[Project], DataFrame] | None = None
+    inputs: tuple[str, ...] = ()
+    settings: Mapping[str, Any] | None = None
+
+    def using(self, **settings: Any) -> Stage:
+        """The stage, counting as finished only if it ran with these settings."""
+        return replace(self, settings=settings)
 
 
 @dataclass(frozen=True)
 class Project:
     """A folder of input tables and a folder of outputs.
 
-    With ``from_stored_sessions``, jobs read the deduplicated session table among the outputs
-    instead of the raw log. ``attempt`` is noted on every stage that this instance finishes.
+    A stage whose input files have changed is run again, unless ``keeps_stale`` asks for just a
+    warning. With ``from_stored_sessions``, jobs read the deduplicated session table among the
+    outputs instead of the raw log. ``attempt`` is noted on every stage that this instance finishes.
     """
 
     tables: Tables
     output_dir: str
-    boosting: Boosting = Boosting()
+    keeps_stale: bool = False
     from_stored_sessions: bool = False
     attempt: int = 1
+    _versions: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        output_dir: str | None = None,
-        boosting: Boosting = Boosting(),
-    ) -> Project:
+    def open(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Project:
         """Without ``output_dir``, outputs go to a new folder under ``spark.checkpoint.dir``."""
-        output_dir = output_dir or scratch_folder(spark, "project")
-        return cls(Tables(spark, data_dir), output_dir, boosting)
+        return cls(Tables(spark, data_dir), output_dir or scratch_folder(spark, "project"))
+
+    @classmethod
+    def serving(cls, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Project:
+        """Like :meth:`open`, for jobs that must go on with the saved models while the log grows."""
+        return replace(cls.open(spark, data_dir, output_dir), keeps_stale=True)
 
     @property
     def spark(self) -> SparkSession:
@@ -109,13 +117,16 @@ class Project:
         """
         self.ensure(*stage.needs)
         _log.info("Starting %s in %s", stage.name, self.output_dir)
-        write_document(self.spark, self._record_path(stage), {})
+        settings, inputs = self.settings(stage), self._input_versions(stage)
+        write_document(self.spark, self._record_path(stage), {"settings": settings})
         with temporary_staging(self.spark):
-            result = stage.job(self)
+            result = stage.job(self, **settings)
         main_table = stage.main_table(self) if stage.main_table else result
         record = {
             "run_id": uuid.uuid4().hex,
             "built_on": self._run_ids(stage.needs),
+            "inputs": inputs,
+            "settings": settings,
             "rows_written": main_table.count(),
             "attempt": self.attempt,
         }
@@ -131,9 +142,29 @@ class Project:
         concurrently(self.spark, *(partial(self.run, stage) for stage in unfinished))
 
     def record(self, stage: Stage) -> dict[str, Any] | None:
-        """A finished stage's record; ``None`` if it is unfinished or its inputs were rebuilt."""
-        record = read_document(self.spark, self._record_path(stage))
-        return record if record and record["built_on"] == self._run_ids(stage.needs) else None
+        """A finished stage's record; ``None`` if it is unfinished or what it rests on changed."""
+        record = read_document(self.spark, self._record_path(stage)) or {}
+        if record.get("built_on") != self._run_ids(stage.needs):
+            return None
+        if stage.settings not in (None, record.get("settings")):
+            return None
+        if record.get("inputs") != self._input_versions(stage):
+            _log.warning("%s was built from other input: %s", stage.name, record.get("inputs"))
+            return record if self.keeps_stale else None
+        return record
+
+    def settings(self, stage: Stage) -> dict[str, Any]:
+        """The settings that the stage asks for or, failing that, those of its last run."""
+        if stage.settings is not None:
+            return dict(stage.settings)
+        return (read_document(self.spark, self._record_path(stage)) or {}).get("settings", {})
+
+    def _input_versions(self, stage: Stage) -> list[str]:
+        """Each table is listed once, so all stages of a run agree on what it holds."""
+        for name in stage.inputs:
+            if name not in self._versions:
+                self._versions.setdefault(name, self.tables.version(name))
+        return [self._versions[name] for name in stage.inputs]
 
     def _run_ids(self, stages: tuple[Stage, ...]) -> list[str | None]:
         return [(self.record(stage) or {}).get("run_id") for stage in stages]

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loginlens.sources.documents import exists, read_document, write_document
+from loginlens.sources.lookups import could_be_among
 from loginlens.sources.schemas import LONG, record
 from loginlens.sources.sinks import empty_table, write_table
 
@@ -96,41 +97,52 @@ class ReplacedTable:
 class UpsertedTable:
     """Long-lived state with one row per ``key``, of which a step changes only a little.
 
-    A step stores just its changed rows. Every ``cycle`` steps the whole table is written out
-    instead, which bounds both the folders that a reader merges and the space that they take.
+    Step 0 is stored once and for all. A later step stores its changed rows, together with those of
+    the steps before it in the manner of a binary counter: every second step takes in one, every
+    fourth three, and so on. After n steps there are log2(n) folders, and no row has been rewritten
+    more often than that. Files are sorted by key.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    cycle: int = 16
 
     def write(self, step: int, changed: DataFrame) -> DataFrame:
-        """Insert or replace rows by key, and return the stored rows, which include these."""
-        rows = changed.select(*self.schema.names)
-        if step > 0 and step % self.cycle == 0:
-            newest = rows.withColumn("slot", F.lit(2 * self.cycle))
-            rows = self._latest(self._slots(step - 1).unionByName(newest))
-        return write_table(rows, self._slot_path(step))
-
-    def read(self, step: int, only: DataFrame | None = None) -> DataFrame:
-        """The table after ``step``; ``only`` limits it to some values of its key columns."""
+        """Insert or replace rows by key, and return these rows as stored."""
+        rows = changed.select(*self.schema.names, F.lit(step).cast(LONG).alias("step"))
+        span = step & -step
+        if span > 1:
+            rows = self._latest(self._folders(_powers_of_two(span - 1)).unionByName(rows))
+        stored = write_table(rows.sortWithinPartitions(*self.key), f"{self.path}/{span}")
+        return stored.where(F.col("step") == step).drop("step")
+
+    def read(
+        self, step: int, only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table after ``step``; ``only`` and ``where`` limit it by its key columns."""
         if step == NOT_STARTED:
             return empty_table(self.spark, self.schema)
-        rows = self._slots(step)
+        rows = self._folders([0, *_powers_of_two(step)])
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
-        return (self._latest(rows) if step % self.cycle else rows).select(*self.schema.names)
+        return (self._latest(rows) if step else rows).select(*self.schema.names)
 
-    def _slots(self, step: int) -> DataFrame:
-        paths = map(self._slot_path, range(step - step % self.cycle, step + 1))
-        reader = self.spark.read.schema(record(self.schema, slot=LONG))
-        return reader.option("basePath", self.path).parquet(*paths)
+    def look_up(self, step: int, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of the stored table ``wanted``, skipping what pages it can."""
+        return self.read(step, wanted.select(*self.key), could_be_among(wanted, self.key[0]))
 
-    def _slot_path(self, step: int) -> str:
-        return f"{self.path}/slot={step % (2 * self.cycle)}"
+    def _folders(self, spans: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(record(self.schema, step=LONG))
+        return reader.parquet(*(f"{self.path}/{span}" for span in spans))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*self.schema.names), "slot")
+        row = F.max_by(F.struct(*self.schema.names, "step"), "step")
         return versions.groupBy(*self.key).agg(row.alias("row")).select("row.*")
+
+
+def _powers_of_two(total: int) -> list[int]:
+    """The distinct powers of two that add up to ``total``."""
+    return [2**bit for bit in range(total.bit_length()) if total >> bit & 1]

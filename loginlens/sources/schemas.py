@@ -82,6 +82,7 @@ INPUT_TABLES = {
     "access_logs": SESSIONS,
     "session_labels": LABELS,
     "session_feed": DELIVERIES,
+    "feed_labels": LABELS,
     "access_log_lines": CSV_LINES,
     "resource_catalog": RESOURCE_CATALOG,
     "analyst_views": ANALYST_VIEWS,

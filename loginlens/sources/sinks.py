@@ -14,6 +14,7 @@ from loginlens.functions.clock import day_of
 from loginlens.functions.csv_text import CSV_DIALECT
 from loginlens.runtime import staged, temporary_staging
 from loginlens.sources.documents import exists, read_document, write_document
+from loginlens.sources.lookups import could_be_among
 from loginlens.sources.schemas import record
 
 DATE_COLUMN = "session_date"
@@ -78,10 +79,12 @@ class DatedTable:
         """The stored rows with the ids of ``sessions``.
 
         A correction may move a session to another date, so all dates are searched, but on the id
-        column alone. Whole rows are then read from just the dates that have a match.
+        column alone, by which files are sorted. Whole rows are read from the dates that match.
         """
-        matches = self._read_dated(self.path).join(sessions, "session_id", "left_semi")
-        found = self.read(_distinct_dates(matches, F.col(DATE_COLUMN)))
+        could_match = could_be_among(sessions, "session_id")
+        candidates = self._read_dated(self.path).where(could_match)
+        matches = candidates.join(sessions, "session_id", "left_semi")
+        found = self.read(distinct_dates(matches, F.col(DATE_COLUMN))).where(could_match)
         return found.join(sessions, "session_id", "left_semi").select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -94,9 +97,6 @@ class DatedTable:
 
         ``merge(stored, incoming)`` decides the new rows from the stored versions of the incoming
         sessions; by default the incoming ones win. Dates on which nothing changes are left alone.
-
-        Swapping partitions is not atomic. The new contents of the changed dates are therefore
-        written beside the table first, and a run that stopped halfway is finished by the next.
         """
         rows = rows.select(*self.schema.names)
         if not self.exists():
@@ -110,11 +110,18 @@ class DatedTable:
             merged = merge(stored, incoming).select(*self.schema.names) if merge else incoming
             changed = staged(merged.subtract(stored))
             outdated = stored.join(changed, "session_id", "left_semi")
-            dates = _distinct_dates(changed.unionByName(outdated), day_of())
-            if not dates:
-                return
-            kept = self.read(dates).join(changed, "session_id", "left_anti")
-            self._write_dated(kept.unionByName(changed), self._pending, "static")
+            if dates := distinct_dates(changed.unionByName(outdated), day_of()):
+                kept = self.read(dates).join(changed, "session_id", "left_anti")
+                self.replace_dates(dates, kept.unionByName(changed))
+
+    def replace_dates(self, dates: Sequence[date], rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of some dates.
+
+        Swapping partitions is not atomic. The new contents are therefore written beside the table
+        first, and a run that stopped halfway is finished by the next.
+        """
+        self.recover()
+        self._write_dated(rows, self._pending, "static")
         folders = [f"{DATE_COLUMN}={day}" for day in dates]
         emptied = [name for name in folders if not exists(self.spark, f"{self._pending}/{name}")]
         write_document(self.spark, self._journal, {"emptied": emptied})
@@ -152,6 +159,7 @@ class DatedTable:
         (
             rows.select(*self.schema.names, day_of().alias(DATE_COLUMN))
             .hint("rebalance", DATE_COLUMN)
+            .sortWithinPartitions(DATE_COLUMN, "session_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(DATE_COLUMN)
@@ -159,5 +167,6 @@ class DatedTable:
         )
 
 
-def _distinct_dates(rows: DataFrame, day: Column) -> list[date]:
+def distinct_dates(rows: DataFrame, day: Column) -> list[date]:
+    """The values that ``day`` takes, in order."""
     return sorted(row.day for row in rows.select(day.alias("day")).distinct().collect())

@@ -11,7 +11,7 @@ from loginlens.functions.csv_text import CSV_DIALECT, header_name, typed_value
 from loginlens.functions.geo import known
 from loginlens.functions.labels import is_anomalous
 from loginlens.runtime import staged
-from loginlens.sources.documents import exists
+from loginlens.sources.documents import exists, hadoop_path
 from loginlens.sources.schemas import ARRIVAL_ORDER, INPUT_TABLES, SESSIONS, require_columns
 
 
@@ -47,6 +47,14 @@ class Tables:
             table = self.as_stored(name).withColumns(typed)
         return table.select(*declared.names)
 
+    def version(self, name: str) -> str:
+        """A table's location and a digest of its files' names, sizes and times. No row is read."""
+        path = f"{self.folder}/{name}.{'parquet' if self._is_parquet(name) else 'csv'}"
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        file_system, location = hadoop_path(self.spark, path)
+        return f"{file_system.makeQualified(location)}#{digest}"
+
     def sessions(self, *columns: str) -> DataFrame:
         """Each session once, with its id and ``columns`` (all, if none are named)."""
         wanted = dict.fromkeys(("session_id", *(columns or SESSIONS.names)))

@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginlens.functions.clock import minutes, time_literal
+from loginlens.operators.decay import Learning
 from loginlens.operators.entity_state import ENTITIES, TRANSITION, TRANSITIONS, EntityState
 from loginlens.operators.features import FAILURE_COLUMNS, FAILURE_WINDOW_MINUTES, failed_logins
 from loginlens.operators.history import History
-from loginlens.operators.population import POPULATION
-from loginlens.operators.profiles import PROFILE_TABLE, profile_table
+from loginlens.operators.population import POPULATION, type_baselines, type_frequencies
+from loginlens.operators.profiles import HABITS, PROFILE_TABLE, continued_habits, profile_table
 from loginlens.runtime import concurrently, lookup_table
-from loginlens.sources.increments import (
-    NOT_STARTED,
-    AppendedTable,
-    Progress,
-    ReplacedTable,
-    UpsertedTable,
-)
-from loginlens.sources.schemas import TEXT, TIME, record
+from loginlens.sources.documents import read_document, write_document
+from loginlens.sources.increments import NOT_STARTED, Progress, ReplacedTable, UpsertedTable
+from loginlens.sources.schemas import REAL, TEXT, TIME, record
 from loginlens.sources.sinks import write_table
 
+LOGINS = record(session_id=TEXT, source_ip=TEXT, ts=TIME)
+
+_TYPE_HABITS = record(entity_type=TEXT, attribute=TEXT, value=TEXT, frequency=REAL)
+
 
 class SavedState:
     """Entity and address tables in one folder, advanced in steps and committed via ``progress``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        def upserted(name, schema, *key):
+            return UpsertedTable(spark, f"{path}/{name}", schema, key)
+
         self.spark = spark
+        self.path = path
         self.progress = Progress(spark, f"{path}/progress")
-        self.profiles = UpsertedTable(spark, f"{path}/profiles", PROFILE_TABLE, ["entity_id"])
-        self.session_ids = AppendedTable(spark, f"{path}/session_ids", record(session_id=TEXT))
-        self.recent_failures = ReplacedTable(
-            spark, f"{path}/recent_failures", record(session_id=TEXT, source_ip=TEXT, ts=TIME)
-        )
-        self._population_path = f"{path}/population"
-        self._entities = UpsertedTable(spark, f"{path}/entities", ENTITIES, ["entity_id"])
-        self._transitions = UpsertedTable(
-            spark, f"{path}/transitions", TRANSITIONS, ["entity_id", *TRANSITION]
-        )
+        self.profiles = upserted("profiles", PROFILE_TABLE, "entity_id")
+        self.habits = upserted("habits", HABITS, "entity_id", "attribute", "value")
+        self.session_ids = upserted("session_ids", record(session_id=TEXT), "session_id")
+        self.recent_failures = ReplacedTable(spark, f"{path}/recent_failures", LOGINS)
+        self._entities = upserted("entities", ENTITIES, "entity_id")
+        self._transitions = upserted("transitions", TRANSITIONS, "entity_id", *TRANSITION)
+
+    def freeze(self, population: DataFrame, learning: Learning = Learning()) -> None:
+        """Store the baselines and the settings that every step will use."""
+        write_table(population, f"{self.path}/population")
+        write_document(self.spark, f"{self.path}/learning.json", asdict(learning))
 
     def population(self) -> DataFrame:
         """The frozen baselines of the entity types."""
-        return self.spark.read.schema(POPULATION).parquet(self._population_path)
+        return self.spark.read.schema(POPULATION).parquet(f"{self.path}/population")
+
+    def learning(self) -> Learning:
+        """The frozen settings."""
+        return Learning(**read_document(self.spark, f"{self.path}/learning.json"))
 
-    def freeze_population(self, population: DataFrame) -> None:
-        """Store the baselines that every step will use."""
-        write_table(population, self._population_path)
+    def type_habits(self) -> DataFrame:
+        """The frozen ``frequency`` of each resource, login method and place per entity type."""
+        return self.spark.read.schema(_TYPE_HABITS).parquet(f"{self.path}/type_habits")
 
     def entities(self, step: int, acting_in: DataFrame | None = None) -> EntityState:
         """The state after ``step``, of all entities or of those ``acting_in`` some sessions."""
@@ -63,11 +74,10 @@ class SavedState:
         """The ``sessions`` of ``step``, following the state that the step before left."""
         is_first_step = step - 1 == NOT_STARTED
         saved = None if is_first_step else self.entities(step - 1, sessions)
-        return History(sessions, self.population(), saved)
+        return History(sessions, self.population(), saved, learning=self.learning())
 
-    def save_entities(self, step: int, history: History) -> EntityState:
+    def save_entities(self, step: int, changed: EntityState) -> EntityState:
         """Store the new state of the entities that ``step`` touched, and return it as stored."""
-        changed = history.final_state()
         entities, transitions = concurrently(
             self.spark,
             lambda: self._entities.write(step, changed.entities),
@@ -75,9 +85,31 @@ class SavedState:
         )
         return EntityState(entities, transitions)
 
-    def save_profiles(self, step: int, history: History) -> None:
-        """Like :meth:`save_entities`, but also upsert their rows of the profile table."""
-        self.profiles.write(step, profile_table(self.save_entities(step, history)))
+    def start_profiles(self, sessions: DataFrame, learning: Learning) -> None:
+        """Begin anew, with complete profiles and baselines from some stored, distinct sessions."""
+        self.progress.restart()
+        self.freeze(type_baselines(sessions), learning)
+        concurrently(
+            self.spark,
+            lambda: write_table(type_frequencies(sessions), f"{self.path}/type_habits"),
+            lambda: self.save_profiles(0, sessions),
+            lambda: self.session_ids.write(0, sessions),
+        )
+        self.progress.commit(0)
+
+    def save_profiles(self, step: int, sessions: DataFrame) -> None:
+        """Apply stored sessions to their entities' state, habits and rows of the profile table."""
+        learning = self.learning()
+
+        def save_baselines() -> None:
+            changed = self.save_entities(step, self.history(step, sessions).final_state())
+            self.profiles.write(step, profile_table(changed, learning))
+
+        def save_habits() -> None:
+            saved = self.habits.read(step - 1, sessions.select("entity_id").distinct())
+            self.habits.write(step, continued_habits(saved, sessions, learning))
+
+        concurrently(self.spark, save_baselines, save_habits)
 
     def save_recent_failures(self, step: int, sessions: DataFrame, until: str | None) -> None:
         """Keep the failed logins that a session from ``until`` on could still count."""
@@ -91,7 +123,7 @@ class SavedState:
 
     def with_is_known(self, step: int, sessions: DataFrame) -> DataFrame:
         """Add ``is_known``: whether a step up to ``step`` already took in this session id."""
-        known = self.session_ids.read(step).join(sessions, "session_id", "left_semi")
+        known = self.session_ids.look_up(step, sessions)
         marked = sessions.join(known.withColumn("is_known", F.lit(True)), "session_id", "left")
         return marked.fillna(False, ["is_known"])
 

@@ -21,7 +21,6 @@ from loginlens.sources.schemas import (
     TIME,
     record,
 )
-from loginlens.sources.sinks import DatedTable
 from loginlens.sources.tables import last_deliveries, with_known_positions
 from loginlens.streaming.jobs import Notes, StreamingJob
 
@@ -32,7 +31,7 @@ RELEASED_SESSIONS = record(DELIVERIES, position=LONG, time_since_last_hr=REAL)
 
 _STATUSES = record(delivery_id=LONG, session_id=TEXT, entity_id=TEXT, status=TEXT)
 _CURSORS = record(entity_id=TEXT, newest_ts=TIME, released=LONG, last_released_ts=TIME)
-_SESSION_OF_ENTITY = ["entity_id", "session_id"]
+_SEEN = record(session_id=TEXT, entity_id=TEXT)
 
 
 class SessionUpsertStream(StreamingJob):
@@ -42,30 +41,24 @@ class SessionUpsertStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         super().__init__(spark, inbox, output_dir)
-        schema = record(DELIVERIES, deliveries=LONG, step=LONG)
-        self._sessions = DatedTable(spark, f"{output_dir}/sessions", schema)
+        schema = record(DELIVERIES, deliveries=LONG)
+        self._sessions = UpsertedTable(spark, f"{output_dir}/sessions", schema, ["session_id"])
 
     def process(self, batch: DataFrame, step: int, notes: Notes) -> None:
-        newest = last_deliveries(with_known_positions(batch)).withColumn("step", F.lit(step))
-        self._sessions.upsert(newest, _merge_deliveries)
+        incoming = staged(last_deliveries(with_known_positions(batch)))
+        merged = (
+            self._sessions.look_up(step - 1, incoming)
+            .unionByName(incoming)
+            .groupBy("session_id")
+            .agg(
+                F.max_by(F.struct(*DELIVERIES.names), F.struct(*ARRIVAL_ORDER)).alias("last"),
+                F.sum("deliveries").alias("deliveries"),
+            )
+        )
+        self._sessions.write(step, merged.select("last.*", "deliveries"))
 
     def result(self) -> DataFrame:
-        return self._sessions.read().select(*SESSIONS.names, "delivery_id", "deliveries")
-
-
-def _merge_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """A stored row notes the last step that it took in, so a replay is not counted twice."""
-    unseen = incoming.join(stored, ["session_id", "step"], "left_anti")
-    return (
-        stored.unionByName(unseen)
-        .groupBy("session_id")
-        .agg(
-            F.max_by(F.struct(*DELIVERIES.names), F.struct(*ARRIVAL_ORDER)).alias("last"),
-            F.sum("deliveries").alias("deliveries"),
-            F.max("step").alias("step"),
-        )
-        .select("last.*", "deliveries", "step")
-    )
+        return self._sessions.read(self.step).select(*SESSIONS.names, "delivery_id", "deliveries")
 
 
 class ReorderStream(StreamingJob):
@@ -84,6 +77,7 @@ class ReorderStream(StreamingJob):
         self._released = self.appended_table("released", RELEASED_SESSIONS)
         self._late = self.appended_table("late", DELIVERIES)
         self._held = ReplacedTable(spark, f"{output_dir}/state/held", DELIVERIES)
+        self._seen = UpsertedTable(spark, f"{output_dir}/state/seen", _SEEN, _SEEN.names)
         self._cursors = UpsertedTable(spark, f"{output_dir}/state/cursors", _CURSORS, ["entity_id"])
 
     def process(self, batch: DataFrame, step: int, notes: Notes) -> Notes:
@@ -95,6 +89,7 @@ class ReorderStream(StreamingJob):
             self.spark,
             lambda: self._late.write(step, judged.where(F.col("status") == "late")).count(),
             lambda: self._statuses.write(step, judged),
+            lambda: self._seen.write(step, judged.where(F.col("status") != "repeat")),
             lambda: self._release(waiting, step, is_certain),
         )
         return {"late_deliveries": notes.get("late_deliveries", 0) + late}
@@ -126,10 +121,9 @@ class ReorderStream(StreamingJob):
     def _with_status(self, deliveries: DataFrame, step: int) -> DataFrame:
         """A late delivery never raises the newest time, so a running maximum decides lateness."""
         first_in_batch = F.min_by("delivery_id", F.struct(*ARRIVAL_ORDER)).alias("delivery_id")
-        sessions = staged(deliveries.groupBy(*_SESSION_OF_ENTITY).agg(first_in_batch))
-        seen = self._statuses.read(step - 1).join(sessions, _SESSION_OF_ENTITY, "left_semi")
+        sessions = staged(deliveries.groupBy(*_SEEN.names).agg(first_in_batch))
         firsts = (
-            sessions.join(seen, _SESSION_OF_ENTITY, "left_anti")
+            sessions.join(self._seen.look_up(step - 1, sessions), _SEEN.names, "left_anti")
             .join(self._cursors_of(deliveries, step), "entity_id", "left")
             .select("delivery_id", "newest_ts", F.lit(True).alias("is_first"))
         )

@@ -16,10 +16,10 @@ from loginlens.operators.features import (
     failed_logins,
     with_trailing_failures,
 )
-from loginlens.runtime import staged
+from loginlens.runtime import concurrently, lookup_table, staged
 from loginlens.sources.increments import ReplacedTable
 from loginlens.sources.schemas import LONG, TEXT, TIME, record
-from loginlens.streaming.jobs import Notes, StreamingJob, TimeOrderedJob
+from loginlens.streaming.jobs import AddressOrder, Notes, StreamingJob, TimeOrderedJob
 
 FAILURE_COUNTS = record(session_id=TEXT, source_ip=TEXT, ts=TIME, trailing_auth_failures=LONG)
 WINDOW_COUNTS = record(source_ip=TEXT, window_start=TIME, window_end=TIME, failures=LONG)
@@ -31,7 +31,7 @@ WINDOW_PATIENCE = "10 minutes"
 class AddressFailureStream(TimeOrderedJob):
     """Count, for each arriving session, the recent failed logins from its address.
 
-    The state is just the failures of the last five minutes, so idle addresses cost nothing.
+    The state is just the logins of the last two micro-batches, so idle addresses cost nothing.
     """
 
     columns = (*FAILURE_COLUMNS, "auth_success")
@@ -39,11 +39,18 @@ class AddressFailureStream(TimeOrderedJob):
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         super().__init__(spark, inbox, output_dir)
         self._counts = self.appended_table("failure_counts", FAILURE_COUNTS)
+        self._addresses = AddressOrder(self.state)
 
-    def advance(self, sessions: DataFrame, step: int, until: str | None) -> None:
+    def judge_order(self, sessions: DataFrame, step: int, horizon: str | None) -> DataFrame:
+        return self._addresses.judge(sessions, step, horizon)
+
+    def advance(self, sessions: DataFrame, step: int, horizon: str | None) -> None:
         earlier = self.state.recent_failures.read(step - 1)
-        self._counts.write(step, with_trailing_failures(sessions, earlier))
-        self.state.save_recent_failures(step, sessions, until)
+        concurrently(
+            self.spark,
+            lambda: self._counts.write(step, with_trailing_failures(sessions, earlier)),
+            lambda: self._addresses.save(sessions, step, horizon),
+        )
 
     def result(self) -> DataFrame:
         return self._counts.read(self.step)
@@ -114,15 +121,24 @@ class BruteForceStream(TimeOrderedJob):
         self._reports = self.appended_table("incidents", signatures.BURSTS)
         self._open = ReplacedTable(spark, f"{output_dir}/state/open_bursts", signatures.BURSTS)
 
-    def advance(self, sessions: DataFrame, step: int, until: str | None) -> None:
+    def judge_order(self, sessions: DataFrame, step: int, horizon: str | None) -> DataFrame:
+        target = ["source_ip", "entity_id"]
+        ends = self._open.read(step - 1).groupBy(*target).agg(F.max("burst_end").alias("end"))
+        is_behind = (F.col("ts") <= F.col("end")) | (F.col("ts") < time_literal(horizon))
+        is_overdue = ~F.col("auth_success") & is_behind.eqNullSafe(True)
+        marked = sessions.join(lookup_table(ends), target, "left")
+        return marked.withColumn("is_overdue", is_overdue)
+
+    def advance(self, sessions: DataFrame, step: int, horizon: str | None) -> None:
         carried = self._open.read(step - 1)
         bursts = staged(
             signatures.join_runs(carried.unionByName(signatures.failure_runs(sessions)))
         )
         incidents = bursts.where(F.col("failures") >= signatures.BURST_MIN_FAILURES)
         self._reports.write(step, incidents.subtract(carried))
-        still_open_from = time_literal(until) - minutes(signatures.BURST_GAP_MINUTES)
-        self._open.write(step, bursts.where(F.col("burst_end") >= still_open_from))
+        still_open_from = time_literal(horizon) - minutes(signatures.BURST_GAP_MINUTES)
+        is_closed = (F.col("burst_end") < still_open_from).eqNullSafe(True)
+        self._open.write(step, bursts.where(~is_closed))
 
     def open_bursts(self) -> DataFrame:
         """The runs of failures, of any length, that the next micro-batch could extend."""

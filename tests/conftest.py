@@ -14,6 +14,12 @@ from tests.support.rows import write_tables
 SHORT_SLICE_ROWS = "5"
 
 
+def sample_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -31,12 +37,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Builders for input rows. Every account, address and device here is made up for the tests."""
 
+import csv
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -52,6 +53,14 @@ def write_parquet(path, rows, schema):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
 
 
+def write_collector_file(path, rows):
+    """Dictionaries as a collector's CSV file."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file)
+        writer.writerow("timestamp" if name == "ts" else name for name in rows[0])
+        writer.writerows(row.values() for row in rows)
+
+
 def write_tables(folder, **tables):
     """A data folder with the given tables; the others are empty."""
     for name, schema in INPUT_TABLES.items():

@@ -21,4 +21,5 @@ def sql_of(job):
 @pytest.mark.parametrize("job", [job for job in JOBS.values() if sql_of(job)])
 def test_job_matches_its_sql(request, job_results, job, tables):
     expected = run_sql(request.getfixturevalue(tables), sql_of(job))
+    assert expected or tables != "awkward", "The awkward tables must give every job some rows."
     assert_same_rows(job_results[job, tables].result(), expected)

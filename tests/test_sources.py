@@ -5,26 +5,19 @@ import csv
 import pytest
 from pyspark.sql.types import StructType
 
-from loginlens.plans.loading import ingest_access_logs
+from loginlens.plans.loading import ingest_access_logs, ingest_quarantine
 from loginlens.sources.csv_files import read_csv_lines
 from loginlens.sources.increments import NOT_STARTED, AppendedTable, Progress, UpsertedTable
 from loginlens.sources.schemas import LONG, SESSIONS, TEXT, SchemaError, record
 from loginlens.sources.sinks import DatedTable, write_csv
 from loginlens.sources.tables import Tables
 from tests.support.compare import assert_same_rows, by_key, data_files
-from tests.support.rows import frame, session, write_parquet
+from tests.support.rows import frame, session, write_collector_file, write_parquet
 
 DAY = 24 * 60
 COUNTERS = record(name=TEXT, value=LONG)
 
 
-def write_collector_file(path, rows):
-    with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.writer(file)
-        writer.writerow("timestamp" if name == "ts" else name for name in rows[0])
-        writer.writerows(row.values() for row in rows)
-
-
 @pytest.fixture
 def three_days(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "sessions"), SESSIONS)
@@ -60,6 +53,21 @@ def test_a_later_load_adds_to_the_earlier_ones(spark, tmp_path):
     assert_same_rows(loaded, [session("a"), session("b", DAY)])
 
 
+@pytest.mark.parametrize("order", ["abb", "bab"])
+def test_over_all_loads_each_line_is_loaded_or_quarantined_once(spark, tmp_path, order):
+    write_collector_file(tmp_path / "a.csv", [session("both"), session("bad", lat="north")])
+    write_collector_file(tmp_path / "b.csv", [session("both", DAY), session("b"), session("")])
+    for name in order:
+        listed = ingest_quarantine(spark, str(tmp_path), str(tmp_path / "out"), f"{name}.csv")
+    assert sorted((row.file_name[-5:], row.line_no, row.reason) for row in listed.collect()) == [
+        ("a.csv", 3, "bad_value"),
+        ("b.csv", 2, "duplicate"),
+        ("b.csv", 4, "missing_value"),
+    ]
+    loaded = Tables(spark, str(tmp_path / "out/ingested")).read("access_logs")
+    assert_same_rows(loaded, [session("both"), session("b")])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -106,16 +114,28 @@ def test_an_upsert_that_stops_while_swapping_dates_is_finished(spark, three_days
     assert sorted(by_key(three_days.read(), "session_id", "ts")) == ["new", "s0", "s1", "s2"]
 
 
-def test_an_upserted_table_stays_right_through_several_cycles(spark, tmp_path):
-    table, expected = UpsertedTable(spark, str(tmp_path), COUNTERS, ["name"], cycle=2), {}
+def test_an_upserted_table_stays_right_through_several_merges(spark, tmp_path):
+    table, expected = UpsertedTable(spark, str(tmp_path), COUNTERS, ["name"]), {}
     for step, name in enumerate(["a", None, "b", "b", None, "c", "b"]):
-        table.write(step, frame(spark, [{"name": name, "value": step}], COUNTERS))
+        changed = [{"name": name, "value": step}]
+        assert_same_rows(table.write(step, frame(spark, changed, COUNTERS)), changed)
         assert by_key(table.read(step - 1), "name", "value") == expected
         expected[name] = step
         assert_same_rows(table.read(step), [{"name": n, "value": v} for n, v in expected.items()])
     assert len(list(tmp_path.iterdir())) == 4
 
 
+@pytest.mark.parametrize("n_wanted", [0, 3, 200])
+def test_a_look_up_finds_its_keys_and_tells_the_scan(spark, tmp_path, capsys, n_wanted):
+    rows = [{"name": f"key{number:04}", "value": number} for number in range(1000)]
+    table = UpsertedTable(spark, str(tmp_path), COUNTERS, ["name"])
+    table.write(0, frame(spark, rows, COUNTERS))
+    found = table.look_up(0, frame(spark, rows[::4][:n_wanted], COUNTERS))
+    found.explain("formatted")
+    assert n_wanted == 0 or "(name,key0000)" in capsys.readouterr().out
+    assert_same_rows(found, rows[::4][:n_wanted])
+
+
 def test_a_step_counts_only_once_and_only_when_it_is_reached(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path), COUNTERS)
     for step in (0, 1, 1):

@@ -15,6 +15,7 @@ from loginlens.operators.history import History
 from loginlens.operators.population import type_baselines
 from loginlens.operators.profiles import profile_table
 from loginlens.plans.features_sql import TRAILING_AUTH_FAILURES_SQL
+from loginlens.plans.incremental import backfill_deviation_features
 from loginlens.plans.signatures_sql import BRUTE_FORCE_BURSTS_SQL
 from loginlens.runtime import shared_folder
 from loginlens.sources.increments import Progress
@@ -22,11 +23,11 @@ from loginlens.sources.schemas import DELIVERIES, SESSIONS
 from loginlens.sources.tables import Tables, last_deliveries, with_known_positions
 from loginlens.streaming import live
 from loginlens.streaming.deliveries import ReorderStream
-from loginlens.streaming.entities import ENTITY_FEATURES
+from loginlens.streaming.entities import ENTITY_FEATURES, EntityFeatureStream
 from loginlens.streaming.failures import AddressFailureStream, BruteForceStream
 from tests.support import awkward_tables
 from tests.support.compare import assert_same_rows, by_key, run_sql
-from tests.support.rows import at, delivery, session, write_parquet
+from tests.support.rows import at, delivery, session, write_parquet, write_tables
 
 TABLES = awkward_tables.build()
 LOG, FEED = TABLES["access_logs"], TABLES["session_feed"]
@@ -97,6 +98,9 @@ def test_a_burst_is_reported_while_open_and_forgotten_once_closed(spark, folders
     assert (job.run().first().failures, job.open_bursts().count()) == (15, 1)
     deliver([session("edge", 19, auth_success=False), session("later", 60)])
     assert [row.failures for row in job.run().collect()] == [16]
+    for minute in (61, 62):
+        deliver([session(f"later{minute}", minute)])
+        job.run()
     assert job.open_bursts().isEmpty()
 
 
@@ -146,10 +150,42 @@ def test_overdue_rows_are_set_aside_and_nothing_stays_staged(spark, folders, del
     counts = by_key(job.run(), "session_id", "trailing_auth_failures")
     assert counts == {"failure": 0, "next": 1, "idle": 0}
     assert [row.session_id for row in job.set_aside().collect()] == ["overdue"]
+    for minute in (61, 62):
+        deliver([session(f"idle{minute}", minute)])
+        job.run()
     assert job.state.recent_failures.read(job.step).isEmpty()
     assert set(shared.glob("stag*")) == staged_before
 
 
+@pytest.mark.parametrize("job_type", [AddressFailureStream, BruteForceStream])
+def test_a_row_from_the_future_costs_its_address_nothing(spark, folders, deliver, job_type):
+    job = job_type(spark, **folders)
+    failures = [session(f"s{number:02}", number / 9, auth_success=False) for number in range(16)]
+    future = session("future", 5_000_000, entity_id="broken_clock", auth_success=False)
+    for rows in (failures[:8], [future], failures[7:]):
+        deliver(rows)
+        result = job.run()
+    counts = sorted(row[-1] for row in result.collect())
+    assert counts == ([16] if job_type is BruteForceStream else [0, *range(16)])
+    assert [row.session_id for row in job.set_aside().collect()] == ["s07"]
+
+
+def test_order_is_judged_per_entity_and_the_rest_is_backfilled(
+    spark, tmp_path, folders, deliver, history
+):
+    job = EntityFeatureStream(spark, **folders, population=type_baselines(history.sessions))
+    first = [session("a", 0), session("future", 5_000_000, entity_id="bo")]
+    for rows in (first, [session("b", 30), session("overtaken", 40, entity_id="bo")]):
+        deliver(rows)
+        gaps = by_key(job.run(), "session_id", "time_since_last_hr")
+    assert gaps == {"a": -1, "b": 0.5, "future": -1}
+
+    data_dir = write_tables(tmp_path / "data", access_logs=first)
+    repaired = backfill_deviation_features(spark, data_dir, more=(f"{job.output_dir}/set_aside",))
+    gaps = by_key(repaired, "session_id", "time_since_last_hr")
+    assert gaps == {"a": -1, "overtaken": -1, "future": pytest.approx((5_000_000 - 40) / 60)}
+
+
 def test_sessions_are_held_until_their_order_is_certain(spark, folders, deliver):
     def arrive(first_id, *sessions):
         deliver([delivery(n, n, row) for n, row in enumerate(sessions, first_id)], DELIVERIES)

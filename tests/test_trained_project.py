@@ -2,23 +2,33 @@
 
 import csv
 import math
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loginlens.models.inputs import with_raw_values
 from loginlens.operators.features import FEATURE_INPUTS, build_features
 from loginlens.operators.history import History
-from loginlens.plans import alerts, classification, dashboard, detection, full_run
-from loginlens.plans.project import Project, Stage
+from loginlens.plans import alerts, classification, daily, dashboard, detection, full_run
+from loginlens.plans.project import Project
 from loginlens.sources.schemas import DELIVERIES, SESSIONS
 from loginlens.streaming import live
-from loginlens.streaming.detection import LiveDetector, RiskGatedProfileStream
-from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql
-from tests.support.rows import delivery, frame, session, write_parquet
+from loginlens.streaming.detection import LiveDetector
+from loginlens.streaming.gating import RiskGatedProfileStream
+from tests.support.compare import assert_same_rows, by_key, data_files, rows_of, run_sql
+from tests.support.rows import (
+    delivery,
+    frame,
+    session,
+    write_collector_file,
+    write_parquet,
+    write_tables,
+)
 
 DAY = 24 * 60
 
@@ -61,19 +71,6 @@ def test_a_restart_redoes_no_finished_stage(run_report, medium_sample):
     ]
 
 
-def test_a_failed_or_outdated_stage_does_not_count_as_finished(spark, empty, tmp_path):
-    project = Project.open(spark, empty, str(tmp_path))
-    first = Stage("first", lambda _: spark.range(2))
-    second = Stage("second", lambda _: spark.range(3), (first,))
-    project.ensure(second)
-    assert project.record(second)["rows_written"] == 3
-    project.run(first)
-    assert project.record(second) is None
-    with pytest.raises(ZeroDivisionError):
-        project.run(Stage("first", lambda _: 1 / 0))
-    assert project.record(first) is None
-
-
 def test_both_detectors_are_precise_on_held_out_sessions(spark, trained, output_dir):
     report = spark.read.parquet(f"{output_dir}/detector_report").where("budget = 0.01")
     precision = by_key(report, "model", "precision")
@@ -87,6 +84,20 @@ def test_every_component_is_healthy(trained):
     assert health == dict.fromkeys(dashboard.HEALTH_CHECKS, True)
 
 
+def test_each_health_check_notices_its_own_kind_of_damage(trained, small_sample, tmp_path):
+    spark, _, output_dir = trained
+    sound = Project.open(*trained)
+    damaged = Project.open(spark, small_sample, str(shutil.copytree(output_dir, tmp_path / "copy")))
+    reversed_scores = {column: 1 - F.col(column) for column in detection.SCORE_COLUMNS.values()}
+    damaged.write("held_out_scores", detection.held_out_scores(sound).withColumns(reversed_scores))
+    mistyped = classification.type_predictions(sound).withColumn("predicted_type", F.lit("other"))
+    damaged.write("attack_type_predictions", mistyped)
+
+    health = dashboard.model_health(spark, small_sample, damaged.output_dir).collect()
+    assert {row.component for row in health if not row.is_healthy} == dashboard.HEALTH_CHECKS.keys()
+    assert all(0 <= row.value < 1 for row in health)
+
+
 def test_rare_attack_types_are_recalled_too(trained):
     held_out = classification.attack_type_predictions(*trained).where("split = 'test'").collect()
     support = Counter(row.true_label for row in held_out)
@@ -130,12 +141,47 @@ def test_attributions_add_up_to_each_alerts_score(trained, workspace):
     assert np.allclose(1 / (1 + np.exp(-table.log_odds)), table.risk_score, atol=1e-12)
 
 
-def test_the_dashboard_tables_agree_with_the_workspace(trained, workspace, run_report):
-    sizes = by_key(dashboard.dashboard_tables(*trained), "table_name", "rows_written")
+def test_the_dashboard_tables_agree_with_the_workspace_and_the_log(trained, workspace, run_report):
+    spark, data_dir, output_dir = trained
+    listed = dashboard.dashboard_tables(*trained, review_threshold=1.0)
+    sizes = by_key(listed, "table_name", "rows_written")
     assert sizes["alerts"] == sizes["case_files"] == sizes["signals"] / 6 == len(workspace)
     assert sizes["false_alerts"] == sum(row.true_label == "normal" for row in workspace)
     assert sizes["timelines"] == run_report[0].rows_written
 
+    def table(name):
+        return pq.read_table(f"{output_dir}/dashboard/1.0/{name}").to_pylist()
+
+    def tally(rows, key, column):
+        return +Counter(by_key(rows, key, column))
+
+    sql = """SELECT entity_id, count(DISTINCT session_id) AS n FROM access_logs
+    GROUP BY entity_id ORDER BY n DESC, entity_id"""
+    volumes = run_sql(data_dir, sql)
+    busiest = by_key(table("busiest_entities"), "entity_id", "sessions")
+    assert busiest == by_key(volumes[:10], "entity_id", "n")
+    assert by_key(table("entities"), "entity_id", "sessions") == by_key(volumes, "entity_id", "n")
+    explanations = {row.session_id: row.explanation for row in workspace}
+    assert by_key(table("case_files"), "session_id", "explanation") == explanations
+    assert tally(table("labels"), "label", "alerts") == Counter(row.true_label for row in workspace)
+    assert tally(table("trend"), "day", "alerts") == Counter(row.ts.date() for row in workspace)
+    assert sum(row["sessions"] * row["in_queue"] for row in table("confusion")) == len(workspace)
+    n_review = by_key(table("kpis"), "budget_permille", "n_review")[10]
+    assert n_review == sum(row.risk_score == 1 for row in workspace)
+
+
+def test_the_review_workload_counts_the_saved_scores(trained):
+    project = Project.open(*trained)
+    scores = detection.held_out_scores(project).collect()
+    permille = [round(round(row.score, 3) * 1000) for row in scores]
+    budgets = by_key(project.tables.read("analyst_views"), "view_id", "budget_pct")
+    rows = dashboard.review_workload(*trained).collect()
+    assert len(rows) == 21 * len(budgets)
+    for row in rows:
+        assert row.n_alerts == max(1, len(permille) * round(10 * budgets[row.view_id]) // 1000)
+        meets = [risk >= 10 * row.threshold_pct for risk in sorted(permille, reverse=True)]
+        assert (row.n_meeting, row.n_review) == (sum(meets), sum(meets[: row.n_alerts]))
+
 
 def test_an_analyst_can_go_from_a_search_to_a_case_to_a_history(trained, workspace):
     wanted = workspace[5]
@@ -158,6 +204,55 @@ def test_new_sessions_are_mostly_calm_but_password_floods_are_not(spark, trained
     assert np.median([risk[row.session_id] for row in floods]) > 0.9
 
 
+def test_the_backtest_judges_each_days_own_queue(spark, trained, output_dir):
+    report = daily.daily_backtest(*trained).collect()
+    labels = by_key(Project.open(*trained).tables.read("feed_labels"), "session_id", "label")
+    scores = rows_of(spark.read.parquet(f"{output_dir}/new_session_scores"))
+    assert len(report) == 2 * len({s["ts"].date() for s in scores if s["session_id"] in labels})
+    for row in report:
+        column = {"boosted": "risk_score", "isolation_forest": "anomaly_score"}[row.model]
+        day = [s for s in scores if s["ts"].date() == row.day and s["session_id"] in labels]
+        day.sort(key=lambda scored: (-scored[column], scored["session_id"]))
+        is_attack = [labels[s["session_id"]] != "normal" for s in day]
+        size = max(1, len(day) // 100)
+        typed = sum(s["predicted_type"] == labels[s["session_id"]] for s in day[:size])
+        assert row[2:7] == (len(day), sum(is_attack), size, sum(is_attack[:size]), typed)
+        assert row.precision == row.caught / size
+        assert row.f1 == 2 * row.caught / (size + row.anomalies)
+
+
+def test_daily_queues_do_not_depend_on_the_order_of_the_files(spark, output_dir, trained, tmp_path):
+    log = [session(f"usual{day}", day * DAY) for day in range(20)]
+    data_dir = write_tables(tmp_path / "data", access_logs=log)
+    attack = {"auth_success": False, "session_duration": 0.05, "source_ip": "203.0.113.9"}
+    flood = [session(f"bad{n:02}", 21 * DAY + n / 9, **attack) for n in range(30)]
+    write_collector_file(tmp_path / "data/a.csv", [*flood[::2], session("moved", 22 * DAY)])
+    duplicates = [session("moved", 23 * DAY), log[3]]
+    write_collector_file(tmp_path / "data/b.csv", [*flood[1::2], *duplicates])
+
+    def queues_after(folder, *patterns):
+        for part in ("models", "stages"):
+            shutil.copytree(f"{output_dir}/{part}", tmp_path / folder / part, dirs_exist_ok=True)
+        for files in patterns:
+            queues = daily.daily_alert_run(spark, data_dir, str(tmp_path / folder), files, 10.0)
+        return rows_of(queues.orderBy("day", "alert_rank"))
+
+    queues = queues_after("split", "b.csv", "a.csv")
+    assert [(row["day_sessions"], row["alert_rank"]) for row in queues] == [
+        (30, 1),
+        (30, 2),
+        (30, 3),
+        (1, 1),
+    ]
+    assert all(row["feature_values"][5] == int(row["session_id"][3:]) for row in queues[:3])
+    assert_same_rows(queues_after("whole", "*.csv"), queues)
+    exports = sorted((tmp_path / "split/daily/exports").glob("*/*.csv"))
+    lines = [line for path in exports for line in csv.DictReader(path.read_text().splitlines())]
+    assert [line["session_id"] for line in lines] == [row["session_id"] for row in queues]
+    written = data_files(tmp_path / "whole/daily/queues")
+    assert queues_after("whole", "*.csv") and data_files(tmp_path / "whole/daily/queues") == written
+
+
 def test_live_scores_equal_batch_scores(spark, trained, medium_sample, output_dir, tmp_path):
     log = pq.read_table(f"{medium_sample}/access_logs.parquet").to_pylist()
     for month in (3, 4):
