@@ -93,7 +93,7 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches sorted by numeric ``keys`` between groups; with each, where its groups start."""
+    """Recut batches sorted by numeric ``keys`` between groups, and tell where each starts."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])

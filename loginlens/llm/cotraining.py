@@ -154,7 +154,7 @@ def _labelled_moments(inputs: Sums, targets: np.ndarray) -> Sums:
 
 
 def _pseudo_labelled_moments(weights: Sums, sure: float, inputs: Sums, _: np.ndarray) -> Sums:
-    """Each view's moments over the rows of which the other view is sure, with that view's labels."""
+    """Each view's moments over the rows that the other view is sure of, as it labels them."""
     opinions = list(map(np.matmul, inputs, weights))
     return [
         _moments(view[np.abs(other) >= sure], np.sign(other[np.abs(other) >= sure]))

@@ -33,7 +33,12 @@ class Tree:
             return cls(label)
         _, feature, threshold = min(splits)
         is_below = rows[:, feature] <= threshold
-        sides = (cls.fit(rows[side], labels[side], max_depth - 1, min_leaf) for side in (is_below, ~is_below))
+        sides = [
+            cls.fit(rows[side], labels[side], max_depth - 1, min_leaf)
+            for side in (is_below, ~is_below)
+        ]
+        if sides[0] == sides[1]:
+            return sides[0]
         return cls(label, feature, threshold, *sides)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:

@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
 
     fields = "text string, n_blocks long, n_content_blocks long"
     extracted = text_udf(lambda: extract, fields)(F.make_valid_utf8("html"))
-    return pages.select("page_id", "url", extracted.alias("main")).select("page_id", "url", "main.*")
+    described = pages.select("page_id", "url", extracted.alias("main"))
+    return described.select("page_id", "url", "main.*")
 
 
 def train_block_classifier(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Tree:

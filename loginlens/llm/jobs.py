@@ -84,7 +84,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_content_blocks")
 
 
-def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_lengths(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's length in bytes and tokens, and whether it exceeds the context."""
     tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
@@ -112,7 +114,7 @@ def packing_manifest(
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being good, learned from the labels and the other documents."""
+    """Every document's probability of being good, learned from labelled and unlabelled ones."""
     return score_quality(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     )

@@ -49,7 +49,7 @@ class PieceModel:
 
         kinds = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in kinds)]
-        texts = {piece: processor.id_to_piece(piece).replace(_SPACE_MARK, " ") for piece in ordinary}
+        texts = {i: processor.id_to_piece(i).replace(_SPACE_MARK, " ") for i in ordinary}
         spellings = {piece: text.encode() for piece, text in texts.items()}
         surfaces = spellings | {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
         surfaces[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()

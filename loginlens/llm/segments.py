@@ -1,7 +1,7 @@
 """Tokenising each distinct word once.
 
 Tokenizers of the usual kinds never join the end of a word to the white space, comma or full stop
-after it. Texts can be cut there into segments, and a segment has the same tokens wherever it stands.
+after it. Texts can be cut there into segments, which have the same tokens wherever they stand.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 With its labels reversed, a domain and all its subdomains form one interval of keys. Addresses and
 rules are sorted together by key, and a sweep keeps a stack of the rules' intervals that it is in.
-Neither side is broadcast, so the rule list may be as large as the crawl.
+Neither side is broadcast, and a task holds only the rules of one host and its parent domains.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ def _rules_by_range(rules: DataFrame, ranges: Sequences) -> DataFrame:
     first_key = host_key(F.col("host"))
     # The slash is the character after the dot.
     end_key = F.overlay(first_key, F.lit("/"), F.length(first_key))
-    ends = ranges.sliced(rules.distinct().withColumn("key", end_key)).withColumnRenamed(SLICE, "last")
+    ends = ranges.sliced(rules.distinct().withColumn("key", end_key))
+    ends = ends.withColumnRenamed(SLICE, "last")
     starts = ranges.sliced(ends.withColumn("key", first_key))
     return starts.withColumn(SLICE, F.explode(F.sequence(SLICE, "last"))).drop("last")
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loginlens.llm.batches import binary_rows, matrix_of
@@ -89,25 +89,27 @@ class ApproximationFile:
         n_blocks = queries.count() // query_block_rows + 1
         shards = _dealt(self.rows, own=("shard", n_shards), every=("block", n_blocks))
         blocks = _dealt(queries, own=("block", n_blocks), every=("shard", n_shards))
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
-            found = [(ids[:0], ids[:0], np.empty(0))]
-            if len(ids):
-                cells = matrix_of(shard["cells"].combine_chunks())
-                exact, asked = (_matrix(t["vector"].combine_chunks(), width) for t in (shard, block))
-                for own, query, bounds in zip(query_ids, asked, distance_bounds(asked, cells, marks)):
-                    rows, distances, _ = nearest(query, exact, ids, ids != own, *bounds, k)
-                    found.append((np.full(len(rows), own), ids[rows], 0.0 - distances))
-            return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
-
         found = shards.cogroup(blocks).applyInArrow(
-            search_tile, "query_id long, vec_id long, score double"
+            lambda shard, block: _search_tile(shard, block, marks, k),
+            "query_id long, vec_id long, score double",
         )
         best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def _search_tile(shard: pa.Table, block: pa.Table, marks: np.ndarray, k: int) -> pa.Table:
+    query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
+    found = [(ids[:0], ids[:0], np.empty(0))]
+    if len(ids):
+        exact = _matrix(shard["vector"].combine_chunks(), len(marks))
+        queries = _matrix(block["vector"].combine_chunks(), len(marks))
+        scan = distance_bounds(queries, matrix_of(shard["cells"].combine_chunks()), marks)
+        for own_id, query, bounds in zip(query_ids, queries, scan):
+            rows, distances, _ = nearest(query, exact, ids, ids != own_id, *bounds, k)
+            found.append((np.full(len(rows), own_id), ids[rows], 0.0 - distances))
+    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+
+
 def cells_of(vectors: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """The cell of each component."""
     columns = [np.searchsorted(own[1:-1], column) for own, column in zip(marks, vectors.T)]
@@ -171,7 +173,7 @@ def _resized(width: int) -> Column:
     return F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), width)), 1, width)
 
 
-def _dealt(rows: DataFrame, own: tuple[str, int], every: tuple[str, int]):
+def _dealt(rows: DataFrame, own: tuple[str, int], every: tuple[str, int]) -> GroupedData:
     """Give each row one part by a hash of its id, and copy it to every part of the other side."""
     return (
         rows.withColumn(own[0], F.pmod(F.hash("id"), F.lit(own[1])))

@@ -42,7 +42,8 @@ def words(draw: random.Random, count: int) -> list[str]:
 
 def prose(draw: random.Random, count: int = 120) -> str:
     """A clean text of ``count`` words."""
-    return "".join(w + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for w in words(draw, count))
+    gaps, odds = [" ", ", ", ". ", ".\n"], [30, 2, 2, 1]
+    return "".join(word + draw.choices(gaps, odds)[0] for word in words(draw, count))
 
 
 def junk(draw: random.Random, count: int = 120) -> str:

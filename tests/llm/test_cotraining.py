@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loginlens.llm.cotraining import (
     CoTraining,
@@ -46,7 +47,8 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(sp
 
     def adverts():
         # Made-up spam that reads like prose, but for its wording.
-        return prose(draw, 80) + " ".join(draw.choices("buy cheap pills win cash now".split(), k=40))
+        slogans = "buy cheap pills win cash now".split()
+        return prose(draw, 80) + " ".join(draw.choices(slogans, k=40))
 
     groups = [
         (lambda: prose(draw), "library", 150, 1),
@@ -60,7 +62,7 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(sp
     table = spark.createDataFrame(
         [(i, text, "en", source, None) for i, (text, source, _) in enumerate(rows)], DOCUMENT_SCHEMA
     )
-    table = table.selectExpr("doc_id", "replace(text, '\n', ' ') AS text", "lang", "source", "n_chars")
+    table = table.withColumn("text", F.translate("text", "\n", " "))
     labels = spark.createDataFrame([(i, row[2]) for i, row in enumerate(rows)], LABEL_SCHEMA)
     described = describe(table, labels, CoTraining().views)
 
@@ -85,7 +87,8 @@ def test_calibration_recovers_a_known_line():
 def test_odd_long_and_repeated_rows_with_odd_labels_and_extra_columns(spark):
     draw = random.Random(10)
     texts = [*(f(draw) for f in [prose, junk] * 60), prose(draw, 100_000), *[prose(draw)] * 3]
-    ordinary = documents(spark, texts + ODD_TEXTS, [*range(121), 7000, 7000, None, *range(500, 513)])
+    ids = [*range(121), 7000, 7000, None, *range(500, 513)]
+    ordinary = documents(spark, texts + ODD_TEXTS, ids)
     no_metadata = spark.createDataFrame([(600, prose(draw), None, None, None)], DOCUMENT_SCHEMA)
     table = with_clashing_columns(ordinary.union(no_metadata))
     odd_labels = [(0, 1), (100, 0), (100, 1), (102, None), (None, 0), (9999, 0)]
@@ -96,7 +99,8 @@ def test_odd_long_and_repeated_rows_with_odd_labels_and_extra_columns(spark):
     kept = {row.doc_id for row in scores if row.kept}
     assert kept - {*range(500, 513)} == {*range(0, 121, 2), 600, 7000, None}
     filtered = filter_by_classifier(table, labels, CoTraining(exchanges=1))
-    assert unordered(filtered.collect()) == unordered(r for r in table.collect() if r.doc_id in kept)
+    expected = [row for row in table.collect() if row.doc_id in kept]
+    assert unordered(filtered.collect()) == unordered(expected)
 
 
 @pytest.mark.parametrize("texts", [[], ["some text", None]])

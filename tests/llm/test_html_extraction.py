@@ -43,7 +43,8 @@ def test_articles_of_any_shape_come_out_whole_and_alone(spark):
         title = prose(draw, draw.randint(1, 14))
         body = [prose(draw, draw.choice([1, 2, 9, 40, 300])) for _ in range(draw.randint(1, 7))]
         article = f"<h1>{title}</h1>" + "".join(f"<p>{text}" for text in body) + "</p>"
-        htmls.append(layout.format(article=article, menu=MENU, noise=prose(draw, draw.randint(1, 60))))
+        noise = prose(draw, draw.randint(1, 60))
+        htmls.append(layout.format(article=article, menu=MENU, noise=noise))
         expected.append(" ".join(" ".join([title, *body]).split()))
     assert texts_of(spark, htmls) == expected
 

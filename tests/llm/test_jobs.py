@@ -34,7 +34,7 @@ def test_job_matches_its_sql(spark, medium_sample, job, sql):
 def test_the_manifest_has_the_checksums_of_the_librarys_ids_and_wastes_little(spark, small_sample):
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
     ids = {
-        row["doc_id"]: np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 0], "<u4")
+        row["doc_id"]: np.array([*tokenizer.encode(row["text"]).ids, 0], "<u4")
         for row in pq.read_table(f"{small_sample}/documents.parquet").to_pylist()
     }
     rows = jobs.packing_manifest(spark, small_sample).collect()

@@ -21,7 +21,8 @@ def data_dir(spark, tmp_path_factory):
     table = documents(spark, texts)
     table.union(table.where("doc_id = 9")).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in range(0, JUNK.stop, 2)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

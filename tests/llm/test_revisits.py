@@ -51,7 +51,8 @@ def test_a_hot_address_is_resolved_as_by_a_search_through_all_records(spark, eit
         latest = max((r for r in responses if r[0] < second and r[2] == url), default=None)
         outcome = NO_RESPONSE if not latest else RESOLVED if latest[3] == tag else MISMATCH
         original = latest and latest[1]
-        expected.append((name, outcome, original, original.encode() if outcome == RESOLVED else None))
+        payload = original.encode() if outcome == RESOLVED else None
+        expected.append((name, outcome, original, payload))
 
     records = [
         write(name, second, f'ETag: "{tag}"', url=url)
@@ -87,7 +88,8 @@ def test_validators_and_what_counts_as_a_full_response(spark):
     rows = resolved(spark, records + [each for each, _ in cases])
     assert len(rows) == len(cases)
     for row in rows:
-        assert {o for each, o in cases if f"ID: {row.record_id}\r".encode() in each} == {row.outcome}
+        own_id = f"ID: {row.record_id}\r".encode()
+        assert {outcome for each, outcome in cases if own_id in each} == {row.outcome}
         assert row.payload == (b"full" if row.outcome == RESOLVED else None)
 
 

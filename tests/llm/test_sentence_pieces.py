@@ -62,7 +62,8 @@ def test_the_library_finds_the_same_paths_in_a_unigram_model(path):
     text = "the quick brown fox jumps over another lazy dog, twice."
     segmenter = Segmenter(PieceModel.load(path, ranks_as_zipf=False), 8)
     (found,) = segmenter.segment(pa.array([text])).to_pylist()
-    expected = [sum(map(library.get_score, ids)) for ids in library.nbest_encode(text, nbest_size=8)]
+    paths = library.nbest_encode(text, nbest_size=8)
+    expected = [sum(map(library.get_score, ids)) for ids in paths]
     assert [row["score"] for row in found] == expected
 
 

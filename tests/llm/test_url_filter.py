@@ -11,7 +11,8 @@ from tests.llm.corpus import unordered, with_clashing_columns
 
 def judged(spark, pages, rules, **options):
     pages = with_clashing_columns(spark.createDataFrame(pages, "page_id long, url string"))
-    return unordered(judge_urls(pages, spark.createDataFrame(rules, RULE_SCHEMA), **options).collect())
+    rules = spark.createDataFrame(rules, RULE_SCHEMA)
+    return unordered(judge_urls(pages, rules, **options).collect())
 
 
 def test_nested_rules_and_a_hot_host_across_many_ranges(spark, either_way):
@@ -23,7 +24,9 @@ def test_nested_rules_and_a_hot_host_across_many_ranges(spark, either_way):
     def path():
         return "".join(draw.choices(["/", "/x", "y"], k=draw.randint(0, 3)))
 
-    rules = [(host(), draw.choice(["", "/"]) + path(), draw.choice([ALLOW, BLOCK])) for _ in range(150)]
+    rules = [
+        (host(), draw.choice(["", "/"]) + path(), draw.choice([ALLOW, BLOCK])) for _ in range(150)
+    ]
     addresses = [(i, draw.choice(["b.a", host(), host()]), "/" + path()) for i in range(900)]
 
     def decide(host, path):
@@ -44,7 +47,7 @@ def test_odd_addresses_and_odd_rules(spark):
     cases = [
         (1, None, "", "", None, ALLOW),
         (2, "example.net/de/", "", "", None, ALLOW),
-        (3, "HTTP://WWW.Example.NET/en/a#/de/", "www.example.net", "/en/a", "example.net/en/", ALLOW),
+        (3, "HTTP://M.Example.NET/en/a#/de/", "m.example.net", "/en/a", "example.net/en/", ALLOW),
         (4, "http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         (5, "http://badexample.net/en/", "badexample.net", "/en/", "net/", BLOCK),
         (6, "http://example.net?next=http://a.org/fr/", "example.net", "", None, ALLOW),
