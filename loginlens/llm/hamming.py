@@ -1,10 +1,11 @@
-"""A multi-index Hamming join on signatures of one byte per position."""
+"""A multi-index Hamming join on signatures of 8 or 16 bits per position."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,18 @@ class MultiIndex:
     If two signatures differ in at most :attr:`radius` positions, then by the pigeonhole principle
     some chunk differs in at most ``chunk_errors``. Each chunk is indexed once for every way of
     blanking that many positions, so any two such signatures are certain to share a key.
+    Unrelated signatures share one by chance, unless it has well more bits than their number does.
     """
 
     n_chunks: int = 20
     chunk_length: int = 6
     chunk_errors: int = 1
+    bits: int = 8
+
+    @property
+    def position_type(self) -> np.dtype:
+        """How a position is stored."""
+        return np.dtype(f"<u{self.bits // 8}")
 
     @property
     def length(self) -> int:
@@ -42,11 +50,12 @@ class MultiIndex:
 
     def keys(self, signatures: DataFrame) -> DataFrame:
         """Every ``group`` key under which the ``signature`` of an ``id`` is indexed."""
-        starts = F.lit(list(range(1, self.length + 1, self.chunk_length)))
-        chunk = F.substring("signature", F.col("start"), F.lit(self.chunk_length))
+        width = self.position_type.itemsize
+        starts = F.lit(list(range(1, self.length * width + 1, self.chunk_length * width)))
+        chunk = F.substring("signature", F.col("start"), F.lit(self.chunk_length * width))
         errors = combinations(range(self.chunk_length), self.chunk_errors)
         variants = [
-            F.xxhash64("start", F.lit(number), _blanked(chunk, places))
+            F.xxhash64("start", F.lit(number), _blanked(chunk, places, width))
             for number, places in enumerate(errors)
         ]
         chunks = signatures.select("id", "signature", F.explode(starts).alias("start"))
@@ -54,7 +63,7 @@ class MultiIndex:
 
     def within_radius(self, rows: pa.RecordBatch) -> AreLinked:
         """Tests pairs of ``rows`` for the distance between their whole signatures."""
-        signatures, radius = matrix_of(rows["signature"]), self.radius
+        signatures, radius = matrix_of(rows["signature"], self.position_type), self.radius
         return lambda left, right: (signatures[left] != signatures[right]).sum(axis=1) <= radius
 
 
@@ -82,7 +91,7 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, block_rows: int
     return connect_the_rest(shared, signatures, components, index.within_radius)
 
 
-def _blanked(chunk: Column, places: tuple[int, ...]) -> Column:
+def _blanked(chunk: Column, places: tuple[int, ...], width: int) -> Column:
     for place in places:
-        chunk = F.overlay(chunk, F.lit(b"\0"), place + 1)
+        chunk = F.overlay(chunk, F.lit(bytes(width)), place * width + 1)
     return chunk

@@ -39,8 +39,8 @@ def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     return sets
 
 
-def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
-    """For each set, 8 bits of its least member under each of ``length`` permutations."""
+def signatures(sets: list[np.ndarray], length: int, kind: np.dtype = np.uint8) -> np.ndarray:
+    """For each set, a few bits of its least member under each of ``length`` permutations."""
     sizes = np.array([len(members) for members in sets])
     members = (np.concatenate(sets) | np.uint64(1)).astype(np.uint32)
     starts = offsets_of(sizes)[:-1][sizes > 0]
@@ -48,7 +48,7 @@ def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     least = np.zeros((len(sets), length), np.uint64)
     minima = [np.minimum.reduceat(members * multiplier, starts) for multiplier in multipliers]
     least[sizes > 0] = np.transpose(minima)
-    return _scrambled(least).astype(np.uint8)
+    return _scrambled(least).astype(kind)
 
 
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ from loginlens.llm.batches import binary_rows, chunks_of, struct_of, text_udf
 from loginlens.llm.hamming import MultiIndex, hamming_components
 from loginlens.llm.linking import AreLinked, block_counts, connect_the_rest, connect_within_blocks
 from loginlens.llm.minhash import overlaps, shingle_sets, signatures
-from loginlens.runtime import staged
+from loginlens.runtime import scratch_folder, staged, temporary_staging
+from loginlens.sources.sinks import write_table
 
 # Up to this many ids are broadcast to the texts. With more, the texts are shuffled to the ids.
 MAX_BROADCAST_IDS = 4_000_000
@@ -40,7 +41,7 @@ class Similarity:
 
     min_percent: int = 80
     shingle_words: int = 5
-    index: MultiIndex = MultiIndex(n_chunks=24, chunk_length=5)
+    index: MultiIndex = MultiIndex(n_chunks=24, chunk_length=5, bits=16)
     block_rows: int = 512
 
     def __post_init__(self):
@@ -50,7 +51,7 @@ class Similarity:
     @property
     def miss_probability(self) -> float:
         """The chance that a pair just at the threshold has signatures beyond the radius."""
-        n, differs = self.index.length, (1 - self.min_percent / 100) * 255 / 256
+        n, differs = self.index.length, (1 - self.min_percent / 100) * (1 - 0.5**self.index.bits)
         beyond = range(self.index.radius + 1, n + 1)
         return sum(math.comb(n, k) * differs**k * (1 - differs) ** (n - k) for k in beyond)
 
@@ -60,7 +61,7 @@ class Similarity:
         return struct_of(
             n_shingles=pa.array(map(len, sets), pa.int64()),
             digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            signature=binary_rows(signatures(sets, self.index.length)),
+            signature=binary_rows(signatures(sets, self.index.length, self.index.position_type)),
         )
 
     def confirms(self, rows: pa.RecordBatch) -> AreLinked:
@@ -127,17 +128,18 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.min(F.struct("version", "print.*")).alias("first"))
         .select("id", "n_rows", "first.*")
     )
-    distinct_sets = staged(
-        prints.where(F.col("n_shingles") > 0)
-        .groupBy("digest", "signature")
-        .agg(F.min("id").alias("id"), F.min_by("version", "id").alias("version"))
-    )
-    components = _confirmed_components(documents, distinct_sets, similarity)
-    by_set = staged(
-        distinct_sets.join(components, "id", "left").select(
-            "digest", F.coalesce("root", "id").alias("root")
+    with temporary_staging(documents.sparkSession):
+        distinct_sets = staged(
+            prints.where(F.col("n_shingles") > 0)
+            .groupBy("digest", "signature")
+            .agg(F.min("id").alias("id"), F.min_by("version", "id").alias("version"))
+        )
+        components = _confirmed_components(documents, distinct_sets, similarity)
+        roots = distinct_sets.join(components, "id", "left")
+        by_set = write_table(
+            roots.select("digest", F.coalesce("root", "id").alias("root")),
+            scratch_folder(documents.sparkSession, "classes"),
         )
-    )
     return prints.join(by_set, "digest", "left").select(
         "id", "n_rows", "version", "n_shingles", F.coalesce("root", "id").alias("component_id")
     )

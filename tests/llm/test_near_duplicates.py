@@ -45,7 +45,8 @@ def classes(texts, percent):
         for a, b in combinations(sets, 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
-    return [(i, len(sets[i]), root, i == root) for i, root in smallest_reachable(sets, links).items()]
+    roots = smallest_reachable(sets, links)
+    return [(i, len(sets[i]), root, i == root) for i, root in roots.items()]
 
 
 def edited(draw, original, n_edits):
@@ -82,7 +83,7 @@ def test_components_span_many_tasks(spark):
     assert sorted(found.collect()) == leaves_of(smallest_reachable(range(1300), links))
 
 
-@pytest.mark.parametrize("index", [MultiIndex(4, 3, 1), MultiIndex(2, 5, 2)])
+@pytest.mark.parametrize("index", [MultiIndex(4, 3, 1), MultiIndex(2, 5, 2, bits=16)])
 def test_the_hamming_join_finds_pairs_up_to_the_radius_and_no_further(spark, index, short_slices):
     draw = np.random.default_rng(12)
     rows = []
@@ -90,9 +91,9 @@ def test_the_hamming_join_finds_pairs_up_to_the_radius_and_no_further(spark, ind
         # Errors spread evenly over the chunks are the worst case for the index.
         by_turns = np.arange(index.length).reshape(index.n_chunks, -1)
         places = draw.permuted(draw.permutation(by_turns), axis=1).T.ravel()[:distance]
-        original = draw.integers(256, size=index.length, dtype=np.uint8)
+        original = draw.integers(256, size=index.length, dtype=index.position_type)
         rows += [original, original + np.isin(range(index.length), places)]
-    crowd = draw.integers(256, size=(60, index.length), dtype=np.uint8)
+    crowd = draw.integers(256, size=(60, index.length), dtype=index.position_type)
     crowd[:, : index.chunk_length - index.chunk_errors] = 0
     crowd[:, -3:] %= 4
     rows += list(crowd)
@@ -128,12 +129,13 @@ def test_a_large_loose_group_a_chain_and_the_exact_threshold(spark):
     texts = draw.sample([" ".join(text) for text in texts], len(texts))
 
     similarity = Similarity(85, index=NEAR_DUPLICATE.index, block_rows=16)
-    assert sorted(near_duplicates(documents(spark, texts), similarity).collect()) == classes(texts, 85)
+    found = near_duplicates(documents(spark, texts), similarity)
+    assert sorted(found.collect()) == classes(texts, 85)
 
 
 def test_odd_short_and_long_texts(spark):
     long_text = prose(random.Random(15), 100_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", " a B c", "a b", "É", "é", long_text, long_text + "x"]
+    texts = [*ODD_TEXTS * 2, "A b\tC", " a B c", "a b", "É", "é", long_text, long_text + "x"]
     found = near_duplicates(with_clashing_columns(documents(spark, texts)))
     assert sorted(found.collect()) == classes(texts, 80)
 
