@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loginlens.llm.cotraining import filter_by_classifier
-from loginlens.llm.jobs import CONTEXT_TOKENS, NEAR_DUPLICATE, context_pieces, read_table
+from loginlens.llm.jobs import CONTEXT_TOKENS, context_pieces, read_table
 from loginlens.llm.near_duplicates import drop_near_duplicates
 from loginlens.llm.packing import pack
 from loginlens.llm.quality_rules import filter_by_rules
@@ -34,12 +34,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep the document with the smallest id of each group whose shingles overlap by 80 percent.
 
     Rows pass unchanged, extra columns included, and a repeated row stays once. Texts without words
     and rows without an id are duplicates of nothing.
     """
-    return drop_near_duplicates(docs, NEAR_DUPLICATE)
+    return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
