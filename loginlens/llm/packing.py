@@ -12,11 +12,12 @@ from loginlens.llm.batches import cut_bytes, offsets_of, places_in_runs, struct_
 from loginlens.llm.packing_plan import Slot, plan_sequences, slots_of
 from loginlens.llm.segments import SEGMENT_CHUNK_BYTES, SegmentCache, cut_segments
 from loginlens.llm.vocabularies import tokenizer_definition
-from loginlens.operators.sequences import with_position
+from loginlens.operators.sequences import Running, Sequences
 from loginlens.runtime import staged
 
 ID_TYPE = np.dtype("<u4")
 
+_MIN_SLICE_ROWS = 250
 _PIECES_TYPE = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
@@ -66,8 +67,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     place = F.col("rank") - F.col("first_rank")
     sequence = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
+    by_length = Sequences(rows, "length", ("doc_id", "piece", "row_no"), _MIN_SLICE_ROWS)
     return (
-        with_position(rows, "length", ("doc_id", "piece", "row_no"), "rank")
+        by_length.with_running(rank=Running("sum", F.lit(1)))
         # The capacity bounds the plan: it has a few patterns per length.
         .join(F.broadcast(slots), "length")
         .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
@@ -76,14 +78,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
