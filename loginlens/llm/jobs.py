@@ -39,14 +39,7 @@ def best_segmentations(
 ) -> DataFrame:
     """The most probable SentencePiece segmentations of every document, each decoded again."""
     model = PieceModel.load(vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
-    codec = PieceCodec(spark, model)
-    encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-        F.inline_outer(codec.segmentations("text", n_best)),
-    )
-    round_trips = F.xxhash64(codec.decoded("ids")) == F.col("text_hash")
-    return encoded.select("doc_id", "rank", "score", "ids", round_trips.alias("round_trips"))
+    return PieceCodec(spark, model).encode(read_table(spark, data_dir, "documents"), n_best)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from loginlens.llm.lattice import Lattice
 from loginlens.llm.piece_model import SCORE_UNIT, PieceModel
 from loginlens.llm.segments import SEGMENT_CHUNK_BYTES, SegmentCache, cut_segments
 
-_SEGMENTATIONS_TYPE = "array<struct<rank: int, score: double, ids: array<int>>>"
+_SEGMENTATION_TYPE = "struct<rank: int, score: double, ids: array<int>, round_trips: boolean>"
 _LATTICE_BYTES = 128 << 10
 
 
@@ -48,7 +48,8 @@ class PieceCodec:
 
         Ranks count from 1 and the score is the sum of the pieces' log-probabilities. The array is
         shorter if there are fewer ways to spell the text; a null or empty text has one, without
-        ids. Segmentations with equal scores come in an order that depends on the text alone.
+        ids. Segmentations with equal scores come in an order that depends on the text alone. Each
+        is decoded again on the spot, and ``round_trips`` tells whether that gave back the text.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1.")
@@ -57,7 +58,7 @@ class PieceCodec:
         def start() -> TextFunction:
             return Segmenter(PieceModel(**arrays.value), n_best).segment
 
-        return text_udf(start, _SEGMENTATIONS_TYPE, SEGMENT_CHUNK_BYTES)(text)
+        return text_udf(start, f"array<{_SEGMENTATION_TYPE}>", SEGMENT_CHUNK_BYTES)(text)
 
     def decoded(self, ids: Column | str) -> Column:
         """The text that an array of ids spells; every segmentation gives back its text exactly.
@@ -77,7 +78,7 @@ class PieceCodec:
         return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
 
     def encode(self, documents: DataFrame, n_best: int) -> DataFrame:
-        """``doc_id``, ``rank``, ``score`` and ``ids`` for each of every row's segmentations.
+        """One row, with the ``doc_id``, for each of every row's :meth:`segmentations`.
 
         Texts are encoded whole and nothing is shuffled. Repeated rows and rows without an id are
         encoded like any other, and other columns are ignored.
@@ -127,10 +128,13 @@ class Segmenter:
             counts.append(ranks[-1])
 
         lengths = [len(spelling) for spelling in spellings]
+        id_lists = pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(spellings))
+        originals = texts.take(np.repeat(np.arange(len(texts)), counts)).cast(pa.binary())
         rows = struct_of(
             rank=pa.array(ranks, pa.int32()),
             score=pa.array(scores),
-            ids=pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(spellings)),
+            ids=id_lists,
+            round_trips=pc.equal(_spelled(self._model, id_lists), originals),
         )
         return pa.ListArray.from_arrays(offsets_of(counts), rows)
 

@@ -79,6 +79,7 @@ def test_odd_long_and_repeated_texts_survive_the_round_trip(spark, model, path):
     assert [(row.rank, row.score, row.ids) for row in rows if row.doc_id == 0] == [(1, 0, [])]
     for row in rows:
         assert row.decoded == library.decode(row.ids) == (by_id[row.doc_id] or "")
+        assert row.round_trips
 
 
 def test_any_ids_can_be_decoded(spark, model, path):
