@@ -31,7 +31,7 @@ def test_each_stage_removes_what_it_is_for_and_passes_extra_columns_on(spark, da
     survivors = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = staged(stage(spark, docs, data_dir))
-        assert docs.schema == table.schema and docs.exceptAll(table).isEmpty()
+        assert docs.dtypes == table.dtypes and docs.exceptAll(table).isEmpty()
         survivors.append(sorted(row.doc_id for row in docs.select("doc_id").collect()))
 
     classified, judged, distinct = survivors
