@@ -39,16 +39,18 @@ _FURNITURE_TAGS = set("aside dialog footer form header menu nav search".split())
 # Words by which classes, ids and roles commonly name the parts of a page.
 _FURNITURE_NAMES = set(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer footer header masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
+    gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo related replies reply share side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
-_ARTICLE_NAMES = set("article articlebody entry post story".split())
+_ARTICLE_NAMES = set("article entry post story".split())
 _MAIN_NAMES = set("content main".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _TELLING_ATTRIBUTES = {*_NAMING_ATTRIBUTES, "hidden", "style"}
 # Names such as "has-sidebar" or "tag-ads" say something about an element, but not what it is.
 _QUALIFIERS = re.compile(r"(?:\b(?:has|with|no|tag|category)[-_])\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _UNMARKED, _MAIN, _ARTICLE = range(3)
@@ -178,8 +180,8 @@ def _entered(outer: Place, tag: str, is_link: bool, telling: tuple) -> Place:
     attributes = dict(telling)
     names = {tag} & (_FURNITURE_TAGS | _ARTICLE_NAMES | _MAIN_NAMES)
     if attributes and tag not in ("html", "body") and outer.block_tag != "pre":
-        naming = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES).lower()
-        names.update(re.findall("[a-z]+", _QUALIFIERS.sub("", naming)))
+        naming = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
+        names.update(map(str.lower, _NAME_WORD.findall(_QUALIFIERS.sub("", naming))))
     level = _ARTICLE if names & _ARTICLE_NAMES else _MAIN if names & _MAIN_NAMES else _UNMARKED
 
     furniture = outer.furniture | (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE_TAGS)

@@ -28,7 +28,7 @@ LAYOUTS = [
     """<div class="x1">{menu}</div><div class="x2"><p>{noise}</p></div><article>{article}</article>
     <div class="x3"><h3>Readers say</h3><p>{noise}</p><p>{noise}</p></div>""",
     """<div id="header">{noise}</div><div>{menu}</div><div>{article}</div>
-    <div id="footer">{noise}</div>""",
+    <div id="pageFooter">{noise}</div>""",
 ]
 
 
