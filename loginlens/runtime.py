@@ -34,6 +34,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP, each Python task waits some 40 ms for an acknowledgement, and training runs hundreds
+# in a row. On a cluster, the temporary folder's path may be too long for a socket.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
+
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
@@ -42,7 +46,8 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Whatever is not given here comes from ``spark-submit``."""
     builder = SparkSession.builder.appName("loginlens")
-    builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if _is_local(master or "") else {}
+    builder = builder.config(map={**SESSION_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -54,12 +59,16 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.split("[")[0] != "local":
+        if folder is None and not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="loginlens-"))
     return context.getCheckpointDir()
 
 
+def _is_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
