@@ -18,16 +18,22 @@ NO_ALTERNATIVE = np.iinfo(np.int64).max
 class Lattice:
     """The lattices of many texts side by side, with their forward Viterbi scores.
 
+    A text is one of the ``segments`` or, given ``bounds``, those from one bound up to the next. No
+    piece reaches from one segment into another.
+
     Text ``t`` has a node before and after each byte, from ``first_nodes[t]`` to ``last_nodes[t]``.
     Edge ``e`` is the piece ``pieces[e]`` from ``sources[e]`` to ``targets[e]``, and edges are
     sorted by target. ``forward`` has the score of the best path to each node.
     """
 
-    def __init__(self, model: PieceModel, texts: pa.StringArray):
-        data, offsets = utf8_bytes(texts)
-        sizes, text_numbers = np.diff(offsets), np.arange(len(texts))
+    def __init__(
+        self, model: PieceModel, segments: pa.StringArray, bounds: np.ndarray | None = None
+    ):
+        data, joints = utf8_bytes(segments)
+        offsets = joints if bounds is None else joints[bounds]
+        sizes, text_numbers = np.diff(offsets), np.arange(len(offsets) - 1)
         owners = np.repeat(text_numbers, sizes)
-        starts, lengths, pieces = _matches(model, data, offsets[1:][owners])
+        starts, lengths, pieces = _matches(model, data, np.repeat(joints[1:], np.diff(joints)))
         order = np.argsort(starts + lengths, kind="stable")
 
         self.first_nodes = offsets[:-1] + text_numbers
@@ -99,8 +105,8 @@ class Lattice:
         return forward
 
 
-def _matches(model: PieceModel, data: np.ndarray, text_ends: np.ndarray) -> list[np.ndarray]:
-    """The start, length and id of every piece that occurs in the bytes, longest first.
+def _matches(model: PieceModel, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
+    """The start, length and id of every piece that ends by its start's limit, longest first.
 
     A character that is no piece itself is spelled in bytes, so every text has a path.
     """
@@ -113,7 +119,7 @@ def _matches(model: PieceModel, data: np.ndarray, text_ends: np.ndarray) -> list
         hits, pieces = starts[pieces >= 0], pieces[pieces >= 0]
         found.append((hits, np.full(len(hits), length), pieces))
         has_piece[hits[model.is_one_character[pieces], None] + np.arange(length)] = True
-        goes_on = (nodes > 0) & (starts + length < text_ends[starts])
+        goes_on = (nodes > 0) & (starts + length < limits[starts])
         starts, nodes = starts[goes_on], nodes[goes_on]
     unknown = np.flatnonzero(~has_piece)
     found.append((unknown, np.full(len(unknown), 1), model.byte_ids[data[unknown]]))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from loginlens.llm.batches import (
     CHUNK_BYTES,
     TextFunction,
-    chunks_of,
     cut_bytes,
     offsets_of,
     run_starts,
@@ -112,7 +111,7 @@ class Segmenter:
 
         contested = [first + self._closest(leads[first:end]) for first, end in pairwise(bounds)]
         ranks, scores, spellings, counts = [], [], [], []
-        searches = zip(pairwise(bounds), contested, self._lattices(segments, contested))
+        searches = zip(pairwise(bounds), contested, self._lattices(segments, sizes, contested))
         for (first, end), chosen, (lattice, number) in searches:
             settled_score = best_scores[first:end].sum() - best_scores[chosen].sum()
             stretches = zip(id_offsets[[first, *chosen + 1]], id_offsets[[*chosen, end]])
@@ -146,14 +145,15 @@ class Segmenter:
         return np.sort(np.argsort(leads, kind="stable")[:wanted])
 
     def _lattices(
-        self, segments: pa.StringArray, contested: list[np.ndarray]
+        self, segments: pa.StringArray, sizes: np.ndarray, contested: list[np.ndarray]
     ) -> Iterator[tuple[Lattice, int]]:
         """For each document, the lattice and the text number of its contested segments in a row."""
-        data, offsets = utf8_bytes(segments.take(np.concatenate(contested)))
-        joined = cut_bytes(data, offsets[offsets_of([*map(len, contested)])], pa.string())
-        for texts in chunks_of(joined, _LATTICE_BYTES):
-            lattice = Lattice(self._model, texts)
-            yield from ((lattice, number) for number in range(len(texts)))
+        offsets = offsets_of([sizes[chosen].sum() for chosen in contested])
+        for first, end in pairwise([*run_starts(offsets[:-1] // _LATTICE_BYTES), len(contested)]):
+            some = contested[first:end]
+            bounds = offsets_of([*map(len, some)])
+            lattice = Lattice(self._model, segments.take(np.concatenate(some)), bounds)
+            yield from ((lattice, number) for number in range(len(some)))
 
 
 def _spelled(model: PieceModel, id_lists: pa.ListArray) -> pa.Array:

@@ -44,7 +44,7 @@ def all_scores(model):
 
 @settings(max_examples=60, deadline=None, database=None)
 @given(
-    texts=st.lists(st.text("the ré.,", min_size=1, max_size=11), min_size=1, max_size=4),
+    texts=st.lists(st.text("the ré.,%", min_size=1, max_size=11), min_size=1, max_size=4),
     n_best=st.integers(1, 9),
 )
 def test_the_best_paths_are_those_of_brute_force(model, all_scores, texts, n_best):
@@ -57,6 +57,14 @@ def test_the_best_paths_are_those_of_brute_force(model, all_scores, texts, n_bes
             assert model.scores[row["ids"]].sum() * SCORE_UNIT == row["score"]
 
 
+def test_no_piece_joins_contested_segments_that_lie_apart(model, all_scores):
+    # The closest alternatives are in "%%%" and ",%%%", and "%," is a piece too.
+    text = "Ed%%% a,%%%"
+    (found,) = Segmenter(model, 3).segment(pa.array([text])).to_pylist()
+    assert [row["score"] for row in found] == all_scores(text)[:3]
+    assert all(row["round_trips"] for row in found)
+
+
 def test_the_library_finds_the_same_paths_in_a_unigram_model(path):
     library = SentencePieceProcessor(model_proto=Path(path).read_bytes() + AS_UNIGRAM)
     text = "the quick brown fox jumps over another lazy dog, twice."
