@@ -7,13 +7,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 TextFunction = Callable[[pa.StringArray], pa.Array]
 
 CHUNK_BYTES = 1 << 20
 
+# A batch is held several times over outside the JVM's heap, and by default may reach 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 
 def text_udf(
     start: Callable[[], TextFunction], return_type: str, chunk_bytes: int = CHUNK_BYTES
@@ -21,14 +24,17 @@ def text_udf(
     """A column function over whole texts, in which a null text is an empty one.
 
     Each task calls ``start`` once, and hands its texts to the function that it gets, about
-    ``chunk_bytes`` at a time.
+    ``chunk_bytes`` at a time. Arrow batches are kept small, unless the session sets their size.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or start()
             yield from map(function, chunks_of(batch, chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

@@ -30,6 +30,7 @@ Sums = list[np.ndarray]
 
 _RIDGE = 2.0
 _ROWS_PER_STEP = 2048
+_MAX_FAN_IN = 24
 _CALIBRATION_STEPS = 50
 # Scores aim at -1 and 1. For calibration they are counted in bins around these points.
 _SCORE_GRID = np.linspace(-2, 2, 401)
@@ -211,16 +212,27 @@ def _summed(rows: DataFrame, views: Views, summarise: Callable[[Sums, np.ndarray
     nothing = summarise([np.empty((0, width)) for width in views.widths], np.empty(0))
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
+        yield _packed_total(
             summarise(views.matrices(step["content"], step["metadata"]), step["target"].to_numpy())
             for batch in batches
             for step in _steps(batch)
         )
-        yield pa.record_batch({"sums": [pickle.dumps(reduce(_add, parts, [0, 0]))]})
 
-    partial_sums = rows.drop("doc_id").mapInArrow(per_task, "sums binary").rdd
-    total = partial_sums.map(lambda row: pickle.loads(row.sums)).treeAggregate([0, 0], _add, _add)
-    return _add(nothing, total)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = (sums.as_py() for batch in batches for sums in batch["sums"])
+        yield _packed_total(map(pickle.loads, packed))
+
+    # One row per task is merged in a tree, so that no task reads more than a few dozen.
+    partial_sums = rows.drop("doc_id").mapInArrow(per_task, "sums binary")
+    n_tasks = rows.rdd.getNumPartitions()
+    while n_tasks > _MAX_FAN_IN:
+        n_tasks = -(-n_tasks // _MAX_FAN_IN)
+        partial_sums = partial_sums.repartition(n_tasks).mapInArrow(merge, "sums binary")
+    return reduce(_add, (pickle.loads(sums) for (sums,) in partial_sums.collect()), nothing)
+
+
+def _packed_total(parts: Iterator[Sums]) -> pa.RecordBatch:
+    return pa.record_batch({"sums": [pickle.dumps(reduce(_add, parts, [0, 0]))]})
 
 
 def _steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loginlens.llm import cotraining
 from loginlens.llm.cotraining import (
     CoTraining,
     calibrate,
@@ -39,7 +40,10 @@ def test_held_out_documents_are_classified_right(spark, medium_sample):
     assert np.mean((held_out.probability - held_out.quality) ** 2) < 0.03
 
 
-def test_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(spark):
+def test_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(cotraining, "_MAX_FAN_IN", 2)
     draw = random.Random(9)
 
     def symbols():
