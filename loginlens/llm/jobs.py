@@ -92,17 +92,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
-def context_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def context_pieces(
+    documents: DataFrame, id_bytes: int, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The documents' token ids, in pieces that fit the context."""
     tokenizer = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
-    return token_pieces(documents, tokenizer, CONTEXT_TOKENS, END_OF_DOCUMENT_ID)
+    return token_pieces(documents, tokenizer, CONTEXT_TOKENS, END_OF_DOCUMENT_ID, id_bytes)
 
 
 def packing_manifest(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of every document goes in the training sequences, with a checksum."""
-    pieces = context_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    documents = read_table(spark, data_dir, "documents")
+    pieces = context_pieces(documents, id_bytes=4, tokenizer_dir=tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 

@@ -8,33 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loginlens.llm.batches import cut_bytes, offsets_of, places_in_runs, struct_of, text_udf
+from loginlens.llm.batches import (
+    TextFunction,
+    cut_bytes,
+    offsets_of,
+    places_in_runs,
+    struct_of,
+    text_udf,
+)
 from loginlens.llm.packing_plan import Slot, plan_sequences, slots_of
 from loginlens.llm.segments import SEGMENT_CHUNK_BYTES, SegmentCache, cut_segments
 from loginlens.llm.vocabularies import tokenizer_definition
 from loginlens.operators.sequences import Running, Sequences
 from loginlens.runtime import staged
 
-ID_TYPE = np.dtype("<u4")
-
 _MIN_SLICE_ROWS = 250
 _PIECES_TYPE = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int
+    documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_bytes: int = 4
 ) -> DataFrame:
     """Tokenise each ``text``, add ``end_id``, and cut what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids``, a binary of little-endian 32-bit numbers. Only a document's first piece can be
-    shorter than the capacity. A null or empty text is one piece that holds just ``end_id``.
+    and ``ids``, a binary of unsigned little-endian numbers of ``id_bytes`` each. Only a document's
+    first piece can be shorter than the capacity.
+
+    A null or empty text is one piece that holds just ``end_id``.
     Repeated rows and rows without an id give pieces like any other; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
-    cut = text_udf(
-        lambda: _PieceCutter(shared.value, capacity, end_id).cut, _PIECES_TYPE, SEGMENT_CHUNK_BYTES
-    )
+    definition = tokenizer_definition(tokenizer_path)
+    if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) >= 256**id_bytes:
+        raise ValueError(f"The ids of {tokenizer_path} do not fit into {id_bytes} bytes.")
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
+
+    def start() -> TextFunction:
+        return _PieceCutter(shared.value, capacity, end_id, np.dtype(f"<u{id_bytes}")).cut
+
+    cut = text_udf(start, _PIECES_TYPE, SEGMENT_CHUNK_BYTES)
     return documents.select("doc_id", F.inline_outer(cut("text")))
 
 
@@ -94,17 +106,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class _PieceCutter:
-    def __init__(self, definition: str, capacity: int, end_id: int):
+    def __init__(self, definition: str, capacity: int, end_id: int, id_type: np.dtype):
         self._tokenizer = Tokenizer.from_str(definition)
         self._capacity = capacity
         self._end_id = end_id
+        self._id_type = id_type
         self._cache = SegmentCache(self._encode_segments)
 
     def cut(self, texts: pa.StringArray) -> pa.Array:
         segments, segment_offsets = cut_segments(texts)
         tokens = self._cache.lookup(segments)
         offsets = tokens.offsets.to_numpy()[segment_offsets].astype(np.int64)
-        ids = np.insert(tokens.flatten().to_numpy().view(ID_TYPE), offsets[1:], self._end_id)
+        ids = np.insert(tokens.flatten().to_numpy(), offsets[1:], self._end_id)
 
         totals = np.diff(offsets) + 1
         n_pieces = -(-totals // self._capacity)
@@ -116,7 +129,7 @@ class _PieceCutter:
             piece=piece.astype(np.int32),
             start=start,
             length=length,
-            ids=cut_bytes(ids, offsets_of(length) * ID_TYPE.itemsize, pa.binary()),
+            ids=cut_bytes(ids, offsets_of(length) * ids.itemsize, pa.binary()),
         )
         return pa.ListArray.from_arrays(offsets_of(n_pieces), pieces)
 
@@ -125,4 +138,4 @@ class _PieceCutter:
             segments.to_pylist(), is_pretokenized=True, add_special_tokens=False
         )
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, self._id_type))

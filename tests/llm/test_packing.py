@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loginlens.llm.packing import ID_TYPE, assemble_sequences, pack, token_pieces
+from loginlens.llm.packing import assemble_sequences, pack, token_pieces
 from loginlens.llm.packing_plan import best_fit_decreasing, plan_sequences, reduce_by_dominance
 from loginlens.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered, with_clashing_columns
@@ -102,10 +102,11 @@ def test_hot_lengths_odd_rows_and_extra_columns_are_packed(spark, either_way):
     assert {row.sequence_id for row in packed} == set(range(len(planned)))
 
 
-def test_documents_keep_all_their_tokens_and_only_long_ones_are_cut(spark):
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_documents_keep_all_their_tokens_and_only_long_ones_are_cut(spark, id_bytes):
     path = vocabulary_file("byte_bpe_50k.json")
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(random.Random(4), 20_000)]
-    pieces = token_pieces(with_clashing_columns(documents(spark, texts)), path, 64, end_id=0)
+    pieces = token_pieces(with_clashing_columns(documents(spark, texts)), path, 64, 0, id_bytes)
     packed = pack(pieces, 64)
     rows = sorted(packed.collect())
     assert_gapless(rows, 64)
@@ -114,13 +115,14 @@ def test_documents_keep_all_their_tokens_and_only_long_ones_are_cut(spark):
     for doc_id, text in enumerate(texts):
         own = [row for row in rows if row.doc_id == doc_id]
         expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        assert np.frombuffer(b"".join(row.ids for row in own), ID_TYPE).tolist() == expected
+        assert b"".join(row.ids for row in own) == np.array(expected, f"<u{id_bytes}").tobytes()
         assert [row.piece for row in own] == list(range(-(-len(expected) // 64)))
         assert [row.start + row.length for row in own] == [*accumulate(r.length for r in own)]
-        assert all(row.length == len(row.ids) / 4 == 64 for row in own[1:])
+        assert all(row.length == len(row.ids) / id_bytes == 64 for row in own[1:])
 
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
-    assert all(sequences[row.sequence_id].startswith(row.ids, 4 * row.offset) for row in rows)
+    for row in rows:
+        assert sequences[row.sequence_id].startswith(row.ids, id_bytes * row.offset)
 
 
 def test_a_piece_that_cannot_fit_is_refused():
