@@ -43,12 +43,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a training sequence.
+    """One row per piece of a document: its 16-bit token ids and its place in a sequence.
 
     Every row is packed whole, repeats included. A null or empty text is just the end marker, and
     extra columns are dropped.
     """
-    return pack(context_pieces(docs), CONTEXT_TOKENS)
+    return pack(context_pieces(docs, id_bytes=2), CONTEXT_TOKENS)
 
 
 STAGES = [
