@@ -3,6 +3,13 @@
 Each dimension is divided into cells, and a vector is approximated by the cells that it lies in.
 The cells bound its distance (the negated inner product) to any query. A search scans the cells,
 then reads exact vectors in the order of their lower bounds until no other can reach the top k.
+
+1. Blocks of queries meet shards of the cells alone, which take an eighth of the vectors' bytes.
+   That gives each query a page of the rows with the smallest lower bounds in the whole file.
+2. The exact vectors of that page are fetched by id. A query is done if its k-th distance lies
+   below the page's last bound.
+3. The other queries lie in a crowd of rows that the cells cannot tell apart, such as copies.
+   Listing those would pair up the whole crowd, so these queries read on within each shard.
 """
 
 from __future__ import annotations
@@ -12,16 +19,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from loginlens.llm.batches import binary_rows, matrix_of
+from loginlens.operators.salting import salted_left_join
 from loginlens.operators.sequences import first_per_group
 from loginlens.runtime import staged
 
 SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 8192
 
+_PAGE_ROWS_PER_RESULT = 8
 _QUERIES_PER_SCAN = 64
 _QUANTILE_ACCURACY = 500
 # Widens the bounds by far more than rounding can move them.
@@ -39,7 +48,7 @@ class ApproximationFile:
     marks: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, bits: int = 6) -> ApproximationFile:
+    def build(cls, vectors: DataFrame, bits: int = 8) -> ApproximationFile:
         """Index every ``vec_id`` and ``embedding``, with ``2 ** bits`` evenly filled cells.
 
         Rows without an id take no part, nor do vectors that are null or hold a null or non-finite
@@ -81,15 +90,64 @@ class ApproximationFile:
         Queries are read like the indexed vectors, and never find the row with their own id. Ties
         go to the smaller id, and with fewer than ``k`` rows all are returned. Scores of
         whole-number vectors are exact up to 2 ** 53. Every block of queries meets every shard of
-        the file in a task of bounded size, so neither side has to fit anywhere as a whole.
+        the file in a task of bounded size, so neither side has to fit anywhere as a whole. Without
+        queries or without indexed rows, the result is empty.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1.")
+        sizes = shard_rows, query_block_rows
+        queries = staged(_usable(queries).withColumn("vector", _resized(len(self.marks))))
+        read = staged(self.read_first_pages(queries, k, *sizes))
+        certain = read.where("is_certain").select("query_id", F.posexplode("best"))
+        found = certain.select(
+            "query_id",
+            (F.col("pos") + 1).alias("rank"),
+            F.col("col.id").alias("vec_id"),
+            (0.0 - F.col("col.distance")).alias("score"),
+        )
+        crowded = read.where(~F.col("is_certain")).select(F.col("query_id").alias("id"))
+        if crowded.isEmpty():
+            return found
+        unfinished = staged(queries.join(crowded, "id", "left_semi"))
+        return found.union(self._read_within_shards(unfinished, k, *sizes))
+
+    def read_first_pages(
+        self, queries: DataFrame, k: int, shard_rows: int, query_block_rows: int
+    ) -> DataFrame:
+        """Per ``query_id``: the ``best`` (distance, id) of its page, and if that ``is_certain``.
+
+        ``queries`` has a unique ``id`` and a ``vector`` of the file's width.
         """
-        marks, width = self.marks, len(self.marks)
-        queries = staged(_usable(queries).withColumn("vector", _resized(width)))
-        n_shards = self.rows.count() // shard_rows + 1
-        n_blocks = queries.count() // query_block_rows + 1
-        shards = _dealt(self.rows, own=("shard", n_shards), every=("block", n_blocks))
-        blocks = _dealt(queries, own=("block", n_blocks), every=("shard", n_shards))
-        found = shards.cogroup(blocks).applyInArrow(
+        marks, page_rows = self.marks, _PAGE_ROWS_PER_RESULT * k
+        tiles = _tiles(self.rows.select("id", "cells"), queries, shard_rows, query_block_rows)
+        promising = tiles.applyInArrow(
+            lambda shard, block: _scan_tile(shard, block, marks, k, page_rows),
+            "query_id long, id long, lower double",
+        )
+        pages = staged(first_per_group(promising, ["query_id"], ["lower", "id"], page_rows))
+        # A long vector can be on the page of every query.
+        fetched = salted_left_join(pages, self.rows.select("id", "vector"), "id", "query_id")
+        products = F.zip_with("query", "vector", lambda left, right: left * right)
+        distance = F.aggregate(products, F.lit(0.0), lambda total, product: total - product)
+        in_order = F.array_sort(F.collect_list(F.struct(distance.alias("distance"), "id")))
+        is_beyond_reach = F.col("last_bound") > F.get("best", k - 1)["distance"]
+        is_certain = (F.col("n_read") < page_rows) | is_beyond_reach
+        return (
+            fetched.join(queries.select("id", "vector").toDF("query_id", "query"), "query_id")
+            .groupBy("query_id")
+            .agg(
+                F.slice(in_order, 1, k).alias("best"),
+                F.count("*").alias("n_read"),
+                F.max("lower").alias("last_bound"),
+            )
+            .select("query_id", "best", is_certain.alias("is_certain"))
+        )
+
+    def _read_within_shards(
+        self, queries: DataFrame, k: int, shard_rows: int, query_block_rows: int
+    ) -> DataFrame:
+        marks = self.marks
+        found = _tiles(self.rows, queries, shard_rows, query_block_rows).applyInArrow(
             lambda shard, block: _search_tile(shard, block, marks, k),
             "query_id long, vec_id long, score double",
         )
@@ -97,6 +155,21 @@ class ApproximationFile:
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def _scan_tile(
+    shard: pa.Table, block: pa.Table, marks: np.ndarray, k: int, page_rows: int
+) -> pa.Table:
+    """For each query of a block, the shard's first contenders and their lower bounds."""
+    query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
+    found = [(ids[:0], ids[:0], np.empty(0))]
+    if len(ids):
+        queries = _matrix(block["vector"].combine_chunks(), len(marks))
+        scan = distance_bounds(queries, matrix_of(shard["cells"].combine_chunks()), marks)
+        for own_id, (lower, upper) in zip(query_ids, scan):
+            rows = contenders(ids != own_id, lower, upper, k)[:page_rows]
+            found.append((np.full(len(rows), own_id), ids[rows], lower[rows]))
+    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "id", "lower"])
+
+
 def _search_tile(shard: pa.Table, block: pa.Table, marks: np.ndarray, k: int) -> pa.Table:
     query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
     found = [(ids[:0], ids[:0], np.empty(0))]
@@ -130,6 +203,14 @@ def distance_bounds(
         yield from zip(middle - spread, middle + spread)
 
 
+def contenders(is_allowed: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
+    """The allowed rows that ``k`` others are not certain to beat, by rising lower bound."""
+    rows = np.flatnonzero(is_allowed)
+    if len(rows) > k:
+        rows = rows[lower[rows] <= np.partition(upper[rows], k - 1)[k - 1]]
+    return rows[np.argsort(lower[rows])]
+
+
 def nearest(
     query: np.ndarray,
     vectors: np.ndarray,
@@ -140,11 +221,7 @@ def nearest(
     k: int,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The ``k`` nearest allowed rows, their distances, and how many exact vectors were read."""
-    waiting = np.flatnonzero(is_allowed)
-    if len(waiting) > k:
-        waiting = waiting[lower[waiting] <= np.partition(upper[waiting], k - 1)[k - 1]]
-    waiting = waiting[np.argsort(lower[waiting])]
-
+    waiting = contenders(is_allowed, lower, upper, k)
     rows, distances, n_read = waiting[:0], np.empty(0), 0
     while len(waiting):
         # Pages double, so at most twice the necessary vectors are read, in few steps.
@@ -173,6 +250,17 @@ def _resized(width: int) -> Column:
     return F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), width)), 1, width)
 
 
+def _tiles(
+    rows: DataFrame, queries: DataFrame, shard_rows: int, query_block_rows: int
+) -> PandasCogroupedOps:
+    """Every shard of some stored rows together with every block of some stored queries."""
+    n_shards = rows.count() // shard_rows + 1
+    n_blocks = queries.count() // query_block_rows + 1
+    shards = _dealt(rows, own=("shard", n_shards), every=("block", n_blocks))
+    blocks = _dealt(queries, own=("block", n_blocks), every=("shard", n_shards))
+    return shards.cogroup(blocks)
+
+
 def _dealt(rows: DataFrame, own: tuple[str, int], every: tuple[str, int]) -> GroupedData:
     """Give each row one part by a hash of its id, and copy it to every part of the other side."""
     return (

@@ -17,7 +17,7 @@ def brute_force(vectors, query_ids, k):
     return rows
 
 
-@pytest.mark.parametrize("bits", [1, 6])
+@pytest.mark.parametrize("bits", [1, 6, 8])
 def test_results_are_exact_across_shards_with_a_hot_vector_and_ties(spark, bits):
     points = np.random.default_rng(17).integers(-4, 5, (600, 8)).astype(float)
     points[::3] = points[0]
@@ -28,6 +28,27 @@ def test_results_are_exact_across_shards_with_a_hot_vector_and_ties(spark, bits)
     assert sorted(found.collect()) == brute_force(dict(enumerate(points)), range(0, 600, 10), 5)
 
 
+def test_only_queries_among_many_copies_need_more_than_their_first_page(spark):
+    points = np.random.default_rng(19).integers(-99, 100, (900, 24)).astype(float)
+    points[:300] = np.eye(24)[0] * 500
+    points[300:, 0] = 0
+    table = spark.createDataFrame([*enumerate(points.tolist())], SCHEMA)
+    index, queries = ApproximationFile.build(table), table.where("vec_id % 30 = 0")
+    pages = index.read_first_pages(queries.toDF("id", "vector"), 5, 200, 12)
+    crowded = [row.query_id for row in pages.collect() if not row.is_certain]
+    assert sorted(crowded) == list(range(0, 300, 30))
+    expected = brute_force(dict(enumerate(points)), range(0, 900, 30), 5)
+    assert sorted(index.search(queries, 5, 200, 12).collect()) == expected
+
+
+def test_a_vector_that_every_query_finds_is_fetched_for_all(spark, short_slices):
+    points = np.random.default_rng(20).integers(1, 100, (120, 6)).astype(float)
+    points[7] = 1000
+    table = spark.createDataFrame([*enumerate(points.tolist())], SCHEMA)
+    found = ApproximationFile.build(table).search(table, 2)
+    assert sorted(found.collect()) == brute_force(dict(enumerate(points)), range(120), 2)
+
+
 def test_bounds_hold_and_spare_most_exact_reads():
     points = np.random.default_rng(18).normal(size=(5000, 32))
     marks = np.quantile(points, np.linspace(0, 1, 65), axis=0).T
