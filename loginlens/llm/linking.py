@@ -49,19 +49,11 @@ def connect_within_blocks(members: DataFrame, counts: DataFrame, test: PairTest)
     return connected_components(_new_links(blocks, test))
 
 
-def connect_the_rest(
-    members: DataFrame, contents: DataFrame, components: DataFrame, test: PairTest
-) -> DataFrame:
-    """The second pass: extend ``components`` by all pairs that share a group and pass ``test``.
-
-    A group's largest component is its core, and only the outer members are compared with others.
-    Blocks are numbered with the outer ones first, and a tile holds the two blocks that its row and
-    its column name. ``contents`` has what ``test`` reads, once for each ``id``.
-    """
-    placed = members.select("group", "id", "load").join(components, "id", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "id"))
-    layout = staged(
-        placed.groupBy("group", "root")
+def group_layout(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Per ``group`` of several components: its ``core``, and the blocks in it and outside it."""
+    return staged(
+        _with_roots(members, components)
+        .groupBy("group", "root")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
         .agg(
@@ -71,6 +63,18 @@ def connect_the_rest(
         )
         .where(F.col("n_outer") > 0)
     )
+
+
+def connect_the_rest(
+    members: DataFrame, contents: DataFrame, components: DataFrame, test: PairTest
+) -> DataFrame:
+    """The second pass: extend ``components`` by all pairs that share a group and pass ``test``.
+
+    A group's largest component is its core, and only the outer members are compared with others.
+    Blocks are numbered with the outer ones first, and a tile holds the two blocks that its row and
+    its column name. ``contents`` has what ``test`` reads, once for each ``id``.
+    """
+    layout = group_layout(members, components)
     if layout.isEmpty():
         return components
 
@@ -79,7 +83,8 @@ def connect_the_rest(
     own_block = F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
     n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
     tiles = (
-        placed.join(layout, "group")
+        _with_roots(members, components)
+        .join(layout, "group")
         .join(contents, "id")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
@@ -97,6 +102,11 @@ def connect_the_rest(
     return connected_components(components.union(_new_links(tiles, test)))
 
 
+def _with_roots(members: DataFrame, components: DataFrame) -> DataFrame:
+    placed = members.select("group", "id", "load").join(components, "id", "left")
+    return placed.withColumn("root", F.coalesce("root", "id"))
+
+
 def _new_links(tiles: DataFrame, test: PairTest) -> DataFrame:
     """Links between the roots of the components that each tile joins."""
 

@@ -4,7 +4,8 @@
 2. A Hamming join gathers the representatives into neighbourhoods: every two whose signatures are
    within the radius end up in the same one.
 3. Only texts that have a neighbour are read again. Pairs within the radius are confirmed on their
-   full sets, and the confirmed links form the components.
+   full sets, and the confirmed links form the components. A large neighbourhood in which few
+   links hold is first split by its rare shingles, which loses none.
 """
 
 from __future__ import annotations
@@ -20,8 +21,15 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.batches import binary_rows, chunks_of, struct_of, text_udf
 from loginlens.llm.hamming import MultiIndex, hamming_components
-from loginlens.llm.linking import AreLinked, block_counts, connect_the_rest, connect_within_blocks
+from loginlens.llm.linking import (
+    AreLinked,
+    block_counts,
+    connect_the_rest,
+    connect_within_blocks,
+    group_layout,
+)
 from loginlens.llm.minhash import overlaps, shingle_sets, signatures
+from loginlens.llm.rare_shingles import rare_shingle_components
 from loginlens.runtime import scratch_folder, staged, temporary_staging
 from loginlens.sources.sinks import write_table
 
@@ -30,6 +38,8 @@ MAX_BROADCAST_IDS = 4_000_000
 
 _BLOCK_BYTES = 4 << 20
 _MAX_MISS_PROBABILITY = 1e-3
+# A group's texts are copied once per block outside its core. Beyond this, splitting is cheaper.
+_MAX_OUTER_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -149,8 +159,7 @@ def _confirmed_components(
     documents: DataFrame, distinct_sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
     close = hamming_components(distinct_sets, similarity.index, similarity.block_rows)
-    neighbourhoods = close.union(close.select("root", "root").distinct()).toDF("id", "group")
-    candidates = staged(neighbourhoods.join(distinct_sets.drop("digest"), "id"))
+    candidates = staged(_as_groups(close).join(distinct_sets.drop("digest"), "id"))
     load = F.greatest(F.lit(1 / similarity.block_rows), F.octet_length("row.text") / _BLOCK_BYTES)
     texts = _chosen_rows(documents.select("doc_id", "text"), candidates)
     members = staged(texts.select("group", "id", "signature", "row.text", load.alias("load")))
@@ -158,10 +167,31 @@ def _confirmed_components(
     counts = block_counts(members)
     components = connect_within_blocks(members, counts, similarity.confirms)
     unsettled = members.join(counts.where(F.col("n_blocks") > 1), "group", "left_semi")
+    unsettled = _with_loose_groups_split(unsettled, components, similarity)
     contents = members.select("id", "signature", "text")
     return connect_the_rest(unsettled, contents, components, similarity.confirms)
 
 
+def _with_loose_groups_split(
+    members: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Regroup the members of groups that the ``components`` found so far leave in many pieces."""
+    loose = group_layout(members, components).where(F.col("n_outer") > _MAX_OUTER_BLOCKS)
+    if loose.isEmpty():
+        return members
+    parts = rare_shingle_components(
+        members.join(loose, "group", "left_semi"), similarity.shingle_words, similarity.min_percent
+    )
+    loads = members.select("group", "id", "load")
+    regrouped = _as_groups(parts).join(loads.drop("group"), "id")
+    return staged(loads.join(loose, "group", "left_anti").unionByName(regrouped))
+
+
+def _as_groups(components: DataFrame) -> DataFrame:
+    """Every ``id`` of some components, the roots included, with its root as its ``group``."""
+    return components.union(components.select("root", "root").distinct()).toDF("id", "group")
+
+
 def _chosen_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to each ``wanted`` id one whole ``row`` that holds the wanted ``version`` of its text."""
     rows = _matching(documents, wanted, "left_semi").select(

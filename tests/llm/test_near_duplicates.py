@@ -17,6 +17,7 @@ from loginlens.llm.jobs import NEAR_DUPLICATE
 from loginlens.llm.linking import connect
 from loginlens.llm.minhash import shingle_sets, signatures
 from loginlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
+from loginlens.llm.rare_shingles import rare_shingle_components
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered, with_clashing_columns, words
 
 
@@ -133,6 +134,39 @@ def test_a_large_loose_group_a_chain_and_the_exact_threshold(spark):
     assert sorted(found.collect()) == classes(texts, 85)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_rare_shingles_part_no_similar_texts(spark, percent, short_slices):
+    draw = random.Random(percent)
+    texts = []
+    for _ in range(150):
+        base = [f"w{draw.random()}" for _ in range(draw.choice([9, 24, 44, 104]))]
+        texts += [base, edited(draw, base, draw.choice([0, 0, 1]))[draw.randrange(8) :]]
+    texts = [" ".join(text) for text in texts]
+    members = documents(spark, texts).selectExpr("0 AS group", "doc_id AS id", "text")
+    parts = dict(rare_shingle_components(members, 5, percent).collect())
+    for number, _, root, _ in classes(texts, percent):
+        assert parts.get(number, number) == parts.get(root, root)
+
+
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    draw = random.Random(21)
+    template = [f"t{number}" for number in range(124)]
+    pages = [template + [f"w{draw.random()}" for _ in range(15)] for _ in range(200)]
+    texts = [" ".join(page) for page in pages + [page[:-2] for page in pages[:40]]]
+
+    largest_groups, connect_the_rest = [], module.connect_the_rest
+
+    def watched(members, *arguments):
+        largest_groups.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return connect_the_rest(members, *arguments)
+
+    monkeypatch.setattr(module, "connect_the_rest", watched)
+    similarity = Similarity(85, index=NEAR_DUPLICATE.index, block_rows=16)
+    found = near_duplicates(documents(spark, texts), similarity)
+    assert sorted(found.collect()) == classes(texts, 85)
+    assert largest_groups == [2]
+
+
 def test_odd_short_and_long_texts(spark):
     long_text = prose(random.Random(15), 100_000)
     texts = [*ODD_TEXTS * 2, "A b\tC", " a B c", "a b", "É", "é", long_text, long_text + "x"]
