@@ -29,8 +29,9 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
 
     The whole ``html`` is read, however long or malformed, and nothing is shuffled. The blocks of
     content are joined by one space; a page that is null, empty or has none gives an empty text.
-    Repeated rows and rows without an id or address are treated like any other, and other columns
-    are ignored. The default classifier learns from the library's own labelled pages.
+    Repeated rows and rows without an id or address are treated like any other, other columns are
+    ignored, and no rows give no rows. The default classifier learns from the library's own labelled
+    pages, and keeps a block for which they are evenly split.
     """
     tree = classifier or fit_block_classifier(labelled_pages())
 

@@ -59,7 +59,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``doc_id`` and ``piece``, so the result does not depend on the partitioning.
 
     Repeated rows get a place each, and pieces whose ``length`` is null or 0 get none and are left
-    out. Other columns are kept, but for an earlier ``sequence_id`` and ``offset``.
+    out. Other columns are kept, but for an earlier ``sequence_id`` and ``offset``. No pieces give
+    no rows.
     """
     content = F.struct(pieces.colRegex("`(?i)(?!(sequence_id|offset)$).*`"))
     rows = staged(

@@ -49,6 +49,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     greater id wins. Entity tags decide if both records have one, and modification dates otherwise.
     A revisit without an address or a time has no earlier response. Repeated revisits each give a
     row, repeated responses count once, payloads are never cut, and other columns are ignored.
+    A null or empty payload is handed on as it is, and no revisits give no rows.
     """
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200)
     is_full &= F.col("record_id").isNotNull() & ~F.coalesce("is_truncated", F.lit(False))

@@ -80,7 +80,7 @@ class PieceCodec:
         """One row, with the ``doc_id``, for each of every row's :meth:`segmentations`.
 
         Texts are encoded whole and nothing is shuffled. Repeated rows and rows without an id are
-        encoded like any other, and other columns are ignored.
+        encoded like any other, other columns are ignored, and no rows give no rows.
         """
         return documents.select("doc_id", F.inline_outer(self.segmentations("text", n_best)))
 

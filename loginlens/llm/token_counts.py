@@ -21,7 +21,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Counts equal those of the ``tokenizers`` library with no tokens added; a special string inside
     a text is one token. Null and empty texts have 0 bytes and 0 tokens. Repeated rows and rows
-    without an id are counted like any other, and other columns are ignored.
+    without an id are counted like any other, other columns are ignored, and no rows give no rows.
     """
     definition = tokenizer_definition(tokenizer_path)
     shared = documents.sparkSession.sparkContext.broadcast(

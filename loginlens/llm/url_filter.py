@@ -34,6 +34,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     An address that is null or lacks ``://`` has an empty host and path. A rule's null path fits
     every path, and a rule without a host or a known verdict is ignored. Repeated rules count once.
     Repeated pages and pages without an id are judged like any other, and other columns are ignored.
+    Addresses are compared whole, however long, and no pages give no rows.
     """
     url = F.make_valid_utf8("url")
     addresses = staged(
