@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the folder of the input tables.
+``sf_dir`` is the folder of the input tables. All stages read texts whole, however long, and turn an
+empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that the co-trained classifier finds more likely good than not.
 
     Rows pass unchanged, repeats and extra columns included. A null text is scored as an empty one,
-    and without usable labels everything stays.
+    a probability of exactly one half is kept, and without usable labels everything stays.
     """
     return filter_by_classifier(docs, read_table(spark, sf_dir, "labels"))
 
@@ -28,7 +29,8 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base check and the weighed votes of the rules.
 
-    Rows pass unchanged, repeats and extra columns included. Null and empty texts are too short.
+    Rows pass unchanged, repeats and extra columns included. Null and empty texts are too short,
+    and a probability of exactly one half is kept.
     """
     return filter_by_rules(docs)
 
@@ -46,7 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of a document: its 16-bit token ids and its place in a sequence.
 
     Every row is packed whole, repeats included. A null or empty text is just the end marker, and
-    extra columns are dropped.
+    extra columns are dropped. Pieces of equal length take their places in the order of their ids.
     """
     return pack(context_pieces(docs, id_bytes=2), CONTEXT_TOKENS)
 
