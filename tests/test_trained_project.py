@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loginlens.models.inputs import with_raw_values
 from loginlens.operators.features import FEATURE_INPUTS, build_features
 from loginlens.operators.history import History
+from loginlens.operators.investigation import PAGE_SIZE
 from loginlens.plans import alerts, classification, daily, dashboard, detection, full_run
 from loginlens.plans.project import Project
 from loginlens.sources.schemas import DELIVERIES, SESSIONS
@@ -54,6 +55,18 @@ def workspace(trained):
     return sorted(alerts.alert_workspace(*trained).collect())
 
 
+@pytest.fixture(scope="module")
+def dashboard_sizes(trained):
+    listed = dashboard.dashboard_tables(*trained, review_threshold=1.0)
+    return by_key(listed, "table_name", "rows_written")
+
+
+@pytest.fixture(scope="module")
+def table(output_dir, dashboard_sizes):
+    """Reads one of the dashboard's tables by its name."""
+    return lambda name: pq.read_table(f"{output_dir}/dashboard/1.0/{name}").to_pylist()
+
+
 def test_a_restart_redoes_no_finished_stage(run_report, medium_sample):
     sql = "SELECT DISTINCT * FROM access_logs LEFT JOIN session_labels USING (session_id)"
     sessions = run_sql(medium_sample, sql)
@@ -141,17 +154,14 @@ def test_attributions_add_up_to_each_alerts_score(trained, workspace):
     assert np.allclose(1 / (1 + np.exp(-table.log_odds)), table.risk_score, atol=1e-12)
 
 
-def test_the_dashboard_tables_agree_with_the_workspace_and_the_log(trained, workspace, run_report):
-    spark, data_dir, output_dir = trained
-    listed = dashboard.dashboard_tables(*trained, review_threshold=1.0)
-    sizes = by_key(listed, "table_name", "rows_written")
+def test_the_dashboard_tables_agree_with_the_workspace_and_the_log(
+    medium_sample, dashboard_sizes, table, workspace, run_report
+):
+    data_dir, sizes = medium_sample, dashboard_sizes
     assert sizes["alerts"] == sizes["case_files"] == sizes["signals"] / 6 == len(workspace)
     assert sizes["false_alerts"] == sum(row.true_label == "normal" for row in workspace)
     assert sizes["timelines"] == run_report[0].rows_written
 
-    def table(name):
-        return pq.read_table(f"{output_dir}/dashboard/1.0/{name}").to_pylist()
-
     def tally(rows, key, column):
         return +Counter(by_key(rows, key, column))
 
@@ -170,6 +180,53 @@ def test_the_dashboard_tables_agree_with_the_workspace_and_the_log(trained, work
     assert n_review == sum(row.risk_score == 1 for row in workspace)
 
 
+def test_the_dashboard_shows_the_alerts_of_the_workspace(table, workspace):
+    risks = {row.session_id: row.risk_score for row in workspace}
+    assert by_key(table("alerts"), "session_id", "risk_score") == risks
+    normal = {row.session_id: row.risk_score for row in workspace if row.true_label == "normal"}
+    assert by_key(table("false_alerts"), "session_id", "risk_score") == normal
+    assert Counter(row["session_id"] for row in table("signals")) == dict.fromkeys(risks, 6)
+    assert table("phrase_coverage")
+    for row in table("phrase_coverage"):
+        texts = [alert.explanation for alert in workspace if alert.true_label == row["true_label"]]
+        assert row["alerts"] == len(texts)
+        assert row["mentions"] == sum(row["phrase"] in text for text in texts)
+
+
+def test_the_dashboard_curves_count_the_saved_scores(trained, table):
+    saved = detection.held_out_scores(Project.open(*trained)).collect()
+    scores = np.array([row.score for row in saved])
+    is_attack = np.array([row.true_label != "normal" for row in saved])
+    points = [row for row in table("roc_curve") if row["threshold"] is not None]
+    assert sorted(row["threshold"] for row in points) == np.unique(scores).tolist()
+    for row in points:
+        flagged = is_attack[scores >= row["threshold"]]
+        assert (row["true_positives"], row["false_positives"]) == (flagged.sum(), (~flagged).sum())
+    assert len(table("thresholds")) == 4
+    for row in table("thresholds"):
+        assert row["alerts"] == (scores >= row["threshold"]).sum()
+
+
+def test_the_dashboard_histories_are_those_of_the_log(medium_sample, table, workspace):
+    sql = "SELECT DISTINCT * FROM access_logs LEFT JOIN session_labels USING (session_id)"
+    log = run_sql(medium_sample, sql)
+    attacks = [row for row in log if row["label"] not in (None, "normal")]
+    assert by_key(table("timelines"), "session_id", "ts") == by_key(log, "session_id", "ts")
+    assert by_key(table("known_attacks"), "session_id", "ts") == by_key(attacks, "session_id", "ts")
+
+    # The first view has the default budget, no filter and no selection, and sorts by risk.
+    page, history = (
+        [row for row in table(name) if row["view_id"] == 1]
+        for name in ("view_pages", "view_histories")
+    )
+    by_risk = sorted(workspace, key=lambda row: (-row.risk_score, row.session_id))[:PAGE_SIZE]
+    places = {place: row.session_id for place, row in enumerate(by_risk, 1)}
+    assert by_key(page, "position", "session_id") == places
+    top_entity = by_key(table("alerts"), "alert_rank", "entity_id")[1]
+    own = [row for row in log if row["entity_id"] == top_entity]
+    assert by_key(history, "session_id", "ts") == by_key(own, "session_id", "ts")
+
+
 def test_the_review_workload_counts_the_saved_scores(trained):
     project = Project.open(*trained)
     scores = detection.held_out_scores(project).collect()
