@@ -106,6 +106,7 @@ _JOBS = (
     live.stream_failure_windows,
     live.stream_brute_force_bursts,
     live.stream_entity_features,
+    live.stream_reordered_features,
     live.stream_entity_profiles,
     live.stream_alerts,
     live.stream_feed_alerts,

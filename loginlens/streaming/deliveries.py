@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loginlens.functions.clock import minutes, seconds_between
 from loginlens.operators.features import FIRST_SESSION_GAP
 from loginlens.operators.sequences import Running, Sequences
-from loginlens.runtime import concurrently, lookup_table, staged
+from loginlens.runtime import concurrently, lookup_table, staged, temporary_staging
 from loginlens.sources.increments import ReplacedTable, UpsertedTable
 from loginlens.sources.schemas import (
     ARRIVAL_ORDER,
@@ -98,9 +98,14 @@ class ReorderStream(StreamingJob):
         """Release every session that is still held. Call this when the stream has ended."""
         notes = self.state.progress.latest()
         step = notes.pop("step") + 1
-        self._release(self._held.read(step - 1), step, F.lit(True))
+        with temporary_staging(self.spark):
+            self._release(self._held.read(step - 1), step, F.lit(True))
         self.state.progress.commit(step, **notes)
 
+    def take_released(self, sessions: DataFrame, step: int) -> None:
+        """Store what ``step`` releases. Each session is later than its entity's earlier ones."""
+        self._released.write(step, sessions)
+
     def released(self) -> DataFrame:
         """The sessions whose place in their entity's order is final."""
         return self._released.read(self.step)
@@ -163,7 +168,7 @@ class ReorderStream(StreamingJob):
         )
         concurrently(
             self.spark,
-            lambda: self._released.write(step, placed.where(goes)),
+            lambda: self.take_released(placed.where(goes), step),
             lambda: self._held.write(step, placed.where(~goes)),
             lambda: self._cursors.write(step, cursors),
         )

@@ -1,9 +1,10 @@
 """Streams give the batch results, wherever batches are cut and whenever they are stopped."""
 
+import random
 from collections import Counter
 from datetime import timedelta
 from functools import partial
-from itertools import count
+from itertools import batched, count
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -76,6 +77,19 @@ def test_entity_features(replay, awkward, history):
     assert_same_rows(streamed, with_entity_features(history).select(*ENTITY_FEATURES.names))
 
 
+def test_shuffled_deliveries_give_the_batch_features(spark, replay, folders, awkward, history):
+    draw = random.Random(3)
+    shuffled = sorted(LOG, key=lambda row: row["ts"] + timedelta(minutes=draw.uniform(0, 10)))
+    assert [row["ts"] for row in shuffled] != sorted(row["ts"] for row in LOG)
+    too_late = {**shuffled[-1], "session_id": "too_late", "ts": at(-60)}
+    feed = [delivery(number, number, row) for number, row in enumerate([*shuffled, too_late])]
+
+    job = partial(live.stream_reordered_features, data_dir=awkward)
+    replay(job, batched(feed, len(feed) // 3 + 1), DELIVERIES)
+    streamed = job(spark, **folders, has_ended=True)
+    assert_same_rows(streamed, with_entity_features(history).select(*ENTITY_FEATURES.names))
+
+
 def test_entity_profiles(replay, awkward, history, short_slices):
     streamed = replay(partial(live.stream_entity_profiles, data_dir=awkward), LOG_BATCHES)
     assert_same_rows(streamed, profile_table(history.final_state()))
