@@ -212,7 +212,12 @@ def test_the_dashboard_histories_are_those_of_the_log(medium_sample, table, work
     log = run_sql(medium_sample, sql)
     attacks = [row for row in log if row["label"] not in (None, "normal")]
     assert by_key(table("timelines"), "session_id", "ts") == by_key(log, "session_id", "ts")
-    assert by_key(table("known_attacks"), "session_id", "ts") == by_key(attacks, "session_id", "ts")
+    timed = [row for row in table("known_attacks") if not row["is_placeholder"]]
+    assert by_key(timed, "session_id", "ts") == by_key(attacks, "session_id", "ts")
+    sql = """SELECT session_id FROM session_labels WHERE label <> 'normal'
+    EXCEPT SELECT session_id FROM access_logs"""
+    unlogged = [row["session_id"] for row in table("known_attacks") if row["is_placeholder"]]
+    assert sorted(unlogged) == sorted(row["session_id"] for row in run_sql(medium_sample, sql))
 
     # The first view has the default budget, no filter and no selection, and sorts by risk.
     page, history = (
