@@ -10,17 +10,19 @@ With ``exact_splits``, trees are grown one after the other instead, at one pass
 
 from __future__ import annotations
 
+import gc
 import logging
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import batched, product
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -138,17 +140,34 @@ def _summed_histograms(
     blocks: RDD, recent: Trees, growing: dict[int, Trees], widths: list[int]
 ) -> np.ndarray:
     """One pass over the blocks, whose margins still lack the ``recent`` finished trees."""
-
-    def of_partition(partition: Iterator[Block]) -> list[np.ndarray]:
-        current = (with_trees_added(block, recent) for block in partition)
-        return [sum(gradient_histograms(block, growing, widths) for block in current)]
-
-    partial_sums = blocks.mapPartitions(of_partition)
+    code, finished = _task_code(), vars(recent)
+    unfinished = {level: vars(trees) for level, trees in growing.items()}
+    partial_sums = blocks.mapPartitions(
+        lambda partition: [pickle.loads(code)(partition, finished, unfinished, widths)]
+    )
     if blocks.getNumPartitions() > _MAX_DIRECT_REDUCE_TASKS:
         return partial_sums.treeReduce(add, depth=3)
     return partial_sums.reduce(add)
 
 
+@cache
+def _task_code() -> bytes:
+    """Serialising the code takes as long as a small task runs, so passes send only new arrays."""
+    return cloudpickle.dumps(_partition_histograms)
+
+
+def _partition_histograms(
+    partition: Iterator[Block], finished: dict, unfinished: dict[int, dict], widths: list[int]
+) -> np.ndarray:
+    """One task of a pass. The trees come as their fields."""
+    # A worker collects garbage after every task. This keeps its loaded libraries out of that walk.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    growing = {level: Trees(**fields) for level, fields in unfinished.items()}
+    current = (with_trees_added(block, Trees(**finished)) for block in partition)
+    return sum(gradient_histograms(block, growing, widths) for block in current)
+
+
 def _grow_level(
     trees: Trees, level: int, histograms: np.ndarray, widths: list[int], settings: Boosting
 ) -> None:

@@ -6,6 +6,8 @@ that a single scatter-add accumulates both.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 
 from loginlens.models.trees import NO_SPLIT, Trees, nodes_at
@@ -31,24 +33,33 @@ def softmax(margins: np.ndarray) -> np.ndarray:
 def with_trees_added(block: Block, trees: Trees) -> Block:
     """The block with its margins moved on by some finished trees."""
     bins, targets, weights, margins = block
-    return bins, targets, weights, margins + trees.totals(bins, len(margins))
+    steps = np.zeros_like(margins)
+    for tree, values in enumerate(trees.value):
+        steps[tree % len(margins)] += values.take(_places(trees, tree, bins, trees.depth))
+    return bins, targets, weights, margins + steps
 
 
 def gradient_histograms(block: Block, growing: dict[int, Trees], widths: list[int]) -> np.ndarray:
     """The block's gradient sums by output, node and bin, with the features' bins side by side.
 
-    ``growing`` has, for each level, the trees to be split there: one per output.
+    ``growing`` has, for each level, the trees to be split there: one per output. The nodes of every
+    level add up to the same total. Only the first level therefore reads all rows; in the others,
+    the fullest node is what remains of that total.
     """
     bins, targets, weights, margins = block
     gradients = _gradients(targets, weights, margins)
-    first_bins, all_bins = np.cumsum(widths) - widths, sum(widths)
-    histograms = np.zeros((len(margins), nodes_at(max(growing)).stop, all_bins), complex)
+    histograms = np.zeros((len(margins), nodes_at(max(growing)).stop, sum(widths)), complex)
+    first_level, *later_levels = sorted(growing)
     for output, histogram in enumerate(histograms):
-        cells = histogram.ravel()
-        for level, trees in growing.items():
-            node_starts = (nodes_at(level).start + trees.descend(output, bins, level)) * all_bins
-            for first_bin, feature_bins in zip(first_bins, bins):
-                np.add.at(cells[first_bin:], node_starts + feature_bins, gradients[output])
+        places = _places(growing[first_level], output, bins, first_level)
+        _scatter(histogram[nodes_at(first_level)], places, bins, gradients[output], widths)
+        total = histogram[nodes_at(first_level)].sum(axis=0)
+        for level in later_levels:
+            nodes, places = histogram[nodes_at(level)], _places(growing[level], output, bins, level)
+            fullest = int(np.bincount(places).argmax())
+            rows = np.flatnonzero(places != fullest)
+            _scatter(nodes, places[rows], bins.take(rows, axis=1), gradients[output, rows], widths)
+            nodes[fullest] = total - nodes.sum(axis=0)
     return histograms
 
 
@@ -76,6 +87,36 @@ def best_splits(
     return np.where(splits, feature_of[best], 0), np.where(splits, bin_of[best], NO_SPLIT), children
 
 
+def _places(trees: Trees, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
+    """:meth:`Trees.descend` for binned rows.
+
+    In a shallow tree, comparing a whole column of bytes at every node is several times faster than
+    looking up each row's own feature.
+    """
+    first_node, place_type = nodes_at(level).start, np.min_scalar_type(2**level - 1).type
+    features, thresholds = trees.feature[tree].tolist(), trees.threshold[tree].tolist()
+
+    def below(node: int) -> np.ndarray:
+        if node >= first_node:
+            return place_type(node - first_node)
+        left = below(2 * node + 1)
+        if thresholds[node] == NO_SPLIT:
+            return left
+        goes_right = (bins[features[node]] > int(thresholds[node])).view(np.uint8)
+        return left + goes_right * (below(2 * node + 2) - left)
+
+    return np.broadcast_to(below(0), bins.shape[1])
+
+
+def _scatter(
+    nodes: np.ndarray, places: np.ndarray, bins: np.ndarray, values: np.ndarray, widths: list[int]
+) -> None:
+    """Add each row's value to its bins in the histogram of its node."""
+    cells, node_starts = nodes.ravel(), places.astype(np.intp) * nodes.shape[1]
+    for first_bin, feature_bins in zip(accumulate(widths, initial=0), bins):
+        np.add.at(cells[first_bin:], node_starts + feature_bins, values)
+
+
 def _gradients(targets: np.ndarray, weights: np.ndarray, margins: np.ndarray) -> np.ndarray:
     if len(margins) == 1:
         probability = 1 / (1 + np.exp(-margins))

@@ -2,7 +2,7 @@
 
 import json
 import math
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -15,8 +15,9 @@ from loginlens.models.binning import bin_edges
 from loginlens.models.boosting import Boosting, fit_boosted_trees
 from loginlens.models.classifier import AttackClassifier
 from loginlens.models.detectors import BoostedDetector, ForestDetector
+from loginlens.models.histograms import gradient_histograms, with_trees_added
 from loginlens.models.inputs import MODEL_FEATURES, Scaler, with_raw_values
-from loginlens.models.trees import Trees
+from loginlens.models.trees import Trees, nodes_at
 from loginlens.sources.schemas import SchemaError
 
 BRIEF = Boosting(iterations=25)
@@ -85,6 +86,37 @@ def test_shapley_values_match_the_sum_over_all_coalitions(seed, depth, width):
     assert base_value(trees) == pytest.approx(totals[frozenset()], abs=1e-9)
 
 
+@settings(deadline=None, max_examples=40)
+@given(
+    seed=st.integers(0, 2**32),
+    levels=st.sets(st.integers(0, 9), min_size=1, max_size=3),
+    outputs=st.sampled_from([1, 3]),
+    n_bins=st.sampled_from([2, 64, 300]),
+)
+def test_histograms_by_subtraction_are_those_of_each_nodes_own_rows(seed, levels, outputs, n_bins):
+    draw, widths, size = np.random.default_rng(seed), [n_bins] * 2, 40
+    trees = Trees.unsplit(outputs, max(levels) + 1)
+    trees.feature[:] = draw.integers(len(widths), size=trees.feature.shape)
+    splits = draw.random(trees.threshold.shape) < 0.8
+    trees.threshold[splits] = draw.integers(n_bins - 1, size=splits.sum())
+    trees.value[:] = draw.normal(size=trees.value.shape)
+    bins = draw.integers(n_bins, size=(len(widths), size)).astype(np.min_scalar_type(n_bins - 1))
+    targets, weights = draw.integers(max(outputs, 2), size=size), draw.uniform(0.1, 9, size)
+
+    *_, margins = with_trees_added((bins, targets, weights, np.zeros((outputs, size))), trees)
+    assert np.array_equal(margins, trees.totals(bins, outputs))
+    growing = dict.fromkeys(levels, trees)
+    histograms = gradient_histograms((bins, targets, weights, margins), growing, widths)
+
+    expected = np.zeros_like(histograms)
+    for output, level in product(range(outputs), levels):
+        nodes = nodes_at(level).start + trees.descend(output, bins, level)
+        for node in np.unique(nodes):
+            own = tuple(part[..., nodes == node] for part in (bins, targets, weights, margins))
+            expected[output, node] = gradient_histograms(own, {0: trees}, widths)[output, 0]
+    assert np.array_equal(histograms, expected)
+
+
 def test_boosting_takes_newton_steps_and_generalizes_whatever_the_layout(spark):
     points = np.random.default_rng(6).uniform(-1, 1, (45_000, 3))
     targets = np.hypot(points[:, 0], points[:, 1]) < 0.8
