@@ -12,6 +12,7 @@ from loginlens.sources.schemas import LONG, SESSIONS, TEXT, SchemaError, record
 from loginlens.sources.sinks import DatedTable, write_csv
 from loginlens.sources.tables import Tables
 from tests.support.compare import assert_same_rows, by_key, data_files
+from tests.support.joins import excluded_from
 from tests.support.rows import frame, session, write_collector_file, write_parquet
 
 DAY = 24 * 60
@@ -150,3 +151,11 @@ def test_a_commit_that_stops_halfway_leaves_the_one_before(spark, tmp_path):
     assert progress.latest() == {"step": 0, "until": "noon"}
     progress.restart()
     assert progress.step == NOT_STARTED
+
+
+def test_an_upsert_filters_the_table_by_the_outdated_ids_alone(spark, three_days, monkeypatch):
+    incoming = [session("s0", 1), *(session(f"new{n}") for n in range(20))]
+    sizes = excluded_from(monkeypatch, "command_sequence")
+    three_days.upsert(frame(spark, incoming))
+    assert sizes == [1]
+    assert_same_rows(three_days.read(), [*incoming, session("s1", DAY), session("s2", 2 * DAY)])
