@@ -36,9 +36,11 @@ from loginlens.runtime import ship_with_tasks, staged
 ship_with_tasks(__name__)
 _log = logging.getLogger(__name__)
 
-_MIN_TASK_ROWS = 16_000
+# A task takes longer to start than to sum fewer gradients than this.
+_MIN_TASK_GRADIENTS = 400_000
 _MAX_TASK_ROWS = 4_000_000
-_BATCHES_PER_BLOCK = 6
+_BATCHES_PER_SORT = 200
+_BLOCK_ROWS = 65_536
 _MAX_DIRECT_REDUCE_TASKS = 64
 
 # Cached margins catch up with the finished trees, and lineage is cut, every so many iterations.
@@ -68,7 +70,7 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
     With one output the target is 0 or 1. With more, it is the number of the class.
     """
     examples = staged(examples.select("point", "target", F.col("weight").cast("double")))
-    size = training_size(examples)
+    training_size(examples)
     edges = bin_edges(examples, settings.max_bins)
     widths = [len(feature_edges) + 1 for feature_edges in edges]
     trees = Trees.unsplit(settings.iterations * outputs, settings.depth)
@@ -76,14 +78,14 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
     def iterations(start: int, stop: int) -> Trees:
         return trees[start * outputs : stop * outputs]
 
-    blocks = _binned_blocks(examples, size, edges, outputs).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _binned_blocks(examples, edges, outputs).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     cached, absorbed = [blocks], 0
     try:
         for levels in _schedule(settings):
             finished = min(levels)
             if finished - absorbed == _REFRESH_INTERVAL:
-                blocks = blocks.map(partial(with_trees_added, trees=iterations(absorbed, finished)))
-                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                blocks = blocks.map(partial(_caught_up, trees=iterations(absorbed, finished)))
+                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 absorbed = finished
                 if absorbed % _CHECKPOINT_INTERVAL == 0:
                     _log.info("Boosted %d of %d iterations", absorbed, settings.iterations)
@@ -109,33 +111,68 @@ def _schedule(settings: Boosting) -> list[dict[int, int]]:
     return passes
 
 
-def _binned_blocks(examples: DataFrame, size: int, edges: list[np.ndarray], outputs: int) -> RDD:
-    """The examples as compact blocks, in an RDD so that a pass costs no query planning."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / _MIN_TASK_ROWS)), math.ceil(size / _MAX_TASK_ROWS))
+def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], outputs: int) -> RDD:
+    """The examples as compact blocks, in an RDD so that a pass costs no query planning.
+
+    Examples that agree in target, weight and all bins always have the same gradients. They become
+    one row, and each block comes with the number of its rows' copies.
+    """
     bin_type = np.min_scalar_type(max(map(len, edges)))
+    row_type = pa.binary(len(edges) * bin_type.itemsize)
+
+    def to_bins(points: pa.Array) -> pa.Array:
+        bins = np.array([*map(np.searchsorted, edges, to_matrix(points).T)], bin_type)
+        buffers = [None, pa.py_buffer(bins.T.tobytes())]
+        return pa.Array.from_buffers(row_type, len(points), buffers).cast(pa.binary())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
-            columns = to_matrix(rows["point"]).T
+        for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_SORT)):
+            _, cells = rows["bins"].combine_chunks().cast(row_type).buffers()
+            bins = np.frombuffer(cells, bin_type, len(rows) * len(edges)).reshape(len(rows), -1)
             arrays = {
-                "bins": np.array([*map(np.searchsorted, edges, columns)], bin_type),
+                "bins": np.ascontiguousarray(bins.T),
                 "targets": rows["target"].to_numpy().astype(np.int16),
                 "weights": rows["weight"].to_numpy(),
+                "copies": rows["count"].to_numpy(),
             }
-            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+            order = _similar_rows_together(arrays["bins"], arrays["targets"])
+            for own in np.array_split(order, math.ceil(len(rows) / _BLOCK_ROWS)):
+                yield pa.record_batch(
+                    {name: [array.take(own, axis=-1).tobytes()] for name, array in arrays.items()}
+                )
 
-    def unpack(row: Row) -> Block:
+    def unpack(row: Row) -> tuple[Block, np.ndarray]:
         bins = np.frombuffer(row.bins, bin_type).reshape(len(edges), -1)
         targets, weights = np.frombuffer(row.targets, np.int16), np.frombuffer(row.weights)
-        return bins, targets, weights, np.zeros((outputs, len(targets)))
-
-    packed = examples.repartition(tasks).mapInArrow(
-        pack, "bins binary, targets binary, weights binary"
+        copies = np.frombuffer(row.copies, np.int64)
+        block = bins, _shortened(targets), _shortened(weights), np.zeros((outputs, len(targets)))
+        return block, copies.astype(np.min_scalar_type(copies.max()))
+
+    binned = examples.withColumn("bins", F.arrow_udf(to_bins, "binary")("point"))
+    distinct = staged(binned.groupBy("bins", "target", "weight").count())
+    size, cores = distinct.count(), examples.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(size * outputs / _MIN_TASK_GRADIENTS))
+    tasks = max(worthwhile, math.ceil(size / _MAX_TASK_ROWS))
+    packed = distinct.repartition(tasks).mapInArrow(
+        pack, "bins binary, targets binary, weights binary, copies binary"
     )
     return packed.rdd.map(unpack)
 
 
+def _similar_rows_together(bins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """An order in which lopsided features are constant in most blocks, where they cost nothing."""
+    return np.lexsort([*sorted(bins, key=lambda feature: np.bincount(feature).max()), targets])
+
+
+def _shortened(values: np.ndarray) -> np.ndarray:
+    return values[:1] if (values == values[0]).all() else values
+
+
+def _caught_up(counted: tuple[Block, np.ndarray], trees: Trees) -> tuple[Block, np.ndarray]:
+    block, copies = counted
+    return with_trees_added(block, trees), copies
+
+
 def _summed_histograms(
     blocks: RDD, recent: Trees, growing: dict[int, Trees], widths: list[int]
 ) -> np.ndarray:
@@ -157,15 +194,18 @@ def _task_code() -> bytes:
 
 
 def _partition_histograms(
-    partition: Iterator[Block], finished: dict, unfinished: dict[int, dict], widths: list[int]
+    partition: Iterator[tuple[Block, np.ndarray]],
+    finished: dict,
+    unfinished: dict[int, dict],
+    widths: list[int],
 ) -> np.ndarray:
     """One task of a pass. The trees come as their fields."""
     # A worker collects garbage after every task. This keeps its loaded libraries out of that walk.
     if not gc.get_freeze_count():
         gc.freeze()
     growing = {level: Trees(**fields) for level, fields in unfinished.items()}
-    current = (with_trees_added(block, Trees(**finished)) for block in partition)
-    return sum(gradient_histograms(block, growing, widths) for block in current)
+    current = (_caught_up(counted, Trees(**finished)) for counted in partition)
+    return sum(gradient_histograms(block, growing, widths, copies) for block, copies in current)
 
 
 def _grow_level(

@@ -6,19 +6,21 @@ that a single scatter-add accumulates both.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 
-from loginlens.models.trees import NO_SPLIT, Trees, nodes_at
+from loginlens.models.trees import NO_SPLIT, Router, Trees, nodes_at
 from loginlens.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Rows as a task holds them: bins (feature by row), targets, weights, margins (output by row).
+# A single target or weight stands for that of every row.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 _MIN_GAIN = 1e-6
+_MAX_ROUTES = 2**10
 
 # Gradients are rounded to this grid, so that their sums do not depend on the order of the rows.
 _GRID = 2.0**-28
@@ -33,33 +35,29 @@ def softmax(margins: np.ndarray) -> np.ndarray:
 def with_trees_added(block: Block, trees: Trees) -> Block:
     """The block with its margins moved on by some finished trees."""
     bins, targets, weights, margins = block
-    steps = np.zeros_like(margins)
-    for tree, values in enumerate(trees.value):
-        steps[tree % len(margins)] += values.take(_places(trees, tree, bins, trees.depth))
-    return bins, targets, weights, margins + steps
+    return bins, targets, weights, margins + trees.totals(bins, len(margins))
 
 
-def gradient_histograms(block: Block, growing: dict[int, Trees], widths: list[int]) -> np.ndarray:
+def gradient_histograms(
+    block: Block, growing: dict[int, Trees], widths: list[int], copies: np.ndarray | int = 1
+) -> np.ndarray:
     """The block's gradient sums by output, node and bin, with the features' bins side by side.
 
-    ``growing`` has, for each level, the trees to be split there: one per output. The nodes of every
-    level add up to the same total. Only the first level therefore reads all rows; in the others,
-    the fullest node is what remains of that total.
+    ``growing`` has, for each level, the trees to be split there: one per output. A row counts as
+    often as it has ``copies``. Rows are summed by their route, the nodes that they reach in several
+    of those trees, so that one reading of them serves all these levels.
     """
     bins, targets, weights, margins = block
-    gradients = _gradients(targets, weights, margins)
+    router, gradients = Router(bins), _gradients(targets, weights, margins, copies)
     histograms = np.zeros((len(margins), nodes_at(max(growing)).stop, sum(widths)), complex)
-    first_level, *later_levels = sorted(growing)
-    for output, histogram in enumerate(histograms):
-        places = _places(growing[first_level], output, bins, first_level)
-        _scatter(histogram[nodes_at(first_level)], places, bins, gradients[output], widths)
-        total = histogram[nodes_at(first_level)].sum(axis=0)
-        for level in later_levels:
-            nodes, places = histogram[nodes_at(level)], _places(growing[level], output, bins, level)
-            fullest = int(np.bincount(places).argmax())
-            rows = np.flatnonzero(places != fullest)
-            _scatter(nodes, places[rows], bins.take(rows, axis=1), gradients[output, rows], widths)
-            nodes[fullest] = total - nodes.sum(axis=0)
+    for output, levels in product(range(len(margins)), _level_groups(sorted(growing))):
+        routes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** sum(levels)))
+        for level in levels:
+            routes = routes * 2**level + router.places(growing[level], output, level)
+        taken, sums = _sums_by_route(router, routes.astype(np.intp), gradients[output], widths)
+        places = np.transpose(np.unravel_index(taken, [2**level for level in levels]))
+        for nodes, own_sums in zip(places + [nodes_at(level).start for level in levels], sums):
+            histograms[output, nodes] += own_sums
     return histograms
 
 
@@ -87,37 +85,38 @@ def best_splits(
     return np.where(splits, feature_of[best], 0), np.where(splits, bin_of[best], NO_SPLIT), children
 
 
-def _places(trees: Trees, tree: int, bins: np.ndarray, level: int) -> np.ndarray:
-    """:meth:`Trees.descend` for binned rows.
-
-    In a shallow tree, comparing a whole column of bytes at every node is several times faster than
-    looking up each row's own feature.
-    """
-    first_node, place_type = nodes_at(level).start, np.min_scalar_type(2**level - 1).type
-    features, thresholds = trees.feature[tree].tolist(), trees.threshold[tree].tolist()
-
-    def below(node: int) -> np.ndarray:
-        if node >= first_node:
-            return place_type(node - first_node)
-        left = below(2 * node + 1)
-        if thresholds[node] == NO_SPLIT:
-            return left
-        goes_right = (bins[features[node]] > int(thresholds[node])).view(np.uint8)
-        return left + goes_right * (below(2 * node + 2) - left)
-
-    return np.broadcast_to(below(0), bins.shape[1])
-
-
-def _scatter(
-    nodes: np.ndarray, places: np.ndarray, bins: np.ndarray, values: np.ndarray, widths: list[int]
-) -> None:
-    """Add each row's value to its bins in the histogram of its node."""
-    cells, node_starts = nodes.ravel(), places.astype(np.intp) * nodes.shape[1]
-    for first_bin, feature_bins in zip(accumulate(widths, initial=0), bins):
-        np.add.at(cells[first_bin:], node_starts + feature_bins, values)
-
-
-def _gradients(targets: np.ndarray, weights: np.ndarray, margins: np.ndarray) -> np.ndarray:
+def _level_groups(levels: list[int]) -> list[list[int]]:
+    """Runs of levels that have few enough routes for each to get a histogram."""
+    groups = [levels[:1]]
+    for level in levels[1:]:
+        if 2 ** (sum(groups[-1]) + level) > _MAX_ROUTES:
+            groups.append([])
+        groups[-1].append(level)
+    return groups
+
+
+def _sums_by_route(
+    router: Router, routes: np.ndarray, values: np.ndarray, widths: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The routes that rows take, and for each the histogram of those rows' values."""
+    totals = np.zeros(routes.max() + 1, complex)
+    np.add.at(totals, routes, values)
+    is_taken = np.zeros(len(totals), bool)
+    is_taken[routes] = True
+    sums = np.zeros((is_taken.sum(), sum(widths)), complex)
+    cells, starts = sums.ravel(), ((is_taken.cumsum() - 1) * sums.shape[1]).take(routes)
+    features = zip(accumulate(widths, initial=0), router.columns, router.low, router.high)
+    for first_bin, feature_bins, low, high in features:
+        if low == high:
+            sums[:, first_bin + low] = totals[is_taken]
+        else:
+            np.add.at(cells[first_bin:], starts + feature_bins, values)
+    return np.flatnonzero(is_taken), sums
+
+
+def _gradients(
+    targets: np.ndarray, weights: np.ndarray, margins: np.ndarray, copies: np.ndarray | int
+) -> np.ndarray:
     if len(margins) == 1:
         probability = 1 / (1 + np.exp(-margins))
         gradient, curvature = probability - targets, probability * (1 - probability)
@@ -126,5 +125,8 @@ def _gradients(targets: np.ndarray, weights: np.ndarray, margins: np.ndarray) ->
         probability, classes = softmax(margins), np.arange(len(margins))[:, None]
         gradient = probability - (targets == classes)
         curvature = 2 * probability * (1 - probability)
-    scale = weights / _GRID
-    return (np.rint(gradient * scale) + 1j * np.rint(curvature * scale)) * _GRID
+    scale, unit, both = weights / _GRID, copies * _GRID, np.empty(margins.shape, complex)
+    for part, values in ((both.real, gradient), (both.imag, curvature)):
+        values *= scale
+        np.multiply(np.rint(values, out=values), unit, out=part)
+    return both
