@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from itertools import groupby, pairwise
+from collections.abc import Iterator
+from itertools import batched, groupby, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loginlens.operators.sequences import Running, Sequences
-from loginlens.runtime import staged
+from loginlens.models.arrays import to_matrix
+from loginlens.operators.sequences import throughout, up_to
+from loginlens.runtime import ship_with_tasks, staged
+
+ship_with_tasks(__name__)
 
 # Weights are summed as whole multiples of this, so that the order of the rows cannot move an edge.
 _WEIGHT_UNIT = 2.0**-16
 
+# A key is a feature's number, followed by 32 bits that sort like its value. Keys that differ only
+# in their last 16 bits form a run, so neither a run nor the number of runs grows with the rows.
+_VALUE_BITS, _RUN_BITS = 32, 16
+_SIGN_BIT = np.uint32(2**31)
+_RUNS = "run long, size long, total long, keys array<long>, units array<long>"
+_BATCHES_PER_TALLY = 25
+
 
 def bin_edges(examples: DataFrame, max_bins: int) -> list[np.ndarray]:
     """For each feature of ``point``, the edges between its bins, halfway between two values.
@@ -24,26 +36,98 @@ def bin_edges(examples: DataFrame, max_bins: int) -> list[np.ndarray]:
     and only each bin's ends are collected.
     """
     units = F.ceil(F.col("weight") / _WEIGHT_UNIT).alias("units")
-    values = staged(
-        examples.select(F.posexplode("point").alias("feature", "value"), units)
-        .groupBy("feature", F.col("value").cast("float").cast("double").alias("value"))
-        .agg(F.sum("units").alias("units"))
+    runs = staged(
+        examples.select(F.col("point").cast("array<float>"), units)
+        .mapInArrow(_runs_of_rows, _RUNS)
+        .repartition("run")
+        .sortWithinPartitions("run")
+        .mapInArrow(_merged_runs, f"{_RUNS}, units_below array<long>")
     )
-    totals = sorted(values.groupBy("feature").agg(F.count("*"), F.sum("units")).collect())
-    n_values = F.get(F.lit([count for _, count, _ in totals]), "feature")
-    all_units = max(totals[0][2], 1)
-
-    ranked = Sequences(values, "feature", ["value"]).with_running(
-        rank=Running("sum", F.lit(1)), units_below=Running("sum", F.col("units"))
+    ranked = runs.join(F.broadcast(_run_offsets(runs)), "run").select(
+        "*", F.posexplode_outer("keys").alias("place", "key")
+    )
+    place, n_values, all_units = F.col("place"), F.col("n_values"), F.col("all_units")
+    ranked = ranked.withColumns(
+        {
+            "rank": F.col("first_rank") + place,
+            "units": F.col("units")[place],
+            "units_below": F.col("units_ahead") + F.col("units_below")[place],
+        }
     )
     weight_share = (F.col("units_below") + F.col("units") / 2) / all_units
     even_bin = F.floor(max_bins * (F.col("rank") / n_values + weight_share) / 2)
     bins = (
         ranked.groupBy("feature", F.when(n_values <= max_bins, F.col("rank")).otherwise(even_bin))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"))
         .collect()
     )
     return [
-        np.array([(below.high + above.low) / 2 for below, above in pairwise(own_bins)])
-        for _, own_bins in groupby(sorted(bins), lambda row: row.feature)
+        np.array([(_value(below.high) + _value(above.low)) / 2 for below, above in pairwise(own)])
+        for _, own in groupby(sorted(bins), lambda row: row.feature)
     ]
+
+
+def _run_offsets(runs: DataFrame) -> DataFrame:
+    """Per run: the values and units of its feature in earlier runs, and in all runs."""
+    in_order = Window.partitionBy("feature").orderBy("run")
+    return runs.withColumn("feature", F.shiftright("run", _VALUE_BITS - _RUN_BITS)).select(
+        "run",
+        "feature",
+        (F.sum("size").over(up_to(in_order)) - F.col("size")).alias("first_rank"),
+        (F.sum("total").over(up_to(in_order)) - F.col("total")).alias("units_ahead"),
+        F.sum("size").over(throughout(in_order)).alias("n_values"),
+        F.greatest(F.sum("total").over(throughout(in_order)), F.lit(1)).alias("all_units"),
+    )
+
+
+def _runs_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_TALLY)):
+        units = rows["units"].to_numpy()
+        for feature, values in enumerate(to_matrix(rows["point"]).T):
+            yield _as_runs(*_tally(_keys(feature, values), units)).drop_columns("units_below")
+
+
+def _merged_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the sorted parts of each run. A batch's last run waits, as the next may continue it."""
+    keys = units = np.empty(0, np.int64)
+    for batch in batches:
+        keys, units = _tally(
+            np.append(keys, batch["keys"].flatten()), np.append(units, batch["units"].flatten())
+        )
+        if complete := keys.searchsorted(keys[-1] >> _RUN_BITS << _RUN_BITS):
+            yield _as_runs(keys[:complete], units[:complete])
+        keys, units = keys[complete:], units[complete:]
+    if len(keys):
+        yield _as_runs(keys, units)
+
+
+def _tally(keys: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its units."""
+    rows = pa.table({"key": keys, "units": units}).group_by("key", use_threads=False)
+    sums = rows.aggregate([("units", "sum")])
+    keys, units = sums["key"].to_numpy(), sums["units_sum"].to_numpy()
+    order = keys.argsort()
+    return keys[order], units[order]
+
+
+def _as_runs(keys: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
+    starts = np.flatnonzero(np.diff(keys >> _RUN_BITS, prepend=-1))
+    offsets, below = np.append(starts, len(keys)), units.cumsum() - units
+    sizes = np.diff(offsets)
+    lists = {"keys": keys, "units": units, "units_below": below - below[starts].repeat(sizes)}
+    return pa.record_batch(
+        {"run": keys[starts] >> _RUN_BITS, "size": sizes, "total": np.add.reduceat(units, starts)}
+        | {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
+    )
+
+
+def _keys(feature: int, values: np.ndarray) -> np.ndarray:
+    """As in Spark, the two zeros are one value, and so are all NaNs, which come last."""
+    bits = np.where(np.isnan(values), np.nan, values + 0).view(np.uint32)
+    ordered = np.where(bits & _SIGN_BIT, ~bits, bits | _SIGN_BIT)
+    return ordered.astype(np.int64) + (feature << _VALUE_BITS)
+
+
+def _value(key: int) -> float:
+    ordered = np.uint32(key % 2**_VALUE_BITS)
+    return float((ordered ^ _SIGN_BIT if ordered & _SIGN_BIT else ~ordered).view(np.float32))
