@@ -177,15 +177,16 @@ def _sweep(
     described = History(sessions, population, learning=Learning(decay)).before_each(["hour"])
     values = staged(described.withColumns(variants).select("label", *variants))
 
-    value, name = F.col("value"), F.split("feature", ":")
-    means = (
-        values.unpivot("label", list(variants), "feature", "value")
-        .groupBy("feature")
-        .agg(
-            F.avg(F.when(~is_anomalous(), value)).alias("normal_mean"),
-            F.avg(F.when(is_anomalous(), value)).alias("anomalous_mean"),
+    per_variant = [
+        F.struct(
+            F.lit(variant).alias("feature"),
+            F.avg(F.when(~is_anomalous(), F.col(variant))).alias("normal_mean"),
+            F.avg(F.when(is_anomalous(), F.col(variant))).alias("anomalous_mean"),
         )
-    )
+        for variant in variants
+    ]
+    means = values.agg(F.array(*per_variant).alias("means")).select(F.inline("means"))
+    name = F.split("feature", ":")
     return (
         single_feature_areas(values, list(variants))
         .join(means, "feature", "left")

@@ -63,3 +63,7 @@ def test_a_single_feature_reads_only_its_own_columns(spark, awkward, plan_of):
 def test_top_resources_are_limited_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(exploration.entity_top_resources(spark, awkward))
     assert "row_number(), 8, Partial" in plan
+
+
+def test_the_sweep_averages_its_variants_without_a_row_for_each(spark, awkward, plan_of):
+    assert "Expand" not in plan_of(features.profile_settings_sweep(spark, awkward, (0.15,)))
