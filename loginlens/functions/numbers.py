@@ -16,6 +16,17 @@ def at_least(value: Column, floor: float) -> Column:
     return F.when(value < floor, floor).otherwise(value)
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """``round`` for a double and up to 15 ``decimals``, without its slow decimal arithmetic.
+
+    That is needed only where the error of scaling could matter: near a tie, or for a large value.
+    """
+    scale = 10.0**decimals
+    nearest = F.rint(value * scale)
+    is_clear = (F.abs(nearest) < 2.0**43) & (F.abs(value * scale - nearest) < 0.49)
+    return F.when(is_clear, nearest / scale + 0.0).otherwise(F.round(value, decimals))
+
+
 def precision_recall_f1(hits: str, flagged: str, actual: str) -> dict[str, Column]:
     """The three quality measures from three columns of counts; each is 0 where it is undefined."""
     return {

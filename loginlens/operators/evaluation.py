@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from loginlens.functions.clock import day_of
 from loginlens.functions.labels import is_anomalous
-from loginlens.functions.numbers import precision_recall_f1, ratio
+from loginlens.functions.numbers import precision_recall_f1, ratio, rounded
 from loginlens.operators.queue import COMPARED_BUDGETS, DEFAULT_BUDGET, AlertQueue, daily_queues
 from loginlens.operators.sequences import Running, Sequences, stacked
-from loginlens.runtime import checkpointed, concurrently
+from loginlens.runtime import checkpointed, concurrently, staged
 
 QUALITY_MEASURES = ("precision", "recall", "f1")
 
@@ -128,7 +128,7 @@ def _score_levels(scored: DataFrame, key: str | None) -> DataFrame:
     sessions, ties as half. Over all levels and all pairs, that is the area under the ROC curve.
     """
     is_attack = is_anomalous("true_label")
-    levels = checkpointed(
+    levels = staged(
         scored.groupBy(*filter(None, [key]), "score")
         .agg(F.count_if(is_attack).alias("anomalies"), F.count_if(~is_attack).alias("normals"))
         .withColumn("negated_score", -F.col("score"))
@@ -184,7 +184,7 @@ def single_feature_areas(features: DataFrame, names: Sequence[str]) -> DataFrame
 
     Values are rounded to nine decimals, so that rounding noise does not break ties.
     """
-    values = [F.round(F.coalesce(name, F.lit(0)).cast("double"), 9).alias(name) for name in names]
+    values = [rounded(F.coalesce(name, F.lit(0)).cast("double"), 9).alias(name) for name in names]
     return areas_under_roc(features.select(F.col("label").alias("true_label"), *values), names)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loginlens.functions import clock, display, phrases
 from loginlens.functions.geo import great_circle_km
-from loginlens.functions.numbers import at_least, ratio, seeded_uniform
+from loginlens.functions.numbers import at_least, ratio, rounded, seeded_uniform
 
 
 @pytest.fixture
@@ -95,3 +95,12 @@ def test_seeded_draws_are_uniform_and_independent_between_purposes(spark):
     first, second = seeded_uniform("first", 1, "id"), seeded_uniform("second", 1, "id")
     mean, correlation = spark.range(100_000).agg(F.avg(first), F.corr(first, second)).first()
     assert (mean, correlation) == pytest.approx((0.5, 0), abs=0.01)
+
+
+def test_quick_rounding_agrees_with_decimal_rounding(spark):
+    number, draw = F.col("id") - 25_000, seeded_uniform("rounding", 0, "id") - 0.5
+    odd_ones = map(F.lit, [float("nan"), float("inf"), -0.0, 1e300, None])
+    near_ties = ((number + 0.5) / 1e9 + whole for whole in (0, 1, 8000))
+    values = F.array(draw * F.pow(F.lit(10), F.col("id") % 24 - 12), *near_ties, *odd_ones)
+    rows, value = spark.range(50_000).select(F.explode(values).alias("value")), F.col("value")
+    assert rows.where(~rounded(value, 9).eqNullSafe(F.round(value, 9))).isEmpty()
