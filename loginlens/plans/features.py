@@ -44,7 +44,11 @@ def feature_learning(project: Project) -> Learning:
 
 def labelled_features(tables: Tables) -> DataFrame:
     """The rows of :func:`deviation_features`, for a report that does not need them stored."""
-    sessions = staged(tables.labelled(*features.FEATURE_INPUTS))
+    return features_of_labelled(staged(tables.labelled(*features.FEATURE_INPUTS)))
+
+
+def features_of_labelled(sessions: DataFrame) -> DataFrame:
+    """:func:`labelled_features` for a stored table of distinct sessions with their ``label``."""
     return features.build_features(History(sessions, type_baselines(sessions)), keep=["label"])
 
 
