@@ -4,7 +4,7 @@ Spark ML's booster has no multiclass loss and runs one job per tree level, 1,500
 this size. Here a pass over the data serves several trees at once, each at a different level: it
 starts one tree, deepens the previous ones and finishes the oldest. Upper splits are thus chosen
 from gradients a few iterations old, while the last split and the leaf values are exact Newton
-steps. Training takes one pass per iteration, and only fixed-size histograms leave the executors.
+steps. Training takes one pass per iteration, and only the chosen splits leave the executors.
 With ``exact_splits``, trees are grown one after the other instead, at one pass per level.
 """
 
@@ -14,7 +14,7 @@ import gc
 import logging
 import math
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import batched, product
@@ -41,7 +41,7 @@ _MIN_TASK_GRADIENTS = 400_000
 _MAX_TASK_ROWS = 4_000_000
 _BATCHES_PER_SORT = 200
 _BLOCK_ROWS = 65_536
-_MAX_DIRECT_REDUCE_TASKS = 64
+_HISTOGRAMS_PER_SUM = 64
 
 # Cached margins catch up with the finished trees, and lineage is cut, every so many iterations.
 _REFRESH_INTERVAL = 10
@@ -92,8 +92,8 @@ def fit_boosted_trees(examples: DataFrame, outputs: int, settings: Boosting) ->
                     blocks.checkpoint()
             growing = {level: iterations(number, number + 1) for number, level in levels.items()}
             histograms = _summed_histograms(blocks, iterations(absorbed, finished), growing, widths)
-            for level, unfinished in growing.items():
-                _grow_level(unfinished, level, histograms[:, nodes_at(level)], widths, settings)
+            for level, splits in _chosen_splits(histograms, list(growing), widths, settings):
+                _grow_level(growing[level], level, splits, settings)
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -175,22 +175,41 @@ def _caught_up(counted: tuple[Block, np.ndarray], trees: Trees) -> tuple[Block,
 
 def _summed_histograms(
     blocks: RDD, recent: Trees, growing: dict[int, Trees], widths: list[int]
-) -> np.ndarray:
-    """One pass over the blocks, whose margins still lack the ``recent`` finished trees."""
-    code, finished = _task_code(), vars(recent)
+) -> RDD:
+    """One pass over the blocks, whose margins still lack the ``recent`` finished trees.
+
+    The result has a single element: the tasks' histograms, added up on the executors.
+    """
+    code, finished = _task_code(_partition_histograms), vars(recent)
     unfinished = {level: vars(trees) for level, trees in growing.items()}
-    partial_sums = blocks.mapPartitions(
-        lambda partition: [pickle.loads(code)(partition, finished, unfinished, widths)]
+    sums = blocks.mapPartitionsWithIndex(
+        lambda task, own: [(task, pickle.loads(code)(own, finished, unfinished, widths))]
     )
-    if blocks.getNumPartitions() > _MAX_DIRECT_REDUCE_TASKS:
-        return partial_sums.treeReduce(add, depth=3)
-    return partial_sums.reduce(add)
+    tasks = blocks.getNumPartitions()
+    while tasks > 1:
+        tasks = math.ceil(tasks / _HISTOGRAMS_PER_SUM)
+        grouped = sums.map(lambda part: (part[0] // _HISTOGRAMS_PER_SUM, part[1]))
+        sums = grouped.reduceByKey(add, tasks)
+    return sums.values()
+
+
+def _chosen_splits(
+    histograms: RDD, levels: list[int], widths: list[int], settings: Boosting
+) -> list[tuple[int, tuple[np.ndarray, ...]]]:
+    """Each level with its :func:`best_splits`, which are far smaller than its histograms."""
+    code, rules = _task_code(best_splits), (widths, settings.l2_penalty, settings.min_leaf_weight)
+
+    def choose(summed: np.ndarray) -> list[tuple[int, tuple[np.ndarray, ...]]]:
+        best = pickle.loads(code)
+        return [(level, best(summed[:, nodes_at(level)], *rules)) for level in levels]
+
+    return histograms.flatMap(choose).collect()
 
 
 @cache
-def _task_code() -> bytes:
+def _task_code(function: Callable) -> bytes:
     """Serialising the code takes as long as a small task runs, so passes send only new arrays."""
-    return cloudpickle.dumps(_partition_histograms)
+    return cloudpickle.dumps(function)
 
 
 def _partition_histograms(
@@ -209,12 +228,10 @@ def _partition_histograms(
 
 
 def _grow_level(
-    trees: Trees, level: int, histograms: np.ndarray, widths: list[int], settings: Boosting
+    trees: Trees, level: int, splits: tuple[np.ndarray, ...], settings: Boosting
 ) -> None:
-    """Give each node of a level its best split, in place; at the last level, fill the leaves."""
-    feature, last_left_bin, children = best_splits(
-        histograms, widths, settings.l2_penalty, settings.min_leaf_weight
-    )
+    """Give each node of a level its split, in place; at the last level, fill the leaves."""
+    feature, last_left_bin, children = splits
     trees.feature[:, nodes_at(level)] = feature
     trees.threshold[:, nodes_at(level)] = last_left_bin
     if level == settings.depth - 1:
