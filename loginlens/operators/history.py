@@ -89,7 +89,7 @@ class History:
         entries = self._entries(sessions)
         if measures:
             entries = entries.join(self._baselines, "entity_type", "left")
-        ledger = stacked([entries, *self._opening_rows(measures)])
+        ledger = self._sequences.spread(stacked([entries, *self._opening_rows(measures)]))
         ledger = _with_counters(ledger, self._order, measures).withColumns(from_previous)
         for name in measures:
             ledger = Decay(self.learning, f"{name}_step", SLICE_KEY, self._order).with_moments(
@@ -117,7 +117,7 @@ class History:
     def _summaries(
         self, sessions: DataFrame, measures: Sequence[str], saved: EntityState | None
     ) -> SliceSummaries:
-        entries = self._entries(sessions)
+        entries = self._sequences.spread(self._entries(sessions))
         return SliceSummaries(entries, self._order, self.learning, measures, self._baselines, saved)
 
     def _entries(self, sessions: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loginlens.functions.numbers import seeded_uniform
+from loginlens.runtime import max_task_rows, tasks_for
 
 _log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ DEFAULT_MIN_SLICE_ROWS = 30_000
 MAX_CUTS = 50_000
 
 _SLICES_PER_PARTITION = 16
+_SLICES_PER_TASK = 3
 # Rows sampled per slice: to tell whether any sequence is long, and to place the cuts. The second
 # sample of one key is sorted in a single task, and uneven slices even out within a partition.
 _SAMPLE_FOR_LENGTHS = 64
@@ -112,7 +114,7 @@ class Sequences:
         self.rows = rows
         self.keys = [key] if key else []
         self.order = list(order)
-        self._cuts = self._choose_cuts(min_slice_rows)
+        self._size, self._cuts = self._size_and_cuts(min_slice_rows)
         _log.debug("%d cuts in the sequences by %s", len(self._cuts), [*self.keys, *self.order])
 
     @property
@@ -146,10 +148,17 @@ class Sequences:
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + is_above)
         return rows.drop("sort_key")
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Deal :meth:`sliced` rows out so that more of them make more tasks, not larger ones."""
+        tasks = tasks_for(sliced.sparkSession, self._size)
+        # Spark drops a constant slice from windows, and would then shuffle again by the key alone.
+        columns = [*self.keys, SLICE] if self.has_cuts else self.keys
+        return sliced.repartition(tasks, *columns) if tasks and columns else sliced
+
     def with_running(self, **aggregates: Running) -> DataFrame:
         """The rows with one more column for each named aggregate."""
         partition = [*self.keys, SLICE]
-        result = self.sliced().withColumns(
+        result = self.spread(self.sliced()).withColumns(
             {name: how.over(how.value, partition, self.order) for name, how in aggregates.items()}
         )
         carried = dict.fromkeys(aggregates, F.lit(None))
@@ -172,8 +181,8 @@ class Sequences:
         ]
         return summaries.select(*self.keys, SLICE, F.struct(*carried).alias("carried"))
 
-    def _choose_cuts(self, min_slice_rows: int) -> list[Row]:
-        """Cut each sequence into slices well below the size of an average shuffle partition.
+    def _size_and_cuts(self, min_slice_rows: int) -> tuple[float, list[Row]]:
+        """Estimate the rows, and cut each sequence into slices well below the size of a task.
 
         The sample is drawn by a hash of the last order column, usually an id. Spark pushes that
         test below deduplication and joins on the id, so sampling shuffles almost nothing.
@@ -189,14 +198,16 @@ class Sequences:
         rate = min(1.0, _SAMPLE_FOR_LENGTHS / min_rows)
         lengths = self.rows.where(draw < rate).groupBy(*self.keys).count()
         total, longest = lengths.agg(F.sum("count") / rate, F.max("count") / rate).first()
-        slice_rows = max(min_rows, (total or 0) / min(partitions * _SLICES_PER_PARTITION, MAX_CUTS))
+        size, task_rows = total or 0, max_task_rows(self.rows.sparkSession)
+        balanced = min(size / (partitions * _SLICES_PER_PARTITION), task_rows / _SLICES_PER_TASK)
+        slice_rows = max(min_rows, balanced, size / MAX_CUTS)
         if (longest or 0) <= slice_rows:
-            return []
+            return size, []
 
         rate = min(1.0, _SAMPLE_FOR_CUTS / slice_rows)
         columns = [*self.keys, *self.order]
         sample_no = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        return (
+        return size, (
             self.rows.where(draw < rate)
             .select(*columns, sample_no.alias("sample_no"))
             .where(F.col("sample_no") % round(rate * slice_rows) == 0)

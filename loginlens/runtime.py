@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -22,6 +23,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_BROADCAST_ROWS = 10_000
 
+# A task that computes histories holds its rows in up to five sorts at once.
+MAX_TASK_ROWS_SETTING = "spark.loginlens.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 150_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -120,6 +125,22 @@ def lookup_table(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return staged(frame)
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """About the most rows that one task should have to sort."""
+    return int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int | None:
+    """The tasks that sorting so many rows needs, or ``None`` if Spark's own choice is enough.
+
+    Spark sizes tasks by compressed bytes, and never makes more than its shuffle partitions.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at_once = min(spark.sparkContext.defaultParallelism, partitions)
+    waves = math.ceil(rows / max_task_rows(spark) / at_once)
+    return waves * at_once if waves > 1 else None
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
