@@ -105,7 +105,7 @@ class Project:
     def labelled(self, *columns: str) -> DataFrame:
         """The distinct labelled sessions, stored for a job that reads them more than once."""
         if not self.from_stored_sessions:
-            return staged(self.tables.labelled(*columns))
+            return self.tables.stored_labelled(*columns)
         sessions = self.dated("sessions", SESSIONS).read()
         wanted = sessions.select(*dict.fromkeys(("session_id", *columns)))
         return staged(with_labels(wanted, self.tables.read("session_labels")))
